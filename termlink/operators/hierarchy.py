@@ -1,0 +1,110 @@
+"""Moving between dictionary levels, and from retired ids to current ones."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termlink.execution.lineage import checkpoint, checkpoint_and_count
+from termlink.operators.dictionary import Dictionary
+
+
+def product_parents(dictionary: Dictionary) -> DataFrame:
+    """Each valid product's generic product (``vpid``, for supplier products) and substance (``vtmid``)."""
+    concepts = dictionary.concepts
+    generics = concepts.where("id_level = 'VPID'").selectExpr("concept_id AS vpid", "parent_id AS vtmid")
+    supplied = concepts.where("id_level = 'APID'").selectExpr("id_level", "concept_id", "parent_id AS vpid")
+    return supplied.join(generics, "vpid", "left").unionByName(
+        generics.selectExpr("'VPID' AS id_level", "vpid AS concept_id", "vtmid"), allowMissingColumns=True
+    )
+
+
+def lift_to_generic(dictionary: Dictionary) -> DataFrame:
+    """The concept, with its ``match_term``, as which a match to each supplier product is reported.
+
+    A name that several supplier products share, or that is just the generic name, does not say
+    whose product was meant, so it is reported as the generic product.
+    """
+    concepts = dictionary.concepts
+    supplied = concepts.where("id_level = 'APID'")
+    name_counts = supplied.groupBy("match_name").agg(F.expr("count(1) AS same_name_count"))
+    generics = concepts.where("id_level = 'VPID'").selectExpr(
+        "concept_id AS parent_id", "match_name AS generic_match_name", "concept_name AS generic_name"
+    )
+    lifted = "same_name_count > 1 OR match_name <=> generic_match_name"
+    return (
+        supplied.join(name_counts, "match_name")
+        .join(generics, "parent_id", "left")
+        .selectExpr(
+            "concept_id AS apid",
+            "same_name_count",
+            f"if({lifted}, parent_id, concept_id) AS match_id",
+            f"if({lifted}, 'VPID', 'APID') AS id_level",
+            f"if({lifted}, generic_name, concept_name) AS match_term",
+        )
+    )
+
+
+def reported_concepts(dictionary: Dictionary) -> DataFrame:
+    """For every valid (id_level, match_id): ``reported_id``, ``reported_level`` and ``match_term``."""
+    unchanged = dictionary.concepts.where("id_level != 'APID'").selectExpr(
+        "id_level",
+        "concept_id AS match_id",
+        "concept_id AS reported_id",
+        "id_level AS reported_level",
+        "concept_name AS match_term",
+    )
+    return unchanged.union(lift_to_generic(dictionary).selectExpr("'APID'", "apid", "match_id", "id_level", "match_term"))
+
+
+def concept_catalog(dictionary: Dictionary) -> DataFrame:
+    """One row for every current or former id of a valid concept: its level, name, current id and substance.
+
+    An id that is both one concept's own and another's former id belongs to the first.
+    """
+    valid = dictionary.entries.where("valid")
+    substances = valid.where("id_level = 'VTMID'").selectExpr("concept_id AS substance")
+    generics = (
+        valid.where("id_level = 'VPID'")
+        .selectExpr("concept_id AS generic", "parent_id AS substance")
+        .join(substances, "substance", "left_semi")
+    )
+    return (
+        valid.selectExpr("*", "if(id_level = 'APID', parent_id, concept_id) AS generic")
+        .join(generics, "generic", "left")
+        .selectExpr(
+            "explode(array_compact(array(concept_id, former_id))) AS claimed_id",
+            "catalog_level",
+            "concept_id AS current_id",
+            "concept_name",
+            "if(id_level = 'VTMID', concept_id, substance) AS vtmid",
+        )
+        .groupBy("claimed_id")
+        .agg(
+            F.expr(
+                """min_by(struct(catalog_level, current_id, concept_name, vtmid),
+                          struct(current_id != claimed_id, CAST(current_id AS bigint))) AS owner"""
+            )
+        )
+        .selectExpr("claimed_id AS concept_id", "owner.*")
+    )
+
+
+def successors(dictionary: Dictionary) -> DataFrame:
+    """For each ``concept_id`` from which replacements lead to a current id: the nearest one and its ``hops``.
+
+    Every row has at most one former id, so stepping back from a current id follows a single path.
+    The step length doubles in each pass, which covers chains of any length in few passes, and the
+    search ends when a pass reaches no new id, which makes cycles harmless.
+    """
+    entries = dictionary.entries
+    links = entries.where("former_id IS NOT NULL").select("concept_id", "former_id")
+    reached, count = checkpoint_and_count(entries.where("valid").selectExpr("concept_id", "concept_id AS current_id", "0 AS hops"))
+    step = 1
+    while True:
+        further = reached.join(links, "concept_id").selectExpr("former_id", "current_id", f"hops + {step}")
+        nearest = F.expr("min_by(struct(current_id, hops), struct(hops, CAST(current_id AS bigint))) AS nearest")
+        extended, new_count = checkpoint_and_count(reached.union(further).groupBy("concept_id").agg(nearest).select("concept_id", "nearest.*"))
+        if new_count == count:
+            return reached
+        earlier = links.toDF("former_id", "earlier_id")
+        links = checkpoint(links.join(earlier, "former_id").selectExpr("concept_id", "earlier_id AS former_id"))
+        reached, count, step = extended, new_count, 2 * step
