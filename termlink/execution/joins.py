@@ -1,9 +1,11 @@
 """Joins that broadcast only what has been measured, and split hot keys otherwise."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from termlink.execution.lineage import checkpoint_and_measure
 
@@ -12,9 +14,6 @@ HOT_KEY_ROWS_SETTING = "spark.termlink.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 4_000_000
 
-# A row's size in a hash table: its values as text, eight bytes per field and a header.
-_ROW_BYTES = "octet_length(CAST(struct(*) AS string)) + 8 * {fields} + 32"
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti hash join in which null equals null. Keeps one copy of the keys."""
@@ -29,14 +28,24 @@ class Lookup:
     Within ``spark.termlink.broadcastBytes`` it is broadcast, so the larger side is not shuffled
     and its skew does not matter. Beyond that both sides are shuffled with their hot keys split.
     Any further SQL ``aggregates`` are evaluated in the same pass and kept in ``measured``.
+
+    ``explode`` names an array column that gives one row per element; it is stored unexploded.
     """
 
-    def __init__(self, df: DataFrame, **aggregates: str):
-        row_bytes = _ROW_BYTES.format(fields=len(df.columns))
-        self.rows, self.measured = checkpoint_and_measure(df, byte_count=f"coalesce(sum({row_bytes}), 0)", **aggregates)
+    def __init__(self, df: DataFrame, explode: str | None = None, **aggregates: str):
+        row_bytes = " + ".join(["32L", *(_field_bytes(field) for field in df.schema if field.name != explode)])
+        copies = f"size({explode})" if explode else "1"
+        rows, self.measured = checkpoint_and_measure(df, byte_count=f"coalesce(sum({copies} * ({row_bytes})), 0)", **aggregates)
+        self.rows = rows.withColumn(explode, F.explode_outer(explode)) if explode else rows
         limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.small = self.measured["byte_count"] <= limit
 
+    def view(self, *columns: str) -> "Lookup":
+        """The same lookup with only some of its columns, which may be renamed with ``AS``."""
+        narrowed = copy(self)
+        narrowed.rows = self.rows.selectExpr(*columns)
+        return narrowed
+
     @property
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast if they are within the limit."""
@@ -104,5 +113,14 @@ def assign_cells(
     )
 
 
+def _field_bytes(field: StructField) -> str:
+    """The SQL for the room that a value takes in a hash table; nested values go by their length as text."""
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"16 + coalesce(octet_length(`{field.name}`), 0)"
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return f"32 + 2 * coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
+    return "8"
+
+
 def _hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

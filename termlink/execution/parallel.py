@@ -1,8 +1,9 @@
 """Keeping every core busy when the rows are few but the work per row is large."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
@@ -20,7 +21,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would give short, expensive texts to a few
     tasks. Aggregations and windows on the same keys reuse this partitioning.
     """
-    return df.repartition(task_count(df.sparkSession), *keys)
+    spark = df.sparkSession
+    count = task_count(spark)
+    # Spark drops a repartition that repeats the shuffle before it, and then coalesces that shuffle.
+    if count > 2 and str(count) == spark.conf.get("spark.sql.shuffle.partitions"):
+        count -= 1
+    return df.repartition(count, *keys)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
@@ -30,6 +36,18 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, *jobs: Callable[[], object]) -> Iterator[None]:
+    """Gives ``built_once`` properties a head start while the block runs.
+
+    A job that fails here leaves its property unset, so the error surfaces where it is needed.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        for job in jobs:
+            pool.submit(inheritable_thread_target(spark)(job))
+        yield
+
+
 class built_once(cached_property):
     """A cached property that threads wait for instead of each computing it."""
 

@@ -1,10 +1,11 @@
 """Choosing one concept from the candidates that share a text's ingredients."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup
 from termlink.functions.quantities import numbers_agree
+from termlink.functions.sql import lowest_id
 from termlink.similarity.measures import WEIGHTED
 from termlink.similarity.pairs import score
 
@@ -19,22 +20,24 @@ def top_scoring(candidates: DataFrame) -> DataFrame:
     )
 
 
-def resolve_ties(top: DataFrame, parents: Lookup) -> DataFrame:
+def resolve_ties(top: DataFrame, hierarchy: Lookup) -> DataFrame:
     """One row per text: its only top candidate, or the nearest ancestor that the tied ones share.
 
     Supplier products are tried first, then generic ones. If neither level settles the tie, every
-    column but ``score`` is null. ``parents`` holds ``hierarchy.product_parents``.
+    column but ``score`` is null. ``hierarchy`` is the dictionary's.
     """
 
-    def only(column: str):
-        return F.expr(f"if(min({column}) = max({column}), min({column}), NULL) AS {column}")
+    def only(column: str) -> Column:
+        number = f"CAST({column} AS bigint)"
+        return F.expr(f"if(min({number}) = max({number}), {lowest_id(column)}, NULL) AS {column}")
 
     settled = """CASE
         WHEN concept_id IS NOT NULL THEN struct(concept_id AS match_id, id_level, vtmid, term)
         WHEN vpid IS NOT NULL THEN struct(vpid AS match_id, 'VPID' AS id_level, vtmid, term)
         WHEN vtmid IS NOT NULL THEN struct(vtmid AS match_id, 'VTMID' AS id_level, vtmid, term) END"""
     return (
-        parents.join(top, ["id_level", "concept_id"], "left")
+        hierarchy.view("id_level", "concept_id", "vpid", "vtmid")
+        .join(top, ["id_level", "concept_id"], "left")
         .groupBy("match_text", "score", "id_level")
         .agg(only("concept_id"), only("vpid"), only("vtmid"), F.expr("min(term) AS term"))
         .withColumn("settled", F.expr(settled))

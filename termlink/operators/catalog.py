@@ -1,4 +1,4 @@
-"""Moving between dictionary levels, and from retired ids to current ones."""
+"""Looking concepts up by any id they have or once had."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,54 +7,6 @@ from termlink.execution.lineage import checkpoint, checkpoint_and_count
 from termlink.operators.dictionary import Dictionary
 
 
-def product_parents(dictionary: Dictionary) -> DataFrame:
-    """Each valid product's generic product (``vpid``, for supplier products) and substance (``vtmid``)."""
-    concepts = dictionary.concepts
-    generics = concepts.where("id_level = 'VPID'").selectExpr("concept_id AS vpid", "parent_id AS vtmid")
-    supplied = concepts.where("id_level = 'APID'").selectExpr("id_level", "concept_id", "parent_id AS vpid")
-    return supplied.join(generics, "vpid", "left").unionByName(
-        generics.selectExpr("'VPID' AS id_level", "vpid AS concept_id", "vtmid"), allowMissingColumns=True
-    )
-
-
-def lift_to_generic(dictionary: Dictionary) -> DataFrame:
-    """The concept, with its ``match_term``, as which a match to each supplier product is reported.
-
-    A name that several supplier products share, or that is just the generic name, does not say
-    whose product was meant, so it is reported as the generic product.
-    """
-    concepts = dictionary.concepts
-    supplied = concepts.where("id_level = 'APID'")
-    name_counts = supplied.groupBy("match_name").agg(F.expr("count(1) AS same_name_count"))
-    generics = concepts.where("id_level = 'VPID'").selectExpr(
-        "concept_id AS parent_id", "match_name AS generic_match_name", "concept_name AS generic_name"
-    )
-    lifted = "same_name_count > 1 OR match_name <=> generic_match_name"
-    return (
-        supplied.join(name_counts, "match_name")
-        .join(generics, "parent_id", "left")
-        .selectExpr(
-            "concept_id AS apid",
-            "same_name_count",
-            f"if({lifted}, parent_id, concept_id) AS match_id",
-            f"if({lifted}, 'VPID', 'APID') AS id_level",
-            f"if({lifted}, generic_name, concept_name) AS match_term",
-        )
-    )
-
-
-def reported_concepts(dictionary: Dictionary) -> DataFrame:
-    """For every valid (id_level, match_id): ``reported_id``, ``reported_level`` and ``match_term``."""
-    unchanged = dictionary.concepts.where("id_level != 'APID'").selectExpr(
-        "id_level",
-        "concept_id AS match_id",
-        "concept_id AS reported_id",
-        "id_level AS reported_level",
-        "concept_name AS match_term",
-    )
-    return unchanged.union(lift_to_generic(dictionary).selectExpr("'APID'", "apid", "match_id", "id_level", "match_term"))
-
-
 def concept_catalog(dictionary: Dictionary) -> DataFrame:
     """One row for every current or former id of a valid concept: its level, name, current id and substance.
 

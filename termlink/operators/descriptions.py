@@ -71,8 +71,8 @@ def prepare_descriptions(descriptions: DataFrame, dictionary: Dictionary) -> Dat
     The form is appended as it came, unless it is blank, a placeholder or already in the text.
     """
     rules = dictionary.rules
-    reworded = rewrite("description", rules.synonyms + rules.dose_forms)
-    renamed = dictionary.name_changes.fold(spread(descriptions, *DESCRIPTION_KEY), "base_text", reworded, rename_drugs)
+    reworded = spread(descriptions, *DESCRIPTION_KEY).withColumn("base_text", rewrite("description", rules.synonyms + rules.dose_forms))
+    renamed = dictionary.name_changes.apply(reworded, "base_text", rename_drugs)
     form_adds_something = f"""form_in_text NOT IN ('', ' ')
         AND NOT contains(base_text, form_in_text) AND NOT contains(form_in_text, '{_PLACEHOLDER_FORM}')"""
     return renamed.withColumn("base_text", rewrite(slash_between_doses("base_text"), rules.units)).selectExpr(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint
 from termlink.execution.parallel import built_once
 from termlink.functions.normalise import rewrite
@@ -81,13 +82,50 @@ class Dictionary:
             .where(f"NOT array_contains({string_array(self.rules.misleading_names)}, match_name)")
         )
 
+    @built_once
+    def hierarchy(self) -> Lookup:
+        """``concepts`` with everything that their place in the dictionary adds.
+
+        - ``vpid``, ``vtmid``: a product's ancestors; ``vtm_name`` if that substance is valid.
+        - ``first_of_name``: whether it has the lowest id among its level's concepts of that name.
+        - ``reported_id``, ``reported_level``, ``match_term``: how a match to it is published. A name
+          that several supplier products share (``same_name_count``), or that is just the generic
+          name, does not say whose product was meant, so it is reported as the generic product.
+        """
+        concepts = self.concepts
+        generics = concepts.where("id_level = 'VPID'").selectExpr(
+            "concept_id AS vpid", "struct(concept_name, match_name, parent_id) AS generic"
+        )
+        substances = concepts.where("id_level = 'VTMID'").selectExpr("concept_id AS vtmid", "match_name AS vtm_name")
+        same_name, number = "PARTITION BY id_level, match_name", "CAST(concept_id AS bigint)"
+        lifted = "id_level = 'APID' AND (same_name_count > 1 OR match_name <=> generic.match_name)"
+        return Lookup(
+            concepts.selectExpr(
+                "*",
+                "if(id_level = 'APID', parent_id, NULL) AS vpid",
+                f"count(1) OVER ({same_name}) AS same_name_count",
+                f"{number} = min({number}) OVER ({same_name}, concept_name) AS first_of_name",
+            )
+            .join(generics, "vpid", "left")
+            .selectExpr("*", "if(id_level = 'VPID', parent_id, generic.parent_id) AS vtmid")
+            .join(substances, "vtmid", "left")
+            .selectExpr(
+                "* EXCEPT (generic, parent_id)",
+                f"if({lifted}, vpid, concept_id) AS reported_id",
+                f"if({lifted}, 'VPID', id_level) AS reported_level",
+                f"if({lifted}, generic.concept_name, concept_name) AS match_term",
+            )
+        )
+
     def distinct_products(self) -> DataFrame:
-        """The rows of ``concepts`` that stand for a supplier product's name: the lowest id of each name."""
-        return (
-            self.concepts.where("id_level = 'APID'")
-            .groupBy("concept_name")
-            .agg(F.expr("min_by(struct(*), CAST(concept_id AS bigint)) AS first"))
-            .select("first.*")
+        """One supplier product for each name, so that a shared name is scored once."""
+        first = self.hierarchy.rows.where("id_level = 'APID' AND first_of_name")
+        return first.selectExpr("concept_id AS apid", "vpid", "concept_name", "match_name")
+
+    def lift_to_generic(self) -> DataFrame:
+        """The concept as which a match to each supplier product is reported."""
+        return self.hierarchy.rows.where("id_level = 'APID'").selectExpr(
+            "concept_id AS apid", "same_name_count", "reported_id AS match_id", "reported_level AS id_level"
         )
 
     def parsed_concepts(self) -> DataFrame:

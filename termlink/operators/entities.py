@@ -43,6 +43,31 @@ def _by_token(texts: DataFrame) -> DataFrame:
     return tokenised.selectExpr("*", "explode_outer(text_tokens) AS anchor")
 
 
+def _tally(fits: DataFrame, in_setting: str, same_strength: str) -> DataFrame:
+    """One row per text: its ``most_moieties``, the single ingredients ``named``, and ``apid`` and ``vpid``.
+
+    Each id is the level's only product with the same strength among its fullest ones in the setting.
+    """
+    only_of_fullest = "CAST(max_by(only_id, moiety_count) FILTER (WHERE in_setting AND id_level = '{}') AS string)"
+    return (
+        fits.selectExpr("*", f"{in_setting} AS in_setting")
+        .selectExpr("*", f"if(in_setting AND {same_strength}, CAST(concept_id AS bigint), NULL) AS id")
+        .groupBy("match_text", "id_level", "moiety_count")
+        .agg(
+            F.expr("bool_or(in_setting) AS in_setting"),
+            F.expr("if(count(id) = 1, min(id), NULL) AS only_id"),
+            F.expr("collect_set(moieties[0]) FILTER (WHERE moiety_count = 1) AS named"),
+        )
+        .groupBy("match_text")
+        .agg(
+            F.expr("max(moiety_count) AS most_moieties"),
+            F.expr("array_distinct(flatten(collect_list(named))) AS named"),
+            F.expr(f"{only_of_fullest.format('APID')} AS apid"),
+            F.expr(f"{only_of_fullest.format('VPID')} AS vpid"),
+        )
+    )
+
+
 class EntityMatcher:
     """The parsed products, indexed by their first ingredient token and the qualifiers they state."""
 
@@ -52,7 +77,7 @@ class EntityMatcher:
         same_parse = f"PARTITION BY id_level, {', '.join(PARSED_FIELDS)}"
         first_of_parse = f"CAST(concept_id AS bigint) = min(CAST(concept_id AS bigint)) OVER ({same_parse})"
         self._products = Lookup(
-            dictionary.parsed_concepts()
+            spread(dictionary.parsed_concepts(), "term")
             .selectExpr(
                 "id_level",
                 "concept_id",
@@ -93,18 +118,8 @@ class EntityMatcher:
         The products with the most ingredients are chosen before strengths are compared. The text
         must state a strength; slots that it leaves empty are ignored.
         """
-        stated = f"coalesce({', '.join(TEXT_SLOTS)}) IS NOT NULL"
-        agrees = " AND ".join([stated, *(f"({slot} IS NULL OR {slot} <=> strength.{slot})" for slot in TEXT_SLOTS)])
-        return (
-            self._fits(extract_strengths(spread(texts, "match_text"), self._dictionary.dose_forms))
-            .where(_all_occur("setting", "setting_tokens"))
-            .selectExpr("match_text", "id_level", "moiety_count", f"if({agrees}, CAST(concept_id AS bigint), NULL) AS id")
-            .groupBy("match_text", "id_level", "moiety_count")
-            .agg(F.expr("if(count(id) = 1, min(id), NULL) AS only_id"))
-            .groupBy("match_text", "id_level")
-            .agg(F.expr("CAST(max_by(only_id, moiety_count) AS string) AS match_id"))
-            .where("match_id IS NOT NULL")
-        )
+        per_level = "stack(2, 'APID', apid, 'VPID', vpid) AS (id_level, match_id)"
+        return self._tally_with_strengths(texts).selectExpr("match_text", per_level).where("match_id IS NOT NULL")
 
     def resolve_ingredients(self, texts: DataFrame) -> DataFrame:
         """Narrows the single ingredients that compete for a text to one ``ingredient``.
@@ -113,34 +128,8 @@ class EntityMatcher:
         ``resolution`` names the rule that decided. It is "multiple" if a product with several
         ingredients fits (``most_moieties`` of them) and "rejected" if no rule leaves exactly one.
         """
-        return (
-            self._fits(spread(texts, "match_text"))
-            .groupBy("match_text")
-            .agg(
-                F.expr("max(moiety_count) AS most_moieties"),
-                F.expr("collect_set(moieties[0]) FILTER (WHERE moiety_count = 1) AS named"),
-            )
-            .withColumns(
-                {
-                    "active": F.expr(f"array_except(named, {string_array(self._rules.diluents)})"),
-                    "unbracketed": without_brackets("match_text"),
-                }
-            )
-            .withColumn("visible", F.expr("filter(active, phrase -> contains(unbracketed, phrase))"))
-            .withColumn("longest", maximal_phrases("visible"))
-            .selectExpr(
-                "match_text",
-                """CASE WHEN most_moieties > 1 THEN 'multiple'
-                        WHEN size(named) = 1 THEN 'single'
-                        WHEN size(active) = 1 THEN 'without_diluent'
-                        WHEN size(longest) = 1 THEN 'longest'
-                        ELSE 'rejected' END AS resolution""",
-                """CASE resolution WHEN 'single' THEN named[0]
-                                   WHEN 'without_diluent' THEN active[0]
-                                   WHEN 'longest' THEN longest[0] END AS ingredient""",
-                "most_moieties",
-            )
-        )
+        tally = _tally(self._fits(spread(texts, "match_text")), in_setting="false", same_strength="false")
+        return self._resolve(tally).select("match_text", "resolution", "ingredient", "most_moieties")
 
     def candidates(self, resolved: DataFrame) -> DataFrame:
         """The concepts worth scoring for rows of ``resolve_ingredients`` or ``decide``.
@@ -159,25 +148,46 @@ class EntityMatcher:
 
         A supplier product beats a generic one, and any match beats ambiguous ingredients.
         """
-        matches = (
-            self.match_per_level(texts)
-            .groupBy("match_text")
-            .agg(F.expr("max_by(struct(match_id, id_level), id_level = 'APID') AS found"))
-        )
+        resolved = self._resolve(self._tally_with_strengths(texts))
         return (
             spread(texts, "match_text")
-            .join(matches.hint("merge"), "match_text", "left")
-            .join(self.resolve_ingredients(texts).hint("merge"), "match_text", "left")
+            .join(resolved.hint("merge"), "match_text", "left")
             .selectExpr(
                 "match_text",
-                "found.*",
-                "if(found IS NOT NULL, 'entity', NULL) AS match_level",
-                f"if(found IS NULL AND resolution = 'rejected', '{AMBIGUOUS_REASON}', NULL) AS reason",
+                "coalesce(apid, vpid) AS match_id",
+                "CASE WHEN apid IS NOT NULL THEN 'APID' WHEN vpid IS NOT NULL THEN 'VPID' END AS id_level",
+                "if(match_id IS NOT NULL, 'entity', NULL) AS match_level",
+                f"if(match_id IS NULL AND resolution = 'rejected', '{AMBIGUOUS_REASON}', NULL) AS reason",
                 "most_moieties",
                 "ingredient",
             )
         )
 
+    def _tally_with_strengths(self, texts: DataFrame) -> DataFrame:
+        fits = self._fits(extract_strengths(spread(texts, "match_text"), self._dictionary.dose_forms))
+        stated = f"coalesce({', '.join(TEXT_SLOTS)}) IS NOT NULL"
+        agreeing = (f"({slot} IS NULL OR {slot} <=> strength.{slot})" for slot in TEXT_SLOTS)
+        return _tally(fits, _all_occur("setting", "setting_tokens"), " AND ".join([stated, *agreeing]))
+
+    def _resolve(self, tally: DataFrame) -> DataFrame:
+        active = F.expr(f"array_except(named, {string_array(self._rules.diluents)})")
+        return (
+            tally.withColumns({"active": active, "unbracketed": without_brackets("match_text")})
+            .withColumn("visible", F.expr("filter(active, phrase -> contains(unbracketed, phrase))"))
+            .withColumn("longest", maximal_phrases("visible"))
+            .selectExpr(
+                "*",
+                """CASE WHEN most_moieties > 1 THEN 'multiple'
+                        WHEN size(named) = 1 THEN 'single'
+                        WHEN size(active) = 1 THEN 'without_diluent'
+                        WHEN size(longest) = 1 THEN 'longest'
+                        ELSE 'rejected' END AS resolution""",
+                """CASE resolution WHEN 'single' THEN named[0]
+                                   WHEN 'without_diluent' THEN active[0]
+                                   WHEN 'longest' THEN longest[0] END AS ingredient""",
+            )
+        )
+
     def _fits(self, texts: DataFrame) -> DataFrame:
         marked = texts.withColumns(
             {

@@ -13,7 +13,7 @@ LEVEL_PRIORITY = "CASE id_level WHEN 'VTMID' THEN 1 WHEN 'APID' THEN 2 ELSE 3 EN
 
 def name_signatures(dictionary: Dictionary) -> DataFrame:
     """Every current and ``former`` name with its token ``signature``."""
-    current = dictionary.current_concepts().selectExpr("id_level", "concept_id", "match_name", "false AS former")
+    current = dictionary.concepts.selectExpr("id_level", "concept_id", "match_name", "false AS former")
     names = current.union(dictionary.former_names().selectExpr("*", "true"))
     return names.withColumn("signature", token_signature("match_name"))
 

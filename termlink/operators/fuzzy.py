@@ -16,7 +16,7 @@ from termlink.operators.dictionary import Dictionary
 from termlink.operators.exact import LEVEL_PRIORITY
 from termlink.operators.verdicts import matched, rejected
 from termlink.rules import Rules
-from termlink.similarity.join import index_choices
+from termlink.similarity.join import prepare_search
 from termlink.similarity.measures import LITE
 
 # The evidence column that holds each level's closest name, most general level first.
@@ -47,7 +47,7 @@ class NameMatcher:
             .groupBy("match_name")
             .agg(F.expr("sort_array(collect_list(struct(id_level, match_id))) AS levels"))
         )
-        self._index = index_choices(names, "match_name", LITE, self._rules.gates.lowest_for_names)
+        self._search = prepare_search(names, "match_name", LITE, self._rules.gates.lowest_for_names)
 
     def closest_names(self, texts: DataFrame) -> DataFrame:
         """For each text with a close name: the best per level, the best with its diluent and the best free-from one."""
@@ -57,7 +57,7 @@ class NameMatcher:
         best = f"""min_by(struct(id_level, match_id, match_name, score, agree),
                           struct(-score, {LEVEL_PRIORITY}, match_name))"""
         return (
-            self._index.search(spread(texts.select("match_text"), "match_text"), "match_text")
+            self._search(spread(texts.select("match_text"), "match_text"), "match_text")
             .withColumn("agree", numbers_agree("match_text", "match_name"))
             .selectExpr("*", "inline(levels)")
             .groupBy("match_text")

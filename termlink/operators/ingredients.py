@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup
 from termlink.functions.quantities import without_quantities
-from termlink.functions.sql import literal, lowest_id
+from termlink.functions.sql import lowest_id, quote
 from termlink.functions.tokens import without_brackets
 from termlink.operators.dictionary import Dictionary
 from termlink.operators.rule_tables import RuleTable
@@ -18,10 +18,12 @@ from termlink.sources.schemas import MOIETIES
 def strip_stop_words(df: DataFrame, text: str, stop_words: RuleTable) -> DataFrame:
     """Adds ``without_stop_words``: the text less its brackets, stop words and repeated words."""
 
-    def drop_page(words: Column, page: list[Row]) -> Column:
-        return F.array_except(words, literal([row.word for row in page], "array<string>"))
+    def drop_page(words: str, page: list[Row]) -> Column:
+        listed = ", ".join(quote(row.word) for row in page)
+        return F.expr(f"filter({words}, word -> word NOT IN ({listed}))")
 
-    kept = stop_words.fold(df, "without_stop_words", F.split(without_brackets(text), " "), drop_page)
+    pieces = df.withColumn("without_stop_words", F.array_distinct(F.split(without_brackets(text), " ")))
+    kept = stop_words.apply(pieces, "without_stop_words", drop_page)
     return kept.withColumn("without_stop_words", F.array_join("without_stop_words", " "))
 
 
@@ -34,35 +36,42 @@ def ingredient_text(texts: DataFrame, stop_words: RuleTable) -> DataFrame:
     )
 
 
+def ingredient_queries(stripped: DataFrame) -> DataFrame:
+    """The distinct non-empty ``stripped_text`` values, which many texts share."""
+    return stripped.where("has_ingredient").select("stripped_text").distinct()
+
+
 def dictionary_ingredients(dictionary: Dictionary) -> DataFrame:
     """Every product's ``ingredient`` words, with its substance (``vtmid``, ``vtm_name``) if it has a valid one.
 
     A parsed product gives its moieties; any other gives its name without stop words.
     """
     key = ["id_level", "concept_id"]
-    concepts = dictionary.concepts
-    generics = concepts.where("id_level = 'VPID'")
-    products = generics.union(dictionary.distinct_products())
-
-    parsed = dictionary.parsed_concepts().selectExpr(*key, f"concat_ws(' ', {', '.join(MOIETIES)}) AS words")
-    unparsed = strip_stop_words(products.join(parsed, key, "left_anti"), "match_name", dictionary.stop_words)
-    ingredient = without_brackets(F.trim(without_quantities("words"))).alias("ingredient")
-    ingredients = parsed.union(unparsed.select(*key, "without_stop_words")).select(*key, ingredient)
-
-    substances = concepts.where("id_level = 'VTMID'").selectExpr("concept_id AS vtmid", "match_name AS vtm_name")
-    links = (
-        products.selectExpr(*key, "if(id_level = 'APID', parent_id, concept_id) AS vpid")
-        .join(generics.selectExpr("concept_id AS vpid", "parent_id AS vtmid"), "vpid")
-        .join(substances, "vtmid")
+    products = dictionary.hierarchy.rows.where("id_level = 'VPID' OR id_level = 'APID' AND first_of_name").selectExpr(
+        *key, "match_name", "if(vtm_name IS NULL, NULL, vtmid) AS vtmid", "vtm_name"
+    )
+    parses = dictionary.parsed_concepts().selectExpr(*key, f"concat_ws(' ', {', '.join(MOIETIES)}) AS moieties")
+    per_product = (
+        products.unionByName(parses, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.expr("collect_set(moieties) AS parses"),
+            F.expr("if(count(moieties) = 0, max(match_name), NULL) AS unparsed_name"),
+            F.expr("max(vtmid) AS vtmid"),
+            F.expr("max(vtm_name) AS vtm_name"),
+        )
     )
-    return ingredients.join(links, key, "left").select(*key, "ingredient", "vtmid", "vtm_name").distinct()
+    sources = F.expr("if(unparsed_name IS NULL, parses, array(without_stop_words))")
+    reduced = F.transform(sources, lambda words: without_brackets(F.trim(without_quantities(words))))
+    stripped = strip_stop_words(per_product, "unparsed_name", dictionary.stop_words)
+    return stripped.select(*key, F.explode(F.array_distinct(reduced)).alias("ingredient"), "vtmid", "vtm_name")
 
 
 def unique_substance(ingredients: DataFrame) -> DataFrame:
     """For each ingredient string, how many substance names it leads to, and the ``vtmid`` if just one."""
     return ingredients.groupBy("ingredient").agg(
         F.expr("count(DISTINCT vtm_name) AS substance_count"),
-        F.expr(f"if(count(DISTINCT vtm_name) = 1, {lowest_id('vtmid')}, NULL) AS vtmid"),
+        F.expr(f"if(min(vtm_name) = max(vtm_name), {lowest_id('vtmid')}, NULL) AS vtmid"),
     )
 
 
@@ -71,17 +80,17 @@ class IngredientMatcher:
 
     def __init__(self, dictionary: Dictionary):
         self._dictionary = dictionary
-        self._substances = Lookup(unique_substance(dictionary_ingredients(dictionary)))
-        self._neighbours = Neighbours(self._substances.rows, "ingredient", TOKEN_SORT)
+        substances = unique_substance(dictionary_ingredients(dictionary)).drop("substance_count")
+        self._neighbours = Neighbours(substances, "ingredient", TOKEN_SORT)
 
     def best_ingredients(self, stripped: DataFrame) -> DataFrame:
-        """The closest ingredient string, however weak the likeness, for rows of ``ingredient_text``."""
-        return self._neighbours.best(stripped.where("has_ingredient"), "stripped_text")
+        """The closest ingredient, however weak the likeness, and its ``vtmid``, for rows of ``ingredient_text``."""
+        return self._neighbours.best(ingredient_queries(stripped), "stripped_text")
 
     def decide(self, texts: DataFrame) -> DataFrame:
         """A verdict for every text."""
         stripped = ingredient_text(texts.select("match_text"), self._dictionary.stop_words)
-        best = Lookup(self._substances.join(self.best_ingredients(stripped), ["ingredient"], "left"))
+        best = Lookup(self.best_ingredients(stripped))
         step = f"""CASE
             WHEN NOT has_ingredient THEN {rejected("fuzzy_moiety_no_moieties")}
             WHEN vtmid IS NULL THEN {rejected("fuzzy_moiety_no_unique_vtm")}

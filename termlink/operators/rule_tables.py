@@ -1,6 +1,6 @@
 """Rule and word tables that are applied to every text as part of an expression."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,19 +23,16 @@ class RuleTable:
         self._page_rows = int(rules.sparkSession.conf.get(PAGE_ROWS_SETTING, str(DEFAULT_PAGE_ROWS)))
         self._first_page = self._fetch(rules)
 
-    def fold(self, df: DataFrame, column: str, start: Column, step: Callable[[Column, list[Row]], Column]) -> DataFrame:
-        """Sets ``column`` to ``start`` after ``step`` has applied every page to it."""
-        df = df.withColumn(column, step(start, self._first_page))
-        for page in self._later_pages():
-            df = checkpoint(df).withColumn(column, step(F.col(column), page))
-        return df
-
-    def _later_pages(self) -> Iterator[list[Row]]:
+    def apply(self, df: DataFrame, column: str, step: Callable[[str, list[Row]], Column]) -> DataFrame:
+        """Replaces ``column`` by ``step(column, page)`` for each page in turn."""
         page = self._first_page
-        while len(page) == self._page_rows:
+        while page:
+            df = df.withColumn(column, step(column, page))
+            if len(page) < self._page_rows:
+                break
+            df = checkpoint(df)
             page = self._fetch(self._rules.where(F.col(self._key) > page[-1][self._key]))
-            if page:
-                yield page
+        return df
 
     def _fetch(self, rules: DataFrame) -> list[Row]:
         return rules.orderBy(self._key).take(self._page_rows)

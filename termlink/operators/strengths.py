@@ -37,9 +37,9 @@ def extract_strengths(texts: DataFrame, dose_forms: RuleTable) -> DataFrame:
     A quantity beyond piece 2 has no slot, so the text is not understood and all slots stay null.
     """
 
-    def mentions_any(found: Column, page: list[Row]) -> Column:
+    def mentions_any(found: str, page: list[Row]) -> Column:
         forms = literal([row.form for row in page], "array<string>")
-        return found | F.exists(forms, lambda form: F.contains("match_text", form))
+        return F.col(found) | F.exists(forms, lambda form: F.contains("match_text", form))
 
     slots = [
         f"if(understood, try_element_at(get({values}, {piece}), {quantity}), NULL) AS {slot}"
@@ -47,7 +47,7 @@ def extract_strengths(texts: DataFrame, dose_forms: RuleTable) -> DataFrame:
         for slot, values in zip(pair, ("numbers", "units"))
     ]
     return (
-        dose_forms.fold(texts, "names_form", F.lit(False), mentions_any)
+        dose_forms.apply(texts.selectExpr("*", "false AS names_form"), "names_form", mentions_any)
         .withColumn("pieces", F.expr(_PIECES))
         .withColumns({"numbers": _captures(1), "units": _captures(2)})
         .withColumn("understood", F.expr("size(flatten(slice(numbers, 4, size(numbers)))) = 0"))

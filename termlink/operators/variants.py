@@ -23,7 +23,7 @@ def fuzzy_dedupe(
 
     This is one hop: a canonical entry may have another canonical of its own.
     """
-    return Neighbours(entries, column, measure, within).fullest(above + 1)
+    return Neighbours(entries.select(*within, column).distinct(), column, measure, within).fullest(above + 1)
 
 
 def lookalike_ingredients(substances: DataFrame, cutoff: int = 90) -> DataFrame:

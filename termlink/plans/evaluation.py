@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint
 from termlink.operators.dictionary import Dictionary
-from termlink.operators.hierarchy import concept_catalog
+from termlink.operators.catalog import concept_catalog
 from termlink.plans.runs import stamped
 from termlink.reports.accuracy import accuracy_summary, baseline_accuracy, join_ground_truth
 from termlink.sources.store import Store, StoredTable

@@ -1,18 +1,18 @@
 """The matching cascade: cheap, certain steps first, and each later step only for what is still open."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
-from termlink.execution.parallel import built_once, concurrently
+from termlink.execution.parallel import built_once, meanwhile, spread
 from termlink.operators import fuzzy
 from termlink.operators.candidates import choose_candidate, resolve_ties, top_scoring
 from termlink.operators.descriptions import preprocess
 from termlink.operators.dictionary import Dictionary
 from termlink.operators.entities import EntityMatcher
 from termlink.operators.exact import ExactMatcher
-from termlink.operators.hierarchy import product_parents, reported_concepts
 from termlink.operators.ingredients import IngredientMatcher
 from termlink.operators.reviews import veto_matches
 from termlink.operators.verdicts import DECIDED, UNDECIDED, first_verdict
@@ -65,32 +65,38 @@ class Matcher:
     def ingredients(self) -> IngredientMatcher:
         return IngredientMatcher(self.dictionary)
 
-    @built_once
-    def parents(self) -> Lookup:
-        return Lookup(product_parents(self.dictionary))
-
-    @built_once
-    def reported(self) -> Lookup:
-        return Lookup(reported_concepts(self.dictionary))
+    def warming_up(self, spark: SparkSession) -> AbstractContextManager:
+        """A block during which all indexes are built side by side, instead of one by one on first use."""
+        return meanwhile(
+            spark,
+            lambda: self.exact,
+            lambda: self.entities,
+            lambda: self.names,
+            lambda: self.ingredients,
+            lambda: (self.dictionary.name_changes, self.dictionary.dose_forms, self.dictionary.stop_words),
+        )
 
     def match(self, descriptions: DataFrame, reviews: DataFrame | None = None) -> DataFrame:
         """One concept or one reason for each distinct (description, form_in_text). Other columns pass through.
 
-        An outcome depends on its own description alone, so results do not vary with batching. The
-        indexes of later stages are built while the earlier stages run.
+        An outcome depends on its own description alone, so results do not vary with batching.
         """
-        return concurrently(
-            descriptions.sparkSession,
-            lambda: self._cascade(descriptions, reviews),
-            lambda: self.exact,
-            lambda: (self.entities, self.dictionary.dose_forms),
-            lambda: (self.names, self.parents),
-            lambda: (self.ingredients, self.reported),
-        )[0]
+        with self.warming_up(descriptions.sparkSession):
+            preprocessed = preprocess(descriptions, self.dictionary)
+            by_words, count = checkpoint_and_count(self.exact.match_descriptions(preprocessed, eligible="reason IS NULL"))
+            open_texts = spread(by_words.where(UNDECIDED).select("match_text"), "match_text").distinct()
+            by_entity = checkpoint(self.entities.decide(open_texts))
+            still_open = by_entity.where(UNDECIDED)
+            by_similarity = self.decide_by_similarity(still_open, self.entities.candidates(still_open))
+
+        verdicts = by_entity.where(DECIDED).select("match_text", *VERDICT).union(by_similarity)
+        outcomes = self.finalise(with_text_verdicts(by_words, verdicts), reviews)
+        extra = [name for name in descriptions.columns if name not in DESCRIPTION_KEY]
+        return reconciled(outcomes.select(*OUTCOME, "match_text", *extra), count)
 
     def choose(self, candidates: DataFrame) -> DataFrame:
         """One concept, or a tie, for each text that has candidates."""
-        return choose_candidate(resolve_ties(top_scoring(candidates), self.parents))
+        return choose_candidate(resolve_ties(top_scoring(candidates), self.dictionary.hierarchy))
 
     def decide_by_similarity(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
         """A verdict for every distinct ``match_text``, from the first of the five similarity steps to give one."""
@@ -101,8 +107,9 @@ class Matcher:
 
     def finalise(self, decided: DataFrame, reviews: DataFrame | None) -> DataFrame:
         """Lifts supplier products with ambiguous names, adds ``match_term`` and applies the experts' vetoes."""
+        reported = self.dictionary.hierarchy.view("id_level", "concept_id AS match_id", "reported_id", "reported_level", "match_term")
         outcomes = (
-            self.reported.join(decided, ["id_level", "match_id"], "left")
+            reported.join(decided, ["id_level", "match_id"], "left")
             .withColumns(
                 {
                     "match_id": F.expr("coalesce(reported_id, match_id)"),
@@ -112,17 +119,3 @@ class Matcher:
             .drop("reported_id", "reported_level")
         )
         return outcomes if reviews is None else veto_matches(outcomes, reviews)
-
-    def _cascade(self, descriptions: DataFrame, reviews: DataFrame | None) -> DataFrame:
-        preprocessed = preprocess(descriptions, self.dictionary)
-        by_words, count = checkpoint_and_count(self.exact.match_descriptions(preprocessed, eligible="reason IS NULL"))
-        open_texts = by_words.where(UNDECIDED).select("match_text").distinct()
-        by_entity = checkpoint(self.entities.decide(open_texts))
-
-        still_open = by_entity.where(UNDECIDED)
-        by_similarity = self.decide_by_similarity(still_open, self.entities.candidates(still_open))
-        verdicts = by_entity.where(DECIDED).select("match_text", *VERDICT).union(by_similarity)
-
-        extra = [name for name in descriptions.columns if name not in DESCRIPTION_KEY]
-        outcomes = self.finalise(with_text_verdicts(by_words, verdicts), reviews)
-        return reconciled(outcomes.select(*OUTCOME, "match_text", *extra), count)

@@ -70,8 +70,9 @@ def match_all(
     rows: DataFrame, store: Store, matcher: Matcher, version: str = VERSION, stop_on_duplicates: bool = False
 ) -> RunReport:
     """Checks the dictionary, then decides every description of the adapted ``rows`` that the store lacks."""
-    check_dictionary(duplicate_names(matcher.dictionary), stop=stop_on_duplicates)
-    return run_batch(rows, store, matcher, version=version)
+    with matcher.warming_up(store.spark):
+        check_dictionary(duplicate_names(matcher.dictionary), stop=stop_on_duplicates)
+        return run_batch(rows, store, matcher, version=version)
 
 
 def run_batch(
@@ -86,18 +87,22 @@ def run_batch(
 
     The store's reviews veto matches. The start and the end are logged for each of ``submissions``.
     """
-    (batch, unseen_count), run_id = concurrently(
-        store.spark, lambda: checkpoint_and_count(store.unseen(checked_descriptions(rows))), store.next_run_id
-    )
-    final = batch_size is None or unseen_count <= batch_size
-    if not final:
-        batch = queue.cut_into_batches(batch, batch_size).where("batch_no = 1")
-    if submissions is not None:
-        log_status(store, submissions, queue.RUNNING_FINAL if final else queue.RUNNING)
-    if unseen_count:
-        publish(matcher.match(batch.select(*DESCRIPTION_KEY), store.reviews.read()), store, run_id, version)
-    if submissions is not None:
-        log_status(store, submissions, queue.SUCCESS if final else queue.PROCESSING)
+
+    def log(status: str) -> None:
+        if submissions is not None:
+            log_status(store, submissions, status)
+
+    with matcher.warming_up(store.spark):
+        (batch, unseen_count), run_id = concurrently(
+            store.spark, lambda: checkpoint_and_count(store.unseen(checked_descriptions(rows))), store.next_run_id
+        )
+        final = batch_size is None or unseen_count <= batch_size
+        if not final:
+            batch = queue.cut_into_batches(batch, batch_size).where("batch_no = 1")
+        log(queue.RUNNING_FINAL if final else queue.RUNNING)
+        if unseen_count:
+            publish(matcher.match(batch.select(*DESCRIPTION_KEY), store.reviews.read()), store, run_id, version)
+    log(queue.SUCCESS if final else queue.PROCESSING)
     return RunReport(run_id, unseen_count if final else batch_size, final)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termlink.execution.lineage import checkpoint
-from termlink.operators import hierarchy, ingredients, variants
+from termlink.operators import catalog, ingredients, variants
 from termlink.queries.inputs import Inputs
 from termlink.reports import dictionary_quality
 
@@ -25,8 +25,7 @@ def parsed_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One supplier product for each name."""
-    products = Inputs(spark, data_dir).dictionary.distinct_products()
-    return products.selectExpr("concept_id AS apid", "parent_id AS vpid", "concept_name", "match_name")
+    return Inputs(spark, data_dir).dictionary.distinct_products()
 
 
 def dedupe_parsed_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +40,19 @@ def stop_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lift_to_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concept as which a match to each supplier product is reported."""
-    return hierarchy.lift_to_generic(Inputs(spark, data_dir).dictionary).drop("match_term")
+    return Inputs(spark, data_dir).dictionary.lift_to_generic()
 
 
 def concept_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level, name, current id and substance of every current or former id."""
-    return hierarchy.concept_catalog(Inputs(spark, data_dir).dictionary)
+    return catalog.concept_catalog(Inputs(spark, data_dir).dictionary)
 
 
 def resolve_retired_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's concept for each code in the coded descriptions, however often its id was replaced."""
     inputs = Inputs(spark, data_dir)
     codes = inputs["ground_truth"].select("ws_id").dropna().distinct()
-    return codes.join(hierarchy.successors(inputs.dictionary).withColumnRenamed("concept_id", "ws_id"), "ws_id", "left")
+    return codes.join(catalog.successors(inputs.dictionary).withColumnRenamed("concept_id", "ws_id"), "ws_id", "left")
 
 
 def dictionary_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint, scratch_path
 from termlink.operators.descriptions import distinct_descriptions, distinct_texts, prepare_descriptions
 from termlink.operators.dictionary import Dictionary
-from termlink.operators.hierarchy import concept_catalog
+from termlink.operators.catalog import concept_catalog
 from termlink.plans.matcher import Matcher
 from termlink.sources.feeds import read_feeds
 from termlink.sources.store import Store

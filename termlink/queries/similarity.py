@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termlink.execution.parallel import concurrently, spread
 from termlink.operators import variants
 from termlink.operators.descriptions import with_description
-from termlink.operators.ingredients import ingredient_text
+from termlink.operators.ingredients import ingredient_queries, ingredient_text
 from termlink.queries.inputs import Inputs
 from termlink.similarity import join, measures
 from termlink.similarity.nearest import Neighbours
@@ -61,14 +61,14 @@ def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest substance name for the ingredient words of each text, however weak the likeness."""
     inputs = Inputs(spark, data_dir)
     texts, names = concurrently(spark, lambda: _stripped(inputs), lambda: _level_names(inputs, "VTMID", measures.WEIGHTED))
-    return names.best(texts.where("has_ingredient"), "stripped_text")
+    return names.best(ingredient_queries(texts), "stripped_text")
 
 
 def best_ingredient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest dictionary ingredient string, in any word order, for the ingredient words of each text."""
     inputs = Inputs(spark, data_dir)
     texts, ingredients = concurrently(spark, lambda: _stripped(inputs), lambda: inputs.matcher.ingredients)
-    return ingredients.best_ingredients(texts)
+    return ingredients.best_ingredients(texts).drop("vtmid")
 
 
 def fuzzy_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,8 @@ def _join_to_names(inputs: Inputs, measure: measures.Measure, cutoff: int) -> Da
 
 
 def _level_names(inputs: Inputs, id_level: str, measure: measures.Measure) -> Neighbours:
-    return Neighbours(inputs.dictionary.current_concepts().where(f"id_level = '{id_level}'"), "match_name", measure)
+    names = inputs.dictionary.current_concepts().where(f"id_level = '{id_level}'").select("match_name").distinct()
+    return Neighbours(names, "match_name", measure)
 
 
 def _stripped(inputs: Inputs) -> DataFrame:

@@ -58,8 +58,8 @@ def top_scoring_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ties among the best candidates, settled by their common generic product or substance."""
     inputs = Inputs(spark, data_dir)
-    found, parents = concurrently(spark, lambda: _candidates(inputs), lambda: inputs.matcher.parents)
-    return candidates.resolve_ties(candidates.top_scoring(found), parents)
+    found, hierarchy = concurrently(spark, lambda: _candidates(inputs), lambda: inputs.dictionary.hierarchy)
+    return candidates.resolve_ties(candidates.top_scoring(found), hierarchy)
 
 
 def choose_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def linked_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that their ingredient candidates decide."""
     inputs = Inputs(spark, data_dir)
     matcher = inputs.matcher
-    resolved, names, _ = concurrently(spark, lambda: _resolved(inputs), lambda: matcher.names, lambda: matcher.parents)
+    resolved, names, _ = concurrently(spark, lambda: _resolved(inputs), lambda: matcher.names, lambda: inputs.dictionary.hierarchy)
     evidence = names.evidence(resolved, matcher.choose(matcher.entities.candidates(resolved)))
     return first_verdict(evidence, fuzzy.linked_step(inputs.rules)).where(DECIDED)
 

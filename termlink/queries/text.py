@@ -1,9 +1,7 @@
 """Normalising and dissecting the submitted texts, one rule set at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termlink.execution.parallel import spread
 from termlink.functions import quantities, safety, tokens
 from termlink.functions.normalise import rename_drugs, rewrite, slash_between_doses
 from termlink.operators import ingredients, strengths
@@ -26,7 +24,8 @@ def normalise_dose_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalise_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with old drug names replaced by current ones."""
     inputs = Inputs(spark, data_dir)
-    return inputs.dictionary.name_changes.fold(inputs.texts(), "normalised", F.col("description"), rename_drugs)
+    texts = inputs.texts().selectExpr("description", "description AS normalised")
+    return inputs.dictionary.name_changes.apply(texts, "normalised", rename_drugs)
 
 
 def normalise_quantities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from termlink.sources.schemas import DESCRIPTION_KEY
 
 
 def label_ground_truth(truth: DataFrame, catalog: Lookup) -> DataFrame:
-    """Adds the level, name and current id of each ``ws_id``. ``catalog`` holds ``hierarchy.concept_catalog``."""
+    """Adds the level, name and current id of each ``ws_id``. ``catalog`` holds ``concept_catalog``."""
     return _with_concept(truth, "ws_id", catalog, truth_level="catalog_level", concept_name="concept_name", current_id="current_id")
 
 

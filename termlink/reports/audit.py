@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlink.execution.joins import Lookup, null_safe_join
+from termlink.execution.joins import null_safe_join
 from termlink.functions.quantities import numbers_agree
 from termlink.functions.safety import confusable, qualifier_differs
 from termlink.operators.dictionary import Dictionary
@@ -12,14 +12,13 @@ from termlink.sources.schemas import DESCRIPTION_KEY
 
 def audit_matches(outcomes: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Product matches whose ``match_text`` and name break a safety rule that their step never checked."""
-    products = dictionary.concepts.where("id_level != 'VTMID'")
-    names = Lookup(products.selectExpr("id_level", "concept_id AS match_id", "match_name"))
+    names = dictionary.hierarchy.view("id_level", "concept_id AS match_id", "match_name")
     flags = {
         "confusable": confusable("match_text", "match_name", dictionary.rules),
         "qualifier_differs": qualifier_differs("match_text", "match_name", dictionary.rules),
         "numbers_differ": ~numbers_agree("match_text", "match_name"),
     }
-    flagged = names.join(outcomes, ["id_level", "match_id"]).withColumns(flags)
+    flagged = names.join(outcomes.where("id_level != 'VTMID'"), ["id_level", "match_id"]).withColumns(flags)
     return flagged.where(" OR ".join(flags)).select(*DESCRIPTION_KEY, "match_id", "match_level", *flags)
 
 

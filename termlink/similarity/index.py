@@ -3,30 +3,33 @@
 1. Keys. A pair that reaches the cutoff differs by at most *d* characters, and each difference spoils
    at most one of a choice's non-overlapping word pieces. So a choice is indexed under its *d* + 1
    rarest pieces and any partner contains one of them.
-2. Bound. Inside the join, lengths and letter counts packed into bits rule out most of those pairs.
+2. Bound. Inside the join, letter counts and words packed into bits rule out most of those pairs.
 3. Score. What is left goes to the scoring kernel, once per pair.
 
-None of the steps loses a pair.
+None of the steps loses a pair. Working columns start with ``a_`` for queries and ``b_`` for choices.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup
-from termlink.execution.lineage import checkpoint
 from termlink.functions.sql import string_array
-from termlink.similarity.measures import WORD_SET, Measure, Part
+from termlink.similarity.measures import WORD_SET, Measure
 from termlink.similarity.pairs import clean, score_cleaned
 
 LOWEST_CUTOFF = 84
 
-# Characters whose counts are compared, eight to a 64-bit word.
+# Added to limits so that floating-point error can only let more pairs through.
+_EPSILON = 1e-9
+
+# Characters whose counts are compared: eight to a 64-bit word, each counted in unary up to eight.
 _COUNTED = ("abcdefgh", "ijklmnop", "qrstuvwx", "yz012345", "6789")
 
 # Every query carries this key. It indexes the choices that have too few pieces to rule anything out.
-_CATCH_ALL = "''"
+_CATCH_ALL = "0"
 
 
 def can_index(measure: Measure, cutoff: int) -> bool:
@@ -35,33 +38,32 @@ def can_index(measure: Measure, cutoff: int) -> bool:
 
 
 class SimilarityIndex:
-    """The distinct rows of ``choices``, indexed on ``column``.
+    """The distinct rows of ``choices``, indexed on ``column``. Building reads ``choices`` twice.
 
     Only rows that agree on the non-null ``within`` columns are ever compared.
     """
 
     def __init__(self, choices: DataFrame, column: str, measure: Measure, cutoff: int, within: Sequence[str] = ()):
         if not can_index(measure, cutoff):
-            raise ValueError(f"A cutoff of {cutoff} is too low to index for this measure; use nearest()")
-        self._measure, self._cutoff, self._within = measure, cutoff, list(within)
+            raise ValueError(f"A cutoff of {cutoff} is too low to index for this measure; use Neighbours")
+        self._measure, self._cutoff, self._keys = measure, cutoff, [*within, "_piece"]
         self._parts = measure.parts_reaching(cutoff)
         self._word_set = next((part for part in self._parts if part.view == WORD_SET), None)
         self._columns = [name for name in choices.columns if name not in within]
         # Pieces are as long as they can be while leaving about a third of them, the commonest, unused.
         self._piece_length = min(max(round(0.6 / _difference_rate(cutoff)), 2), 6)
-        self._postings = Lookup(self._build_postings(choices, column))
+        self._postings = Lookup(self._build_postings(choices.distinct(), column), explode="_piece")
 
     def search(self, queries: DataFrame, column: str, where: str = "true") -> DataFrame:
         """Every distinct pair of query and choice that reaches the cutoff, with ``score``.
 
         ``where`` is a condition on the columns of both sides that is checked before scoring. If the
-        queries are spread by their text, no pair is shuffled.
+        queries are spread by their text, no candidate pair is shuffled.
         """
-        probes = self._profile(queries, column, "a").withColumn("_piece", F.explode(F.expr(self._probe_keys())))
-        possible = " OR ".join(["false", *(self._may_reach(part) for part in self._parts)])
+        probes = self._sketch(self._words(queries, column, "a"), "a").withColumn("_piece", F.expr(self._probe_keys()))
         return (
-            self._postings.probe(probes, [*self._within, "_piece"])
-            .where(f"({possible}) AND ({where})")
+            self._postings.probe(probes, self._keys)
+            .where(f"({self._may_reach_cutoff()}) AND ({where})")
             .select(*queries.columns, *self._columns, "a_clean", "b_clean")
             .distinct()
             .withColumn("score", score_cleaned("a_clean", "b_clean", self._measure, self._cutoff))
@@ -69,78 +71,75 @@ class SimilarityIndex:
             .drop("a_clean", "b_clean")
         )
 
-    def _profile(self, df: DataFrame, column: str, side: str) -> DataFrame:
-        """Adds the cleaned text, its words, the length of each view and its letter counts."""
-        text = f"{side}_clean"
+    def _words(self, df: DataFrame, column: str, side: str) -> DataFrame:
+        """Adds the cleaned text and its distinct words."""
+        cleaned = df.where(f"{column} IS NOT NULL").withColumn(f"{side}_clean", clean(column, self._measure))
+        return cleaned.selectExpr("*", f"array_distinct(array_remove(split({side}_clean, ' '), '')) AS {side}_words")
+
+    def _sketch(self, df: DataFrame, side: str) -> DataFrame:
+        """Adds the few numbers that ``_may_reach_cutoff`` compares."""
+        text, words = f"{side}_clean", f"{side}_words"
         count = f"least(octet_length({text}) - octet_length(replace({text}, letter)), 8)"
-        counts = f"aggregate(letters, 0L, (bits, letter) -> shiftleft(bits, 8) | (shiftleft(1L, {count}) - 1))"
-        return (
-            df.where(f"{column} IS NOT NULL")
-            .withColumn(text, clean(column, self._measure))
-            .selectExpr(
-                "*",
-                f"array_distinct(array_remove(split({text}, ' '), '')) AS {side}_words",
-                f"length({text}) AS {side}_text",
-                f"length(array_join(array_remove(split({text}, ' '), ''), ' ')) AS {side}_sorted",
-                f"length(array_join({side}_words, ' ')) AS {side}_word_set",
-                f"transform(array({', '.join(map(string_array, _COUNTED))}), letters -> {counts}) AS {side}_counts",
-            )
-        )
+        tally = f"(bits, letter) -> shiftleft(bits, 8) | (shiftleft(1L, {count}) - 1)"
+        columns = [f"aggregate({string_array(group)}, 0L, {tally}) AS {side}_counts_{n}" for n, group in enumerate(_COUNTED)]
+
+        # ``slack`` is this string's share of the letters that a pair may leave unmatched.
+        unmatched = (100.5 - self._cutoff) / 100 + _EPSILON
+        slack = f"length({text}) * {unmatched}D"
+        if self._word_set:
+            slack += f" + length(replace({text}, ' ')) - length(array_join({words}, ''))"
+            mask = "0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63)"
+            columns.append(f"aggregate({words}, {mask}) AS {side}_word_bits")
+            columns.append(f"aggregate({self._essential(words)}, {mask}) AS {side}_essential_bits")
+        return df.selectExpr("*", f"length({text}) AS {side}_length", f"{slack} AS {side}_slack", *columns)
+
+    def _may_reach_cutoff(self) -> str:
+        """A SQL condition that holds for every pair that reaches the cutoff."""
+        differing = " + ".join(f"bit_count(a_counts_{n} ^ b_counts_{n})" for n in range(len(_COUNTED)))
+        possible = f"{differing} <= a_slack + b_slack"
+        if self._word_set:
+            possible += " OR a_essential_bits & ~b_word_bits = 0 OR b_essential_bits & ~a_word_bits = 0"
+        widest = max((part.lengths[1] for part in self._parts), default=1)
+        if math.isinf(widest):
+            return possible
+        return f"greatest(a_length, b_length) <= {widest + _EPSILON}D * least(a_length, b_length) AND ({possible})"
+
+    def _essential(self, words: str) -> str:
+        """A string also scores by having nearly all its words in the other. These are too long to be left out."""
+        rate = _difference_rate(self._word_set.raw_cutoff(self._cutoff))
+        spare = f"{rate}D * length(array_join({words}, ' '))"
+        return f"flatten(transform(array({spare}), spare -> filter({words}, word -> length(word) + 1 > spare)))"
 
     def _pieces(self, words: str, step: int) -> str:
-        """Pieces lie within a word and its trailing space, so reordering the words keeps them."""
-        piece = f"substring(word || ' ', start, {self._piece_length})"
+        """Hashes of pieces. A piece lies within a word and its trailing space, so reordering words keeps it."""
+        piece = f"hash(substring(word || ' ', start, {self._piece_length}))"
         return f"flatten(transform({words}, word -> transform(sequence(1, length(word), {step}), start -> {piece})))"
 
     def _build_postings(self, choices: DataFrame, column: str) -> DataFrame:
-        profiles = checkpoint(self._profile(choices, column, "b"))
-        keys = [*self._within, "_piece"]
-        pieces = profiles.selectExpr("*", f"posexplode_outer({self._pieces('b_words', self._piece_length)}) AS (_at, _piece)")
-        frequencies = Lookup(pieces.groupBy(*keys).agg(F.expr("count(1) AS _uses")))
-
-        needed = f"CAST({_difference_rate(self._cutoff)}D * b_text AS int) + 1"
-        rarest = f"if(size(_ranked) >= {needed}, slice(_ranked._piece, 1, {needed}), array({_CATCH_ALL}))"
-        whole_words = "transform(b_words, word -> ' ' || word)" if self._word_set else "array()"
-        return (
-            frequencies.join(pieces, keys, "left")
-            .groupBy(*profiles.columns)
-            .agg(F.expr("sort_array(collect_set(struct(_uses, _at, _piece)) FILTER (WHERE _at IS NOT NULL)) AS _ranked"))
-            .withColumn("_piece", F.expr(f"explode(array_union({rarest}, {whole_words}))"))
-            .drop("_ranked", "b_words")
+        own_pieces = self._pieces("b_words", step=self._piece_length)
+        pieces = self._words(choices, column, "b").selectExpr(*choices.columns, f"explode_outer({own_pieces}) AS _piece")
+        frequencies = Lookup(pieces.groupBy(*self._keys).agg(F.expr("count(1) AS _uses")))
+        ranked = (
+            frequencies.join(pieces, self._keys, "left")
+            .groupBy(*choices.columns)
+            .agg(F.expr("sort_array(collect_list(struct(_uses, _piece)) FILTER (WHERE _piece IS NOT NULL))._piece AS _ranked"))
+        )
+        needed = f"CAST({_difference_rate(self._cutoff)}D * b_length AS int) + 1"
+        rarest = f"if(size(_ranked) >= {needed}, slice(_ranked, 1, {needed}), array({_CATCH_ALL}))"
+        whole_words = "transform(b_words, word -> hash(word, 0))" if self._word_set else "array()"
+        return self._sketch(self._words(ranked, column, "b"), "b").selectExpr(
+            "* EXCEPT (_ranked, b_words)", f"array_union({rarest}, {whole_words}) AS _piece"
         )
 
     def _probe_keys(self) -> str:
-        keys = f"array_union({self._pieces('a_words', 1)}, array({_CATCH_ALL}))"
-        if not self._word_set:
-            return keys
-        # A query also scores by having nearly all its words in a longer choice, whose rare pieces it
-        # may lack. Any word too long to be the one left out then finds that choice.
-        spare = f"{_difference_rate(self._word_set.raw_cutoff(self._cutoff))}D * a_word_set"
-        essential = f"slice(filter(a_words, word -> length(word) + 1 > {spare}), 1, 1)"
-        return f"concat({keys}, transform(if(size({essential}) > 0, {essential}, a_words), word -> ' ' || word))"
-
-    def _may_reach(self, part: Part) -> str:
-        """A SQL condition that holds for every pair on which ``part`` reaches the cutoff."""
-        a, b = f"a_{part.view}", f"b_{part.view}"
-        needed = 2 * part.raw_cutoff(self._cutoff) - 1
-        if part.view == WORD_SET:
-            # Letters are counted with repeated words, so they are taken from the length with repeats.
-            matched = f"least(a_sorted - {_surplus('a', 'b')}, b_sorted - {_surplus('b', 'a')})"
-            tests = [f"{400 - needed}L * {matched} >= {needed}L * least({a}, {b})"]
-        else:
-            limits = (f"least({a}, {b})", f"({a} - {_surplus('a', 'b')})", f"({b} - {_surplus('b', 'a')})")
-            tests = [f"400L * {matched} >= {needed}L * ({a} + {b})" for matched in limits]
-        if part.lengths[1] != float("inf"):
-            tests.insert(0, f"greatest(a_text, b_text) <= {round(part.lengths[1], 6)}D * least(a_text, b_text)")
-        return f"({' AND '.join(tests)})"
+        keys = f"array_union({self._pieces('a_words', step=1)}, array({_CATCH_ALL}))"
+        if self._word_set:
+            # A query contained in a longer choice may lack all its rare pieces; a whole word finds it.
+            essential = f"slice({self._essential('a_words')}, 1, 1)"
+            keys = f"concat({keys}, transform(if(size({essential}) > 0, {essential}, a_words), word -> hash(word, 0)))"
+        return f"explode({keys})"
 
 
 def _difference_rate(cutoff: int) -> float:
     """The most unmatched characters that a pair reaching ``cutoff`` has per character of either string."""
-    return 2 * (100.5 - cutoff) / (cutoff - 0.5) + 1e-9
-
-
-def _surplus(side: str, other: str) -> str:
-    """A lower bound on the characters of one side that the other cannot match."""
-    words = (f"bit_count({side}_counts[{n}] & ~{other}_counts[{n}])" for n in range(len(_COUNTED)))
-    return f"({' + '.join(words)})"
+    return 2 * (100.5 - cutoff) / (cutoff - 0.5) + _EPSILON

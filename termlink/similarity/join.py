@@ -1,34 +1,27 @@
 """The similarity join for any measure and cutoff."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from termlink.execution.joins import Lookup
 from termlink.execution.parallel import spread
 from termlink.similarity.index import SimilarityIndex, can_index
 from termlink.similarity.measures import Measure
 from termlink.similarity.nearest import Neighbours
 
-
-class _CellSearch:
-    """``SimilarityIndex.search`` for cutoffs that are too low to index."""
-
-    def __init__(self, choices: DataFrame, column: str, measure: Measure, cutoff: int):
-        self._choices, self._column, self._cutoff = Lookup(choices), column, cutoff
-        self._neighbours = Neighbours(self._choices.rows, column, measure)
-
-    def search(self, queries: DataFrame, column: str) -> DataFrame:
-        pairs = self._neighbours.top(queries, column, k=None, cutoff=self._cutoff).drop("place")
-        return self._choices.join(queries.join(pairs, column), [self._column])
+# Takes distinct query rows and their text column. Returns them beside each choice at the cutoff, with ``score``.
+Search = Callable[[DataFrame, str], DataFrame]
 
 
-def index_choices(choices: DataFrame, column: str, measure: Measure, cutoff: int) -> SimilarityIndex | _CellSearch:
+def prepare_search(choices: DataFrame, column: str, measure: Measure, cutoff: int) -> Search:
     """Prepares distinct ``choices`` for repeated searches, in the cheapest way that loses no pair."""
-    return (SimilarityIndex if can_index(measure, cutoff) else _CellSearch)(choices, column, measure, cutoff)
+    if can_index(measure, cutoff):
+        return SimilarityIndex(choices, column, measure, cutoff).search
+    return partial(Neighbours(choices, column, measure).search, cutoff=cutoff)
 
 
-def similarity_join(
-    queries: DataFrame, query: str, choices: DataFrame, choice: str, measure: Measure, cutoff: int
-) -> DataFrame:
+def similarity_join(queries: DataFrame, query: str, choices: DataFrame, choice: str, measure: Measure, cutoff: int) -> DataFrame:
     """Every pair of a distinct ``query`` value and a distinct ``choice`` value with a ``score`` of ``cutoff`` or more."""
-    index = index_choices(spread(choices.select(choice).distinct(), choice), choice, measure, cutoff)
-    return index.search(spread(queries.select(query).distinct(), query), query).select(query, choice, "score")
+    search = prepare_search(spread(choices.select(choice).distinct(), choice), choice, measure, cutoff)
+    return search(spread(queries.select(query).distinct(), query), query)

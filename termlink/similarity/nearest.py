@@ -2,18 +2,18 @@
 
 Spark cuts both sides into cells of bounded size. In a cell, each query visits the choices in order
 of their upper bound and stops as soon as no other can win, so only a handful are scored. A cell
-emits its winners alone; pairs never become rows.
+emits its winners alone; losing pairs never become rows.
 """
 
 import math
 from bisect import insort
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from termlink.execution.joins import assign_cells, null_safe_join, split_hot_keys
 from termlink.execution.lineage import checkpoint_and_count
@@ -26,133 +26,114 @@ CELL_ROWS_SETTING = "spark.termlink.cellRows"
 DEFAULT_CELL_ROWS = 4096
 _FEWEST_QUERIES_PER_CELL = 32
 
-# A text is (as given, cleaned). A picker takes a cell's choices and returns a function that gives
-# the (choice, score) winners of one query.
-_Text = tuple[str, str]
-_Picker = Callable[[list[_Text]], Callable[[str, str], Iterable[tuple[str, int]]]]
+# Takes a cell's queries and choices as (text, cleaned text) and yields (query number, choice number, score).
+_Texts = list[tuple[str, str]]
+_Winners = Iterator[tuple[int, int, int]]
 
 
 class Neighbours:
-    """The distinct non-null values of ``column``, cleaned and counted once for any number of searches.
+    """Rows that are distinct in ``column``, cleaned and counted once for any number of searches.
 
-    Only rows that agree on the ``within`` columns are compared; null equals null.
+    Only rows that agree on the ``within`` columns are compared; null equals null. Queries must be
+    distinct in the same way. Other columns of either side are carried into the results.
     """
 
     def __init__(self, choices: DataFrame, column: str, measure: Measure, within: Sequence[str] = ()):
         self._column, self._measure, self._within = column, measure, list(within)
         self._choices, self._choice_count = self._prepare(choices, column)
 
-    def top(self, queries: DataFrame, column: str, k: int | None = 1, cutoff: int = 0) -> DataFrame:
-        """The ``k`` best choices (all, if None) of each distinct query, with ``score`` and ``place``.
-
-        Ties go to the smallest choice. A query with no choice at the cutoff gives no row.
-        """
-        found = self._search(*self._prepare(queries, column), _best_picker(self._measure, cutoff, k))
-        group = ", ".join([*self._within, "query"])
-        ranked = found.selectExpr(
-            *self._within,
-            f"query AS {column}",
-            f"choice AS {self._column}",
-            "score",
-            f"row_number() OVER (PARTITION BY {group} ORDER BY score DESC, choice) AS place",
-        )
-        return ranked.where(f"place <= {k}") if k else ranked
+    def search(self, queries: DataFrame, column: str, cutoff: int) -> DataFrame:
+        """Every pair with a ``score`` of ``cutoff`` or more."""
+        return self._best_of_cells(queries, column, None, cutoff)
+
+    def top(self, queries: DataFrame, column: str, k: int, cutoff: int = 0) -> DataFrame:
+        """The ``k`` best choices at the cutoff for each query, with ``score`` and ``place``. The smallest wins a tie."""
+        order = f"PARTITION BY {', '.join([*self._within, column])} ORDER BY score DESC, {self._column}"
+        ranked = self._best_of_cells(queries, column, k, cutoff).selectExpr("*", f"row_number() OVER ({order}) AS place")
+        return ranked.where(f"place <= {k}")
 
     def best(self, queries: DataFrame, column: str) -> DataFrame:
-        """Every distinct query with its best choice and ``score``, both null if there are no choices."""
+        """Every query with its best choice and ``score``, which are null if it has no choices."""
+        found = self.top(queries, column, k=1).drop("place")
         if self._choice_count and not self._within:
-            return self.top(queries, column).drop("place")
-        keys = [*self._within, column]
-        asked = queries.where(f"{column} IS NOT NULL").select(*keys).distinct()
-        return null_safe_join(asked, self.top(queries, column).drop("place"), keys, "left")
+            return found
+        return null_safe_join(queries.where(f"{column} IS NOT NULL"), found, queries.columns, "left")
 
     def fullest(self, cutoff: int) -> DataFrame:
         """For each value, as ``canonical``, the longest value it scores ``cutoff`` against, or itself."""
-        found = self._search(self._choices, self._choice_count, _longest_picker(self._measure, cutoff))
+        found = self._in_cells(self._choices, self._choice_count, partial(_longest_winners, self._measure, cutoff))
         return (
-            found.drop("score")
-            .unionByName(self._choices.selectExpr(*self._within, "text AS query", "text AS choice"))
-            .groupBy(*self._within, F.expr(f"query AS {self._column}"))
-            .agg(F.expr("min_by(choice, struct(-length(choice), choice)) AS canonical"))
+            found.select(*self._within, f"query.{self._column}", F.expr(f"choice.{self._column} AS other"))
+            .union(self._choices.select(*self._within, "text", "text"))
+            .groupBy(*self._within, self._column)
+            .agg(F.expr("min_by(other, struct(-length(other), other)) AS canonical"))
         )
 
     def _prepare(self, df: DataFrame, column: str) -> tuple[DataFrame, int]:
-        texts = df.where(f"{column} IS NOT NULL").selectExpr(*self._within, f"{column} AS text").distinct()
-        return checkpoint_and_count(texts.withColumn("cleaned", clean("text", self._measure)))
+        row = F.struct(*(name for name in df.columns if name not in self._within))
+        columns = (F.expr(f"{column} AS text"), clean(column, self._measure).alias("cleaned"), row.alias("row"))
+        return checkpoint_and_count(df.where(f"{column} IS NOT NULL").select(*self._within, *columns))
+
+    def _best_of_cells(self, queries: DataFrame, column: str, k: int | None, cutoff: int) -> DataFrame:
+        found = self._in_cells(*self._prepare(queries, column), partial(_best_winners, self._measure, cutoff, k))
+        return found.select(*self._within, "query.*", "choice.*", "score")
 
-    def _search(self, queries: DataFrame, query_count: int, picker: _Picker) -> DataFrame:
+    def _in_cells(self, queries: DataFrame, query_count: int, winners: Callable[[_Texts, _Texts], _Winners]) -> DataFrame:
         spark, within = queries.sparkSession, self._within
         tasks = task_count(spark)
         cell_rows = int(spark.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
         query_rows = min(max(math.ceil(query_count / tasks), _FEWEST_QUERIES_PER_CELL), cell_rows)
+        sides = queries.withColumnRenamed("row", "query"), self._choices.withColumnRenamed("row", "choice")
         if within:
-            left, right = split_hot_keys(queries, self._choices, within, query_rows, cell_rows)
+            left, right = split_hot_keys(*sides, within, query_rows, cell_rows)
         else:
             parts = math.ceil(query_count / query_rows), math.ceil(self._choice_count / cell_rows)
-            left, right = assign_cells(queries, self._choices, *(max(count, 1) for count in parts))
+            left, right = assign_cells(*sides, *(max(count, 1) for count in parts))
 
         def search_cell(cell: pa.Table) -> pa.Table:
-            sides = {True: [], False: []}
-            for is_query, *text in zip(*(cell[name].to_pylist() for name in ("is_query", "text", "cleaned"))):
-                sides[is_query].append(tuple(text))
-            rows = []
-            if sides[True] and sides[False]:
-                winners = picker(sides[False])
-                rows = [(query[0], *winner) for query in sides[True] for winner in winners(*query)]
-            columns = {name: pa.repeat(cell[name][0], len(rows)) for name in within}
-            for n, name in enumerate(("query", "choice", "score")):
-                columns[name] = pa.array([row[n] for row in rows], pa.int32() if name == "score" else cell["text"].type)
-            return pa.table(columns)
-
-        schema = StructType([queries.schema[name] for name in within])
+            asked, offered = (cell.filter(cell[side].is_valid()) for side in ("query", "choice"))
+            texts = [list(zip(side["text"].to_pylist(), side["cleaned"].to_pylist())) for side in (asked, offered)]
+            query_no, choice_no, scores = np.array(list(winners(*texts)) if all(texts) else [], np.int32).reshape(-1, 3).T
+            pairs = asked.select([*within, "query"]).take(query_no)
+            return pairs.append_column("choice", offered["choice"].take(choice_no)).append_column("score", pa.array(scores))
+
+        cells = left.unionByName(right, allowMissingColumns=True)
         return (
-            left.selectExpr("*", "true AS is_query")
-            .unionByName(right.selectExpr("*", "false AS is_query"))
-            .selectExpr("*", f"CAST(pmod(hash({', '.join(['0', *within])}) + cell, {tasks}) AS int) AS task")
+            cells.selectExpr("*", f"CAST(pmod(hash({', '.join(['0', *within])}) + cell, {tasks}) AS int) AS task")
             .repartitionById(tasks, "task")
             .groupBy("task", "cell", *within)
-            .applyInArrow(search_cell, schema.add("query", "string").add("choice", "string").add("score", "integer"))
+            .applyInArrow(search_cell, cells.selectExpr(*within, "query", "choice", "0 AS score").schema.toNullable())
         )
 
 
-def _best_picker(measure: Measure, cutoff: int, k: int | None) -> _Picker:
-    def for_choices(choices: list[_Text]):
-        choices = sorted(choices)
-        bounds = Ceilings([cleaned for _, cleaned in choices], measure, cutoff)
-
-        def winners(_: str, query: str) -> list[tuple[str, int]]:
-            ceilings = bounds.of(query)
-            possible = np.flatnonzero(ceilings >= cutoff)
-            best = []
-            for n in possible[np.argsort(-ceilings[possible].astype(np.int8), kind="stable")].tolist():
-                floor = cutoff
-                if len(best) == k:
-                    if (-ceilings[n], n) > best[-1]:
-                        break
-                    floor = -best[-1][0]
-                if (score := measure.score(query, choices[n][1], floor)) >= floor:
-                    insort(best, (-score, n))
-                    best = best[:k]
-            return [(choices[n][0], -negated) for negated, n in best]
-
-        return winners
-
-    return for_choices
-
-
-def _longest_picker(measure: Measure, cutoff: int) -> _Picker:
-    def for_choices(choices: list[_Text]):
-        choices = sorted((-len(text), text, cleaned) for text, cleaned in choices)
-        bounds = Ceilings([cleaned for _, _, cleaned in choices], measure, cutoff)
-
-        def winners(text: str, query: str) -> list[tuple[str, int]]:
-            for n in np.flatnonzero(bounds.of(query) >= cutoff).tolist():
-                if choices[n] >= (-len(text), text):
+def _best_winners(measure: Measure, cutoff: int, k: int | None, queries: _Texts, choices: _Texts) -> _Winners:
+    order = sorted(range(len(choices)), key=choices.__getitem__)
+    cleaned = [choices[n][1] for n in order]
+    bounds = Ceilings(cleaned, measure, cutoff)
+    for query_no, (_, query) in enumerate(queries):
+        ceilings = bounds.of(query)
+        possible = np.flatnonzero(ceilings >= cutoff)
+        best = []
+        for n in possible[np.argsort(-ceilings[possible].astype(np.int8), kind="stable")].tolist():
+            floor = cutoff
+            if len(best) == k:
+                if (-ceilings[n], n) > best[-1]:
                     break
-                if (score := measure.score(query, choices[n][2], cutoff)) >= cutoff:
-                    return [(choices[n][1], score)]
-            return []
-
-        return winners
-
-    return for_choices
+                floor = -best[-1][0]
+            if (score := measure.score(query, cleaned[n], floor)) >= floor:
+                insort(best, (-score, n))
+                del best[k or len(best) :]
+        yield from ((query_no, order[n], -negated) for negated, n in best)
+
+
+def _longest_winners(measure: Measure, cutoff: int, queries: _Texts, choices: _Texts) -> _Winners:
+    order = sorted((-len(text), text, n) for n, (text, _) in enumerate(choices))
+    cleaned = [choices[n][1] for _, _, n in order]
+    bounds = Ceilings(cleaned, measure, cutoff)
+    for query_no, (text, query) in enumerate(queries):
+        for n in np.flatnonzero(bounds.of(query) >= cutoff).tolist():
+            if order[n] >= (-len(text), text):
+                break
+            if (score := measure.score(query, cleaned[n], cutoff)) >= cutoff:
+                yield query_no, order[n][2], score
+                break
