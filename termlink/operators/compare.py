@@ -3,13 +3,15 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termlink.execution.joins import Lookup
-from termlink.execution.lineage import checkpoint_and_measure
-from termlink.functions.sql import quote
+from termlink.execution.lineage import checkpoint, checkpoint_and_measure
+from termlink.functions.sql import string_array
+
+_SIDES = ("left_rows", "right_rows")
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,16 @@ def schemas_match(left: StructType, right: StructType, check_nullability: bool =
     return left.simpleString() == right.simpleString()
 
 
-def compare_tables(left: DataFrame, right: DataFrame, key: Sequence[str], check_nullability: bool = False) -> Comparison:
+def compare_tables(
+    left: DataFrame, right: DataFrame, key: Sequence[str], distinct: bool = False, check_nullability: bool = False
+) -> Comparison:
     """Pairs rows by ``key`` (null equals null) and counts, per column, the pairs whose values differ.
 
     Where a key repeats, each row is paired with each; a row without a partner is paired with nulls.
-    The pairs are counted by multiplying group sizes and are never built, so a hot key costs no more
+    With ``distinct``, a row that is repeated within a table counts once.
+
+    A first pass shuffles only row hashes and settles every key whose rows are all alike. The other
+    keys' pairs are counted by multiplying group sizes and never built, so a hot key costs no more
     than its rows.
     """
     if not schemas_match(left.schema, right.schema, check_nullability):
@@ -45,47 +52,72 @@ def compare_tables(left: DataFrame, right: DataFrame, key: Sequence[str], check_
     names = left.columns
     columns = [f"c{n}" for n in range(len(names))]
     keys = [columns[names.index(name)] for name in key]
-    sides = [F.expr("sum(in_left) AS in_left"), F.expr("sum(in_right) AS in_right")]
-
-    both = left.selectExpr("*", "1", "0").union(right.selectExpr("*", "0", "1")).toDF(*columns, "in_left", "in_right")
-    versions, totals = checkpoint_and_measure(
-        both.groupBy(*columns).agg(*sides), left_rows="coalesce(sum(in_left), 0)", right_rows="coalesce(sum(in_right), 0)"
-    )
-    filled = (F.expr(f"sum(if({column} IS NULL, 0, in_left + in_right)) AS filled_{column}") for column in columns)
-    per_key, unpartnered = checkpoint_and_measure(
-        versions.groupBy(*keys)
-        .agg(*sides, *filled, F.expr("count(1) AS versions"))
-        .where("versions > 1 OR least(in_left, in_right) = 0"),
-        **{column: f"coalesce(sum(if(least(in_left, in_right) = 0, filled_{column}, 0)), 0)" for column in columns},
+    both = left.selectExpr("*", "1L", "0L").union(right.selectExpr("*", "0L", "1L")).toDF(*columns, *_SIDES)
+    copies = [F.expr(f"{'max' if distinct else 'sum'}({side}) AS {side}") for side in _SIDES]
+
+    settled, contested_keys = _settle_alike_keys(both, columns, keys, copies)
+    versions = contested_keys.join(both, keys, "left_semi", null_safe=True).groupBy(*columns).agg(*copies)
+    nothing = left.sparkSession.range(len(names), numPartitions=1).toDF("column_no")
+    differences, found = checkpoint_and_measure(
+        _count_pairs(versions, columns, keys)
+        .unionByName(settled, allowMissingColumns=True)
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy("column_no")
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("partnered", "unpartnered", *_SIDES)))
+        .selectExpr(
+            f"{string_array(names)}[int(column_no)] AS column_name",
+            "partnered + unpartnered AS differing_pairs",
+            "partnered AS differing_partnered",
+            *_SIDES,
+        ),
+        equal="bool_and(differing_pairs = 0 AND left_rows = right_rows)",
     )
-    contested = Lookup(
-        per_key.where("least(in_left, in_right) > 0").selectExpr(*keys, "in_left * in_right AS pairs"),
-        pair_count="coalesce(sum(pairs), 0)",
+    return Comparison(found["equal"], differences)
+
+
+def _settle_alike_keys(both: DataFrame, columns: list[str], keys: list[str], copies: list[Column]) -> tuple[DataFrame, Lookup]:
+    """The counts per column from keys whose rows are all alike, and the remaining keys."""
+    # The hash skips nulls, so it is also told which columns are null.
+    content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+    lone_rows = "if(least(left_rows, right_rows) = 0, left_rows + right_rows, 0)"
+    summary = checkpoint(
+        both.selectExpr("*", f"{content} AS content")
+        .groupBy(*keys)
+        .agg(
+            *copies,
+            F.expr("min(content) != max(content) AS contested"),
+            *(F.expr(f"bool_or({column} IS NOT NULL) AS has_{column}") for column in columns),
+        )
+        .groupBy("contested", *(F.expr(f"if(contested, {key}, NULL) AS {key}") for key in keys))
+        .agg(*_sums(_SIDES), F.expr(f"array({', '.join(f'sum(if(has_{column}, {lone_rows}, 0))' for column in columns)}) AS lone"))
     )
-    agreeing = _agreeing_pairs(contested.join(versions, keys, "left_semi", null_safe=True), columns, keys)
-    partnered = [contested.measured["pair_count"] - pairs for pairs in agreeing]
-    differing = [pairs + unpartnered[column] for pairs, column in zip(partnered, columns)]
-
-    rows = (f"({quote(name)}, {pairs}L, {real}L)" for name, pairs, real in zip(names, differing, partnered))
-    differences = left.sparkSession.sql(
-        f"""SELECT *, {totals["left_rows"]}L AS left_rows, {totals["right_rows"]}L AS right_rows
-            FROM VALUES {", ".join(rows)} AS counts(column_name, differing_pairs, differing_partnered)"""
-    )
-    return Comparison(totals["left_rows"] == totals["right_rows"] and not any(differing), differences)
+    settled = summary.where("NOT contested").selectExpr(*_SIDES, "posexplode(lone) AS (column_no, unpartnered)")
+    return settled, Lookup(summary.where("contested").select(*keys))
 
 
-def _agreeing_pairs(versions: DataFrame, columns: list[str], keys: list[str]) -> list[int]:
-    """Per column, the number of same-key pairs with equal values in it."""
-    only_own = (f"if(column_no = {n}, {column}, NULL) AS value_{n}" for n, column in enumerate(columns))
-    return list(
+def _count_pairs(versions: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """Per key and column, its differing pairs: all pairs less those that share a value."""
+    values = [f"value_{n}" for n in range(len(columns))]
+    own_value = (F.expr(f"if(column_no = {n}, {column}, NULL) AS value_{n}") for n, column in enumerate(columns))
+    filled = " OR ".join(f"{value} IS NOT NULL" for value in values)
+    pairs = "sum(left_rows) * sum(right_rows)"
+    return (
         versions.selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS column_no")
-        .groupBy(*keys, "column_no", *map(F.expr, only_own))
-        .agg(F.expr("sum(in_left) * sum(in_right) AS pairs"))
-        .selectExpr(*(f"coalesce(sum(if(column_no = {n}, pairs, 0)), 0)" for n in range(len(columns))))
-        .first()
+        .groupBy(*keys, "column_no", *own_value)
+        .agg(*_sums(_SIDES))
+        .groupBy(*keys, "column_no")
+        .agg(
+            F.expr(f"{pairs} - sum(left_rows * right_rows) AS partnered"),
+            F.expr(f"if({pairs} = 0, sum(if({filled}, left_rows + right_rows, 0)), 0) AS unpartnered"),
+            *_sums(_SIDES),
+        )
     )
 
 
+def _sums(columns: Sequence[str]) -> list[Column]:
+    return [F.expr(f"sum({column}) AS {column}") for column in columns]
+
+
 def _leaves(schema: StructType) -> Iterator[tuple[str, ...]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

@@ -33,20 +33,25 @@ def with_description(rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_descriptions(rows: DataFrame) -> DataFrame:
-    """One row per description with its ``row_count``. Rows without text are dropped.
+def count_descriptions(rows: DataFrame, *by: str) -> DataFrame:
+    """The ``row_count`` of each description, per value of the ``by`` columns. Rows without text have a null description.
 
     Each task counts its own rows first, so the commonest description shuffles one row per task.
+    Spellings are counted before they are lower-cased, which halves the cost of the scan.
     """
-    described = with_description(rows.where("raw_text IS NOT NULL"))
-    return described.groupBy(*DESCRIPTION_KEY).agg(F.expr("count(1) AS row_count"))
+    spellings = rows.groupBy(*by, "raw_text", "raw_form").count()
+    return with_description(spellings).groupBy(*by, *DESCRIPTION_KEY).agg(F.expr("sum(`count`) AS row_count"))
+
+
+def distinct_descriptions(rows: DataFrame) -> DataFrame:
+    """One row per description with its ``row_count``. Rows without text are dropped; empty text stays."""
+    return count_descriptions(rows.where("raw_text IS NOT NULL"))
 
 
 def checked_descriptions(rows: DataFrame) -> DataFrame:
     """``distinct_descriptions``, computed now, with a ``LowTextWarning`` from the same scan."""
-    counted = with_description(rows).groupBy(*DESCRIPTION_KEY).agg(F.expr("count(1) AS row_count"))
     counted, totals = checkpoint_and_measure(
-        counted,
+        count_descriptions(rows),
         all_rows="coalesce(sum(row_count), 0)",
         text_rows="coalesce(sum(if(description IS NULL, 0, row_count)), 0)",
     )
@@ -57,7 +62,8 @@ def checked_descriptions(rows: DataFrame) -> DataFrame:
 
 def distinct_texts(rows: DataFrame) -> DataFrame:
     """The distinct lower-cased texts, whatever their form."""
-    return rows.where("raw_text IS NOT NULL").selectExpr("lower(raw_text) AS description").distinct()
+    spellings = rows.where("raw_text IS NOT NULL").select("raw_text").distinct()
+    return spellings.selectExpr("lower(raw_text) AS description").distinct()
 
 
 def with_description_id(descriptions: DataFrame) -> DataFrame:

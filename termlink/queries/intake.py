@@ -63,9 +63,9 @@ def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_tables(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01") -> DataFrame:
     """Per column, how the larger feed differs from what it was at the start of a UTC day."""
-    feed = Inputs(spark, data_dir)["source_b"].distinct()
+    feed = Inputs(spark, data_dir)["source_b"]
     earlier = feed.where(f"received_at < TIMESTAMP '{as_of} 00:00:00Z'")
-    return compare.compare_tables(earlier, feed, ["record_id"]).differences
+    return compare.compare_tables(earlier, feed, ["record_id"], distinct=True).differences
 
 
 def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

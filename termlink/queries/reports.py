@@ -9,6 +9,7 @@ from termlink.execution.lineage import checkpoint, scratch_path
 from termlink.execution.parallel import concurrently
 from termlink.learning.match_risk import learn_match_risk
 from termlink.learning.substance import learn_substance
+from termlink.operators.descriptions import count_descriptions
 from termlink.operators.reviews import forbidden_mappings
 from termlink.plans import evaluation, runs
 from termlink.queries.inputs import Inputs
@@ -36,7 +37,7 @@ def outcome_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each hospital's prescribing is mapped. The feeds are scanned once."""
     inputs = Inputs(spark, data_dir)
-    per_hospital = checkpoint(usage.hospital_descriptions(inputs.rows))
+    per_hospital = checkpoint(count_descriptions(inputs.rows, "org_code"))
     descriptions = per_hospital.where("description IS NOT NULL").select(*DESCRIPTION_KEY).distinct()
     return usage.hospital_coverage(per_hospital, inputs.matcher.match(descriptions, inputs["reviewed_matches"]))
 

@@ -30,13 +30,8 @@ def outcome_funnel(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def hospital_descriptions(rows: DataFrame) -> DataFrame:
-    """The ``row_count`` of each hospital and description. Rows without text have a null description."""
-    return with_description(rows).groupBy("org_code", *DESCRIPTION_KEY).agg(F.expr("count(1) AS row_count"))
-
-
 def hospital_coverage(per_hospital: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """How much of each hospital's prescribing is mapped, from ``hospital_descriptions``."""
+    """How much of each hospital's prescribing is mapped, from ``count_descriptions`` by org_code."""
     return (
         null_safe_join(per_hospital, outcomes.select(*DESCRIPTION_KEY, "match_id"), DESCRIPTION_KEY, "left")
         .groupBy("org_code")

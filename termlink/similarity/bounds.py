@@ -2,6 +2,7 @@
 
 Matching blocks form a common subsequence, so the longest common subsequence bounds every score.
 It is computed with Hyyrö's bit-parallel recurrence, one 64-bit lane per 64 characters of a choice.
+For a choice of several lanes the bound is the sum over its lanes.
 """
 
 from collections import defaultdict
@@ -14,6 +15,9 @@ from termlink.similarity.measures import SORTED, TEXT, WORD_SET, Measure
 _LANE = 64
 _ALL_BITS = np.uint64(2**_LANE - 1)
 
+# Windows cost the square of a query's length, so longer queries keep the looser bound.
+_LONGEST_WINDOWED_QUERY = 512
+
 
 def _view(text: str, view: str) -> str:
     if view == TEXT:
@@ -25,39 +29,71 @@ def _percent(matched: np.ndarray, total_length: np.ndarray) -> np.ndarray:
     return np.rint(100 * (2 * matched / np.maximum(total_length, 1))).astype(np.intp)
 
 
+def _extend(state: np.ndarray, positions: np.ndarray) -> None:
+    """Takes in one more character, which occurs at ``positions``. Each zero bit is a matched character."""
+    hits = state & positions
+    carried = state + hits
+    state ^= hits
+    state |= carried
+
+
 class _Lanes:
     """The positions of each character in a list of strings, as bits."""
 
     def __init__(self, texts: Sequence[str]):
         self.lengths = np.array([len(text) for text in texts])
         lanes = self.lengths // _LANE + 1
-        self.first_lane = np.cumsum(lanes) - lanes
-        self.owner = np.repeat(np.arange(len(texts)), lanes)
+        self._first_lane = np.cumsum(lanes) - lanes
+        self._owner = np.repeat(np.arange(len(texts)), lanes)
         padded = "".join(text.ljust(count * _LANE, "\0") for text, count in zip(texts, lanes.tolist()))
         self._codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-        self._positions = {}
+        self._known = {}
 
-    def fresh_state(self) -> np.ndarray:
-        return np.full(len(self.owner), _ALL_BITS)
-
-    def advance(self, state: np.ndarray, text: str, usable: np.ndarray | None = None) -> np.ndarray:
-        """Extends the common subsequences in ``state`` by ``text``, matching only ``usable`` positions."""
+    def compare(self, text: str) -> tuple[np.ndarray, np.ndarray | int]:
+        """Per string, the most characters it can match in ``text`` and the length of their shared words."""
+        state = np.full(len(self._owner), _ALL_BITS)
         for character in text:
-            if character not in self._positions:
-                self._positions[character] = np.packbits(self._codes == ord(character), bitorder="little").view("<u8")
-            hits = state & self._positions[character]
-            if usable is not None:
-                hits &= usable
-            state = (state + hits) | (state - hits)
-        return state
-
-    def matched(self, state: np.ndarray) -> np.ndarray:
-        """The subsequence length per string; for one of several lanes, the sum over its lanes."""
-        return np.bincount(self.owner, np.bitwise_count(~state)).astype(np.intp)
+            _extend(state, self._positions(character))
+        return self._matched(state), 0
+
+    def best_window(self, text: str, rows: np.ndarray) -> np.ndarray:
+        """For the strings numbered ``rows``, a bound on the ratio of the shorter side against any window of the longer."""
+        best, lengths = np.full(len(rows), 100), self.lengths[rows]
+        for slide, chosen in ((self._along_text, lengths < len(text)), (self._along_strings, lengths >= len(text))):
+            chosen &= (lengths > 0) & (lengths < _LANE)
+            if chosen.any():
+                lanes = self._first_lane[rows[chosen]]
+                state, window = slide(np.array([self._positions(character)[lanes] for character in text]), lengths[chosen])
+                total = np.minimum(lengths[chosen], len(text)) + window
+                best[chosen] = _percent(np.bitwise_count(~state).astype(np.intp), total).max(axis=0)
+        return best
 
-    def compare(self, text: str) -> tuple[np.ndarray, np.ndarray | int]:
-        """Per string, the most characters it can match in ``text`` and the length of its shared words."""
-        return self.matched(self.advance(self.fresh_state(), text)), 0
+    @staticmethod
+    def _along_text(positions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state and the window's length for each (start in the text, string)."""
+        size = len(positions)
+        state = np.full(positions.shape, _ALL_BITS)
+        for step in range(lengths.max()):
+            _extend(state[: size - step], positions[step:] * (step < lengths))
+        return state, np.minimum(lengths, size - np.arange(size)[:, None])
+
+    @staticmethod
+    def _along_strings(positions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state and the window's length for each (start in the string, string)."""
+        size, starts = len(positions), np.arange(lengths.max())[:, None]
+        windows = np.uint64(2**size - 1) << starts.astype(np.uint64)
+        state = np.full((len(starts), len(lengths)), _ALL_BITS)
+        for character in positions:
+            _extend(state, character & windows)
+        return state, np.clip(lengths - starts, 0, size)
+
+    def _positions(self, character: str) -> np.ndarray:
+        if character not in self._known:
+            self._known[character] = np.packbits(self._codes == ord(character), bitorder="little").view("<u8")
+        return self._known[character]
+
+    def _matched(self, state: np.ndarray) -> np.ndarray:
+        return np.bincount(self._owner, np.bitwise_count(~state)).astype(np.intp)
 
 
 class _WordLanes(_Lanes):
@@ -66,35 +102,33 @@ class _WordLanes(_Lanes):
     def __init__(self, texts: Sequence[str]):
         super().__init__(texts)
         places = defaultdict(list)
-        for text, lane in zip(texts, self.first_lane.tolist()):
+        for text, lane in zip(texts, self._first_lane.tolist()):
             position = lane * _LANE
             for word in text.split():
-                bits = (2 << len(word)) - 1 << position % _LANE
-                places[word].append((position // _LANE, bits % 2**_LANE))
+                with_its_space = 2 ** (len(word) + 1) - 1
+                places[word].append((position // _LANE, (with_its_space << position % _LANE) % 2**_LANE))
                 position += len(word) + 1
         self._places = {word: np.array(found, np.uint64).T for word, found in places.items()}
 
     def compare(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         shared = np.zeros_like(self.lengths)
-        unshared = self.fresh_state()
-        lacking = {}
+        unshared = np.full(len(self._owner), _ALL_BITS)
+        state = unshared.copy()
         for word in self._places.keys() & text.split():
             lanes, bits = self._places[word]
             unshared[lanes] &= ~bits
-            shared[self.owner[lanes]] += len(word) + 1
-            lacking[word] = lanes
-        state = self.fresh_state()
+            shared[self._owner[lanes]] += len(word) + 1
         for word in text.split():
-            usable = unshared
-            if word in lacking:
-                usable = unshared.copy()
-                usable[lacking[word]] = 0
-            state = self.advance(state, word + " ", usable)
-        return shared + self.matched(state), np.maximum(shared - 1, 0)
+            usable = unshared.copy()
+            if word in self._places:
+                usable[self._places[word][0]] = 0
+            for character in word + " ":
+                _extend(state, self._positions(character) & usable)
+        return shared + self._matched(state), np.maximum(shared - 1, 0)
 
 
 class Ceilings:
-    """The highest score that each of the cleaned ``choices`` could reach, where that is ``cutoff`` or more."""
+    """The highest scores that cleaned ``choices`` could reach, where those are ``cutoff`` or more."""
 
     def __init__(self, choices: Sequence[str], measure: Measure, cutoff: int):
         self._both_empty = measure.both_empty
@@ -104,25 +138,38 @@ class Ceilings:
             view: (_WordLanes if view == WORD_SET else _Lanes)([_view(choice, view) for choice in choices])
             for view in {part.view for part, _ in self._parts}
         }
+        self.can_tighten = any(part.partial for part, _ in self._parts)
+
+    def by_part(self, query: str) -> np.ndarray:
+        """A ceiling for each (part of the measure, choice).
 
-    def of(self, query: str) -> np.ndarray:
+        An extra row holds what shared words, or two blanks, score outright.
+        """
+        ceilings = np.zeros((len(self._parts) + 1, len(self._lengths)), np.int8)
         if not query:
-            return np.where(self._lengths == 0, self._both_empty, 0)
-        compared = {}
+            ceilings[-1, self._lengths == 0] = self._both_empty
+            return ceilings
+        length_ratio = np.maximum(self._lengths, len(query)) / np.clip(self._lengths, 1, len(query))
         for view, lanes in self._lanes.items():
             text = _view(query, view)
             shorter = np.minimum(lanes.lengths, len(text))
             matched, shared = lanes.compare(text)
-            compared[view] = np.minimum(matched, shorter), shared, shorter, lanes.lengths + len(text)
-
-        length_ratio = np.maximum(self._lengths, len(query)) / np.clip(self._lengths, 1, len(query))
-        best = np.zeros_like(self._lengths)
-        for part, scale in self._parts:
-            matched, shared, shorter, total = compared[part.view]
-            # A window cut off by the end of the longer string may be no longer than what it matches.
-            raw = _percent(matched, shorter + matched if part.partial else total)
-            if part.view == WORD_SET:
-                raw = np.maximum(raw, 100 * (shared > 0) if part.partial else _percent(shared, shared + shorter))
-            applies = (part.lengths[0] <= length_ratio) & (length_ratio <= part.lengths[1])
-            best = np.maximum(best, scale[raw] * applies)
-        return best
+            matched = np.minimum(matched, shorter)
+            for row, (part, scale) in zip(ceilings, self._parts):
+                if part.view == view:
+                    # A window cut off by the end of the longer string may be no longer than what it matches.
+                    raw = _percent(matched, shorter + matched if part.partial else lanes.lengths + len(text))
+                    applies = (part.lengths[0] <= length_ratio) & (length_ratio <= part.lengths[1])
+                    row[:] = scale[raw] * applies
+                    if view == WORD_SET:
+                        contained = 100 * (shared > 0) if part.partial else _percent(shared, shared + shorter)
+                        np.maximum(ceilings[-1], scale[contained] * applies, out=ceilings[-1], casting="unsafe")
+        return ceilings
+
+    def tighten(self, query: str, ceilings: np.ndarray, floor: int) -> np.ndarray:
+        """Each choice's ceiling after the partial parts that reach ``floor`` are bounded window by window."""
+        for row, (part, scale) in zip(ceilings, self._parts):
+            if part.partial and 0 < len(query) <= _LONGEST_WINDOWED_QUERY and len(open_rows := np.flatnonzero(row >= max(floor, 1))):
+                raw = self._lanes[part.view].best_window(_view(query, part.view), open_rows)
+                row[open_rows] = np.minimum(row[open_rows], scale[raw])
+        return ceilings.max(axis=0)

@@ -61,9 +61,10 @@ class SimilarityIndex:
         queries are spread by their text, no candidate pair is shuffled.
         """
         probes = self._sketch(self._words(queries, column, "a"), "a").withColumn("_piece", F.expr(self._probe_keys()))
+        # Without the coalesce, Spark infers null checks on the sketch and recomputes it for each in the scan.
         return (
             self._postings.probe(probes, self._keys)
-            .where(f"({self._may_reach_cutoff()}) AND ({where})")
+            .where(f"coalesce(({self._may_reach_cutoff()}) AND ({where}), false)")
             .select(*queries.columns, *self._columns, "a_clean", "b_clean")
             .distinct()
             .withColumn("score", score_cleaned("a_clean", "b_clean", self._measure, self._cutoff))
@@ -73,7 +74,7 @@ class SimilarityIndex:
 
     def _words(self, df: DataFrame, column: str, side: str) -> DataFrame:
         """Adds the cleaned text and its distinct words."""
-        cleaned = df.where(f"{column} IS NOT NULL").withColumn(f"{side}_clean", clean(column, self._measure))
+        cleaned = df.withColumn(f"{side}_clean", clean(column, self._measure))
         return cleaned.selectExpr("*", f"array_distinct(array_remove(split({side}_clean, ' '), '')) AS {side}_words")
 
     def _sketch(self, df: DataFrame, side: str) -> DataFrame:
@@ -110,17 +111,19 @@ class SimilarityIndex:
         spare = f"{rate}D * length(array_join({words}, ' '))"
         return f"flatten(transform(array({spare}), spare -> filter({words}, word -> length(word) + 1 > spare)))"
 
-    def _pieces(self, words: str, step: int) -> str:
+    def _pieces(self, text: str, overlapping: bool) -> str:
         """Hashes of pieces. A piece lies within a word and its trailing space, so reordering words keeps it."""
-        piece = f"hash(substring(word || ' ', start, {self._piece_length}))"
-        return f"flatten(transform({words}, word -> transform(sequence(1, length(word), {step}), start -> {piece})))"
+        piece = f"([^ ]{{1,{self._piece_length - 1}}}+(?s:.))"
+        found = f"regexp_extract_all({text} || ' ', '{f'(?={piece})' if overlapping else piece}', 1)"
+        return f"transform({found}, piece -> hash(piece))"
 
     def _build_postings(self, choices: DataFrame, column: str) -> DataFrame:
-        own_pieces = self._pieces("b_words", step=self._piece_length)
+        # The word-set view has a repeated word only once, so its pieces may count only once.
+        own_pieces = self._pieces("array_join(b_words, ' ')" if self._word_set else "b_clean", overlapping=False)
         pieces = self._words(choices, column, "b").selectExpr(*choices.columns, f"explode_outer({own_pieces}) AS _piece")
-        frequencies = Lookup(pieces.groupBy(*self._keys).agg(F.expr("count(1) AS _uses")))
+        frequencies = pieces.groupBy(*self._keys).agg(F.expr("count(1) AS _uses"))
         ranked = (
-            frequencies.join(pieces, self._keys, "left")
+            pieces.join(frequencies, self._keys, "left")
             .groupBy(*choices.columns)
             .agg(F.expr("sort_array(collect_list(struct(_uses, _piece)) FILTER (WHERE _piece IS NOT NULL))._piece AS _ranked"))
         )
@@ -132,7 +135,7 @@ class SimilarityIndex:
         )
 
     def _probe_keys(self) -> str:
-        keys = f"array_union({self._pieces('a_words', step=1)}, array({_CATCH_ALL}))"
+        keys = f"array_union({self._pieces('a_clean', overlapping=True)}, array({_CATCH_ALL}))"
         if self._word_set:
             # A query contained in a longer choice may lack all its rare pieces; a whole word finds it.
             essential = f"slice({self._essential('a_words')}, 1, 1)"

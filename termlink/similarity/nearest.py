@@ -6,7 +6,6 @@ emits its winners alone; losing pairs never become rows.
 """
 
 import math
-from bisect import insort
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
@@ -72,10 +71,11 @@ class Neighbours:
     def _prepare(self, df: DataFrame, column: str) -> tuple[DataFrame, int]:
         row = F.struct(*(name for name in df.columns if name not in self._within))
         columns = (F.expr(f"{column} AS text"), clean(column, self._measure).alias("cleaned"), row.alias("row"))
-        return checkpoint_and_count(df.where(f"{column} IS NOT NULL").select(*self._within, *columns))
+        prepared, count = checkpoint_and_count(df.select(*self._within, *columns))
+        return prepared.where("text IS NOT NULL"), count
 
     def _best_of_cells(self, queries: DataFrame, column: str, k: int | None, cutoff: int) -> DataFrame:
-        found = self._in_cells(*self._prepare(queries, column), partial(_best_winners, self._measure, cutoff, k))
+        found = self._in_cells(*self._prepare(queries, column), partial(_best_winners, self._measure, max(cutoff, 0), k))
         return found.select(*self._within, "query.*", "choice.*", "score")
 
     def _in_cells(self, queries: DataFrame, query_count: int, winners: Callable[[_Texts, _Texts], _Winners]) -> DataFrame:
@@ -111,18 +111,17 @@ def _best_winners(measure: Measure, cutoff: int, k: int | None, queries: _Texts,
     cleaned = [choices[n][1] for n in order]
     bounds = Ceilings(cleaned, measure, cutoff)
     for query_no, (_, query) in enumerate(queries):
-        ceilings = bounds.of(query)
-        possible = np.flatnonzero(ceilings >= cutoff)
-        best = []
-        for n in possible[np.argsort(-ceilings[possible].astype(np.int8), kind="stable")].tolist():
-            floor = cutoff
-            if len(best) == k:
-                if (-ceilings[n], n) > best[-1]:
-                    break
-                floor = -best[-1][0]
+        by_part = bounds.by_part(query)
+        ceilings = by_part.max(axis=0)
+        best, floor, tight = [], cutoff, not bounds.can_tighten
+        while ceilings[n := int(ceilings.argmax())] >= floor and (len(best) != k or (-ceilings[n], n) < best[-1]):
+            ceilings[n] = -1
             if (score := measure.score(query, cleaned[n], floor)) >= floor:
-                insort(best, (-score, n))
-                del best[k or len(best) :]
+                best = sorted([*best, (-score, n)])[:k]
+                floor = -best[-1][0] if len(best) == k else cutoff
+            if not tight:
+                # Tightening is costly, so it waits until the likeliest choice has set a floor.
+                ceilings, tight = np.minimum(ceilings, bounds.tighten(query, by_part, floor)), True
         yield from ((query_no, order[n], -negated) for negated, n in best)
 
 
@@ -131,7 +130,7 @@ def _longest_winners(measure: Measure, cutoff: int, queries: _Texts, choices: _T
     cleaned = [choices[n][1] for _, _, n in order]
     bounds = Ceilings(cleaned, measure, cutoff)
     for query_no, (text, query) in enumerate(queries):
-        for n in np.flatnonzero(bounds.of(query) >= cutoff).tolist():
+        for n in np.flatnonzero(bounds.by_part(query).max(axis=0) >= cutoff).tolist():
             if order[n] >= (-len(text), text):
                 break
             if (score := measure.score(query, cleaned[n], cutoff)) >= cutoff:
