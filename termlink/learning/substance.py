@@ -1,5 +1,8 @@
 """Suggesting a substance for any text, by a nearest-centroid classifier on words and their five-letter pieces.
 
+A substance has two centroids, one for texts that lead with its own name and one for its brands, so
+that many brands do not drown out its name.
+
 Training is a chain of aggregations and prediction is a join, so the model is itself a table. The
 models of all folds are trained in the same pass, told apart by a ``model`` column.
 """
@@ -14,23 +17,25 @@ from termlink.execution.lineage import checkpoint
 from termlink.execution.parallel import spread
 from termlink.learning import CrossFit, fold_of
 
-# Every text has the empty feature. It counts a substance's examples and carries the fallback vote.
+# Every text has the empty feature. It counts a centroid's examples and carries the fallback vote.
 _FEATURES = """array_distinct(concat(
     array(''),
     transform(regexp_extract_all(description, '[a-z][a-z0-9-]+', 0), word -> '#' || word),
     flatten(transform(regexp_extract_all(description, '[a-z]{3,}', 0),
                       word -> transform(sequence(1, length(word) - 2), n -> substring(' ' || word || ' ', n, 5))))))"""
 
-# A feature that more substances than this have, such as "tablets", says nothing about any of them.
-_STOP_FEATURE_SUBSTANCES = 40
+# A feature that more centroids than this have, such as "tablets", says nothing about any of them.
+_STOP_FEATURE_CENTROIDS = 50
+
+_CENTROID = ("model", "vtmid", "branded")
 
 # Weights are whole numbers, so that sums do not depend on the order of their terms.
-_WEIGHT_SCALE = 1_000_000
+_WEIGHT_SCALE = 1000
 
 
 @dataclass(frozen=True)
 class SubstanceModel:
-    """``weights`` has one row per (feature, vtmid)."""
+    """``weights`` has one row per feature and centroid."""
 
     weights: DataFrame
 
@@ -56,7 +61,8 @@ def learn_substance(texts: DataFrame, truth: DataFrame, catalog: Lookup, folds:
     names = catalog.rows.where("vtmid IS NOT NULL").select("concept_name", "vtmid").distinct()
     # Model n leaves out fold n. Names are in no fold, and the last model leaves out nothing.
     examples = coded.selectExpr("*", f"{fold_of('description', folds)} AS fold").union(names.selectExpr("*", "-1"))
-    weights = Lookup(_train(spread(examples, "description"), folds))
+    substances = catalog.rows.where("concept_id = vtmid").selectExpr("vtmid", "concept_name")
+    weights = Lookup(_train(examples, Lookup(substances, row_count="count(1)"), folds))
 
     predictions = checkpoint(_predict(texts.selectExpr("description", f"{fold_of('description', folds)} AS model"), weights))
     (accuracy,) = (
@@ -69,37 +75,42 @@ def learn_substance(texts: DataFrame, truth: DataFrame, catalog: Lookup, folds:
     return CrossFit(predictions, accuracy, SubstanceModel(weights.rows.where(f"model = {folds}").drop("model")))
 
 
-def _train(examples: DataFrame, folds: int) -> DataFrame:
-    """Weighs a feature by how rare it is among substances and, damped, by how usual it is for this one."""
+def _train(examples: DataFrame, substances: Lookup, folds: int) -> DataFrame:
+    """Weighs a feature by how rare it is among centroids and, damped, by how usual it is for this one."""
+    branded = "regexp_extract(description, '[a-z]+', 0) != regexp_extract(concept_name, '[a-z]+', 0)"
+    most_centroids = 2 * substances.measured["row_count"] + 1
     counts = checkpoint(
-        examples.selectExpr("vtmid", "fold", f"explode({_FEATURES}) AS feature")
-        .groupBy("feature", "vtmid")
+        substances.join(spread(examples, "description"), ["vtmid"])
+        .selectExpr("vtmid", "fold", f"{branded} AS branded", f"{_FEATURES} AS features")
+        .selectExpr("*", "explode_outer(features) AS feature")
+        .groupBy("feature", "vtmid", "branded")
         .agg(F.expr(f"array({', '.join(f'count_if(fold != {n})' for n in range(folds + 1))}) AS per_model"))
-        .selectExpr("feature", "vtmid", "posexplode(per_model) AS (model, uses)")
+        .selectExpr("* EXCEPT (per_model)", "posexplode(per_model) AS (model, uses)")
         .where("uses > 0")
+        .selectExpr("*", "count(1) OVER (PARTITION BY model, feature) AS centroids")
+        .selectExpr("*", f"pow(ln({most_centroids} / centroids), 2) AS rarity")
     )
-    classes = counts.where("feature = ''").selectExpr("model", "vtmid", "uses AS examples")
-    sizes = Lookup(classes.selectExpr("*", "count(1) OVER (PARTITION BY model) AS all_substances"))
-    spreads = Lookup(counts.where("feature != ''").groupBy("model", "feature").agg(F.expr("count(1) AS substances")))
-    rated = sizes.join(spreads.join(counts, ["model", "feature"]), ["model", "vtmid"]).selectExpr(
-        "*", "uses / examples AS share", "pow(ln((all_substances + 1) / substances), 2) AS rarity"
+    centroids = Lookup(
+        counts.groupBy(*_CENTROID).agg(
+            F.expr("max(uses) AS examples"),
+            F.expr("sqrt(1 + sum(if(feature = '', 0, uses * ceil(rarity))) / max(uses)) AS norm"),
+        )
     )
-    norms = Lookup(rated.groupBy("model", "vtmid").agg(F.expr("sqrt(sum(CAST(share * rarity AS decimal(28, 12)))) AS norm")))
-    informative = norms.join(rated.where(f"substances <= {_STOP_FEATURE_SUBSTANCES}"), ["model", "vtmid"])
-    weight = f"ceil({_WEIGHT_SCALE} * pow(share, 0.25) * rarity / greatest(norm, 1e-6)) + 1 AS weight"
-    commonest = sizes.rows.groupBy("model").agg(F.expr("min_by(vtmid, struct(-examples, vtmid)) AS vtmid"))
-    return informative.selectExpr("model", "vtmid", "feature", weight).union(commonest.selectExpr("*", "''", "1L"))
+    informative = centroids.join(counts.where(f"feature != '' AND centroids <= {_STOP_FEATURE_CENTROIDS}"), _CENTROID)
+    weight = f"ceil({_WEIGHT_SCALE} * sqrt(uses / examples) * rarity / norm) + 1 AS weight"
+    commonest = centroids.rows.groupBy("model").agg(F.expr("min_by(vtmid, struct(-examples, vtmid))"))
+    return informative.selectExpr(*_CENTROID, "feature", weight).union(commonest.selectExpr("*", "false", "''", "1L"))
 
 
 def _predict(texts: DataFrame, weights: Lookup) -> DataFrame:
     """Confidence is the winner's share of the squared votes, or 0 if nothing in the text is known."""
     return (
         weights.probe(spread(texts, "description").selectExpr("*", f"explode({_FEATURES}) AS feature"), ["model", "feature"])
-        .groupBy("description", "vtmid")
-        .agg(F.expr("CAST(sum(weight) AS decimal(15, 0)) AS votes"))
+        .groupBy("description", "vtmid", "branded")
+        .agg(F.expr("sum(weight) AS votes"))
         .groupBy("description")
         .agg(
             F.expr("min_by(vtmid, struct(-votes, vtmid)) AS vtmid"),
-            F.expr("if(max(votes) = 1, 0, double(max(votes * votes)) / double(sum(votes * votes))) AS confidence"),
+            F.expr("if(max(votes) = 1, 0, max(votes * votes) / sum(votes * votes)) AS confidence"),
         )
     )

@@ -23,11 +23,14 @@ _ARROW_ORDER = [(column, "ascending") for column in QUEUE_ORDER]
 
 def plan_batches(requests: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Adds ``batch_no``, from 1 without gaps, to ``queue.distinct_requests``."""
-    # A request of unknown size behaves like one just too large to share a batch.
-    queue = requests.selectExpr("*", SIZED, f"least(distinct_records, {batch_size + 1}L) AS load")
-    queue, found = checkpoint_and_measure(queue, row_count="count(1)", deficit="coalesce(sum(least(load, 0)), 0)")
+    queue, found = checkpoint_and_measure(
+        requests.selectExpr("*", SIZED), row_count="count(1)", deficit="coalesce(sum(least(distinct_records, 0)), 0)"
+    )
+    most_room = batch_size - found["deficit"]
+    # A request of unknown size behaves like one just too large to share any batch.
+    queue = queue.selectExpr("*", f"least(distinct_records, {most_room + 1}L) AS load")
     slices = ordered_slices(queue, QUEUE_ORDER, found["row_count"] // slice_rows + 2).groupBy("slice_no")
-    starts = _chain(_summarise(slices, batch_size, batch_size - found["deficit"]), batch_size)
+    starts = _chain(_summarise(slices, batch_size, most_room), batch_size)
     columns = requests.columns
 
     def number(rows: pa.Table) -> pa.Table:

@@ -40,14 +40,16 @@ def frequent_descriptions(rows: DataFrame, share: float = 0.005, error: float =
     most_items = math.ceil(1 / (share - error))
     # Sketches hold plain strings: the text's length, the text and, unless it is null, the form.
     item = "concat(length(description), ':', description, coalesce(':' || form_in_text, ''))"
+    # Merging needs at least one sketch, which the null item provides even when there are no rows.
     return (
         with_description(rows.where("raw_text IS NOT NULL"))
         .selectExpr(f"{item} AS item", f"spark_partition_id() % {task_count(rows.sparkSession)} AS branch")
+        .union(rows.sparkSession.sql("SELECT NULL, 0"))
         .groupBy("branch")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.expr("count(1) AS row_count"))
+        .agg(F.expr(f"approx_top_k_accumulate(item, {counters}) AS sketch"), F.expr("count(item) AS row_count"))
         .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(row_count) AS row_count")
         .selectExpr("row_count", f"inline(approx_top_k_estimate(sketch, {most_items})) AS (item, row_estimate)")
-        .where(f"row_estimate >= {share - error / 2}D * row_count")
+        .where(f"item IS NOT NULL AND row_estimate >= {share - error / 2}D * row_count")
         .selectExpr("split(item, ':', 2) AS parts", "CAST(parts[0] AS int) AS text_length", "row_estimate")
         .selectExpr(
             "left(parts[1], text_length) AS description",

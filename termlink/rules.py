@@ -52,11 +52,13 @@ UNITS = (
 )
 
 # Texts that no single concept describes. The last pattern is a vitamin without a quantity or type.
+# The words before "electrolyte" are taken a character at a time, because Java recurses on a repeated
+# group of varying length and one very long text would overflow an executor's stack.
 BLOCKED = (
     r"freetext medication",
     r"\+ neat",
     r"water .*\+",
-    r"macrogol\s*\d*\s?(with|and|\+)(\s\w+)*\s*electrolyte",
+    r"macrogol\s*\d*\s?(with|and|\+)(?=\s|electrolyte)(?:(?!\s\s)[\s\w])*?\s*electrolyte",
     r"\brequired\b",
     r"\bnot to be supplied\b",
     r"^(?=vitamin)(?!(?s:.*)vitamin\s[a-z]+\d*\s*(\s\d+\w+|oil|compound))",

@@ -102,7 +102,7 @@ class Neighbours:
             cells.selectExpr("*", f"CAST(pmod(hash({', '.join(['0', *within])}) + cell, {tasks}) AS int) AS task")
             .repartitionById(tasks, "task")
             .groupBy("task", "cell", *within)
-            .applyInArrow(search_cell, cells.selectExpr(*within, "query", "choice", "0 AS score").schema.toNullable())
+            .applyInArrow(search_cell, cells.selectExpr(*within, "query", "choice", "0 AS score").schema)
         )
 
 

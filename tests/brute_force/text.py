@@ -58,8 +58,10 @@ def prepare(description, form, changes):
 
 
 def blocked(text):
+    listed = r"freetext medication|\+ neat|water .*\+|\brequired\b|\bnot to be supplied\b"
+    macrogol = r"macrogol\s*\d*\s?(with|and|\+)(\s\w+)*\s*electrolyte"
     qualified = pattern(r"vitamin\s[a-z]+\d*\s*(\s\d+\w+|oil|compound)").search(text)
-    return any(pattern(source).search(text) for source in rules.BLOCKED[:-1]) or text.startswith("vitamin") and not qualified
+    return bool(pattern(f"{listed}|{macrogol}").search(text)) or text.startswith("vitamin") and not qualified
 
 
 def signature(text):

@@ -147,7 +147,9 @@ _TEXT_GROUPS = (
     "paravx 500mg tablets|paravx 600mg tablets|calzum carbonate|panavx 250mg tablets|orphanx 2mg capsules",
     "levothirame 25mcg|aquafaom|retirol 2%|oral tablets|extra strong|zzqq 554|parrot",
     "freetext medication|vitamin d|vitamin a oil|vitamin d3 400unit|water for x + y|as required|requiredé",
-    "macrogol 3350 with added electrolytes|<![CDATA[retirol 1% topical cream]]>|codrine 2%-0.1%-0.5%",
+    "macrogol 3350 with added electrolytes|macrogol+electrolyte|macrogol without electrolytes",
+    "macrogol and  other electrolytes|macrogol and polyelectrolytes|macrogol with some  electrolytes",
+    "<![CDATA[retirol 1% topical cream]]>|codrine 2%-0.1%-0.5%",
     "sodium chloride 0.9% infusion 1,000 ml bags|nicotex 7mg in 24hr patch|morphex 10 mg in 1ml 2nd dose",
     "paravex 500mg tablets|paravex\t500mg  tablets |β-paravex 500µg|Parévex® 250μg|😀 paravex|émr",
     "tablets paravex 500mg|paravex 500mg tablest|paravex 500mg tablet|paravex paravex paravex",
