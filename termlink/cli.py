@@ -31,12 +31,14 @@ _OPTIONS = {
     "--unfinished-runs": {"type": int, "default": 2, "help": "how many runs must have failed on a request"},
     "--interval": {"help": "keep running and look for files this often, e.g. '10 minutes'"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
+    "--output-table": {"metavar": "DATABASE.TABLE", "help": "write the result to this new catalog table instead"},
     "table": {"help": "the name of an input table"},
     "log": {"choices": ("requests", "responses", "reviewed_matches")},
     "folder": {"help": "where the feed's Parquet files arrive"},
     "name": {"choices": sorted(available_queries()), "metavar": "name", "help": "see the list command"},
 }
 _INPUTS = "--data or --database"
+_OUTPUT = ("--output", "--output-table")
 _RUN = (_INPUTS, "--store", "--feeds", "--version-id")
 
 
@@ -123,12 +125,12 @@ class Commands:
         rows = adapt_feed(arriving(self.spark, self.args.folder, self.args.table), self.args.table)
         start_matching(rows, self.store, self.matcher, self.args.version_id, self.args.interval).awaitTermination()
 
-    @_takes("--store", "--output")
+    @_takes("--store", *_OUTPUT)
     def apply_reviews(self):
         """Move the matches that experts have forbidden to the reject table."""
         return maintenance.apply_reviews(self.store)
 
-    @_takes(_INPUTS, "--store", "--version-id", "--output")
+    @_takes(_INPUTS, "--store", "--version-id", *_OUTPUT)
     def rebuild(self):
         """Match everything again after a dictionary release and list what changed."""
         return maintenance.rebuild_store(self.store, self.matcher, self.args.version_id)
@@ -149,23 +151,23 @@ class Commands:
         for table in self.store.tables.values():
             table.compact()
 
-    @_takes("--store", "--output")
+    @_takes("--store", *_OUTPUT)
     def outcomes(self):
         """List every stored description with its concept or its reason."""
         return self.store.outcomes()
 
-    @_takes(_INPUTS, "--store", "--feeds", "--output")
+    @_takes(_INPUTS, "--store", "--feeds", *_OUTPUT)
     def code(self):
         """Attach the stored outcomes to every prescription row."""
         return code_prescriptions(self.rows, self.store.outcomes())
 
-    @_takes(_INPUTS, "--store", "--output")
+    @_takes(_INPUTS, "--store", *_OUTPUT)
     def accuracy(self):
         """Compare the stored matches with the ground_truth table and record the counts under the latest run."""
         latest_run = str(int(self.store.next_run_id()) - 1)
         return evaluation.record_accuracy(self.store, self.tables["ground_truth"], self.matcher.dictionary, latest_run)
 
-    @_takes("name", "--data", "--output")
+    @_takes("name", "--data", *_OUTPUT)
     def query(self):
         """Run one of the ready-made jobs."""
         return available_queries()[self.args.name](self.spark, self.args.data)
@@ -184,7 +186,7 @@ def build_parser() -> argparse.ArgumentParser:
         if not hasattr(method, "options"):
             continue
         command = commands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
-        command.set_defaults(run=method, output=None)
+        command.set_defaults(run=method, output=None, output_table=None)
         for option in method.options:
             if option == _INPUTS:
                 source = command.add_mutually_exclusive_group(required=True)
@@ -206,5 +208,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("Done" if result is None else result)
     elif args.output:
         result.write.parquet(args.output)
+    elif args.output_table:
+        database, _, name = args.output_table.rpartition(".")
+        CatalogDatabase(result.sparkSession, database or "default").save(name, result)
     else:
         result.show(50, truncate=60)

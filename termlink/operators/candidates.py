@@ -13,7 +13,7 @@ from termlink.similarity.pairs import score
 def top_scoring(candidates: DataFrame) -> DataFrame:
     """The candidates whose ``term`` ties for their text's best weighted ``score``, over both levels."""
     return (
-        candidates.withColumn("score", score("match_text", "term", WEIGHTED))
+        candidates.withColumn("score", score("match_text", "term", WEIGHTED, best_only=True))
         .selectExpr("*", "rank() OVER (PARTITION BY match_text ORDER BY score DESC) AS place")
         .where("place = 1")
         .drop("place")

@@ -7,6 +7,12 @@ from termlink.execution.lineage import checkpoint, checkpoint_and_count
 from termlink.operators.dictionary import Dictionary
 
 
+def former_ids(dictionary: Dictionary) -> DataFrame:
+    """Each id that a valid substance or generic product has replaced, with the current id and name."""
+    replaced = dictionary.entries.where("valid AND former_id IS NOT NULL")
+    return replaced.select("id_level", "former_id", "concept_id", dictionary.match_name("concept_name"))
+
+
 def concept_catalog(dictionary: Dictionary) -> DataFrame:
     """One row for every current or former id of a valid concept: its level, name, current id and substance.
 

@@ -52,11 +52,13 @@ def _tally(fits: DataFrame, in_setting: str, same_strength: str) -> DataFrame:
     return (
         fits.selectExpr("*", f"{in_setting} AS in_setting")
         .selectExpr("*", f"if(in_setting AND {same_strength}, CAST(concept_id AS bigint), NULL) AS id")
+        .groupBy("match_text", "id_level", "moiety_count", F.expr("if(moiety_count = 1, moieties[0], NULL) AS single"))
+        .agg(F.expr("bool_or(in_setting) AS in_setting"), F.expr("count(id) AS ids"), F.expr("min(id) AS id"))
         .groupBy("match_text", "id_level", "moiety_count")
         .agg(
             F.expr("bool_or(in_setting) AS in_setting"),
-            F.expr("if(count(id) = 1, min(id), NULL) AS only_id"),
-            F.expr("collect_set(moieties[0]) FILTER (WHERE moiety_count = 1) AS named"),
+            F.expr("if(sum(ids) = 1, min(id), NULL) AS only_id"),
+            F.expr("collect_list(single) AS named"),
         )
         .groupBy("match_text")
         .agg(

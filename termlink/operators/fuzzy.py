@@ -70,6 +70,12 @@ class NameMatcher:
         closest = self.closest_names(texts).selectExpr("match_text", levels)
         return closest.where(f"score >= {self._rules.gates.dictionary}").drop("agree")
 
+    def best_with_keyword(self, texts: DataFrame) -> DataFrame:
+        """The closest concept that the diluent or free-from ``step`` found for a text it claims, near misses included."""
+        found = f"stack(2, 'diluent', best_diluent, 'free_from', if({FREE_FROM_CLAIM}, best_free_from, NULL)) AS (step, best)"
+        closest = self.closest_names(texts.where(f"{diluent_claim(self._rules)} OR {FREE_FROM_CLAIM}"))
+        return closest.selectExpr("match_text", found).where("best IS NOT NULL").select("match_text", "step", "best.*")
+
     def evidence(self, texts: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
         """Every text with its ``closest_names`` and, as ``chosen``, its row of ``choose_candidate``."""
         rows = spread(texts.select("match_text"), "match_text")

@@ -5,8 +5,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint, checkpoint_and_count, checkpoint_and_measure
-from termlink.execution.parallel import built_once, meanwhile, spread
+from termlink.execution.parallel import built_once, meanwhile
 from termlink.operators import fuzzy
 from termlink.operators.candidates import choose_candidate, resolve_ties, top_scoring
 from termlink.operators.descriptions import preprocess
@@ -35,9 +36,9 @@ def reconciled(outcomes: DataFrame, description_count: int) -> DataFrame:
 
 def with_text_verdicts(descriptions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Gives each undecided description the verdict on its ``match_text``."""
-    packed = verdicts.selectExpr("match_text", f"struct({', '.join(VERDICT)}) AS verdict")
+    packed = Lookup(verdicts.selectExpr("match_text", f"struct({', '.join(VERDICT)}) AS verdict"))
     filled = {name: F.expr(f"if({UNDECIDED}, verdict.{name}, {name})") for name in VERDICT}
-    return descriptions.join(packed, "match_text", "left").withColumns(filled).drop("verdict")
+    return packed.join(descriptions, ["match_text"], "left").withColumns(filled).drop("verdict")
 
 
 class Matcher:
@@ -84,7 +85,7 @@ class Matcher:
         with self.warming_up(descriptions.sparkSession):
             preprocessed = preprocess(descriptions, self.dictionary)
             by_words, count = checkpoint_and_count(self.exact.match_descriptions(preprocessed, eligible="reason IS NULL"))
-            open_texts = spread(by_words.where(UNDECIDED).select("match_text"), "match_text").distinct()
+            open_texts = by_words.where(UNDECIDED).select("match_text").distinct()
             by_entity = checkpoint(self.entities.decide(open_texts))
             still_open = by_entity.where(UNDECIDED)
             by_similarity = self.decide_by_similarity(still_open, self.entities.candidates(still_open))

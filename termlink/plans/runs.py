@@ -9,7 +9,6 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termlink.execution.lineage import checkpoint_and_count
 from termlink.execution.parallel import concurrently

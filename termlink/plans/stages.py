@@ -82,7 +82,7 @@ class StagedRun:
         """Decides everything that is left, and fails if any description would go missing."""
         stored = self.candidates.read()
         descriptions, count = checkpoint_and_count(stored.select(self.unmatched.schema.names).distinct())
-        candidates = spread(stored.where("concept_id IS NOT NULL").drop(*DESCRIPTION_KEY), "match_text").distinct()
+        candidates = spread(stored.where("concept_id IS NOT NULL").drop(*DESCRIPTION_KEY).distinct(), "match_text")
         verdicts = self._matcher.decide_by_similarity(descriptions.select("match_text").distinct(), candidates)
         decided = reconciled(descriptions.join(verdicts, "match_text").select(*DESCRIPTION_KEY, *VERDICT), count)
         self._together(lambda: self._store_matches(decided), lambda: self._store_rejects(decided))
@@ -109,10 +109,11 @@ class StagedRun:
 
 def resume_stalled(rows: DataFrame, store: Store, matcher: Matcher, version: str = VERSION) -> None:
     """Finishes every request that an earlier run started but did not complete, from the stored tables alone."""
-    stalled = checkpoint(queue.stalled_submissions(store.requests.read(), store.responses.read()))
-    run = StagedRun.start(store, matcher, stalled, version)
-    run.preprocess(queue.submission_rows(rows, stalled))
-    run.exact()
-    run.entity()
-    run.fuzzy()
+    with matcher.warming_up(store.spark):
+        stalled = checkpoint(queue.stalled_submissions(store.requests.read(), store.responses.read()))
+        run = StagedRun.start(store, matcher, stalled, version)
+        run.preprocess(queue.submission_rows(rows, stalled))
+        run.exact()
+        run.entity()
+        run.fuzzy()
     run.publish(stalled)

@@ -18,6 +18,11 @@ def former_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).dictionary.former_names()
 
 
+def former_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that valid concepts have replaced, each with the current id and name."""
+    return catalog.former_ids(Inputs(spark, data_dir).dictionary)
+
+
 def parsed_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed product names that are fit for ingredient matching."""
     return Inputs(spark, data_dir).dictionary.parsed_concepts()

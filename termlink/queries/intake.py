@@ -10,6 +10,11 @@ from termlink.reports import volumes
 from termlink.sources.schemas import DESCRIPTION_KEY, SUBMISSION_KEY
 
 
+def adapt_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of both feeds in one shape, with the text and form columns found by name."""
+    return Inputs(spark, data_dir).rows
+
+
 def distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct descriptions that need matching, each with a stable id and its number of rows."""
     descriptions = with_description_id(Inputs(spark, data_dir).descriptions())

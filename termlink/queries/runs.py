@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termlink.execution.parallel import meanwhile
 from termlink.operators import queue
 from termlink.plans import maintenance, runs
 from termlink.plans.stages import StagedRun
@@ -29,27 +30,30 @@ def exact_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second stage: matches by current or former name, with the form and then without."""
     inputs = Inputs(spark, data_dir)
     run = _first_run(inputs)
-    run.preprocess(inputs.rows)
-    return run.exact()
+    with meanwhile(spark, lambda: inputs.matcher.exact):
+        run.preprocess(inputs.rows)
+        return run.exact()
 
 
 def entity_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third stage: matches by ingredient and strength, ambiguous rejects and candidate counts."""
     inputs = Inputs(spark, data_dir)
     run = _first_run(inputs)
-    run.preprocess(inputs.rows)
-    run.exact()
-    return run.entity()
+    with meanwhile(spark, lambda: inputs.matcher.exact, lambda: inputs.matcher.entities):
+        run.preprocess(inputs.rows)
+        run.exact()
+        return run.entity()
 
 
 def fuzzy_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stage: a verdict by similarity on everything that is still open."""
     inputs = Inputs(spark, data_dir)
     run = _first_run(inputs)
-    run.preprocess(inputs.rows)
-    run.exact()
-    run.entity()
-    return run.fuzzy()
+    with inputs.matcher.warming_up(spark):
+        run.preprocess(inputs.rows)
+        run.exact()
+        run.entity()
+        return run.fuzzy()
 
 
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,13 @@ def best_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.best_concepts(texts)
 
 
+def best_concept_with_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest concept, at 91 or more, behind each diluent and free-from verdict, for tuning their gates."""
+    inputs = Inputs(spark, data_dir)
+    texts, names = _texts_and(inputs, lambda: inputs.matcher.names)
+    return names.best_with_keyword(texts)
+
+
 def diluent_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each text that mentions a diluent."""
     inputs = Inputs(spark, data_dir)

@@ -7,15 +7,16 @@ emits its winners alone; losing pairs never become rows.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlink.execution.joins import assign_cells, null_safe_join, split_hot_keys
-from termlink.execution.lineage import checkpoint_and_count
+from termlink.execution.joins import Lookup, assign_cells, null_safe_join, split_hot_keys
+from termlink.execution.lineage import checkpoint, checkpoint_and_count
 from termlink.execution.parallel import task_count
 from termlink.similarity.bounds import Ceilings
 from termlink.similarity.measures import Measure
@@ -30,6 +31,19 @@ _Texts = list[tuple[str, str]]
 _Winners = Iterator[tuple[int, int, int]]
 
 
+class _Side(NamedTuple):
+    """Checkpointed rows of (``within`` columns, text, cleaned, row)."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_Side":
+        # Filtering afterwards keeps Spark from pushing the test, with the text's rewrites, into the scan.
+        saved, size = checkpoint_and_count(rows)
+        return cls(saved.where("text IS NOT NULL"), size)
+
+
 class Neighbours:
     """Rows that are distinct in ``column``, cleaned and counted once for any number of searches.
 
@@ -39,7 +53,8 @@ class Neighbours:
 
     def __init__(self, choices: DataFrame, column: str, measure: Measure, within: Sequence[str] = ()):
         self._column, self._measure, self._within = column, measure, list(within)
-        self._choices, self._choice_count = self._prepare(choices, column)
+        self._cell_rows = int(choices.sparkSession.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
+        self._choices = self._prepare(choices, column)
 
     def search(self, queries: DataFrame, column: str, cutoff: int) -> DataFrame:
         """Every pair with a ``score`` of ``cutoff`` or more."""
@@ -54,40 +69,62 @@ class Neighbours:
     def best(self, queries: DataFrame, column: str) -> DataFrame:
         """Every query with its best choice and ``score``, which are null if it has no choices."""
         found = self.top(queries, column, k=1).drop("place")
-        if self._choice_count and not self._within:
+        if self._choices.size and not self._within:
             return found
         return null_safe_join(queries.where(f"{column} IS NOT NULL"), found, queries.columns, "left")
 
     def fullest(self, cutoff: int) -> DataFrame:
-        """For each value, as ``canonical``, the longest value it scores ``cutoff`` against, or itself."""
-        found = self._in_cells(self._choices, self._choice_count, partial(_longest_winners, self._measure, cutoff))
+        """For each value, as ``canonical``, the longest value it scores ``cutoff`` against, or itself.
+
+        The values are offered in tiers from the longest down. A value leaves the search once it has
+        a partner or its own tier has passed, so most values meet only a small part of their list.
+        """
+        keys, winners = [*self._within, "text"], partial(_longest_winners, self._measure, cutoff)
+        tiered, last_tier = self._length_tiers()
+        searching, found = _Side(tiered, self._choices.size), [tiered.selectExpr(*keys, "text AS partner")]
+        for tier in range(last_tier + 1):
+            offered = _Side.of(tiered.where(f"tier = {tier}")) if last_tier else searching
+            pairs = self._in_cells(searching, offered, winners)
+            pairs = pairs.selectExpr(*self._within, f"query.{self._column} AS text", f"choice.{self._column}")
+            if tier < last_tier:
+                pairs = checkpoint(pairs)
+                searching = _Side.of(null_safe_join(searching.rows.where(f"tier > {tier}"), pairs, keys, "left_anti"))
+            found.append(pairs)
         return (
-            found.select(*self._within, f"query.{self._column}", F.expr(f"choice.{self._column} AS other"))
-            .union(self._choices.select(*self._within, "text", "text"))
-            .groupBy(*self._within, self._column)
-            .agg(F.expr("min_by(other, struct(-length(other), other)) AS canonical"))
+            reduce(DataFrame.union, found)
+            .groupBy(*self._within, F.expr(f"text AS {self._column}"))
+            .agg(F.expr("min_by(partner, struct(-length(partner), partner)) AS canonical"))
         )
 
-    def _prepare(self, df: DataFrame, column: str) -> tuple[DataFrame, int]:
+    def _length_tiers(self) -> tuple[DataFrame, int]:
+        """The choices with a ``tier``, and the last tier. Tier 0 holds about one cell's worth and each next one twice as much."""
+        rows = self._choices.rows
+        if self._choices.size <= self._cell_rows:
+            return rows.selectExpr("*", "0 AS tier"), 0
+        rows, keys = rows.selectExpr("*", "length(text) AS text_length"), [*self._within, "text_length"]
+        longer = f"sum(`count`) OVER (PARTITION BY {', '.join(['0', *self._within])} ORDER BY text_length DESC) - `count`"
+        lengths = rows.groupBy(*keys).count().selectExpr(*keys, f"floor(log2(1 + ({longer}) / {self._cell_rows})) AS tier")
+        tiers = Lookup(lengths, last="max(tier)")
+        return tiers.join(rows, keys, null_safe=True).drop("text_length"), tiers.measured["last"]
+
+    def _prepare(self, df: DataFrame, column: str) -> _Side:
         row = F.struct(*(name for name in df.columns if name not in self._within))
-        columns = (F.expr(f"{column} AS text"), clean(column, self._measure).alias("cleaned"), row.alias("row"))
-        prepared, count = checkpoint_and_count(df.select(*self._within, *columns))
-        return prepared.where("text IS NOT NULL"), count
+        cleaned = clean(column, self._measure)
+        return _Side.of(df.select(*self._within, F.expr(f"{column} AS text"), cleaned.alias("cleaned"), row.alias("row")))
 
     def _best_of_cells(self, queries: DataFrame, column: str, k: int | None, cutoff: int) -> DataFrame:
-        found = self._in_cells(*self._prepare(queries, column), partial(_best_winners, self._measure, max(cutoff, 0), k))
+        winners = partial(_best_winners, self._measure, max(cutoff, 0), k)
+        found = self._in_cells(self._prepare(queries, column), self._choices, winners)
         return found.select(*self._within, "query.*", "choice.*", "score")
 
-    def _in_cells(self, queries: DataFrame, query_count: int, winners: Callable[[_Texts, _Texts], _Winners]) -> DataFrame:
-        spark, within = queries.sparkSession, self._within
-        tasks = task_count(spark)
-        cell_rows = int(spark.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
-        query_rows = min(max(math.ceil(query_count / tasks), _FEWEST_QUERIES_PER_CELL), cell_rows)
-        sides = queries.withColumnRenamed("row", "query"), self._choices.withColumnRenamed("row", "choice")
+    def _in_cells(self, queries: _Side, choices: _Side, winners: Callable[[_Texts, _Texts], _Winners]) -> DataFrame:
+        within, tasks = self._within, task_count(queries.rows.sparkSession)
+        query_rows = min(max(math.ceil(queries.size / tasks), _FEWEST_QUERIES_PER_CELL), self._cell_rows)
+        sides = queries.rows.withColumnRenamed("row", "query"), choices.rows.withColumnRenamed("row", "choice")
         if within:
-            left, right = split_hot_keys(*sides, within, query_rows, cell_rows)
+            left, right = split_hot_keys(*sides, within, query_rows, self._cell_rows)
         else:
-            parts = math.ceil(query_count / query_rows), math.ceil(self._choice_count / cell_rows)
+            parts = math.ceil(queries.size / query_rows), math.ceil(choices.size / self._cell_rows)
             left, right = assign_cells(*sides, *(max(count, 1) for count in parts))
 
         def search_cell(cell: pa.Table) -> pa.Table:

@@ -1,6 +1,7 @@
 """Scores for pairs that are already side by side in a table."""
 
-from functools import cache
+from collections import defaultdict
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,11 +28,34 @@ def score(query: Column | str, choice: Column | str, measure: Measure) -> Column
 def score_cleaned(query: Column | str, choice: Column | str, measure: Measure, floor: int = 0) -> Column:
     """``score`` for texts that are already cleaned. Only scores that reach ``floor`` are exact."""
 
+    def similarity(pairs: set[tuple]) -> dict[tuple, int]:
+        return {pair: measure.score(*pair, floor) for pair in pairs}
+
+    return _per_distinct_row(similarity, query, choice)
+
+
+def score_for_best(query: Column | str, choice: Column | str, measure: Measure) -> Column:
+    """``score``, exact for each query's best choices. The others may be understated, which saves work."""
+
+    def similarity(pairs: set[tuple]) -> dict[tuple, int]:
+        scores, best = {}, defaultdict(int)
+        # Choices with the fewest foreign words go first, since they tend to set a high floor.
+        for asked, a, b in sorted(pairs, key=lambda pair: len(set(pair[2].split()).difference(pair[1].split()))):
+            scores[asked, a, b] = measure.score(a, b, best[asked])
+            best[asked] = max(best[asked], scores[asked, a, b])
+        return scores
+
+    return _per_distinct_row(similarity, query, clean(query, measure), clean(choice, measure))
+
+
+def _per_distinct_row(score_rows: Callable[[set[tuple]], dict[tuple, int]], *columns: Column | str) -> Column:
+    """Applies ``score_rows`` to the distinct null-free rows of each Arrow batch."""
+
     @F.arrow_udf(IntegerType())
-    def similarity(queries: pa.Array, choices: pa.Array) -> pa.Array:
-        score_once = cache(measure.score)
-        pairs = zip(queries.to_pylist(), choices.to_pylist())
-        return pa.array([0 if a is None or b is None else score_once(a, b, floor) for a, b in pairs], pa.int32())
+    def similarity(*batch: pa.Array) -> pa.Array:
+        rows = list(zip(*(column.to_pylist() for column in batch)))
+        scores = score_rows({row for row in rows if None not in row})
+        return pa.array([scores.get(row, 0) for row in rows], pa.int32())
 
     # Otherwise the optimizer copies the call into filters on the score and runs it twice.
-    return similarity.asNondeterministic()(query, choice)
+    return similarity.asNondeterministic()(*columns)

@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termlink.execution.joins import null_safe_join
+from termlink.execution.joins import Lookup, null_safe_join
 from termlink.execution.parallel import concurrently
 from termlink.sources.schemas import DESCRIPTION_KEY, OUTCOME, STORE_SCHEMAS
 
@@ -30,15 +29,19 @@ class AppendRefused(ValueError):
 
 def refuse_known_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> None:
     """Raises if adding ``batch`` to ``stored`` would keep a key twice. Null equals null."""
-    offered = batch.groupBy(*key).count()
-    found = null_safe_join(offered, stored.selectExpr(*key, "true AS stored"), key, "left")
-    known, repeated = found.selectExpr("count(stored)", "count_if(`count` > 1)").first()
+    offered = Lookup(batch.groupBy(*key).count(), repeated="count_if(`count` > 1)")
+    known, repeated = _stored_among(offered, stored, key).count(), offered.measured["repeated"]
     if known:
         raise AppendRefused("key_in_target", f"{known} keys are already stored")
     if repeated:
         raise AppendRefused("key_repeated", f"{repeated} keys occur more than once in the batch")
 
 
+def _stored_among(batch: Lookup, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored keys that are in the batch. A small batch is broadcast, so a large store is scanned but not shuffled."""
+    return null_safe_join(stored.select(*key), batch.view(*key).hinted, key, "left_semi")
+
+
 class StoredTable:
     """A table of fixed schema: its latest full write plus the batches added since."""
 
@@ -158,7 +161,10 @@ class Store:
 
     def unseen(self, descriptions: DataFrame) -> DataFrame:
         """Those of ``descriptions`` that no run has decided."""
-        return null_safe_join(descriptions, self.outcomes(), DESCRIPTION_KEY, "left_anti")
+        if not (self.matches.exists() or self.rejects.exists()):
+            return descriptions
+        batch = Lookup(descriptions)
+        return null_safe_join(batch.rows, _stored_among(batch, self.outcomes(), DESCRIPTION_KEY), DESCRIPTION_KEY, "left_anti")
 
     def next_run_id(self) -> str:
         """One more than the highest whole-number run id among matches and rejects."""

@@ -37,3 +37,7 @@ class CatalogDatabase:
         table = f"{self._database}.`{name}`"
         self._spark.catalog.refreshTable(table)
         return self._spark.table(table)
+
+    def save(self, name: str, rows: DataFrame, table_format: str = "parquet") -> None:
+        """Creates a table for SQL users. It fails if the table exists, and so never removes anything."""
+        rows.write.format(table_format).mode("errorifexists").saveAsTable(f"{self._database}.`{name}`")

@@ -120,6 +120,11 @@ class Feeds:
 
 
 class Results(Feeds):
+    def adapt_source(self):
+        for row in self.rows:
+            r = row.record
+            yield *row.submission, r.record_id, r.org_code, r.prescribed_at, r.received_at, row.raw_text, row.raw_form
+
     def distinct_descriptions(self):
         return [(*key, count) for key, count in self.descriptions.items()]
 
@@ -172,6 +177,11 @@ class Results(Feeds):
     def former_names(self):
         return self.m.former_names
 
+    def former_ids(self):
+        named = [("VTMID", r.vtmidprev, r.vtmid, r.nm) for r in self.m.valid("vtm")]
+        named += [("VPID", r.vpidprev, r.vpid, r.nm) for r in self.m.valid("vmp")]
+        return [(*row[:3], text.match_name(row[3])) for row in named if row[1] is not None]
+
     def parsed_concepts(self):
         return self.m.parsed
 
@@ -301,6 +311,14 @@ class Results(Feeds):
     def best_concept(self):
         return [(t, c.id_level, c.concept_id, c.match_name, s) for t in self.match_texts for s, c in self.m.best_concepts(t)]
 
+    def best_concept_with_keyword(self):
+        for t in self.match_texts:
+            diluents = [word for word in rules.DILUENTS if word in t and not t.startswith(word)]
+            for step, keywords in (("diluent", diluents), ("free_from", ["free"] * (" free " in t))):
+                close = [(s, c) for s, c in self.m.close_concepts(t) if any(word in c.match_name for word in keywords)]
+                for score, c in close[:1]:
+                    yield t, step, c.id_level, c.concept_id, c.match_name, score, text.agree(t, c.match_name)
+
     def diluent_step(self):
         return self.step_rows(self.m.diluent_step)
 

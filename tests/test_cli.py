@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from termlink.cli import main
 from tests.helpers import assert_same_rows
@@ -14,6 +15,14 @@ def test_a_job_writes_its_result(spark, sample_dir, expected, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected.pending_submissions())
 
 
+def test_a_job_creates_a_catalog_table_but_never_replaces_one(spark, sample_dir, expected):
+    command = ["query", "former_names", "--data", sample_dir, "--output-table", "default.former_names"]
+    main(command)
+    assert_same_rows(spark.table("former_names"), expected.former_names())
+    with pytest.raises(AnalysisException):
+        main(command)
+
+
 @pytest.mark.filterwarnings("ignore::termlink.reports.dictionary_quality.DuplicateNameWarning")
 def test_from_an_empty_store_to_recorded_accuracy(sample_dir, expected, store):
     where = ["--store", store.location]
