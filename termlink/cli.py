@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termlink.execution.session import build_session
 from termlink.operators.dictionary import Dictionary
-from termlink.operators.queue import DEFAULT_BATCH_SIZE
+from termlink.operators.queue import DEFAULT_BATCH_SIZE, runnable_submissions
 from termlink.plans import evaluation, maintenance, runs, stages
 from termlink.plans.matcher import Matcher
 from termlink.queries.registry import available_queries
@@ -37,9 +37,10 @@ _OPTIONS = {
     "folder": {"help": "where the feed's Parquet files arrive"},
     "name": {"choices": sorted(available_queries()), "metavar": "name", "help": "see the list command"},
 }
+_NO_ROWS = "SELECT '' AS description LIMIT 0"
 _INPUTS = "--data or --database"
 _OUTPUT = ("--output", "--output-table")
-_RUN = (_INPUTS, "--store", "--feeds", "--version-id")
+_RUN = (_INPUTS, "--store", "--version-id")
 
 
 def _takes(*options: str) -> Callable:
@@ -78,6 +79,13 @@ class Commands:
     def rows(self) -> DataFrame:
         return read_feeds(self.tables, self.args.feeds)
 
+    @cached_property
+    def queued(self) -> DataFrame:
+        """The rows of every feed with a waiting request. A request without rows would count as finished."""
+        waiting = runnable_submissions(self.store.requests.read(), self.store.responses.read())
+        feeds = [row.dataset_id for row in waiting.select("dataset_id").distinct().collect()]
+        return read_feeds(self.tables, feeds) if feeds else adapt_feed(self.spark.sql(_NO_ROWS), "none")
+
     @_takes("--store", "--overwrite")
     def set_up(self):
         """Create the store's tables, upgrade earlier layouts and apply a replacement that is ready."""
@@ -93,7 +101,7 @@ class Commands:
         """Append new requests, responses or reviews to the store."""
         self.store.load(**{self.args.log: self.tables[self.args.log]})
 
-    @_takes(*_RUN, "--stop-on-duplicates")
+    @_takes(*_RUN, "--feeds", "--stop-on-duplicates")
     def match(self):
         """Decide every description of the feeds that the store lacks."""
         return runs.match_all(self.rows, self.store, self.matcher, self.args.version_id, self.args.stop_on_duplicates)
@@ -101,25 +109,27 @@ class Commands:
     @_takes(*_RUN, "--batch-size")
     def next_batch(self):
         """Run the oldest pending requests that fit one batch."""
-        return runs.run_next_batch(self.rows, self.store, self.matcher, self.args.batch_size, self.args.version_id)
+        return runs.run_next_batch(self.queued, self.store, self.matcher, self.args.batch_size, self.args.version_id)
 
     @_takes(*_RUN, "--batch-size")
     def drain(self):
         """Run batches until no request is waiting."""
-        return runs.drain_queue(self.rows, self.store, self.matcher, self.args.batch_size, self.args.version_id)
+        return runs.drain_queue(self.queued, self.store, self.matcher, self.args.batch_size, self.args.version_id)
 
     @_takes(*_RUN)
     def resume(self):
         """Finish the requests that an earlier run started but did not complete."""
-        stages.resume_stalled(self.rows, self.store, self.matcher, self.args.version_id)
+        stages.resume_stalled(self.queued, self.store, self.matcher, self.args.version_id)
 
-    @_takes("table", _INPUTS, "--store", "--version-id", "--batch-size")
+    @_takes("table", *_RUN, "--batch-size")
     def adhoc(self):
         """Match one table outside the queue, into result tables of its own."""
         name = self.args.table
-        return runs.run_adhoc(self.tables[name], name, self.store, self.matcher, self.args.batch_size, self.args.version_id)
+        return runs.run_adhoc(
+            self.tables[name], name, self.store, self.matcher, self.args.batch_size, self.args.version_id
+        )
 
-    @_takes("table", "folder", _INPUTS, "--store", "--version-id", "--interval")
+    @_takes("table", "folder", *_RUN, "--interval")
     def stream(self):
         """Match one feed's descriptions as its files arrive."""
         rows = adapt_feed(arriving(self.spark, self.args.folder, self.args.table), self.args.table)
@@ -130,7 +140,7 @@ class Commands:
         """Move the matches that experts have forbidden to the reject table."""
         return maintenance.apply_reviews(self.store)
 
-    @_takes(_INPUTS, "--store", "--version-id", *_OUTPUT)
+    @_takes(*_RUN, *_OUTPUT)
     def rebuild(self):
         """Match everything again after a dictionary release and list what changed."""
         return maintenance.rebuild_store(self.store, self.matcher, self.args.version_id)
@@ -179,7 +189,9 @@ class Commands:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("termlink", description="Link free-text medicine descriptions to dictionary concepts.")
+    parser = argparse.ArgumentParser(
+        "termlink", description="Link free-text medicine descriptions to dictionary concepts."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     folder_help = "a folder with one <table>.parquet per input table"
     for name, method in vars(Commands).items():

@@ -35,7 +35,9 @@ class Lookup:
     def __init__(self, df: DataFrame, explode: str | None = None, **aggregates: str):
         row_bytes = " + ".join(["32L", *(_field_bytes(field) for field in df.schema if field.name != explode)])
         copies = f"size({explode})" if explode else "1"
-        rows, self.measured = checkpoint_and_measure(df, byte_count=f"coalesce(sum({copies} * ({row_bytes})), 0)", **aggregates)
+        rows, self.measured = checkpoint_and_measure(
+            df, byte_count=f"coalesce(sum({copies} * ({row_bytes})), 0)", **aggregates
+        )
         self.rows = rows.withColumn(explode, F.explode_outer(explode)) if explode else rows
         limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.small = self.measured["byte_count"] <= limit
@@ -76,7 +78,8 @@ def split_hot_keys(
 
     Without ``right_rows`` no left row is repeated, as outer, semi and anti joins require.
     """
-    key_hash = F.xxhash64(*keys)
+    # Hashed as text, so that equal keys of different numeric types agree.
+    key_hash = F.xxhash64(*(F.expr(f"string(`{key}`)") for key in keys))
     left, right = left.withColumn("_key", key_hash), right.withColumn("_key", key_hash)
     right_parts = f"greatest(ceil(count_if(NOT is_left) / {right_rows}), 1)" if right_rows else "1"
     hot = Lookup(

@@ -35,7 +35,11 @@ def rename_drugs(text: Column | str, name_changes: Iterable[Row]) -> Column:
     and a rule's regular expression runs only on texts that contain its old name.
     """
     rules = [
-        {"old": change.old_name, "pattern": _rename_pattern(change), "new": re.sub(r"([\\$])", r"\\\1", change.new_name)}
+        {
+            "old": change.old_name,
+            "pattern": _rename_pattern(change),
+            "new": re.sub(r"([\\$])", r"\\\1", change.new_name),
+        }
         for change in name_changes
         if change.old_name
     ]

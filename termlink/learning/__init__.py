@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True)
 class CrossFit:
-    """Held-out ``predictions``, their ``quality`` (None if it cannot be measured) and a ``model`` fitted on everything."""
+    """Held-out ``predictions``, their ``quality`` (None if unmeasurable) and a ``model`` fitted on everything."""
 
     predictions: DataFrame
     quality: float | None

@@ -114,6 +114,8 @@ def _fit(examples: DataFrame, wrong: int, right: int) -> RiskModel:
     if not wrong or not right:
         return RiskModel(math.log((wrong + 1) / (right + 1)))
     regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, tol=1e-2)
-    fitted = regression.fit(examples.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(wrong) AS label")))
+    fitted = regression.fit(
+        examples.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(wrong) AS label"))
+    )
     # The last digits depend on the order in which tasks finish.
     return RiskModel(round(fitted.intercept, 4), tuple(round(float(weight), 4) for weight in fitted.coefficients))

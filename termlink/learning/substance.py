@@ -41,7 +41,8 @@ class SubstanceModel:
 
     def label(self, texts: DataFrame) -> DataFrame:
         """The likeliest ``vtmid``, and a ``confidence`` between 0 and 1, for each distinct lower-cased description."""
-        return _predict(texts.selectExpr("description", "0 AS model").distinct(), Lookup(self.weights.selectExpr("*", "0 AS model")))
+        only_model = Lookup(self.weights.selectExpr("*", "0 AS model"))
+        return _predict(texts.select("description").distinct(), only_model, model="0")
 
     def save(self, path: str) -> None:
         self.weights.write.parquet(path)
@@ -64,7 +65,7 @@ def learn_substance(texts: DataFrame, truth: DataFrame, catalog: Lookup, folds:
     substances = catalog.rows.where("concept_id = vtmid").selectExpr("vtmid", "concept_name")
     weights = Lookup(_train(examples, Lookup(substances, row_count="count(1)"), folds))
 
-    predictions = checkpoint(_predict(texts.selectExpr("description", f"{fold_of('description', folds)} AS model"), weights))
+    predictions = checkpoint(_predict(texts, weights, model=fold_of("description", folds)))
     (accuracy,) = (
         predictions.join(coded.toDF("description", "coded_as"), "description")
         .groupBy("description")
@@ -102,10 +103,11 @@ def _train(examples: DataFrame, substances: Lookup, folds: int) -> DataFrame:
     return informative.selectExpr(*_CENTROID, "feature", weight).union(commonest.selectExpr("*", "false", "''", "1L"))
 
 
-def _predict(texts: DataFrame, weights: Lookup) -> DataFrame:
+def _predict(texts: DataFrame, weights: Lookup, model: str) -> DataFrame:
     """Confidence is the winner's share of the squared votes, or 0 if nothing in the text is known."""
+    features = spread(texts, "description").selectExpr("*", f"{model} AS model", f"explode({_FEATURES}) AS feature")
     return (
-        weights.probe(spread(texts, "description").selectExpr("*", f"explode({_FEATURES}) AS feature"), ["model", "feature"])
+        weights.probe(features, ["model", "feature"])
         .groupBy("description", "vtmid", "branded")
         .agg(F.expr("sum(weight) AS votes"))
         .groupBy("description")

@@ -7,13 +7,13 @@ from termlink.execution.joins import Lookup
 from termlink.functions.quantities import numbers_agree
 from termlink.functions.sql import lowest_id
 from termlink.similarity.measures import WEIGHTED
-from termlink.similarity.pairs import score
+from termlink.similarity.pairs import score_for_best
 
 
 def top_scoring(candidates: DataFrame) -> DataFrame:
     """The candidates whose ``term`` ties for their text's best weighted ``score``, over both levels."""
     return (
-        candidates.withColumn("score", score("match_text", "term", WEIGHTED, best_only=True))
+        candidates.withColumn("score", score_for_best("match_text", "term", WEIGHTED))
         .selectExpr("*", "rank() OVER (PARTITION BY match_text ORDER BY score DESC) AS place")
         .where("place = 1")
         .drop("place")

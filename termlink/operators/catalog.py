@@ -55,12 +55,16 @@ def successors(dictionary: Dictionary) -> DataFrame:
     """
     entries = dictionary.entries
     links = entries.where("former_id IS NOT NULL").select("concept_id", "former_id")
-    reached, count = checkpoint_and_count(entries.where("valid").selectExpr("concept_id", "concept_id AS current_id", "0 AS hops"))
+    reached, count = checkpoint_and_count(
+        entries.where("valid").selectExpr("concept_id", "concept_id AS current_id", "0 AS hops")
+    )
     step = 1
     while True:
         further = reached.join(links, "concept_id").selectExpr("former_id", "current_id", f"hops + {step}")
         nearest = F.expr("min_by(struct(current_id, hops), struct(hops, CAST(current_id AS bigint))) AS nearest")
-        extended, new_count = checkpoint_and_count(reached.union(further).groupBy("concept_id").agg(nearest).select("concept_id", "nearest.*"))
+        extended, new_count = checkpoint_and_count(
+            reached.union(further).groupBy("concept_id").agg(nearest).select("concept_id", "nearest.*")
+        )
         if new_count == count:
             return reached
         earlier = links.toDF("former_id", "earlier_id")

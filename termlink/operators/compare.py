@@ -75,7 +75,9 @@ def compare_tables(
     return Comparison(found["equal"], differences)
 
 
-def _settle_alike_keys(both: DataFrame, columns: list[str], keys: list[str], copies: list[Column]) -> tuple[DataFrame, Lookup]:
+def _settle_alike_keys(
+    both: DataFrame, columns: list[str], keys: list[str], copies: list[Column]
+) -> tuple[DataFrame, Lookup]:
     """The counts per column from keys whose rows are all alike, and the remaining keys."""
     # The hash skips nulls, so it is also told which columns are null.
     content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
@@ -89,7 +91,10 @@ def _settle_alike_keys(both: DataFrame, columns: list[str], keys: list[str], cop
             *(F.expr(f"bool_or({column} IS NOT NULL) AS has_{column}") for column in columns),
         )
         .groupBy("contested", *(F.expr(f"if(contested, {key}, NULL) AS {key}") for key in keys))
-        .agg(*_sums(_SIDES), F.expr(f"array({', '.join(f'sum(if(has_{column}, {lone_rows}, 0))' for column in columns)}) AS lone"))
+        .agg(
+            *_sums(_SIDES),
+            F.expr(f"array({', '.join(f'sum(if(has_{column}, {lone_rows}, 0))' for column in columns)}) AS lone"),
+        )
     )
     settled = summary.where("NOT contested").selectExpr(*_SIDES, "posexplode(lone) AS (column_no, unpartnered)")
     return settled, Lookup(summary.where("contested").select(*keys))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup
-from termlink.execution.lineage import checkpoint_and_count
+from termlink.execution.lineage import checkpoint, checkpoint_and_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,21 +17,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes = []
     edges, remaining = checkpoint_and_count(_undirected(edges))
     while remaining:
-        neighbourhood = edges.selectExpr("explode(array(a, b)) AS node", "a", "b")
-        lower = f"least(struct(xxhash64({len(passes)}, a) AS hash, a AS id), struct(xxhash64({len(passes)}, b) AS hash, b AS id))"
-        merged = Lookup(neighbourhood.groupBy("node").agg(F.expr(f"min({lower}).id AS component")))
+        merged = Lookup(_lowest_neighbours(edges, seed=len(passes)))
         half = merged.join(edges.toDF("node", "b"), ["node"]).selectExpr("component AS a", "b AS node")
         edges, remaining = checkpoint_and_count(_undirected(merged.join(half, ["node"]).select("a", "component")))
         passes.append(merged)
 
-    labels = passes[0].rows if passes else edges
-    labels = labels.toDF("origin", "node")
+    labels = (passes[0].rows if passes else edges).toDF("origin", "node")
     for merged in passes[1:]:
         labels = merged.join(labels, ["node"], "left").selectExpr("origin", "coalesce(component, node) AS node")
         if not merged.small:
-            labels, _ = checkpoint_and_count(labels)
+            labels = checkpoint(labels)
     return labels.toDF("node", "component")
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS lower_end")
+    return ends.groupBy("node").agg(F.expr("min(lower_end).id AS component"))
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.toDF("x", "y").where("x != y").selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()

@@ -34,10 +34,10 @@ def with_description(rows: DataFrame) -> DataFrame:
 
 
 def count_descriptions(rows: DataFrame, *by: str) -> DataFrame:
-    """The ``row_count`` of each description, per value of the ``by`` columns. Rows without text have a null description.
+    """The ``row_count`` of each description, per value of the ``by`` columns.
 
-    Each task counts its own rows first, so the commonest description shuffles one row per task.
-    Spellings are counted before they are lower-cased, which halves the cost of the scan.
+    Rows without text have a null description. Each task counts its own rows first, so the commonest
+    description shuffles one row per task. Only the distinct spellings are lower-cased, not every row.
     """
     spellings = rows.groupBy(*by, "raw_text", "raw_form").count()
     return with_description(spellings).groupBy(*by, *DESCRIPTION_KEY).agg(F.expr("sum(`count`) AS row_count"))
@@ -56,7 +56,9 @@ def checked_descriptions(rows: DataFrame) -> DataFrame:
         text_rows="coalesce(sum(if(description IS NULL, 0, row_count)), 0)",
     )
     if 2 * totals["text_rows"] < totals["all_rows"]:
-        warnings.warn(f"Only {totals['text_rows']} of {totals['all_rows']} rows have text", LowTextWarning, stacklevel=2)
+        warnings.warn(
+            f"Only {totals['text_rows']} of {totals['all_rows']} rows have text", LowTextWarning, stacklevel=2
+        )
     return counted.where("description IS NOT NULL")
 
 
@@ -77,7 +79,8 @@ def prepare_descriptions(descriptions: DataFrame, dictionary: Dictionary) -> Dat
     The form is appended as it came, unless it is blank, a placeholder or already in the text.
     """
     rules = dictionary.rules
-    reworded = spread(descriptions, *DESCRIPTION_KEY).withColumn("base_text", rewrite("description", rules.synonyms + rules.dose_forms))
+    wording = rewrite("description", rules.synonyms + rules.dose_forms)
+    reworded = spread(descriptions, *DESCRIPTION_KEY).withColumn("base_text", wording)
     renamed = dictionary.name_changes.apply(reworded, "base_text", rename_drugs)
     form_adds_something = f"""form_in_text NOT IN ('', ' ')
         AND NOT contains(base_text, form_in_text) AND NOT contains(form_in_text, '{_PLACEHOLDER_FORM}')"""

@@ -51,7 +51,7 @@ class Dictionary:
 
     @built_once
     def entries(self) -> DataFrame:
-        """Every row of the three levels in one shape. A row is ``valid`` only if ``invalid`` is null, not if it is 0."""
+        """Every row of the three levels in one shape. Only a null ``invalid`` is ``valid``; 0 is not."""
         levels = (
             self.tables[level.table].selectExpr(
                 f"'{level.id_level}' AS id_level",

@@ -30,7 +30,9 @@ def _phrases(*columns: str) -> str:
 def _tokens_of(phrases: str) -> Column:
     """The tokens of all the phrases. One without any gives the empty token, which no text has."""
     tokens = f"regexp_extract_all(phrase, '{INGREDIENT_TOKEN}', 0)"
-    return F.expr(f"flatten(transform({phrases}, phrase -> if(phrase RLIKE '{INGREDIENT_TOKEN}', {tokens}, array(''))))")
+    return F.expr(
+        f"flatten(transform({phrases}, phrase -> if(phrase RLIKE '{INGREDIENT_TOKEN}', {tokens}, array(''))))"
+    )
 
 
 def _all_occur(phrases: str, tokens: str) -> str:
@@ -90,7 +92,11 @@ class EntityMatcher:
                 f"id_level = 'VPID' OR {first_of_parse} AS representative",
             )
             .withColumns(
-                {"moiety_tokens": _tokens_of("moieties"), "setting_tokens": _tokens_of("setting"), "vetoed_as": vetoed_as}
+                {
+                    "moiety_tokens": _tokens_of("moieties"),
+                    "setting_tokens": _tokens_of("setting"),
+                    "vetoed_as": vetoed_as,
+                }
             )
             .withColumns(
                 {

@@ -71,8 +71,9 @@ class NameMatcher:
         return closest.where(f"score >= {self._rules.gates.dictionary}").drop("agree")
 
     def best_with_keyword(self, texts: DataFrame) -> DataFrame:
-        """The closest concept that the diluent or free-from ``step`` found for a text it claims, near misses included."""
-        found = f"stack(2, 'diluent', best_diluent, 'free_from', if({FREE_FROM_CLAIM}, best_free_from, NULL)) AS (step, best)"
+        """The closest concept behind each verdict of the diluent or free-from ``step``, near misses included."""
+        free_from = f"if({FREE_FROM_CLAIM}, best_free_from, NULL)"
+        found = f"stack(2, 'diluent', best_diluent, 'free_from', {free_from}) AS (step, best)"
         closest = self.closest_names(texts.where(f"{diluent_claim(self._rules)} OR {FREE_FROM_CLAIM}"))
         return closest.selectExpr("match_text", found).where("best IS NOT NULL").select("match_text", "step", "best.*")
 

@@ -67,7 +67,9 @@ def pack_submissions(pending: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -
     queue, _ = running_sums(pending.selectExpr("*", SIZED), QUEUE_ORDER, position="1", total="distinct_records")
     queue, first = checkpoint_and_measure(queue, overflow=f"min(if(NOT sized OR total > {batch_size}, position, NULL))")
     fitting = queue if first["overflow"] is None else queue.where(f"position < {max(first['overflow'], 2)}")
-    return fitting.selectExpr(*SUBMISSION_KEY, "distinct_records", "if(sized, CAST(total AS bigint), NULL) AS running_total")
+    return fitting.selectExpr(
+        *SUBMISSION_KEY, "distinct_records", "if(sized, CAST(total AS bigint), NULL) AS running_total"
+    )
 
 
 def submission_rows(rows: DataFrame, submissions: DataFrame) -> DataFrame:

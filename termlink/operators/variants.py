@@ -54,12 +54,16 @@ def description_clusters(texts: DataFrame, cutoff: int = 95) -> DataFrame:
     others = spellings.selectExpr("numbers", "words AS other_words", "node AS other", "last")
     index = SimilarityIndex(spread(others, "other"), "other_words", TOKEN_SORT, cutoff, within=["numbers"])
     # The score is not symmetric: a spelling goes first if any of its texts precedes one of the other's.
-    links = index.search(spread(spellings.select("numbers", "words", "node"), "node"), "words", "node < last AND node != other")
+    links = index.search(
+        spread(spellings.select("numbers", "words", "node"), "node"), "words", "node < last AND node != other"
+    )
     members = checkpoint(
         spellings.join(connected_components(links.select("node", "other")), "node", "left").selectExpr(
             "numbers", "words", "node", "size", "coalesce(component, node) AS component"
         )
     )
-    clusters = Lookup(members.groupBy("component").agg(F.expr("min(node) AS cluster_text"), F.expr("sum(size) AS cluster_size")))
+    clusters = Lookup(
+        members.groupBy("component").agg(F.expr("min(node) AS cluster_text"), F.expr("sum(size) AS cluster_size"))
+    )
     named = Lookup(clusters.join(members, ["component"]).select("numbers", "words", "cluster_text", "cluster_size"))
     return named.join(keyed, ["numbers", "words"]).select("description", "cluster_text", "cluster_size")

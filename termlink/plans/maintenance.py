@@ -29,7 +29,9 @@ def apply_reviews(store: Store) -> DataFrame:
     """
     matches = store.matches.read()
     vetoed = null_safe_join(matches, forbidden_mappings(store.reviews.read()), MAPPING_KEY, "left_semi")
-    moved, count = checkpoint_and_count(vetoed.selectExpr(*MAPPING_KEY, "id_level", "match_level", f"'{VETO_REASON}' AS reason"))
+    moved, count = checkpoint_and_count(
+        vetoed.selectExpr(*MAPPING_KEY, "id_level", "match_level", f"'{VETO_REASON}' AS reason")
+    )
     if count:
         not_yet_rejected = null_safe_join(moved, store.rejects.read(), DESCRIPTION_KEY, "left_anti")
         store.rejects.append(stamped(not_yet_rejected, store.rejects, store.next_run_id()))
@@ -127,11 +129,10 @@ def _migrate_table(table: StoredTable, renamed: Mapping[str, str]) -> bool:
     rows = rows.withColumnsRenamed({old: new for old, new in renamed.items() if old not in table.schema.names})
     if unplaced := set(rows.columns) - set(table.schema.names):
         raise ValueError(f"{table.path} has columns that the current layout lacks: {sorted(unplaced)}")
-    converted = {
-        field.name: f"try_cast({field.name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()})"
-        for field in table.schema
-    }
-    if not rows.where(" OR ".join(f"{name} IS NOT NULL AND {converted[name]} IS NULL" for name in rows.columns)).isEmpty():
+    sources = {name: name if name in rows.columns else "NULL" for name in table.schema.names}
+    converted = {f.name: f"try_cast({sources[f.name]} AS {f.dataType.simpleString()})" for f in table.schema}
+    lossy = " OR ".join(f"{name} IS NOT NULL AND {converted[name]} IS NULL" for name in rows.columns)
+    if not rows.where(lossy).isEmpty():
         raise ValueError(f"{table.path} has values that the current column types cannot hold")
     table.replace(rows.selectExpr(*(f"{value} AS {name}" for name, value in converted.items())))
     return True
@@ -144,7 +145,9 @@ def describe_store(store: Store) -> DataFrame:
         rows = store.tables[name].read_as_stored()
         columns = ", ".join(f"'{column}', {n}, '{data_type}'" for n, (column, data_type) in enumerate(rows.dtypes, 1))
         return rows.selectExpr("count(1) AS row_count").selectExpr(
-            f"'{name}' AS table_name", f"stack({len(rows.columns)}, {columns}) AS (column_name, column_no, data_type)", "row_count"
+            f"'{name}' AS table_name",
+            f"stack({len(rows.columns)}, {columns}) AS (column_name, column_no, data_type)",
+            "row_count",
         )
 
     return reduce(DataFrame.union, concurrently(store.spark, *(partial(describe, name) for name in store.tables)))

@@ -27,7 +27,10 @@ class UnbalancedRun(RuntimeError):
 def reconciled(outcomes: DataFrame, description_count: int) -> DataFrame:
     """Computes ``outcomes`` and raises unless they are exactly one match or one reject per description."""
     outcomes, found = checkpoint_and_measure(
-        outcomes, total="count(1)", matches="count(match_id)", rejects="count_if(match_id IS NULL AND reason IS NOT NULL)"
+        outcomes,
+        total="count(1)",
+        matches="count(match_id)",
+        rejects="count_if(match_id IS NULL AND reason IS NOT NULL)",
     )
     if not description_count == found["total"] == found["matches"] + found["rejects"]:
         raise UnbalancedRun(f"{description_count} descriptions went in, but the outcomes are {found}")
@@ -84,7 +87,9 @@ class Matcher:
         """
         with self.warming_up(descriptions.sparkSession):
             preprocessed = preprocess(descriptions, self.dictionary)
-            by_words, count = checkpoint_and_count(self.exact.match_descriptions(preprocessed, eligible="reason IS NULL"))
+            by_words, count = checkpoint_and_count(
+                self.exact.match_descriptions(preprocessed, eligible="reason IS NULL")
+            )
             open_texts = by_words.where(UNDECIDED).select("match_text").distinct()
             by_entity = checkpoint(self.entities.decide(open_texts))
             still_open = by_entity.where(UNDECIDED)
@@ -108,7 +113,9 @@ class Matcher:
 
     def finalise(self, decided: DataFrame, reviews: DataFrame | None) -> DataFrame:
         """Lifts supplier products with ambiguous names, adds ``match_term`` and applies the experts' vetoes."""
-        reported = self.dictionary.hierarchy.view("id_level", "concept_id AS match_id", "reported_id", "reported_level", "match_term")
+        reported = self.dictionary.hierarchy.view(
+            "id_level", "concept_id AS match_id", "reported_id", "reported_level", "match_term"
+        )
         outcomes = (
             reported.join(decided, ["id_level", "match_id"], "left")
             .withColumns(

@@ -62,7 +62,9 @@ def publish(outcomes: DataFrame, store: Store, run_id: str, version: str = VERSI
 
 def log_status(store: Store, submissions: DataFrame, status: str) -> None:
     """Adds one response per row of ``submissions`` to the work log."""
-    store.responses.append(submissions.selectExpr(*SUBMISSION_KEY, f"{now()} AS run_date", f"{quote(status)} AS status"))
+    store.responses.append(
+        submissions.selectExpr(*SUBMISSION_KEY, f"{now()} AS run_date", f"{quote(status)} AS status")
+    )
 
 
 def match_all(
@@ -152,7 +154,12 @@ def adhoc_store(store: Store, table_name: str) -> Store:
 
 
 def run_adhoc(
-    table: DataFrame, table_name: str, store: Store, matcher: Matcher, batch_size: int | None = None, version: str = VERSION
+    table: DataFrame,
+    table_name: str,
+    store: Store,
+    matcher: Matcher,
+    batch_size: int | None = None,
+    version: str = VERSION,
 ) -> RunReport:
     """Matches one table outside the queue into its ``adhoc_store``, logged with an empty submission id."""
     submission = store.spark.sql(f"SELECT {quote(table_name)} AS dataset_id, '' AS submission_id")

@@ -32,7 +32,9 @@ class StagedRun:
         self._store, self._matcher, self._run_id, self._version = store, matcher, run_id, version
         self.prepared = store.table("stage_prepared", f"{_KEY}, base_text string, match_text string")
         self.unmatched = store.table("stage_unmatched", f"{_KEY}, match_text string")
-        self.candidates = store.table("stage_candidates", f"{_KEY}, match_text string, id_level string, concept_id string, term string")
+        self.candidates = store.table(
+            "stage_candidates", f"{_KEY}, match_text string, id_level string, concept_id string, term string"
+        )
         self.matches = store.table("stage_matches", f"{_KEY}, match_id string, id_level string, match_level string")
 
     @classmethod

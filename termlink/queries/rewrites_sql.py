@@ -68,7 +68,11 @@ def matches(text: str, pattern: str) -> str:
 
 
 def confusable(a: str, b: str) -> str:
-    pairs = (f"{matches(x, first)} AND {matches(y, second)}" for first, second in rules.CONFUSABLE for x, y in ((a, b), (b, a)))
+    pairs = (
+        f"{matches(x, first)} AND {matches(y, second)}"
+        for first, second in rules.CONFUSABLE
+        for x, y in ((a, b), (b, a))
+    )
     return f"({' OR '.join(pairs)})"
 
 

@@ -60,7 +60,9 @@ def top_k_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest substance name for the ingredient words of each text, however weak the likeness."""
     inputs = Inputs(spark, data_dir)
-    texts, names = concurrently(spark, lambda: _stripped(inputs), lambda: _level_names(inputs, "VTMID", measures.WEIGHTED))
+    texts, names = concurrently(
+        spark, lambda: _stripped(inputs), lambda: _level_names(inputs, "VTMID", measures.WEIGHTED)
+    )
     return names.best(ingredient_queries(texts), "stripped_text")
 
 

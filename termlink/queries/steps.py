@@ -100,7 +100,9 @@ def linked_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that their ingredient candidates decide."""
     inputs = Inputs(spark, data_dir)
     matcher = inputs.matcher
-    resolved, names, _ = concurrently(spark, lambda: _resolved(inputs), lambda: matcher.names, lambda: inputs.dictionary.hierarchy)
+    resolved, names, _ = concurrently(
+        spark, lambda: _resolved(inputs), lambda: matcher.names, lambda: inputs.dictionary.hierarchy
+    )
     evidence = names.evidence(resolved, matcher.choose(matcher.entities.candidates(resolved)))
     return first_verdict(evidence, fuzzy.linked_step(inputs.rules)).where(DECIDED)
 
@@ -109,7 +111,9 @@ def dictionary_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that match a name anywhere in the dictionary despite misspellings, with the score."""
     inputs = Inputs(spark, data_dir)
     texts, names = _texts_and(inputs, lambda: inputs.matcher.names)
-    winners = names.closest_names(texts).selectExpr("match_text", f"inline(array({fuzzy.dictionary_winner(inputs.rules)}))")
+    winners = names.closest_names(texts).selectExpr(
+        "match_text", f"inline(array({fuzzy.dictionary_winner(inputs.rules)}))"
+    )
     return winners.where("match_id IS NOT NULL").selectExpr(
         "match_text", "match_id", "id_level", f"'{fuzzy.DICTIONARY_STEP}' AS match_level", "score"
     )

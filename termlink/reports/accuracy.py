@@ -13,13 +13,17 @@ from termlink.sources.schemas import DESCRIPTION_KEY
 
 def label_ground_truth(truth: DataFrame, catalog: Lookup) -> DataFrame:
     """Adds the level, name and current id of each ``ws_id``. ``catalog`` holds ``concept_catalog``."""
-    return _with_concept(truth, "ws_id", catalog, truth_level="catalog_level", concept_name="concept_name", current_id="current_id")
+    return _with_concept(
+        truth, "ws_id", catalog, truth_level="catalog_level", concept_name="concept_name", current_id="current_id"
+    )
 
 
 def join_ground_truth(outcomes: DataFrame, truth: DataFrame, catalog: Lookup) -> DataFrame:
     """Sets each match beside every distinct code for its text, in any case, and names the ``mismatch``."""
     codes = truth.where("ws_id IS NOT NULL").selectExpr("lower(description) AS description", "ws_id").distinct()
-    codes = _with_concept(codes, "ws_id", catalog, truth_level="catalog_level", truth_id="current_id", truth_vtmid="vtmid")
+    codes = _with_concept(
+        codes, "ws_id", catalog, truth_level="catalog_level", truth_id="current_id", truth_vtmid="vtmid"
+    )
     matches = outcomes.where("match_id IS NOT NULL").select(*DESCRIPTION_KEY, "match_id", "id_level", "match_level")
     return (
         _with_concept(matches, "match_id", catalog, match_vtmid="vtmid")
@@ -61,11 +65,12 @@ def baseline_accuracy(outcomes: DataFrame, baseline: DataFrame, catalog: Lookup)
     expected = baseline.selectExpr(*DESCRIPTION_KEY, "match_id AS baseline_id")
     expected = _with_concept(expected, "baseline_id", catalog, expected_id="current_id", expected_vtmid="vtmid")
     found = outcomes.selectExpr(*DESCRIPTION_KEY, "match_id", "coalesce(match_level, reason) AS outcome")
+    found = _with_concept(found, "match_id", catalog, match_vtmid="vtmid")
     rank = """min(CASE WHEN outcome IS NULL THEN 6 WHEN match_id IS NULL THEN 5
                        WHEN match_id = coalesce(expected_id, baseline_id) THEN 1 WHEN expected_id IS NULL THEN 4
                        WHEN match_vtmid = expected_vtmid THEN 2 ELSE 3 END)"""
     return (
-        null_safe_join(expected, _with_concept(found, "match_id", catalog, match_vtmid="vtmid"), DESCRIPTION_KEY, "left")
+        null_safe_join(expected, found, DESCRIPTION_KEY, "left")
         .groupBy(*DESCRIPTION_KEY, "outcome")
         .agg(F.expr(f"elt({rank}, {', '.join(map(repr, agreements))}) AS agreement"))
         .groupBy("outcome", "agreement")
@@ -81,8 +86,9 @@ def review_summary(unvetoed: DataFrame, reviews: DataFrame) -> DataFrame:
         "wrong_count": review.WRONG,
         "identifiable_count": review.IDENTIFIABLE,
     }
+    matches = unvetoed.where("match_id IS NOT NULL")
     return (
-        null_safe_join(unvetoed.where("match_id IS NOT NULL"), review.mapping_verdicts(reviews), review.MAPPING_KEY, "left")
+        null_safe_join(matches, review.mapping_verdicts(reviews), review.MAPPING_KEY, "left")
         .groupBy("match_level")
         .agg(
             F.expr("count(1) AS match_count"),

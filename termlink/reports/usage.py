@@ -18,9 +18,8 @@ def code_prescriptions(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def outcome_funnel(outcomes: DataFrame) -> DataFrame:
     """How many descriptions and rows (``row_count``) each step matched or rejected, and their shares."""
-    counts = outcomes.groupBy(F.expr("coalesce(match_level, reason) AS outcome"), F.expr("reason IS NULL AS matched")).agg(
-        F.expr("count(1) AS description_count"), F.expr("sum(row_count) AS row_count")
-    )
+    groups = outcomes.groupBy(F.expr("coalesce(match_level, reason) AS outcome"), F.expr("reason IS NULL AS matched"))
+    counts = groups.agg(F.expr("count(1) AS description_count"), F.expr("sum(row_count) AS row_count"))
     counts, totals = checkpoint_and_measure(counts, descriptions="sum(description_count)", rows="sum(row_count)")
     return counts.withColumns(
         {

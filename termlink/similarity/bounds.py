@@ -57,13 +57,14 @@ class _Lanes:
         return self._matched(state), 0
 
     def best_window(self, text: str, rows: np.ndarray) -> np.ndarray:
-        """For the strings numbered ``rows``, a bound on the ratio of the shorter side against any window of the longer."""
+        """For the strings numbered ``rows``, a bound on the shorter side's ratio with any window of the longer."""
         best, lengths = np.full(len(rows), 100), self.lengths[rows]
         for slide, chosen in ((self._along_text, lengths < len(text)), (self._along_strings, lengths >= len(text))):
             chosen &= (lengths > 0) & (lengths < _LANE)
             if chosen.any():
                 lanes = self._first_lane[rows[chosen]]
-                state, window = slide(np.array([self._positions(character)[lanes] for character in text]), lengths[chosen])
+                positions = np.array([self._positions(character)[lanes] for character in text])
+                state, window = slide(positions, lengths[chosen])
                 total = np.minimum(lengths[chosen], len(text)) + window
                 best[chosen] = _percent(np.bitwise_count(~state).astype(np.intp), total).max(axis=0)
         return best
@@ -169,7 +170,8 @@ class Ceilings:
     def tighten(self, query: str, ceilings: np.ndarray, floor: int) -> np.ndarray:
         """Each choice's ceiling after the partial parts that reach ``floor`` are bounded window by window."""
         for row, (part, scale) in zip(ceilings, self._parts):
-            if part.partial and 0 < len(query) <= _LONGEST_WINDOWED_QUERY and len(open_rows := np.flatnonzero(row >= max(floor, 1))):
+            open_rows = np.flatnonzero(row >= max(floor, 1))
+            if part.partial and len(open_rows) and len(query) <= _LONGEST_WINDOWED_QUERY:
                 raw = self._lanes[part.view].best_window(_view(query, part.view), open_rows)
                 row[open_rows] = np.minimum(row[open_rows], scale[raw])
         return ceilings.max(axis=0)

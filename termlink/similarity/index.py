@@ -3,31 +3,24 @@
 1. Keys. A pair that reaches the cutoff differs by at most *d* characters, and each difference spoils
    at most one of a choice's non-overlapping word pieces. So a choice is indexed under its *d* + 1
    rarest pieces and any partner contains one of them.
-2. Bound. Inside the join, letter counts and words packed into bits rule out most of those pairs.
+2. Bound. Inside the join, a ``Sketch`` of each string rules out most of those pairs.
 3. Score. What is left goes to the scoring kernel, once per pair.
 
 None of the steps loses a pair. Working columns start with ``a_`` for queries and ``b_`` for choices.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup
-from termlink.functions.sql import string_array
-from termlink.similarity.measures import WORD_SET, Measure
+from termlink.similarity.measures import Measure
 from termlink.similarity.pairs import clean, score_cleaned
+from termlink.similarity.sketch import Sketch, difference_rate
 
 LOWEST_CUTOFF = 84
 
-# Added to limits so that floating-point error can only let more pairs through.
-_EPSILON = 1e-9
-
-# Characters whose counts are compared: eight to a 64-bit word, each counted in unary up to eight.
-_COUNTED = ("abcdefgh", "ijklmnop", "qrstuvwx", "yz012345", "6789")
-
 # Every query carries this key. It indexes the choices that have too few pieces to rule anything out.
 _CATCH_ALL = "0"
 
@@ -47,11 +40,10 @@ class SimilarityIndex:
         if not can_index(measure, cutoff):
             raise ValueError(f"A cutoff of {cutoff} is too low to index for this measure; use Neighbours")
         self._measure, self._cutoff, self._keys = measure, cutoff, [*within, "_piece"]
-        self._parts = measure.parts_reaching(cutoff)
-        self._word_set = next((part for part in self._parts if part.view == WORD_SET), None)
+        self._sketch = Sketch(measure, cutoff)
         self._columns = [name for name in choices.columns if name not in within]
         # Pieces are as long as they can be while leaving about a third of them, the commonest, unused.
-        self._piece_length = min(max(round(0.6 / _difference_rate(cutoff)), 2), 6)
+        self._piece_length = min(max(round(0.6 / difference_rate(cutoff)), 2), 6)
         self._postings = Lookup(self._build_postings(choices.distinct(), column), explode="_piece")
 
     def search(self, queries: DataFrame, column: str, where: str = "true") -> DataFrame:
@@ -60,11 +52,12 @@ class SimilarityIndex:
         ``where`` is a condition on the columns of both sides that is checked before scoring. If the
         queries are spread by their text, no candidate pair is shuffled.
         """
-        probes = self._sketch(self._words(queries, column, "a"), "a").withColumn("_piece", F.expr(self._probe_keys()))
+        probes = self._words(queries, column, "a").selectExpr("*", *self._sketch.columns("a"))
+        probes = probes.selectExpr("*", f"explode({self._query_keys()}) AS _piece")
         # Without the coalesce, Spark infers null checks on the sketch and recomputes it for each in the scan.
         return (
             self._postings.probe(probes, self._keys)
-            .where(f"coalesce(({self._may_reach_cutoff()}) AND ({where}), false)")
+            .where(f"coalesce(({self._sketch.condition()}) AND ({where}), false)")
             .select(*queries.columns, *self._columns, "a_clean", "b_clean")
             .distinct()
             .withColumn("score", score_cleaned("a_clean", "b_clean", self._measure, self._cutoff))
@@ -77,72 +70,41 @@ class SimilarityIndex:
         cleaned = df.withColumn(f"{side}_clean", clean(column, self._measure))
         return cleaned.selectExpr("*", f"array_distinct(array_remove(split({side}_clean, ' '), '')) AS {side}_words")
 
-    def _sketch(self, df: DataFrame, side: str) -> DataFrame:
-        """Adds the few numbers that ``_may_reach_cutoff`` compares."""
-        text, words = f"{side}_clean", f"{side}_words"
-        count = f"least(octet_length({text}) - octet_length(replace({text}, letter)), 8)"
-        tally = f"(bits, letter) -> shiftleft(bits, 8) | (shiftleft(1L, {count}) - 1)"
-        columns = [f"aggregate({string_array(group)}, 0L, {tally}) AS {side}_counts_{n}" for n, group in enumerate(_COUNTED)]
-
-        # ``slack`` is this string's share of the letters that a pair may leave unmatched.
-        unmatched = (100.5 - self._cutoff) / 100 + _EPSILON
-        slack = f"length({text}) * {unmatched}D"
-        if self._word_set:
-            slack += f" + length(replace({text}, ' ')) - length(array_join({words}, ''))"
-            mask = "0L, (bits, word) -> bits | shiftleft(1L, hash(word) & 63)"
-            columns.append(f"aggregate({words}, {mask}) AS {side}_word_bits")
-            columns.append(f"aggregate({self._essential(words)}, {mask}) AS {side}_essential_bits")
-        return df.selectExpr("*", f"length({text}) AS {side}_length", f"{slack} AS {side}_slack", *columns)
-
-    def _may_reach_cutoff(self) -> str:
-        """A SQL condition that holds for every pair that reaches the cutoff."""
-        differing = " + ".join(f"bit_count(a_counts_{n} ^ b_counts_{n})" for n in range(len(_COUNTED)))
-        possible = f"{differing} <= a_slack + b_slack"
-        if self._word_set:
-            possible += " OR a_essential_bits & ~b_word_bits = 0 OR b_essential_bits & ~a_word_bits = 0"
-        widest = max((part.lengths[1] for part in self._parts), default=1)
-        if math.isinf(widest):
-            return possible
-        return f"greatest(a_length, b_length) <= {widest + _EPSILON}D * least(a_length, b_length) AND ({possible})"
-
-    def _essential(self, words: str) -> str:
-        """A string also scores by having nearly all its words in the other. These are too long to be left out."""
-        rate = _difference_rate(self._word_set.raw_cutoff(self._cutoff))
-        spare = f"{rate}D * length(array_join({words}, ' '))"
-        return f"flatten(transform(array({spare}), spare -> filter({words}, word -> length(word) + 1 > spare)))"
-
     def _pieces(self, text: str, overlapping: bool) -> str:
         """Hashes of pieces. A piece lies within a word and its trailing space, so reordering words keeps it."""
         piece = f"([^ ]{{1,{self._piece_length - 1}}}+(?s:.))"
-        found = f"regexp_extract_all({text} || ' ', '{f'(?={piece})' if overlapping else piece}', 1)"
-        return f"transform({found}, piece -> hash(piece))"
+        pattern = f"(?={piece})" if overlapping else piece
+        return f"transform(regexp_extract_all({text} || ' ', '{pattern}', 1), piece -> hash(piece))"
 
     def _build_postings(self, choices: DataFrame, column: str) -> DataFrame:
         # The word-set view has a repeated word only once, so its pieces may count only once.
-        own_pieces = self._pieces("array_join(b_words, ' ')" if self._word_set else "b_clean", overlapping=False)
-        pieces = self._words(choices, column, "b").selectExpr(*choices.columns, f"explode_outer({own_pieces}) AS _piece")
+        text = "array_join(b_words, ' ')" if self._sketch.compares_word_sets else "b_clean"
+        each_piece = f"explode_outer({self._pieces(text, overlapping=False)}) AS _piece"
+        pieces = self._words(choices, column, "b").selectExpr(*choices.columns, each_piece)
         frequencies = pieces.groupBy(*self._keys).agg(F.expr("count(1) AS _uses"))
-        ranked = (
-            pieces.join(frequencies, self._keys, "left")
-            .groupBy(*choices.columns)
-            .agg(F.expr("sort_array(collect_list(struct(_uses, _piece)) FILTER (WHERE _piece IS NOT NULL))._piece AS _ranked"))
-        )
-        needed = f"CAST({_difference_rate(self._cutoff)}D * b_length AS int) + 1"
-        rarest = f"if(size(_ranked) >= {needed}, slice(_ranked, 1, {needed}), array({_CATCH_ALL}))"
-        whole_words = "transform(b_words, word -> hash(word, 0))" if self._word_set else "array()"
-        return self._sketch(self._words(ranked, column, "b"), "b").selectExpr(
-            "* EXCEPT (_ranked, b_words)", f"array_union({rarest}, {whole_words}) AS _piece"
+        rarest_first = F.expr("sort_array(collect_list(struct(_uses, _piece)) FILTER (WHERE _piece IS NOT NULL))")
+        ranked = pieces.join(frequencies, self._keys, "left").groupBy(*choices.columns)
+        return (
+            self._words(ranked.agg(rarest_first.alias("_ranked")), column, "b")
+            .selectExpr("*", *self._sketch.columns("b"))
+            .selectExpr("* EXCEPT (_ranked, b_words)", f"{self._choice_keys()} AS _piece")
         )
 
-    def _probe_keys(self) -> str:
+    def _choice_keys(self) -> str:
+        needed = f"CAST({difference_rate(self._cutoff)}D * b_length AS int) + 1"
+        rarest = f"if(size(_ranked) >= {needed}, slice(_ranked._piece, 1, {needed}), array({_CATCH_ALL}))"
+        return f"array_union({rarest}, {_word_keys('b_words') if self._sketch.compares_word_sets else 'array()'})"
+
+    def _query_keys(self) -> str:
         keys = f"array_union({self._pieces('a_clean', overlapping=True)}, array({_CATCH_ALL}))"
-        if self._word_set:
-            # A query contained in a longer choice may lack all its rare pieces; a whole word finds it.
-            essential = f"slice({self._essential('a_words')}, 1, 1)"
-            keys = f"concat({keys}, transform(if(size({essential}) > 0, {essential}, a_words), word -> hash(word, 0)))"
-        return f"explode({keys})"
+        if not self._sketch.compares_word_sets:
+            return keys
+        # A query contained in a longer choice may lack all its rare pieces; a whole word finds it.
+        essential = f"slice({self._sketch.essential_words('a_words')}, 1, 1)"
+        words = f"if(size({essential}) > 0, {essential}, a_words)"
+        return f"concat({keys}, {_word_keys(words)})"
 
 
-def _difference_rate(cutoff: int) -> float:
-    """The most unmatched characters that a pair reaching ``cutoff`` has per character of either string."""
-    return 2 * (100.5 - cutoff) / (cutoff - 0.5) + _EPSILON
+def _word_keys(words: str) -> str:
+    """Hashes of whole words, salted apart from those of pieces."""
+    return f"transform({words}, word -> hash(word, 0))"

@@ -21,7 +21,9 @@ def prepare_search(choices: DataFrame, column: str, measure: Measure, cutoff: in
     return partial(Neighbours(choices, column, measure).search, cutoff=cutoff)
 
 
-def similarity_join(queries: DataFrame, query: str, choices: DataFrame, choice: str, measure: Measure, cutoff: int) -> DataFrame:
-    """Every pair of a distinct ``query`` value and a distinct ``choice`` value with a ``score`` of ``cutoff`` or more."""
+def similarity_join(
+    queries: DataFrame, query: str, choices: DataFrame, choice: str, measure: Measure, cutoff: int
+) -> DataFrame:
+    """Every pair of distinct values of ``query`` and ``choice`` with a ``score`` of ``cutoff`` or more."""
     search = prepare_search(spread(choices.select(choice).distinct(), choice), choice, measure, cutoff)
     return search(spread(queries.select(query).distinct(), query), query)

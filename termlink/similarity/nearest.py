@@ -61,10 +61,10 @@ class Neighbours:
         return self._best_of_cells(queries, column, None, cutoff)
 
     def top(self, queries: DataFrame, column: str, k: int, cutoff: int = 0) -> DataFrame:
-        """The ``k`` best choices at the cutoff for each query, with ``score`` and ``place``. The smallest wins a tie."""
+        """Each query's ``k`` best choices at the cutoff, with ``score`` and ``place``. The smallest wins a tie."""
         order = f"PARTITION BY {', '.join([*self._within, column])} ORDER BY score DESC, {self._column}"
-        ranked = self._best_of_cells(queries, column, k, cutoff).selectExpr("*", f"row_number() OVER ({order}) AS place")
-        return ranked.where(f"place <= {k}")
+        found = self._best_of_cells(queries, column, k, cutoff)
+        return found.selectExpr("*", f"row_number() OVER ({order}) AS place").where(f"place <= {k}")
 
     def best(self, queries: DataFrame, column: str) -> DataFrame:
         """Every query with its best choice and ``score``, which are null if it has no choices."""
@@ -97,20 +97,21 @@ class Neighbours:
         )
 
     def _length_tiers(self) -> tuple[DataFrame, int]:
-        """The choices with a ``tier``, and the last tier. Tier 0 holds about one cell's worth and each next one twice as much."""
+        """The choices with a ``tier``, and the last tier. Tiers start at about one cell's worth and double."""
         rows = self._choices.rows
         if self._choices.size <= self._cell_rows:
             return rows.selectExpr("*", "0 AS tier"), 0
         rows, keys = rows.selectExpr("*", "length(text) AS text_length"), [*self._within, "text_length"]
-        longer = f"sum(`count`) OVER (PARTITION BY {', '.join(['0', *self._within])} ORDER BY text_length DESC) - `count`"
-        lengths = rows.groupBy(*keys).count().selectExpr(*keys, f"floor(log2(1 + ({longer}) / {self._cell_rows})) AS tier")
-        tiers = Lookup(lengths, last="max(tier)")
+        longest_first = f"PARTITION BY {', '.join(['0', *self._within])} ORDER BY text_length DESC"
+        longer_texts = f"sum(`count`) OVER ({longest_first}) - `count`"
+        tier = f"floor(log2(1 + ({longer_texts}) / {self._cell_rows})) AS tier"
+        tiers = Lookup(rows.groupBy(*keys).count().selectExpr(*keys, tier), last="max(tier)")
         return tiers.join(rows, keys, null_safe=True).drop("text_length"), tiers.measured["last"]
 
     def _prepare(self, df: DataFrame, column: str) -> _Side:
         row = F.struct(*(name for name in df.columns if name not in self._within))
-        cleaned = clean(column, self._measure)
-        return _Side.of(df.select(*self._within, F.expr(f"{column} AS text"), cleaned.alias("cleaned"), row.alias("row")))
+        cleaned = clean(column, self._measure).alias("cleaned")
+        return _Side.of(df.select(*self._within, F.expr(f"{column} AS text"), cleaned, row.alias("row")))
 
     def _best_of_cells(self, queries: DataFrame, column: str, k: int | None, cutoff: int) -> DataFrame:
         winners = partial(_best_winners, self._measure, max(cutoff, 0), k)
@@ -128,11 +129,7 @@ class Neighbours:
             left, right = assign_cells(*sides, *(max(count, 1) for count in parts))
 
         def search_cell(cell: pa.Table) -> pa.Table:
-            asked, offered = (cell.filter(cell[side].is_valid()) for side in ("query", "choice"))
-            texts = [list(zip(side["text"].to_pylist(), side["cleaned"].to_pylist())) for side in (asked, offered)]
-            query_no, choice_no, scores = np.array(list(winners(*texts)) if all(texts) else [], np.int32).reshape(-1, 3).T
-            pairs = asked.select([*within, "query"]).take(query_no)
-            return pairs.append_column("choice", offered["choice"].take(choice_no)).append_column("score", pa.array(scores))
+            return _winning_pairs(cell, within, winners)
 
         cells = left.unionByName(right, allowMissingColumns=True)
         return (
@@ -143,6 +140,16 @@ class Neighbours:
         )
 
 
+def _winning_pairs(cell: pa.Table, within: list[str], winners: Callable[[_Texts, _Texts], _Winners]) -> pa.Table:
+    """The (``within`` columns, query, choice, score) of the pairs that ``winners`` picks from one cell."""
+    asked, offered = (cell.filter(cell[side].is_valid()) for side in ("query", "choice"))
+    queries, choices = (list(zip(side["text"].to_pylist(), side["cleaned"].to_pylist())) for side in (asked, offered))
+    found = list(winners(queries, choices)) if queries and choices else []
+    query_no, choice_no, scores = np.array(found, np.int32).reshape(-1, 3).T
+    pairs = asked.select([*within, "query"]).take(query_no)
+    return pairs.append_column("choice", offered["choice"].take(choice_no)).append_column("score", pa.array(scores))
+
+
 def _best_winners(measure: Measure, cutoff: int, k: int | None, queries: _Texts, choices: _Texts) -> _Winners:
     order = sorted(range(len(choices)), key=choices.__getitem__)
     cleaned = [choices[n][1] for n in order]

@@ -38,7 +38,7 @@ def refuse_known_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -
 
 
 def _stored_among(batch: Lookup, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored keys that are in the batch. A small batch is broadcast, so a large store is scanned but not shuffled."""
+    """The stored keys that are in the batch. For a small batch the store is scanned but not shuffled."""
     return null_safe_join(stored.select(*key), batch.view(*key).hinted, key, "left_semi")
 
 
@@ -48,12 +48,14 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.path = spark, path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._layout_checked = False
 
     def exists(self) -> bool:
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the result. A missing table is empty."""
+        self._check_stored_layout()
         folders = self._live_folders()
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
 
@@ -66,7 +68,8 @@ class StoredTable:
         if overwrite or not self.exists():
             self.replace(self._no_rows())
         else:
-            self._require_schema(self.read_as_stored())
+            self._layout_checked = False
+            self._check_stored_layout()
 
     def save(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Makes ``rows`` the content of a table that does not exist yet, unless overwriting."""
@@ -76,8 +79,10 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, "full")
+        self._layout_checked = True
 
     def append(self, rows: DataFrame) -> None:
+        self._check_stored_layout()
         self._write(rows, "added")
 
     def guarded_append(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -94,6 +99,12 @@ class StoredTable:
         columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
         return self.spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
+    def _check_stored_layout(self) -> None:
+        """Files of another layout would otherwise be read with nulls for the columns they lack."""
+        if not self._layout_checked and self.exists():
+            self._require_schema(self.read_as_stored())
+        self._layout_checked = True
+
     def _require_schema(self, rows: DataFrame) -> None:
         """Compares column names, order and types. Parquet keeps no nullability."""
         found, expected = rows.schema.simpleString(), self.schema.simpleString()
@@ -164,7 +175,8 @@ class Store:
         if not (self.matches.exists() or self.rejects.exists()):
             return descriptions
         batch = Lookup(descriptions)
-        return null_safe_join(batch.rows, _stored_among(batch, self.outcomes(), DESCRIPTION_KEY), DESCRIPTION_KEY, "left_anti")
+        seen = _stored_among(batch, self.outcomes(), DESCRIPTION_KEY)
+        return null_safe_join(batch.rows, seen, DESCRIPTION_KEY, "left_anti")
 
     def next_run_id(self) -> str:
         """One more than the highest whole-number run id among matches and rejects."""

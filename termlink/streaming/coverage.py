@@ -40,4 +40,5 @@ class DailyCoverage:
         return for_each_batch(days, self._store, _NAME, count, interval)
 
     def read(self) -> DataFrame:
-        return self._log.table.read().groupBy("prescribed_on").agg(*(F.expr(f"sum({name}) AS {name}") for name in _COUNTS))
+        totals = (F.expr(f"sum({name}) AS {name}") for name in _COUNTS)
+        return self._log.table.read().groupBy("prescribed_on").agg(*totals)

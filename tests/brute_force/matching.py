@@ -76,7 +76,9 @@ class Matching:
 
     @cached_property
     def former_names(self):
-        found = [("VPID", r.vpid, r.nmprev) for r in self.valid("vmp")] + [("APID", r.apid, r.nm_prev) for r in self.valid("amp")]
+        found = [("VPID", r.vpid, r.nmprev) for r in self.valid("vmp")] + [
+            ("APID", r.apid, r.nm_prev) for r in self.valid("amp")
+        ]
         named = [(level, own, text.match_name(name)) for level, own, name in found if name is not None]
         return [row for row in named if row[2] not in rules.MISLEADING_NAMES]
 
@@ -87,7 +89,12 @@ class Matching:
 
     @cached_property
     def parsed(self):
-        invalid = {(level, r[0]) for level, name in (("VPID", "vmp"), ("APID", "amp")) for r in self.tables[name] if r.invalid is not None}
+        invalid = {
+            (level, r[0])
+            for level, name in (("VPID", "vmp"), ("APID", "amp"))
+            for r in self.tables[name]
+            if r.invalid is not None
+        }
         return [
             row
             for row in self.tables["parsed_products"]
@@ -182,7 +189,9 @@ class Matching:
         rows = [
             row
             for row in self.fits(match_text)
-            if row.id_level == id_level and all(p is None or text.occurs(p, match_text) for p in (row.site, row.doseform))
+            if row.id_level == id_level and all(
+                p is None or text.occurs(p, match_text) for p in (row.site, row.doseform)
+            )
         ]
         stated = {slot: value for slot, value in self.strengths(match_text).items() if value is not None}
         rows = [row for row in with_most_moieties(rows) if stated and stated.items() <= row._asdict().items()]
@@ -208,7 +217,10 @@ class Matching:
             if resolution == "multiple" or row.moiety.lower() == ingredient
             if row.id_level == "VPID" or row in self.parsed_products
         ]
-        return [(*key, min(r.term for r in rows)) for key, rows in grouped(hits, lambda r: (r.id_level, r.concept_id)).items()]
+        return [
+            (*key, min(r.term for r in rows))
+            for key, rows in grouped(hits, lambda r: (r.id_level, r.concept_id)).items()
+        ]
 
     @cache
     def top_candidates(self, match_text):
@@ -273,7 +285,9 @@ class Matching:
         return None
 
     def dictionary_winner(self, match_text):
-        return next((pair for pair in self.best_concepts(match_text) if text.agree(match_text, pair[1].match_name)), None)
+        return next(
+            (pair for pair in self.best_concepts(match_text) if text.agree(match_text, pair[1].match_name)), None
+        )
 
     def dictionary_step(self, match_text):
         winner = self.dictionary_winner(match_text)

@@ -63,7 +63,9 @@ class Feeds:
         raw = [("source_a", r, r.drug, " ") for r in self.tables["source_a"]]
         raw += [("source_b", r, r.medication_name_value, r.form_in_text) for r in self.tables["source_b"]]
         return [
-            FeedRow((feed, r.submission_id), None if words is None else (words.lower(), text.lower(form)), r, words, form)
+            FeedRow(
+                (feed, r.submission_id), None if words is None else (words.lower(), text.lower(form)), r, words, form
+            )
             for feed, r, words, form in raw
         ]
 
@@ -150,7 +152,10 @@ class Results(Feeds):
 
     def unseen_batches(self):
         unseen = sorted(set(self.descriptions) - self.descriptions_of(self.finished), key=key_order)
-        return [(*key, n // BATCH_SIZE + 1, n // BATCH_SIZE == (len(unseen) - 1) // BATCH_SIZE) for n, key in enumerate(unseen)]
+        return [
+            (*key, n // BATCH_SIZE + 1, n // BATCH_SIZE == (len(unseen) - 1) // BATCH_SIZE)
+            for n, key in enumerate(unseen)
+        ]
 
     def submission_status(self):
         order = {"success": 0, "processing": 1, "running_final_batch": 2, "running": 3}
@@ -167,7 +172,9 @@ class Results(Feeds):
     def compare_tables(self):
         right = list(set(self.flatten_structs()))
         left = [row for row in right if row[6] < datetime(2025, 1, 1, tzinfo=UTC)]
-        names = (*self.tables["source_b"][0]._fields[:-1], "meta_event_id", "meta_feed_system_name", "meta_feed_release_no")
+        names = (
+            *self.tables["source_b"][0]._fields[:-1], "meta_event_id", "meta_feed_system_name", "meta_feed_release_no"
+        )
         counts = differences(left, right, lambda row: row[0])
         return [(name, *count, len(left), len(right)) for name, count in zip(names, counts)]
 
@@ -201,7 +208,9 @@ class Results(Feeds):
         return [(concept_id, *entry) for concept_id, entry in self.m.catalog.items()]
 
     def resolve_retired_ids(self):
-        links = [(r.vtmidprev, r.vtmid) for r in self.tables["vtm"]] + [(r.vpidprev, r.vpid) for r in self.tables["vmp"]]
+        links = [(r.vtmidprev, r.vtmid) for r in self.tables["vtm"]] + [
+            (r.vpidprev, r.vpid) for r in self.tables["vmp"]
+        ]
         current = {concept_id for _, concept_id in self.m.concepts}
         for code in {r.ws_id for r in self.tables["ground_truth"]} - {None}:
             frontier, seen, hops = {code}, {code}, 0
@@ -229,7 +238,11 @@ class Results(Feeds):
 
     def lookalike_ingredients(self):
         known = sorted((ingredient, vtmid) for ingredient, (_, vtmid) in self.m.substances.items() if vtmid)
-        return [(a, b, x, y, s) for (a, x), (b, y) in combinations(known, 2) if x != y and (s := scores.token_sort(a, b)) >= 90]
+        return [
+            (a, b, x, y, s)
+            for (a, x), (b, y) in combinations(known, 2)
+            if x != y and (s := scores.token_sort(a, b)) >= 90
+        ]
 
     def normalise_synonyms(self):
         return [(t, text.rewrite(t, rules.SYNONYMS)) for t in self.texts]
@@ -264,7 +277,9 @@ class Results(Feeds):
         known = set(re.findall("[a-z]+", names)) | self.m.stop_words
         texts = [(self.m.prepare(*key)[1], count) for key, count in self.descriptions.items()]
         uses = [(word, t, count) for t, count in texts for word in set(re.findall("[a-z]+", t)) - known]
-        return [(w, len(u), sum(x[2] for x in u), min(x[1] for x in u)) for w, u in grouped(uses, lambda x: x[0]).items()]
+        return [
+            (w, len(u), sum(x[2] for x in u), min(x[1] for x in u)) for w, u in grouped(uses, lambda x: x[0]).items()
+        ]
 
     def confusable_veto(self):
         return [(*pair, text.confusable(*pair)) for pair in self.pairs if None not in pair]
@@ -285,13 +300,20 @@ class Results(Feeds):
                     yield t, level, concept_id, min(row.term for row in same), len(moieties(same[0]))
 
     def entity_match(self):
-        return [(t, level, v.match_id) for t in self.match_texts for level in ("APID", "VPID") if (v := self.m.entity(t, level))]
+        return [
+            (t, level, v.match_id)
+            for t in self.match_texts
+            for level in ("APID", "VPID")
+            if (v := self.m.entity(t, level))
+        ]
 
     def resolve_ingredients(self):
         return [(t, *self.m.resolution(t)) for t in self.match_texts if self.m.fits(t)]
 
     def ingredient_candidates(self):
-        return [(t, *row) for t in self.match_texts for row in (self.m.candidates(t) if self.m.fits(t) else [(None,) * 3])]
+        return [
+            (t, *row) for t in self.match_texts for row in (self.m.candidates(t) if self.m.fits(t) else [(None,) * 3])
+        ]
 
     def maximal_phrases(self):
         known = {moiety.lower() for row in self.m.parsed for moiety in moieties(row)}
@@ -309,7 +331,9 @@ class Results(Feeds):
         return [(t, top[0][3], *self.m.choice(t)) for t in self.match_texts if (top := self.m.top_candidates(t))]
 
     def best_concept(self):
-        return [(t, c.id_level, c.concept_id, c.match_name, s) for t in self.match_texts for s, c in self.m.best_concepts(t)]
+        return [
+            (t, c.id_level, c.concept_id, c.match_name, s) for t in self.match_texts for s, c in self.m.best_concepts(t)
+        ]
 
     def best_concept_with_keyword(self):
         for t in self.match_texts:
@@ -360,7 +384,9 @@ class Results(Feeds):
     def best_match(self):
         names = sorted({concept.match_name for concept in self.m.level("VTMID")})
         for t in self.stripped_texts:
-            yield t, *max(((name, scores.weighted(t, name)) for name in names), key=lambda p: p[1], default=(None, None))
+            yield t, *max(
+                ((name, scores.weighted(t, name)) for name in names), key=lambda p: p[1], default=(None, None)
+            )
 
     def best_ingredient(self):
         return [(t, *self.m.best_ingredient(t)) for t in self.stripped_texts]
@@ -370,7 +396,9 @@ class Results(Feeds):
         for hospital, own in grouped(entries, lambda entry: entry[0]).items():
             fullest_first = sorted((t for _, t in own), key=lambda t: (-len(t), t))
             for t in fullest_first:
-                yield hospital, t, next(other for other in fullest_first if other == t or scores.token_set(t, other) > 70)
+                yield hospital, t, next(
+                    other for other in fullest_first if other == t or scores.token_set(t, other) > 70
+                )
 
     def description_clusters(self):
         clusters = {t: {t} for t in self.texts}
@@ -410,7 +438,9 @@ class Results(Feeds):
         return [(*self.m.outcome_row(*key), "2" if stored else "1") for key in batch]
 
     def drain_queue(self):
-        return [self.m.outcome_row(*key) for key in self.descriptions_of(self.pending) - self.descriptions_of(self.finished)]
+        return [
+            self.m.outcome_row(*key) for key in self.descriptions_of(self.pending) - self.descriptions_of(self.finished)
+        ]
 
     def adhoc_run(self):
         keys = {row.key for row in self.rows if row.key and row.submission[0] == "source_a"}
@@ -418,17 +448,23 @@ class Results(Feeds):
 
     def code_prescriptions(self):
         for row in self.rows:
-            yield row.submission[0], row.record.record_id, row.submission[1], *(self.m.outcome(*row.key) if row.key else Verdict())
+            yield row.submission[0], row.record.record_id, row.submission[1], *(
+                self.m.outcome(*row.key) if row.key else Verdict()
+            )
 
     def outcome_funnel(self):
         for (step, reason), keys in grouped(self.descriptions, lambda key: self.m.outcome(*key)[2:]).items():
             rows = sum(self.descriptions[key] for key in keys)
-            yield step or reason, not reason, len(keys), rows, len(keys) / len(self.descriptions), rows / self.descriptions.total()
+            yield step or reason, not reason, len(keys), rows, len(keys) / len(
+                self.descriptions
+            ), rows / self.descriptions.total()
 
     def hospital_coverage(self):
         for hospital, rows in grouped(self.rows, lambda row: row.record.org_code).items():
             matched = [row.key for row in rows if row.key and self.m.outcome(*row.key).match_id]
-            yield hospital, len(rows), len(matched), len({row.key for row in rows} - {None}), len(set(matched)), len(matched) / len(rows)
+            yield hospital, len(rows), len(matched), len(
+                {row.key for row in rows} - {None}
+            ), len(set(matched)), len(matched) / len(rows)
 
     def substance_usage(self):
         def group(row):
@@ -459,12 +495,18 @@ class Results(Feeds):
     def review_worklist(self):
         unreviewed = set(self.descriptions) - {r[:2] for r in self.tables["reviewed_matches"]}
         for (step, reason), keys in grouped(unreviewed, lambda key: self.m.outcome(*key)[2:]).items():
-            for place, key in enumerate(sorted(keys, key=lambda key: (-self.descriptions[key], key_order(key)))[:100], 1):
+            for place, key in enumerate(
+                sorted(keys, key=lambda key: (-self.descriptions[key], key_order(key)))[:100], 1
+            ):
                 yield step or reason, place, *key, self.m.outcome(*key).match_id, self.descriptions[key]
 
     def review_veto(self):
         in_use = {mapping: verdict for mapping, verdict in self.m.verdicts.items() if mapping[:2] in self.descriptions}
-        return [(*mapping, verdict == 4, self.descriptions[mapping[:2]]) for mapping, verdict in in_use.items() if verdict >= 3]
+        return [
+            (*mapping, verdict == 4, self.descriptions[mapping[:2]])
+            for mapping, verdict in in_use.items()
+            if verdict >= 3
+        ]
 
     def review_summary(self):
         outcomes = [(key, self.m.outcome(*key, reviewed=False)) for key in self.descriptions]
@@ -485,7 +527,9 @@ class Results(Feeds):
         for threshold in range(101):
             accepted = {pair for pair, score in scored.items() if score >= threshold}
             right, all_right = len(accepted - wrong), len(scored) - len(wrong)
-            yield threshold, len(accepted), right, right / len(accepted) if accepted else None, right / all_right if all_right else None
+            yield threshold, len(
+                accepted
+            ), right, right / len(accepted) if accepted else None, right / all_right if all_right else None
 
     def label_ground_truth(self):
         for row in self.tables["ground_truth"]:
@@ -529,7 +573,9 @@ class StoreResults(Feeds):
     def stream_daily_coverage(self):
         stored = self.descriptions_of({submission for submission in self.finished if submission[0] == "source_b"})
         rows = [row for row in self.rows if row.submission[0] == "source_b"]
-        for day, same in grouped(rows, lambda row: row.record.prescribed_at and row.record.prescribed_at.date()).items():
+        for day, same in grouped(
+            rows, lambda row: row.record.prescribed_at and row.record.prescribed_at.date()
+        ).items():
             found = [self.m.outcome(*row.key).reason is None for row in same if row.key in stored]
             no_text = sum(row.key is None for row in same)
             yield day, found.count(True), found.count(False), len(same) - len(found) - no_text, no_text

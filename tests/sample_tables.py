@@ -114,7 +114,10 @@ PARSED = [
 ]
 
 VOCABULARY = [
-    *((form, "form") for form in ("Tablet", "Capsule", "Cream", "Oral solution", "Ear/eye drops", "Dressing", "Tablet")),
+    *(
+        (form, "form")
+        for form in ("Tablet", "Capsule", "Cream", "Oral solution", "Ear/eye drops", "Dressing", "Tablet")
+    ),
     *((route, "route") for route in ("Oral", "Feeding-line")),
     *((unit, "unit") for unit in ("mg", "ml", "tablet", "unit/ml", "patient's pack")),
 ]
@@ -226,7 +229,9 @@ def feed_rows(texts, forms):
         day = chance.randrange(len(SUBMISSIONS))
         received = START + timedelta(days=day)
         prescribed = chance.choice([received, received - timedelta(days=30, hours=5), None])
-        meta = chance.choice([None, {"event_id": "e1"}, {"event_id": f"e{record_id}", "feed": {"system_name": "x", "release_no": day}}])
+        meta = chance.choice(
+            [None, {"event_id": "e1"}, {"event_id": f"e{record_id}", "feed": {"system_name": "x", "release_no": day}}]
+        )
         form = () if not forms else (" " if record_id < len(texts) else chance.choice(forms),)
         hospital = chance.choice(["H1", "H1", "H2", None])
         rows.append((record_id % (2 * len(texts)), SUBMISSIONS[day], hospital, text, *form, prescribed, received, meta))
@@ -238,7 +243,9 @@ def _schema(*columns):
 
 
 def _feed_schema(*text_columns):
-    meta = pa.struct([("event_id", pa.string()), ("feed", pa.struct([("system_name", pa.string()), ("release_no", pa.int32())]))])
+    meta = pa.struct(
+        [("event_id", pa.string()), ("feed", pa.struct([("system_name", pa.string()), ("release_no", pa.int32())]))]
+    )
     times = (("prescribed_at", _INSTANT), ("received_at", _INSTANT))
     return _schema(("record_id", pa.int64()), "submission_id", "org_code", *text_columns, *times, ("meta", meta))
 
@@ -254,9 +261,13 @@ SCHEMAS = {
     "parsed_products": _schema("concept_id", "id_level", *PARSED_FIELDS),
     "vocabulary": _schema("entry", "kind"),
     "name_changes": _schema(("rule_no", pa.int64()), "old_name", "new_name", ("whole_word", pa.bool_())),
-    "requests": _schema("dataset_id", "submission_id", ("distinct_records", pa.int64()), ("submission_date", pa.date32())),
+    "requests": _schema(
+        "dataset_id", "submission_id", ("distinct_records", pa.int64()), ("submission_date", pa.date32())
+    ),
     "responses": _schema("dataset_id", "submission_id", ("run_date", _INSTANT), "status"),
-    "reviewed_matches": _schema("description", "form_in_text", "match_id", "match_term", "score", "comments", "episode_name"),
+    "reviewed_matches": _schema(
+        "description", "form_in_text", "match_id", "match_term", "score", "comments", "episode_name"
+    ),
     "ground_truth": _schema("description", "ws_id"),
 }
 
@@ -264,7 +275,11 @@ SCHEMAS = {
 def write_sample(folder, **replaced):
     """Writes the tables, or for those named the given rows, and returns the folder."""
     forms = [None, "", " ", "Tablets", "Other (add comment)", "cream"]
-    by_form = [(9000 + n, "s3", "H1", text, form, START, START, None) for n, form in enumerate(forms) for text in ("paravex", "paravex 500mg")]
+    by_form = [
+        (9000 + n, "s3", "H1", text, form, START, START, None)
+        for n, form in enumerate(forms)
+        for text in ("paravex", "paravex 500mg")
+    ]
     tables = {
         "source_a": feed_rows(TEXTS[::2] + ["only in the first feed"], forms=None),
         "source_b": feed_rows(TEXTS, forms) + by_form + [(9100, "s8", "H3", None, " ", START, START, None)],
@@ -281,5 +296,7 @@ def write_sample(folder, **replaced):
     }
     for name, rows in (tables | replaced).items():
         schema = SCHEMAS[name]
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet"
+        )
     return str(folder)

@@ -23,6 +23,16 @@ def test_a_job_creates_a_catalog_table_but_never_replaces_one(spark, sample_dir,
         main(command)
 
 
+def test_a_request_for_a_missing_feed_fails_instead_of_succeeding_without_rows(spark, sample_dir, store, capsys):
+    command = ["next-batch", "--data", sample_dir, "--store", store.location]
+    main(command)
+    assert capsys.readouterr().out == "Done\n"
+    store.load(requests=spark.createDataFrame([("source_z", "s1", 1, None)], store.requests.schema))
+    with pytest.raises(AnalysisException, match="source_z"):
+        main(command)
+    assert store.responses.read().isEmpty()
+
+
 @pytest.mark.filterwarnings("ignore::termlink.reports.dictionary_quality.DuplicateNameWarning")
 def test_from_an_empty_store_to_recorded_accuracy(sample_dir, expected, store):
     where = ["--store", store.location]

@@ -43,8 +43,11 @@ def test_frequent_descriptions_are_found_and_rare_ones_are_not(spark, folder):
 
 
 def test_the_sketch_keeps_its_bounds_when_descriptions_outnumber_its_counters(spark):
-    text = "CASE WHEN id % 3 = 0 THEN '1:a:' WHEN id % 600 < 5 THEN '' WHEN id % 600 < 8 THEN 'rare' ELSE string(id) END"
-    rows = spark.range(0, 120_000, numPartitions=6).selectExpr(f"{text} AS raw_text", "if(id % 3 = 0, NULL, '') AS raw_form")
+    text = """CASE WHEN id % 3 = 0 THEN '1:a:' WHEN id % 600 < 5 THEN ''
+                   WHEN id % 600 < 8 THEN 'rare' ELSE string(id) END"""
+    rows = spark.range(0, 120_000, numPartitions=6).selectExpr(
+        f"{text} AS raw_text", "if(id % 3 = 0, NULL, '') AS raw_form"
+    )
     reported = {row[:2]: row[2] for row in rows_of(frequent_descriptions(rows))}
     assert reported == {("1:a:", None): pytest.approx(40_000, abs=120), ("", ""): pytest.approx(600, abs=120)}
     assert frequent_descriptions(rows.where("raw_text = 'absent'")).isEmpty()
@@ -53,7 +56,9 @@ def test_the_sketch_keeps_its_bounds_when_descriptions_outnumber_its_counters(sp
 def test_risk_ranks_held_out_wrong_pairs_first(spark, larger, tmp_path):
     fit = learn_match_risk(larger["reviewed_matches"])
     risks = grouped(rows_of(fit.predictions), lambda row: row[2])
-    orderings = Counter((wrong[3] > right[3]) + (wrong[3] >= right[3]) for wrong in risks[True] for right in risks[False])
+    orderings = Counter(
+        (wrong[3] > right[3]) + (wrong[3] >= right[3]) for wrong in risks[True] for right in risks[False]
+    )
     area = (orderings[2] + orderings[1] / 2) / orderings.total()
     assert area >= 0.8
     assert fit.quality == pytest.approx(area, abs=0.005)
@@ -61,7 +66,9 @@ def test_risk_ranks_held_out_wrong_pairs_first(spark, larger, tmp_path):
 
     fit.model.save(spark, str(tmp_path / "model"))
     pairs = [("paravex 5mg tablets", "paravex 5mg tablets"), ("paravex 5mg tablets", "codrine 2% cream")]
-    scored = RiskModel.load(spark, str(tmp_path / "model")).score(spark.createDataFrame(pairs, ["description", "match_term"]))
+    scored = RiskModel.load(spark, str(tmp_path / "model")).score(
+        spark.createDataFrame(pairs, ["description", "match_term"])
+    )
     same, other = (row.risk for row in scored.collect())
     assert 0 < same < 0.5 < other < 1
 
@@ -78,7 +85,11 @@ def test_substances_are_right_for_most_held_out_texts(spark, larger, data_root,
     predicted = {row[0]: row[1] for row in rows_of(fit.predictions.where("confidence BETWEEN 0 AND 1"))}
     assert sorted(predicted) == feeds.texts
 
-    coded = [(r.description.lower(), feeds.m.catalog.get(r.ws_id)) for r in feeds.tables["ground_truth"] if r.description is not None]
+    coded = [
+        (r.description.lower(), feeds.m.catalog.get(r.ws_id))
+        for r in feeds.tables["ground_truth"]
+        if r.description is not None
+    ]
     labels = {(text, entry.vtmid) for text, entry in coded if entry and entry.vtmid and text in predicted}
     accuracy = len(labels & predicted.items()) / len({text for text, _ in labels})
     assert accuracy >= 0.8

@@ -42,7 +42,9 @@ def test_rows_are_counted_while_they_are_checkpointed(spark, count):
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have key 0, and a sixth have a null key."""
-    return spark.range(0, 600, numPartitions=4).selectExpr("CASE WHEN id < 200 THEN 0 WHEN id >= 300 THEN id END AS k", "id")
+    return spark.range(0, 600, numPartitions=4).selectExpr(
+        "CASE WHEN id < 200 THEN 0 WHEN id >= 300 THEN id END AS k", "id"
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -35,7 +35,9 @@ def test_rule_tables_longer_than_a_page_are_applied_in_full(spark, sample_dir, e
 
 def test_rules_and_gates_can_be_replaced(spark, sample):
     rules = replace(Rules(), blocked=("^test ",), diluents=(), gates=Gates(dictionary=75))
-    found = outcomes_of(Matcher(Dictionary(sample.tables, rules)), spark, "test paravex", "prvx 500mg tabs", "retirol phosphate")
+    found = outcomes_of(
+        Matcher(Dictionary(sample.tables, rules)), spark, "test paravex", "prvx 500mg tabs", "retirol phosphate"
+    )
     assert found == {
         "test paravex": "user_curated_list",
         "prvx 500mg tabs": "fuzzy_non_linked",

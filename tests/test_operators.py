@@ -24,7 +24,9 @@ def requests_of(spark, sizes):
     return sizes, spark.createDataFrame([(*key, size) for key, size in sizes.items()], REQUESTS)
 
 
-@pytest.mark.parametrize("sizes", [[], [60, 40, 0, 1, 0], [101, 0], [5, None, 5, None], [1, 2], [50, 60, -30], [2**63 - 1] * 2])
+@pytest.mark.parametrize(
+    "sizes", [[], [60, 40, 0, 1, 0], [101, 0], [5, None, 5, None], [1, 2], [50, 60, -30], [2**63 - 1] * 2]
+)
 def test_packing_takes_the_head_of_the_queue(spark, sizes):
     sizes, requests = requests_of(spark, sizes)
     expected = [(*key, sizes[key], total) for key, total in results.pack(sizes, 100).items()]
@@ -68,7 +70,14 @@ def test_description_ids_are_distinct_and_do_not_depend_on_partitioning(sample):
 def test_differences_are_counted_as_if_each_row_were_paired_with_each(spark, distinct):
     chance = random.Random(5)
     left, right = (
-        [(chance.choice([None, 0, 0, chance.randrange(60)]), chance.choice([None, "x", "y"]), chance.choice([None, "x"])) for _ in range(120)]
+        [
+            (
+                chance.choice([None, 0, 0, chance.randrange(60)]),
+                chance.choice([None, "x", "y"]),
+                chance.choice([None, "x"]),
+            )
+            for _ in range(120)
+        ]
         + [(100, *swapped)]
         for swapped in ((None, "x"), ("x", None))
     )
@@ -77,7 +86,9 @@ def test_differences_are_counted_as_if_each_row_were_paired_with_each(spark, dis
     left, right = (list(set(rows)) if distinct else rows for rows in (left, right))
     counts = results.differences(left, right, lambda row: row[0])
     assert not comparison.equal
-    assert_same_rows(comparison.differences, [(name, *n, len(left), len(right)) for name, n in zip(("k", "a b", "c"), counts)])
+    assert_same_rows(
+        comparison.differences, [(name, *n, len(left), len(right)) for name, n in zip(("k", "a b", "c"), counts)]
+    )
 
 
 def test_tables_are_equal_only_if_schemas_counts_and_values_are(spark):
@@ -97,7 +108,9 @@ def test_flattening_leaves_arrays_and_odd_names_alone(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     groups = [range(200), range(200, 300), range(300, 303)]
-    edges = [(n, n + 1) for n in range(199)] + [(n, 200) for n in groups[1]] + [(300, 301), (301, 302), (302, 300), (301, 300)]
+    edges = [(n, n + 1) for n in range(199)] + [(n, 200) for n in groups[1]] + [
+        (300, 301), (301, 302), (302, 300), (301, 300)
+    ]
     labels = rows_of(connected_components(spark.createDataFrame(edges, "a int, b int")))
     found = [sorted(node for node, _ in members) for members in grouped(labels, lambda row: row[1]).values()]
     assert sorted(found) == [list(group) for group in groups]

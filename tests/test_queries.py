@@ -1,7 +1,10 @@
 """Every ready-made job with a fixed result, against the brute-force model on the sample tables."""
 
+from functools import cache
+
 import pytest
 
+from termlink.queries import inputs
 from termlink.queries.registry import available_queries
 from tests.brute_force.results import Results
 from tests.helpers import assert_same_rows
@@ -12,6 +15,17 @@ MODELLED = [name for name in vars(Results) if not name.startswith("_")]
 FREE_COLUMNS = {"distinct_descriptions": ["description_id"], "drain_queue": ["run_id"]}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def shared_work(sample):
+    """All jobs here use the same tables, so the indexes and the full match are computed once for all of them."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(inputs, "Dictionary", lambda _: sample.dictionary)
+        patch.setattr(inputs, "Matcher", lambda _: sample.matcher)
+        for name in ("match_texts", "outcomes"):
+            patch.setattr(inputs.Inputs, name, staticmethod(cache(getattr(sample, name))))
+        yield
+
+
 @pytest.mark.filterwarnings("ignore::termlink.reports.dictionary_quality.DuplicateNameWarning")
 @pytest.mark.parametrize("name", MODELLED)
 def test_job_agrees_with_brute_force(spark, sample_dir, expected, name):

@@ -41,8 +41,12 @@ def test_a_request_larger_than_the_batch_takes_two_runs(sample, expected, store)
 
     assert reports == [runs.RunReport("1", size, False), runs.RunReport("2", 3, True)]
     assert statuses(store) == ["running", "processing", "running_final_batch", "success"]
-    assert_same_rows(store.outcomes(), [(*expected.m.outcome_row(*key), "1" if n < size else "2") for n, key in enumerate(keys)])
-    assert rows_of(store.matches.read().selectExpr("version_id", "match_datetime <= now()").distinct()) == [("7.7", True)]
+    assert_same_rows(
+        store.outcomes(), [(*expected.m.outcome_row(*key), "1" if n < size else "2") for n, key in enumerate(keys)]
+    )
+    assert rows_of(
+        store.matches.read().selectExpr("version_id", "match_datetime <= now()").distinct()
+    ) == [("7.7", True)]
 
 
 def test_a_run_that_stored_only_its_rejects_is_completed_by_the_next(sample, expected, store, monkeypatch):
@@ -80,7 +84,9 @@ def test_lost_undecided_or_doubled_descriptions_fail_the_run(spark, rows):
         reconciled(spark.createDataFrame(rows, "match_id string, reason string"), 2)
 
 
-def test_applying_reviews_survives_an_interruption_and_can_be_repeated(sample, sample_dir, expected, unreviewed, store, monkeypatch):
+def test_applying_reviews_survives_an_interruption_and_can_be_repeated(
+    sample, sample_dir, expected, unreviewed, store, monkeypatch
+):
     runs.publish(unreviewed, store, "1")
     store.load(reviewed_matches=sample["reviewed_matches"])
     with monkeypatch.context() as broken, pytest.raises(OSError):
@@ -106,7 +112,9 @@ def test_a_rebuild_lists_its_changes_and_replaces_the_results(spark, sample, sto
 
     kinds = {"paravex": "gained", "parrot": "lost", "cosopt required": "other_reason", "codrine": "remapped"}
     assert_same_rows(changes.select("description", "change_kind"), kinds.items())
-    assert rows_of(store.outcomes().where("description = 'calzium'").select("match_term", "run_id")) == [("calzium", "2")]
+    assert rows_of(
+        store.outcomes().where("description = 'calzium'").select("match_term", "run_id")
+    ) == [("calzium", "2")]
     assert store.outcomes().count() == len(old)
     assert not maintenance.Replacement(store).apply()
 
@@ -167,7 +175,9 @@ def test_a_new_store_describes_itself(spark, sample_dir):
 
 def test_confirmed_mappings_serve_as_a_baseline(sample, unreviewed, store):
     runs.publish(unreviewed, store, "1")
-    counts = evaluation.record_baseline_accuracy(store, curated_baseline(sample["reviewed_matches"]), sample.dictionary, "1")
+    counts = evaluation.record_baseline_accuracy(
+        store, curated_baseline(sample["reviewed_matches"]), sample.dictionary, "1"
+    )
     agreements = {"same_concept": 2, "same_substance": 1, "now_rejected": 2, "not_in_run": 1}
     assert_same_rows(counts.groupBy("agreement").sum("description_count"), agreements.items())
     assert_same_rows(evaluation.baseline_accuracy_table(store).read().select(counts.columns), counts)

@@ -14,7 +14,14 @@ from termlink.similarity.nearest import CELL_ROWS_SETTING, Neighbours
 from tests.brute_force import scores
 from tests.helpers import assert_same_rows, physical_plan, rows_of
 
-NAMES = ("paravex 500mg tablets", "codrine 5 mg 5 ml oral solution sugar free", "a b c d e f", "ab", "чай зелёный 5", "x" * 70)
+NAMES = (
+    "paravex 500mg tablets",
+    "codrine 5 mg 5 ml oral solution sugar free",
+    "a b c d e f",
+    "ab",
+    "чай зелёный 5",
+    "x" * 70,
+)
 
 
 def variants(seed, count):
@@ -57,7 +64,15 @@ def joined(spark, name, cutoff):
 
 @pytest.mark.parametrize(
     ("name", "cutoff"),
-    [("lite", 91), ("lite", 98), ("weighted", 91), ("token_sort", 84), ("token_set", 90), ("ratio", 100), ("weighted", 80)],
+    [
+        ("lite", 91),
+        ("lite", 98),
+        ("weighted", 91),
+        ("token_sort", 84),
+        ("token_set", 90),
+        ("ratio", 100),
+        ("weighted", 80),
+    ],
 )
 def test_join_finds_exactly_the_pairs_at_the_cutoff(spark, name, cutoff):
     assert_same_rows(joined(spark, name, cutoff), [pair for pair in every_pair(name) if pair[2] >= cutoff])
@@ -75,7 +90,9 @@ def test_a_cutoff_that_partial_scores_can_reach_cannot_be_indexed(spark):
         SimilarityIndex(column(spark, "c", CHOICES), "c", measures.WEIGHTED, 90)
 
 
-@pytest.mark.parametrize(("name", "k", "cutoff"), [("weighted", 1, 0), ("weighted", 3, 40), ("lite", 5, 71), ("token_sort", 1, 0)])
+@pytest.mark.parametrize(
+    ("name", "k", "cutoff"), [("weighted", 1, 0), ("weighted", 3, 40), ("lite", 5, 71), ("token_sort", 1, 0)]
+)
 def test_top_choices_are_merged_over_many_cells(spark, settings, name, k, cutoff):
     with settings({CELL_ROWS_SETTING: 16}):
         neighbours = Neighbours(column(spark, "c", CHOICES), "c", getattr(measures, name.upper()))
@@ -97,7 +114,9 @@ def test_dedupe_splits_a_dominant_list_and_keeps_lists_apart(spark, settings):
         found = fuzzy_dedupe(entries, "t", within=["owner"])
 
     def canonical(t, own):
-        return min((other for other in own if other == t or scores.token_set(t, other) > 70), key=lambda o: (-len(o), o))
+        return min(
+            (other for other in own if other == t or scores.token_set(t, other) > 70), key=lambda o: (-len(o), o)
+        )
 
     assert_same_rows(found, [(owner, t, canonical(t, own)) for owner, own in lists.items() for t in own])
 

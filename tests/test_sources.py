@@ -21,7 +21,9 @@ def table(spark, store):
 
 
 def test_feed_columns_are_found_by_name_in_order_of_preference(spark):
-    feed = spark.createDataFrame([("gel", "second", "first")], "FORM_IN_TEXT string, medication_name_value string, Drug string")
+    feed = spark.createDataFrame(
+        [("gel", "second", "first")], "FORM_IN_TEXT string, medication_name_value string, Drug string"
+    )
     assert rows_of(adapt_feed(feed, "it's").select("dataset_id", "raw_text", "raw_form")) == [("it's", "first", "gel")]
 
 
@@ -65,7 +67,9 @@ def test_saving_over_a_table_must_be_asked_for(table):
 
 
 def test_a_write_that_fails_halfway_is_never_read(spark, table):
-    failing = spark.range(0, 4, numPartitions=4).selectExpr("if(id = 3, raise_error('lost'), 'c') AS name", "'' AS form")
+    failing = spark.range(0, 4, numPartitions=4).selectExpr(
+        "if(id = 3, raise_error('lost'), 'c') AS name", "'' AS form"
+    )
     with pytest.raises(PySparkException):
         table.replace(failing)
     table.append(spark.createDataFrame([("d", "")], SCHEMA))
@@ -95,10 +99,12 @@ def test_set_up_keeps_rows_unless_overwriting(sample, store):
     assert store.requests.read().isEmpty()
 
 
-def test_set_up_fails_on_a_table_with_another_schema(spark, store):
+def test_a_table_with_another_schema_is_neither_adopted_nor_read(spark, store):
     store.table("unmappable", "id long").save(spark.range(1))
     with pytest.raises(ValueError, match="schema_mismatch"):
         store.set_up()
+    with pytest.raises(ValueError, match="schema_mismatch"):
+        store.outcomes()
 
 
 def test_run_ids_count_on_from_the_highest_number_in_either_table(spark, store):
