@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from termlink.execution.lineage import checkpoint_and_measure
+from termlink.execution.lineage import checkpoint, checkpoint_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.termlink.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.termlink.hotKeyRows"
@@ -36,11 +36,11 @@ class Lookup:
         row_bytes = " + ".join(["32L", *(_field_bytes(field) for field in df.schema if field.name != explode)])
         copies = f"size({explode})" if explode else "1"
         rows, self.measured = checkpoint_and_measure(
-            df, byte_count=f"coalesce(sum({copies} * ({row_bytes})), 0)", **aggregates
+            df, row_count="count(1)", byte_count=f"coalesce(sum({copies} * ({row_bytes})), 0)", **aggregates
         )
         self.rows = rows.withColumn(explode, F.explode_outer(explode)) if explode else rows
-        limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.small = self.measured["byte_count"] <= limit
+        self._limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.small = self.measured["byte_count"] <= self._limit
 
     def view(self, *columns: str) -> "Lookup":
         """The same lookup with only some of its columns, which may be renamed with ``AS``."""
@@ -62,6 +62,19 @@ class Lookup:
         joined = null_safe_join(df, right, keys, how) if null_safe else df.join(right, keys, how)
         return joined if self.small else joined.drop("cell")
 
+    def annotate(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A null-safe left join for ``facts`` with far more rows than keys, which are too many to shuffle.
+
+        If the whole lookup cannot be broadcast, its most used keys still are. Only the rows with a
+        rarer key are shuffled, at the price of scanning ``facts`` more than once.
+        """
+        if self.small:
+            return self.join(facts, keys, "left", null_safe=True)
+        common = self._most_used_keys(facts, keys).selectExpr("*", "true AS _common")
+        flagged = Lookup(null_safe_join(common, self.rows, keys, "left")).join(facts, keys, "left", null_safe=True)
+        rare = flagged.where("_common IS NULL").select(facts.columns)
+        return flagged.where("_common").drop("_common").unionByName(self.join(rare, keys, "left", null_safe=True))
+
     def probe(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Inner-joins ``df`` to an inverted index, where a key may be frequent on both sides."""
         if self.small:
@@ -70,6 +83,17 @@ class Lookup:
         left, right = split_hot_keys(df, self.rows, keys, side, side)
         return left.join(right.hint("merge"), [*keys, "cell"]).drop("cell")
 
+    def _most_used_keys(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The keys with the most rows, taken by whole powers of two until half the broadcast limit is used."""
+        room = self._limit * self.measured["row_count"] // (2 * self.measured["byte_count"])
+        uses = facts.groupBy(*keys).agg(F.expr("floor(log2(count(1))) AS _magnitude"))
+        uses = checkpoint(uses.where("_magnitude > 0"))
+        for magnitude, key_count in sorted(uses.groupBy("_magnitude").count().collect(), reverse=True):
+            room -= key_count
+            if room < 0:
+                return uses.where(f"_magnitude > {magnitude}").select(*keys)
+        return uses.select(*keys)
+
 
 def split_hot_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows: int, right_rows: int | None = None

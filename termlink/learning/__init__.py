@@ -20,5 +20,5 @@ class CrossFit:
 
 
 def fold_of(description: str, folds: int) -> str:
-    """The SQL for a description's fold, from 0."""
-    return f"CAST(pmod(xxhash64({description}), {folds}) AS int)"
+    """The SQL for a description's fold, from 0. It is declared never null, so no null check of it reaches the scan."""
+    return f"coalesce(CAST(pmod(xxhash64({description}), {folds}) AS int), 0)"

@@ -63,7 +63,7 @@ def learn_substance(texts: DataFrame, truth: DataFrame, catalog: Lookup, folds:
     # Model n leaves out fold n. Names are in no fold, and the last model leaves out nothing.
     examples = coded.selectExpr("*", f"{fold_of('description', folds)} AS fold").union(names.selectExpr("*", "-1"))
     substances = catalog.rows.where("concept_id = vtmid").selectExpr("vtmid", "concept_name")
-    weights = Lookup(_train(examples, Lookup(substances, row_count="count(1)"), folds))
+    weights = Lookup(_train(examples, Lookup(substances), folds))
 
     predictions = checkpoint(_predict(texts, weights, model=fold_of("description", folds)))
     (accuracy,) = (

@@ -13,7 +13,7 @@ from termlink.sources.schemas import DESCRIPTION_KEY, VERDICT
 def code_prescriptions(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Adds its description's verdict to every adapted feed row. No row is lost or multiplied."""
     lookup = Lookup(outcomes.select(*DESCRIPTION_KEY, *VERDICT))
-    return lookup.join(with_description(rows), DESCRIPTION_KEY, "left", null_safe=True)
+    return lookup.annotate(with_description(rows), DESCRIPTION_KEY)
 
 
 def outcome_funnel(outcomes: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def substance_usage(rows: DataFrame, outcomes: DataFrame, catalog: Lookup) -> Da
         "dataset_id", "record_id", "org_code", "raw_text", "raw_form", f"{utc_month('prescribed_at')} AS month_start"
     )
     usage = (
-        substances.join(with_description(dated), DESCRIPTION_KEY, null_safe=True)
+        substances.annotate(with_description(dated), DESCRIPTION_KEY)
+        .where("vtmid IS NOT NULL")
         .groupBy(F.expr("vtmid AS concept_id"), "month_start")
         .agg(
             F.expr("count(DISTINCT dataset_id, record_id) AS prescription_count"),

@@ -24,8 +24,7 @@ def spark(tmp_path_factory):
             # Days and months are defined in UTC and must not follow the session.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "4g",
-            # On so few rows the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

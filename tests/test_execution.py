@@ -59,6 +59,15 @@ def test_a_lookup_joins_alike_within_and_beyond_the_broadcast_limit(spark, setti
         assert_same_rows(shuffled.select(broadcast.columns), broadcast)
 
 
+@pytest.mark.parametrize("limit", [0, 150, 2000])
+def test_facts_are_annotated_alike_however_many_keys_fit_the_broadcast(spark, settings, skewed, limit):
+    table = spark.range(0, 600, 2).selectExpr("id AS k", "string(id) AS v")
+    with settings({BROADCAST_BYTES_SETTING: limit}):
+        lookup = Lookup(table)
+        assert not lookup.small
+        assert_same_rows(lookup.annotate(skewed, ["k"]), skewed.join(table, "k", "left"))
+
+
 def test_a_hot_key_is_cut_into_small_cells_in_which_each_pair_meets_once(skewed):
     left, right = split_hot_keys(skewed, skewed.toDF("k", "other"), ["k"], 25, 25)
     assert max(Counter(rows_of(left.select("k", "cell"))).values()) < 50
