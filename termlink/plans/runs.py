@@ -70,9 +70,15 @@ def log_status(store: Store, submissions: DataFrame, status: str) -> None:
 def match_all(
     rows: DataFrame, store: Store, matcher: Matcher, version: str = VERSION, stop_on_duplicates: bool = False
 ) -> RunReport:
-    """Checks the dictionary, then decides every description of the adapted ``rows`` that the store lacks."""
+    """Reports duplicate dictionary names, then decides all descriptions of adapted ``rows`` that the store lacks.
+
+    The report replaces the store's ``dictionary_duplicates`` table.
+    """
     with matcher.warming_up(store.spark):
-        check_dictionary(duplicate_names(matcher.dictionary), stop=stop_on_duplicates)
+        duplicates = duplicate_names(matcher.dictionary)
+        report = store.table("dictionary_duplicates", duplicates.schema)
+        report.replace(duplicates)
+        check_dictionary(report.read(), stop=stop_on_duplicates)
         return run_batch(rows, store, matcher, version=version)
 
 

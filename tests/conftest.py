@@ -15,7 +15,8 @@ from tests.sample_tables import write_sample
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        # Two attempts per task, so that tests can lose one.
+        "local[4,2]",
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from termlink.execution.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Lookup, split_hot_keys
 from termlink.execution.lineage import checkpoint_and_count, scratch_path, shared_folder
@@ -39,6 +40,16 @@ def test_rows_are_counted_while_they_are_checkpointed(spark, count):
     assert saved.count() == counted == count
 
 
+def test_a_retried_task_is_neither_lost_nor_counted_twice(spark):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    saved, counted = checkpoint_and_count(spark.range(30_000).mapInArrow(fail_once_at_the_end, "id long"))
+    assert counted == saved.count() == saved.distinct().count() == 30_000
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have key 0, and a sixth have a null key."""

@@ -65,6 +65,23 @@ def test_a_run_that_stored_only_its_rejects_is_completed_by_the_next(sample, exp
     assert runs.run_next_batch(sample.rows, store, sample.matcher) is None
 
 
+def test_an_adhoc_run_keeps_to_its_own_tables_and_logs_under_the_tables_name(spark, sample, store):
+    table = spark.createDataFrame([("PARAVEX",), ("paravex",), (None,)], "Drug string")
+    assert [runs.run_adhoc(table, "ward", store, sample.matcher).decided for _ in range(2)] == [1, 0]
+    assert store.outcomes().isEmpty()
+    assert rows_of(runs.adhoc_store(store, "ward").outcomes().select("match_id", "run_id")) == [("901", "1")]
+    logged = store.responses.read().drop("run_date")
+    assert_same_rows(logged, [("ward", "", "running_final_batch"), ("ward", "", "success")] * 2)
+
+
+def test_requests_of_unknown_size_are_measured(sample, expected, store):
+    unsized = [("source_b", "s3", None, None), ("source_b", "no rows", None, None)]
+    store.requests.append(store.spark.createDataFrame(unsized, store.requests.schema))
+    runs.measure_unsized_requests(sample.rows, store)
+    sizes = [("source_b", "s3", len(expected.descriptions_of({("source_b", "s3")}))), ("source_b", "no rows", 0)]
+    assert_same_rows(queue.distinct_requests(store.requests.read()), sizes)
+
+
 def test_a_blocking_duplicate_can_stop_the_run_before_anything_is_stored(sample, store):
     with pytest.raises(UnfitDictionary, match="paravex 500mg modified-release capsules"):
         runs.match_all(sample.rows, store, sample.matcher, stop_on_duplicates=True)
