@@ -6,14 +6,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from termlink.functions.sql import literal, unicode_boundaries
+from termlink.functions.patterns import unicode_boundaries, whole_word
+from termlink.functions.sql import literal
 from termlink.rules import Pairs
 
 # Two quantities with a hyphen between them.
 _HYPHENATED_DOSES = (r"(\d+\s*[\w%]+)\s*-+\s*(\d+\s*\.*[\w%]+)", "$1/$2")
 
-_WORD_CHARACTER = r"[\p{L}\p{N}_]"
-
 
 def rewrite(text: Column | str, rewrites: Pairs) -> Column:
     """Applies each (pattern, replacement) pair to the output of the one before."""
@@ -60,4 +59,4 @@ def _rename_pattern(change: Row) -> str:
         if new.startswith(old, start)
     )
     pattern = already_current + re.escape(old)
-    return f"(?<!{_WORD_CHARACTER}){pattern}(?!{_WORD_CHARACTER})" if change.whole_word else pattern
+    return whole_word(pattern) if change.whole_word else pattern

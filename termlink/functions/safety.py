@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termlink.functions.sql import quote, unicode_boundaries
+from termlink.functions.patterns import unicode_boundaries
+from termlink.functions.sql import quote
 from termlink.rules import Rules
 
 _MASK_BITS = 63

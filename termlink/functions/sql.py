@@ -23,11 +23,6 @@ def literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def unicode_boundaries(pattern: str) -> str:
-    r"""Makes ``\b`` treat accented letters as letters on every Java version; ``\s`` and ``\d`` stay ASCII."""
-    return "\\\\".join(piece.replace(r"\b", r"(?U:\b)") for piece in pattern.split("\\\\"))
-
-
 def lowest_id(column: str) -> str:
     """The SQL aggregate for the numerically lowest concept id. Ids have up to 18 digits and no leading zero."""
     return f"CAST(min(CAST({column} AS bigint)) AS string)"

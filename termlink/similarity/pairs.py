@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from termlink.functions.patterns import WORD_CHARACTERS
 from termlink.similarity.measures import RAW, WORDS_WITHOUT_LATIN1, Measure
 
 
@@ -17,7 +18,7 @@ def clean(text: Column | str, measure: Measure) -> Column:
         return F.col(text) if isinstance(text, str) else text
     if measure.cleaning == WORDS_WITHOUT_LATIN1:
         text = F.regexp_replace(text, r"[\x80-\xff]", "")
-    return F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}_]", " ")))
+    return F.trim(F.lower(F.regexp_replace(text, f"[^{WORD_CHARACTERS}]", " ")))
 
 
 def score(query: Column | str, choice: Column | str, measure: Measure) -> Column:

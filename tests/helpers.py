@@ -15,7 +15,7 @@ def rows_of(result):
 def assert_same_rows(actual, expected):
     """Order does not matter; repeats do."""
     actual, expected = Counter(rows_of(actual)), Counter(rows_of(expected))
-    unexpected, missing = list(actual - expected)[:5], list(expected - actual)[:5]
+    unexpected, missing = sorted(actual - expected, key=str)[:5], sorted(expected - actual, key=str)[:5]
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 

@@ -155,6 +155,7 @@ _TEXT_GROUPS = (
     "<![CDATA[retirol 1% topical cream]]>|codrine 2%-0.1%-0.5%",
     "sodium chloride 0.9% infusion 1,000 ml bags|nicotex 7mg in 24hr patch|morphex 10 mg in 1ml 2nd dose",
     "paravex 500mg tablets|paravex\t500mg  tablets |β-paravex 500µg|Parévex® 250μg|😀 paravex|émr",
+    "İcapsule ½tablet 𝐀sf sf𝐀 😀sf|𝐀adzal d3|required²|𝐀mr 😀mr",
     "tablets paravex 500mg|paravex 500mg tablest|paravex 500mg tablet|paravex paravex paravex",
     "paravex (a\nb) (c) d (e)|it's a \\ ${x} \"q\"|???|***| |",
     "syringe pump: codrine 30mg over 24 hours." + " see chart and review" * 12,
