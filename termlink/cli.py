@@ -14,7 +14,8 @@ from termlink.plans import evaluation, maintenance, runs, stages
 from termlink.plans.matcher import Matcher
 from termlink.queries.registry import available_queries
 from termlink.reports.usage import code_prescriptions
-from termlink.sources.feeds import FEEDS, adapt_feed, read_feeds
+from termlink.sources.feeds import FEEDS, adapt_feed, read_feeds, read_submission_tables
+from termlink.sources.schemas import SUBMISSION_KEY
 from termlink.sources.store import Store
 from termlink.sources.tables import CatalogDatabase, ParquetFolder, Tables
 from termlink.streaming.matching import start_matching
@@ -26,6 +27,7 @@ _OPTIONS = {
     "--feeds": {"nargs": "+", "default": FEEDS, "help": "the tables with submitted rows"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "the most descriptions that one run decides"},
     "--version-id": {"default": VERSION, "help": "the version stamped on stored matches"},
+    "--table-per-submission": {"action": "store_true", "help": "read tables named <dataset_id>_<submission_id>"},
     "--overwrite": {"action": "store_true", "help": "empty the tables that exist"},
     "--stop-on-duplicates": {"action": "store_true", "help": "fail if valid concepts repeat a name"},
     "--unfinished-runs": {"type": int, "default": 2, "help": "how many runs must have failed on a request"},
@@ -37,7 +39,6 @@ _OPTIONS = {
     "folder": {"help": "where the feed's Parquet files arrive"},
     "name": {"choices": sorted(available_queries()), "metavar": "name", "help": "see the list command"},
 }
-_NO_ROWS = "SELECT '' AS description LIMIT 0"
 _INPUTS = "--data or --database"
 _OUTPUT = ("--output", "--output-table")
 _RUN = (_INPUTS, "--store", "--version-id")
@@ -83,8 +84,11 @@ class Commands:
     def queued(self) -> DataFrame:
         """The rows of every feed with a waiting request. A request without rows would count as finished."""
         waiting = runnable_submissions(self.store.requests.read(), self.store.responses.read())
-        feeds = [row.dataset_id for row in waiting.select("dataset_id").distinct().collect()]
-        return read_feeds(self.tables, feeds) if feeds else adapt_feed(self.spark.sql(_NO_ROWS), "none")
+        if waiting.isEmpty():
+            return adapt_feed(self.spark.sql("SELECT '' AS description LIMIT 0"), "nothing waiting")
+        if self.args.table_per_submission:
+            return read_submission_tables(self.tables, waiting.select(*SUBMISSION_KEY).toLocalIterator())
+        return read_feeds(self.tables, [row.dataset_id for row in waiting.select("dataset_id").distinct().collect()])
 
     @_takes("--store", "--overwrite")
     def set_up(self):
@@ -106,17 +110,17 @@ class Commands:
         """Decide every description of the feeds that the store lacks."""
         return runs.match_all(self.rows, self.store, self.matcher, self.args.version_id, self.args.stop_on_duplicates)
 
-    @_takes(*_RUN, "--batch-size")
+    @_takes(*_RUN, "--table-per-submission", "--batch-size")
     def next_batch(self):
         """Run the oldest pending requests that fit one batch."""
         return runs.run_next_batch(self.queued, self.store, self.matcher, self.args.batch_size, self.args.version_id)
 
-    @_takes(*_RUN, "--batch-size")
+    @_takes(*_RUN, "--table-per-submission", "--batch-size")
     def drain(self):
         """Run batches until no request is waiting."""
         return runs.drain_queue(self.queued, self.store, self.matcher, self.args.batch_size, self.args.version_id)
 
-    @_takes(*_RUN)
+    @_takes(*_RUN, "--table-per-submission")
     def resume(self):
         """Finish the requests that an earlier run started but did not complete."""
         stages.resume_stalled(self.queued, self.store, self.matcher, self.args.version_id)

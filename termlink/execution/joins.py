@@ -22,6 +22,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def merge_left(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join of two tables with a row per key that both grow with the data.
+
+    It is always a merge join, which reuses their partitioning and never broadcasts on an estimate.
+    """
+    return left.join(right.hint("merge"), key, "left")
+
+
 class Lookup:
     """A table that is computed once, measured, and then joined to larger tables.
 

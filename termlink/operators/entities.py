@@ -11,7 +11,7 @@ the products broadcast, the pairs are then aggregated where they arise and never
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlink.execution.joins import Lookup
+from termlink.execution.joins import Lookup, merge_left
 from termlink.execution.parallel import spread
 from termlink.functions.safety import confusable_wordings, excluded_wordings, stated_qualifiers
 from termlink.functions.sql import string_array
@@ -45,22 +45,56 @@ def _by_token(texts: DataFrame) -> DataFrame:
     return tokenised.selectExpr("*", "explode_outer(text_tokens) AS anchor")
 
 
-def _tally(fits: DataFrame, in_setting: str, same_strength: str) -> DataFrame:
-    """One row per text: its ``most_moieties``, the single ingredients ``named``, and ``apid`` and ``vpid``.
+def _product_index(dictionary: Dictionary) -> DataFrame:
+    """The parsed products in the shape in which texts are joined to them.
 
-    Each id is the level's only product with the same strength among its fullest ones in the setting.
+    - ``anchor``, ``qualifiers``: the join key, which is the first ingredient token and the qualifiers stated.
+    - ``moieties``, ``setting``: the ingredients, and the site and dose form, each with their tokens.
+    - ``excluded``: the confusable wordings that a text must not have.
+    - ``representative``: false for all but the first of supplier products with an identical parse.
+    """
+    rules = dictionary.rules
+    number = "CAST(concept_id AS bigint)"
+    first_of_parse = f"{number} = min({number}) OVER (PARTITION BY id_level, {', '.join(PARSED_FIELDS)})"
+    products = spread(dictionary.parsed_concepts(), "term").selectExpr(
+        "id_level",
+        "concept_id",
+        "term",
+        f"{_phrases(*MOIETIES)} AS moieties",
+        f"{_phrases('site', 'doseform')} AS setting",
+        f"struct({', '.join(TEXT_SLOTS)}) AS strength",
+        f"id_level = 'VPID' OR {first_of_parse} AS representative",
+    )
+    words = {
+        "moiety_tokens": _tokens_of("moieties"),
+        "setting_tokens": _tokens_of("setting"),
+        "vetoed_as": dictionary.match_name("term") if rules.normalise_terms else F.col("term"),
+    }
+    keys = {
+        "anchor": F.expr("moiety_tokens[0]"),
+        "moiety_count": F.expr("size(moieties)"),
+        "qualifiers": stated_qualifiers("vetoed_as", rules),
+        "excluded": excluded_wordings("vetoed_as", rules),
+    }
+    return products.withColumns(words).withColumns(keys).drop("vetoed_as")
+
+
+def _tally(fits: DataFrame, in_setting: str = "false", same_strength: str = "false") -> DataFrame:
+    """Reduces the fitting pairs to one row per text, for resolving ingredients and matching at once.
+
+    - ``most_moieties``, ``named``: the most ingredients of any fit, and the ingredients that fit alone.
+    - ``apid``, ``vpid``: among a level's fullest fits that are ``in_setting``, the only one with the
+      ``same_strength``. Both are SQL conditions on a pair.
     """
     only_of_fullest = "CAST(max_by(only_id, moiety_count) FILTER (WHERE in_setting AND id_level = '{}') AS string)"
     return (
         fits.selectExpr("*", f"{in_setting} AS in_setting")
         .selectExpr("*", f"if(in_setting AND {same_strength}, CAST(concept_id AS bigint), NULL) AS id")
-        .groupBy("match_text", "id_level", "moiety_count", F.expr("if(moiety_count = 1, moieties[0], NULL) AS single"))
-        .agg(F.expr("bool_or(in_setting) AS in_setting"), F.expr("count(id) AS ids"), F.expr("min(id) AS id"))
         .groupBy("match_text", "id_level", "moiety_count")
         .agg(
             F.expr("bool_or(in_setting) AS in_setting"),
-            F.expr("if(sum(ids) = 1, min(id), NULL) AS only_id"),
-            F.expr("collect_list(single) AS named"),
+            F.expr("if(count(id) = 1, min(id), NULL) AS only_id"),
+            F.expr("collect_set(moieties[0]) FILTER (WHERE moiety_count = 1) AS named"),
         )
         .groupBy("match_text")
         .agg(
@@ -73,41 +107,11 @@ def _tally(fits: DataFrame, in_setting: str, same_strength: str) -> DataFrame:
 
 
 class EntityMatcher:
-    """The parsed products, indexed by their first ingredient token and the qualifiers they state."""
+    """The parsed products, indexed once for all the steps that start from the products that fit a text."""
 
     def __init__(self, dictionary: Dictionary):
         self._dictionary, self._rules = dictionary, dictionary.rules
-        vetoed_as = dictionary.match_name("term") if self._rules.normalise_terms else F.col("term")
-        same_parse = f"PARTITION BY id_level, {', '.join(PARSED_FIELDS)}"
-        first_of_parse = f"CAST(concept_id AS bigint) = min(CAST(concept_id AS bigint)) OVER ({same_parse})"
-        self._products = Lookup(
-            spread(dictionary.parsed_concepts(), "term")
-            .selectExpr(
-                "id_level",
-                "concept_id",
-                "term",
-                f"{_phrases(*MOIETIES)} AS moieties",
-                f"{_phrases('site', 'doseform')} AS setting",
-                f"struct({', '.join(TEXT_SLOTS)}) AS strength",
-                f"id_level = 'VPID' OR {first_of_parse} AS representative",
-            )
-            .withColumns(
-                {
-                    "moiety_tokens": _tokens_of("moieties"),
-                    "setting_tokens": _tokens_of("setting"),
-                    "vetoed_as": vetoed_as,
-                }
-            )
-            .withColumns(
-                {
-                    "anchor": F.expr("moiety_tokens[0]"),
-                    "moiety_count": F.expr("size(moieties)"),
-                    "qualifiers": stated_qualifiers("vetoed_as", self._rules),
-                    "excluded": excluded_wordings("vetoed_as", self._rules),
-                }
-            )
-            .drop("vetoed_as")
-        )
+        self._products = Lookup(_product_index(dictionary))
 
     def fullest_fits(self, texts: DataFrame) -> DataFrame:
         """For each text and level, the fitting concepts with the most ingredients."""
@@ -136,7 +140,7 @@ class EntityMatcher:
         ``resolution`` names the rule that decided. It is "multiple" if a product with several
         ingredients fits (``most_moieties`` of them) and "rejected" if no rule leaves exactly one.
         """
-        tally = _tally(self._fits(spread(texts, "match_text")), in_setting="false", same_strength="false")
+        tally = _tally(self._fits(spread(texts, "match_text")))
         return self._resolve(tally).select("match_text", "resolution", "ingredient", "most_moieties")
 
     def candidates(self, resolved: DataFrame) -> DataFrame:
@@ -157,18 +161,14 @@ class EntityMatcher:
         A supplier product beats a generic one, and any match beats ambiguous ingredients.
         """
         resolved = self._resolve(self._tally_with_strengths(texts))
-        return (
-            spread(texts, "match_text")
-            .join(resolved.hint("merge"), "match_text", "left")
-            .selectExpr(
-                "match_text",
-                "coalesce(apid, vpid) AS match_id",
-                "CASE WHEN apid IS NOT NULL THEN 'APID' WHEN vpid IS NOT NULL THEN 'VPID' END AS id_level",
-                "if(match_id IS NOT NULL, 'entity', NULL) AS match_level",
-                f"if(match_id IS NULL AND resolution = 'rejected', '{AMBIGUOUS_REASON}', NULL) AS reason",
-                "most_moieties",
-                "ingredient",
-            )
+        return merge_left(spread(texts, "match_text"), resolved, "match_text").selectExpr(
+            "match_text",
+            "coalesce(apid, vpid) AS match_id",
+            "CASE WHEN apid IS NOT NULL THEN 'APID' WHEN vpid IS NOT NULL THEN 'VPID' END AS id_level",
+            "if(match_id IS NOT NULL, 'entity', NULL) AS match_level",
+            f"if(match_id IS NULL AND resolution = 'rejected', '{AMBIGUOUS_REASON}', NULL) AS reason",
+            "most_moieties",
+            "ingredient",
         )
 
     def _tally_with_strengths(self, texts: DataFrame) -> DataFrame:
@@ -227,7 +227,7 @@ def named_phrases(texts: DataFrame, dictionary: Dictionary) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(moiety)) AS found"))
     )
     return (
-        texts.join(found.hint("merge"), "match_text", "left")
+        merge_left(texts, found, "match_text")
         .selectExpr("match_text", "coalesce(found, array()) AS phrases")
         .withColumn("maximal", maximal_phrases("phrases"))
         .selectExpr("*", "size(maximal) > 1 AS several")

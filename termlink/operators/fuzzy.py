@@ -9,6 +9,7 @@ they would have caught.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlink.execution.joins import merge_left
 from termlink.execution.parallel import spread
 from termlink.functions.quantities import numbers_agree
 from termlink.functions.sql import lowest_id, quote
@@ -80,11 +81,11 @@ class NameMatcher:
     def evidence(self, texts: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
         """Every text with its ``closest_names`` and, as ``chosen``, its row of ``choose_candidate``."""
         rows = spread(texts.select("match_text"), "match_text")
-        rows = rows.join(self.closest_names(texts).hint("merge"), "match_text", "left")
+        rows = merge_left(rows, self.closest_names(texts), "match_text")
         if chosen is None:
             return rows
         packed = chosen.selectExpr("match_text", "struct(* EXCEPT (match_text)) AS chosen")
-        return rows.join(packed.hint("merge"), "match_text", "left")
+        return merge_left(rows, packed, "match_text")
 
 
 def diluent_step(rules: Rules) -> str:

@@ -18,15 +18,15 @@ def with_verdict(reviews: DataFrame) -> DataFrame:
     return reviews.where("trim(score) IN ('1', '2', '3', '4')").selectExpr("*", "try_cast(score AS int) AS verdict")
 
 
-def mapping_verdicts(reviews: DataFrame) -> DataFrame:
+def mapping_verdicts(reviews: DataFrame, at_least: int = CORRECT) -> DataFrame:
     """The gravest ``verdict`` on each reviewed mapping: one bad review outweighs any number of good ones."""
-    scored = with_verdict(reviews).where("description IS NOT NULL AND match_id IS NOT NULL")
+    scored = with_verdict(reviews).where(f"verdict >= {at_least} AND description IS NOT NULL AND match_id IS NOT NULL")
     return scored.groupBy(*MAPPING_KEY).agg(F.expr("max(verdict) AS verdict"))
 
 
 def forbidden_mappings(reviews: DataFrame) -> DataFrame:
     """The mappings that must not be published, and whether their text is ``identifiable``."""
-    bad = mapping_verdicts(reviews).where(f"verdict >= {WRONG}")
+    bad = mapping_verdicts(reviews, at_least=WRONG)
     return bad.selectExpr(*MAPPING_KEY, f"verdict = {IDENTIFIABLE} AS identifiable")
 
 

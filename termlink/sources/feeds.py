@@ -1,9 +1,10 @@
 """Hospital feeds brought into one shape."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from termlink.functions.sql import quote
 from termlink.sources.tables import Tables
@@ -44,3 +45,16 @@ def adapt_feed(feed: DataFrame, dataset_id: str) -> DataFrame:
 def read_feeds(tables: Tables, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """The rows of all the named feeds, adapted. Each feed's table name is its ``dataset_id``."""
     return reduce(DataFrame.union, (adapt_feed(tables[name], name) for name in feeds))
+
+
+def read_submission_tables(tables: Tables, submissions: Iterable[tuple[str, str]]) -> DataFrame:
+    """The adapted rows of deliveries that each lie in a table named ``<dataset_id>_<submission_id>``.
+
+    The ids are constants, so Spark drops the tables outside a batch's id range from the plan.
+    """
+
+    def read(dataset_id: str, submission_id: str) -> DataFrame:
+        delivery = tables[f"{dataset_id}_{submission_id}"]
+        return adapt_feed(delivery.withColumn("submission_id", F.lit(submission_id)), dataset_id)
+
+    return reduce(DataFrame.union, (read(*submission) for submission in submissions))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from termlink import CatalogDatabase, adapt_feed, read_feeds
+from termlink.sources.feeds import read_submission_tables
 from termlink.sources.store import AppendRefused
 from tests.helpers import assert_same_rows, rows_of
 
@@ -38,6 +39,15 @@ def test_a_catalog_feed_without_a_form_gets_one_space(spark):
     assert rows_of(rows.select("dataset_id", "raw_text", "raw_form")) == [("ward_list", "Paravex", " ")]
 
 
+def test_deliveries_in_tables_of_their_own_are_combined_by_name(spark):
+    tables = {
+        "ward_01": spark.sql("SELECT 'gel' AS form_in_text, 'a' AS medication_name_value"),
+        "ward_02": spark.sql("SELECT 'b' AS drug"),
+    }
+    rows = read_submission_tables(tables, [("ward", "01"), ("ward", "02")])
+    assert_same_rows(rows.select("submission_id", "raw_text", "raw_form"), [("01", "a", "gel"), ("02", "b", " ")])
+
+
 @pytest.mark.parametrize(
     ("rows", "schema", "outcome"),
     [
