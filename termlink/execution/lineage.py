@@ -1,5 +1,6 @@
 """Reliable checkpoints, kept where they outlive any executor."""
 
+import queue
 import tempfile
 import threading
 import uuid
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OBSERVATION_SECONDS = 60
 
 _folder_lock = threading.Lock()
 
@@ -43,7 +45,13 @@ def checkpoint_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame,
     """Checkpoints ``df`` and evaluates the named SQL aggregates over it in the same pass."""
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return checkpoint(df.observe(observation, *metrics)), observation.get
+    saved, observed = checkpoint(df.observe(observation, *metrics)), queue.SimpleQueue()
+    # Observations travel on Spark's listener bus, which drops events under load. Then a second pass measures.
+    threading.Thread(target=lambda: observed.put(observation.get), daemon=True).start()
+    try:
+        return saved, observed.get(timeout=OBSERVATION_SECONDS)
+    except queue.Empty:
+        return saved, saved.agg(*metrics).first().asDict()
 
 
 def checkpoint_and_count(df: DataFrame) -> tuple[DataFrame, int]:

@@ -151,20 +151,19 @@ class Ceilings:
             ceilings[-1, self._lengths == 0] = self._both_empty
             return ceilings
         length_ratio = np.maximum(self._lengths, len(query)) / np.clip(self._lengths, 1, len(query))
-        for view, lanes in self._lanes.items():
-            text = _view(query, view)
-            shorter = np.minimum(lanes.lengths, len(text))
-            matched, shared = lanes.compare(text)
-            matched = np.minimum(matched, shorter)
-            for row, (part, scale) in zip(ceilings, self._parts):
-                if part.view == view:
-                    # A window cut off by the end of the longer string may be no longer than what it matches.
-                    raw = _percent(matched, shorter + matched if part.partial else lanes.lengths + len(text))
-                    applies = (part.lengths[0] <= length_ratio) & (length_ratio <= part.lengths[1])
-                    row[:] = scale[raw] * applies
-                    if view == WORD_SET:
-                        contained = 100 * (shared > 0) if part.partial else _percent(shared, shared + shorter)
-                        np.maximum(ceilings[-1], scale[contained] * applies, out=ceilings[-1], casting="unsafe")
+        compared = {}
+        for row, (part, scale) in zip(ceilings, self._parts):
+            applies = (part.lengths[0] <= length_ratio) & (length_ratio <= part.lengths[1])
+            if not applies.any():
+                continue
+            if part.view not in compared:
+                compared[part.view] = self._compare(query, part.view)
+            matched, shared, shorter, both = compared[part.view]
+            # A window cut off by the end of the longer string may be no longer than what it matches.
+            row[:] = scale[_percent(matched, shorter + matched if part.partial else both)] * applies
+            if part.view == WORD_SET and shared.any():
+                contained = 100 * (shared > 0) if part.partial else _percent(shared, shared + shorter)
+                ceilings[-1] = np.maximum(ceilings[-1], scale[contained] * applies)
         return ceilings
 
     def tighten(self, query: str, ceilings: np.ndarray, floor: int) -> np.ndarray:
@@ -175,3 +174,10 @@ class Ceilings:
                 raw = self._lanes[part.view].best_window(_view(query, part.view), open_rows)
                 row[open_rows] = np.minimum(row[open_rows], scale[raw])
         return ceilings.max(axis=0)
+
+    def _compare(self, query: str, view: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per choice: the most characters matched, those in shared words, the shorter length and both lengths."""
+        lanes, text = self._lanes[view], _view(query, view)
+        shorter = np.minimum(lanes.lengths, len(text))
+        matched, shared = lanes.compare(text)
+        return np.minimum(matched, shorter), shared, shorter, lanes.lengths + len(text)

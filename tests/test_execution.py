@@ -1,5 +1,6 @@
 """Checkpoints, size-checked joins and global orderings."""
 
+import threading
 from collections import Counter
 from itertools import accumulate
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 
 from termlink.execution.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Lookup, split_hot_keys
 from termlink.execution.lineage import checkpoint_and_count, scratch_path, shared_folder
@@ -40,6 +42,14 @@ def test_rows_are_counted_while_they_are_checkpointed(spark, count):
     assert saved.count() == counted == count
 
 
+def test_a_lost_observation_is_made_up_for(spark, monkeypatch):
+    never = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: never.wait()))
+    monkeypatch.setattr("termlink.execution.lineage.OBSERVATION_SECONDS", 0.1)
+    assert checkpoint_and_count(spark.range(7))[1] == 7
+    never.set()
+
+
 def test_a_retried_task_is_neither_lost_nor_counted_twice(spark):
     def fail_once_at_the_end(batches):
         yield from batches
