@@ -38,16 +38,18 @@ class Lookup:
     Any further SQL ``aggregates`` are evaluated in the same pass and kept in ``measured``.
 
     ``explode`` names an array column that gives one row per element; it is stored unexploded.
+    ``max_bytes`` lowers the broadcast limit for this table.
     """
 
-    def __init__(self, df: DataFrame, explode: str | None = None, **aggregates: str):
+    def __init__(self, df: DataFrame, explode: str | None = None, max_bytes: int | None = None, **aggregates: str):
         row_bytes = " + ".join(["32L", *(_field_bytes(field) for field in df.schema if field.name != explode)])
         copies = f"size({explode})" if explode else "1"
         rows, self.measured = checkpoint_and_measure(
             df, row_count="count(1)", byte_count=f"coalesce(sum({copies} * ({row_bytes})), 0)", **aggregates
         )
         self.rows = rows.withColumn(explode, F.explode_outer(explode)) if explode else rows
-        self._limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        configured = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._limit = configured if max_bytes is None else min(configured, max_bytes)
         self.small = self.measured["byte_count"] <= self._limit
 
     def view(self, *columns: str) -> "Lookup":
