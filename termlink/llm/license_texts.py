@@ -130,7 +130,9 @@ def standard_texts() -> Iterator[tuple[str, str, str]]:
     yield ALL_RIGHTS_RESERVED, "restricted", "All rights reserved."
     for license_id, category, names in _named_licenses():
         texts = [f"SPDX-License-Identifier: {license_id}"]
-        texts += map(" ".join, product(_SUBJECTS, _VERBS, _ARTICLES, (license_id, *names)))
+        # Spaces do not count, so "a GPL-3.0" would read as "AGPL-3.0".
+        references = [license_id, f"the {license_id}", *map(" ".join, product(_ARTICLES, names))]
+        texts += map(" ".join, product(_SUBJECTS, _VERBS, references))
         if license_id in FULL_TEXTS:
             titles = ("", *names, *(f"The {name}" for name in names))
             texts += (f"{title}\n{FULL_TEXTS[license_id]}" for title in titles)

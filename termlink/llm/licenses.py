@@ -5,6 +5,7 @@ paragraph and each line is also looked up as a text of its own. A changed clause
 mentioned in a sentence, is no match.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ _IGNORED = rf"\n{_MARGIN}(?:{_COPYRIGHT}(?:{_RESERVATION}(?=\s*+\S))?|{_LIST_MAR
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
     """The default catalogue, as ``license_id``, ``category`` and ``text``. Add rows for any other licence."""
-    return spark.createDataFrame(standard_texts(), "license_id string, category string, text string")
+    return spark.createDataFrame(pa.table(list(zip(*standard_texts())), ["license_id", "category", "text"]))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     or without an id, match nothing; one text may stand for several ids. No rows give no rows.
     """
     digests = known.select(_digest(_canonical_lines(F.col("text"))).alias("digest"), "license_id", "category")
-    catalogue = lookup(digests.where("digest IS NOT NULL AND license_id IS NOT NULL").distinct())
+    catalogue = lookup(digests.where("license_id IS NOT NULL").where(F.col("digest") != _digest(F.lit(""))).distinct())
 
     digested = with_row_ids(_part_digests(docs.selectExpr(DOC_ID, TEXT_KEY, TEXT)))
     matches = catalogue.join(digested.selectExpr("row_id", "inline(parts)"), ["digest"])
@@ -90,8 +91,8 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """128 bits of SHA-256 over one line in standard spellings, or null if nothing is left."""
+    """128 bits of SHA-256 over one line in standard spellings."""
     spellings = ((variant.replace(" ", ""), usual.replace(" ", "")) for variant, usual in EQUIVALENT_SPELLINGS.items())
     for written, meant in (("\n", ""), ("\f", ""), *spellings):
         lines = F.replace(lines, F.lit(written), F.lit(meant))
-    return F.unhex(F.left(F.nullif(F.sha2(lines, 256), F.sha2(F.lit(""), 256)), F.lit(32)))
+    return F.unhex(F.left(F.sha2(lines, 256), F.lit(32)))
