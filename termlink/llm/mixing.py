@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from termlink.execution.joins import Lookup, null_safe_join
 from termlink.execution.lineage import checkpoint, checkpoint_and_measure
 from termlink.llm.documents import DOC_ID, TEXT_KEY, WORDS, join_decisions, lookup
+from termlink.llm.housekeeping import releasing_intermediates
 
-# Source targets are exact constraints. Traits yield to them through this penalty, so a solution always exists.
-_TRAIT_RIDGE = 0.02
+# Source targets are exact constraints. Traits yield to them through this penalty, so a solution always exists,
+# and a trait that the targets put out of reach cannot starve one end of its range.
+_TRAIT_RIDGE = 0.2
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
 _ROWS_PER_BIN = 2000
 
 
+@releasing_intermediates
 def plan_mix(
     docs: DataFrame, weights: DataFrame, max_copies: int = 3, traits: Sequence[str] = ("ln(1 + size)",), seed: int = 0
 ) -> DataFrame:
@@ -115,7 +118,8 @@ def _solve_dual(cells: DataFrame, targets: DataFrame, names: list[str], max_copi
 
     for _ in range(_MAX_NEWTON_STEPS):
         rated = sources.join(cells, ["source"], null_safe=True)
-        derivatives, sums = _derivatives(rated, _rate(names, trait_tilts, max_copies), names, max_copies)
+        derivatives = _derivatives(rated, _rate(names, trait_tilts, max_copies), names, max_copies)
+        sums = derivatives.measured
         complement = np.array([sums[f"{a}_{b}"] for a in names for b in names]).reshape(len(names), len(names))
         gradient = np.array([sums[name] for name in names]) + ridge * trait_tilts
         trait_steps = -np.linalg.solve(complement + ridge * np.eye(len(names)), gradient)
@@ -124,16 +128,16 @@ def _solve_dual(cells: DataFrame, targets: DataFrame, names: list[str], max_copi
         if reach < _TOLERANCE:
             return sources, trait_tilts
         damping = log1p(reach) / reach
-        pull = sum((F.col(f"{name}_slope") * float(step) for name, step in zip(names, trait_steps)), F.col("excess"))
-        tilt = F.col("tilt") - float(damping) * F.coalesce(F.try_divide(pull, "slope"), F.lit(0.0))
-        sources = lookup(derivatives.select("source", "source_size", "target", tilt.alias("tilt")))
+        pull = " + ".join(["excess", *(f"{name}_slope * {step}D" for name, step in zip(names, trait_steps))])
+        tilt = f"tilt - {damping}D * coalesce(try_divide({pull}, slope), 0) AS tilt"
+        sources = derivatives.view("source", "source_size", "target", tilt)
         trait_tilts = trait_tilts + damping * trait_steps
     warnings.warn("Entropy balancing has not converged; traits are only partly balanced", stacklevel=3)
     return sources, trait_tilts
 
 
-def _derivatives(cells: DataFrame, rate: Column, names: list[str], max_copies: int) -> tuple[DataFrame, dict]:
-    """The dual's gradient and Hessian per source, and their sums once the sources' own tilts are eliminated."""
+def _derivatives(cells: DataFrame, rate: Column, names: list[str], max_copies: int) -> Lookup:
+    """The dual's gradient and Hessian per source, measured in total with the sources' own tilts eliminated."""
     taken = F.col("words") * F.col("rate")
     slope = taken * (1 - F.col("rate") / max_copies)
     pairs = [(a, b) for a in names for b in names]
@@ -149,7 +153,7 @@ def _derivatives(cells: DataFrame, rate: Column, names: list[str], max_copies: i
     def eliminated(own: str, left: str, right: str) -> str:
         return f"coalesce(sum({own} - coalesce(try_divide({left} * {right}, slope), 0)), 0)"
 
-    return checkpoint_and_measure(
+    return lookup(
         by_source,
         own_step="coalesce(max(abs(try_divide(excess, slope))), 0)",
         **{name: eliminated(f"{name}_excess", f"{name}_slope", "excess") for name in names},
