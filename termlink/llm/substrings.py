@@ -2,7 +2,7 @@
 
 Documents are dealt into blocks of a few megabytes, once. Then two exchanges run over the whole corpus:
 
-1. Each block names the high-level symbol inside each window; about four windows share one. Equal windows
+1. Each block names the high-level symbol inside each window; about three windows share one. Equal windows
    have the same symbol, so only symbols that several documents share can belong to a repeat.
 2. The windows around those symbols are named in full, and each name's earliest document is found.
 
