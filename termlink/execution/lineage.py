@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OBSERVATION_SECONDS = 60
 
+_ABSURD_BYTES = 1 << 256
 _folder_lock = threading.Lock()
 
 
@@ -37,8 +38,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Computes ``df`` once and returns it without its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_folder(spark)
+    saved = df.checkpoint()
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their digits
+    # double with every pass until planning never ends, so an absurd one is left behind as well.
+    execution = saved._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < _ABSURD_BYTES:
+        return saved
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
 
 
 def checkpoint_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import Observation
 
 from termlink.execution.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Lookup, split_hot_keys
-from termlink.execution.lineage import checkpoint_and_count, scratch_path, shared_folder
+from termlink.execution.lineage import checkpoint, checkpoint_and_count, scratch_path, shared_folder
 from termlink.execution.ordering import running_sums
 from termlink.execution.parallel import built_once, concurrently, meanwhile
 from tests.helpers import assert_same_rows, physical_plan, rows_of
@@ -132,3 +132,10 @@ def test_a_failed_head_start_surfaces_where_the_value_is_needed(spark):
     broken = Expensive(Mock(side_effect=KeyError("missing table")))
     with pytest.raises(KeyError), meanwhile(spark, lambda: broken.value):
         assert broken.value
+
+
+def test_a_long_loop_of_joins_and_checkpoints_stays_quick_to_plan(spark):
+    ids = spark.range(3)
+    for _ in range(12):
+        ids = checkpoint(ids.join(ids.hint("broadcast"), "id"))
+    assert ids.count() == 3 and ids._jdf.queryExecution().analyzed().stats().sizeInBytes() < 1 << 256
