@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint, checkpoint_and_count
 
+# Links often lead to a family's smallest node. Going by the nodes' own order first collapses such a star at once.
+_PASSES_IN_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Labels each ``node`` of the two-column ``edges`` with a ``component``, which is one of its nodes.
 
-    In each pass every node joins whichever neighbour, itself included, hashes lowest. A new hash
-    per pass removes a constant share of the nodes whatever the graph's shape, so even a long chain
-    takes a logarithmic number of passes. A node linked only to itself is left out.
+    In each pass every node joins whichever neighbour, itself included, ranks lowest. After the first
+    passes the rank is a new hash each time, which removes a constant share of the nodes whatever the graph's
+    shape, so even a long chain takes a logarithmic number of passes. A node linked only to itself is left out.
     """
     passes = []
     edges, remaining = checkpoint_and_count(_undirected(edges))
@@ -31,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS id)" for end in "ab")
+    ranks = {end: f"xxhash64({seed}, {end})" if seed >= _PASSES_IN_ORDER else "0" for end in "ab"}
+    a, b = (f"struct({rank} AS rank, {end} AS id)" for end, rank in ranks.items())
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS lower_end")
     return ends.groupBy("node").agg(F.expr("min(lower_end).id AS component"))
 
