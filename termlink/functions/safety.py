@@ -1,10 +1,12 @@
 """Tests that stop a text from being matched at all, or to a dangerously similar product.
 
-Each veto reduces a string to a bit mask. A join computes the masks once per string and then
-compares integers, instead of running every pattern on every pair.
+Each veto reduces a string to a bit mask, a struct of as many integers as its list needs. A join computes
+the masks once per string and then compares integers, instead of running every pattern on every pair.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from termlink.functions.patterns import unicode_boundaries
 from termlink.functions.sql import quote
 from termlink.rules import Rules
 
-_MASK_BITS = 63
+_BITS_PER_WORD = 63
 
 
 def is_blocked(text: str, rules: Rules) -> Column:
@@ -38,7 +40,13 @@ def excluded_wordings(text: str, rules: Rules) -> Column:
 
 def confusable(left: str, right: str, rules: Rules) -> Column:
     """Whether the two texts are on opposite sides of a confusable pair, such as vial and ampoule."""
-    return confusable_wordings(left, rules).bitwiseAND(excluded_wordings(right, rules)) != 0
+    return wordings_clash(confusable_wordings(left, rules), excluded_wordings(right, rules), rules)
+
+
+def wordings_clash(wordings: Column, excluded: Column, rules: Rules) -> Column:
+    """Whether one text's ``confusable_wordings`` are among another's ``excluded_wordings``."""
+    words = (f"bits_{first}" for first in _first_bits(2 * len(rules.confusable)))
+    return reduce(or_, (wordings[word].bitwiseAND(excluded[word]) != 0 for word in words))
 
 
 def qualifier_differs(left: str, right: str, rules: Rules) -> Column:
@@ -51,6 +59,12 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _bit_mask(conditions: Sequence[str]) -> Column:
-    if len(conditions) > _MASK_BITS:
-        raise ValueError(f"A veto list may hold at most {_MASK_BITS} patterns, not {len(conditions)}")
-    return F.expr(" | ".join(["0L", *(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(conditions))]))
+    def word(first: int) -> Column:
+        tests = enumerate(conditions[first : first + _BITS_PER_WORD])
+        return F.expr(" | ".join(["0L", *(f"if({test}, {1 << bit}L, 0L)" for bit, test in tests)]))
+
+    return F.struct(*(word(first).alias(f"bits_{first}") for first in _first_bits(len(conditions))))
+
+
+def _first_bits(count: int) -> range:
+    return range(0, max(count, 1), _BITS_PER_WORD)

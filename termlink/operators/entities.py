@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup, merge_left
 from termlink.execution.parallel import spread
-from termlink.functions.safety import confusable_wordings, excluded_wordings, stated_qualifiers
+from termlink.functions.safety import confusable_wordings, excluded_wordings, stated_qualifiers, wordings_clash
 from termlink.functions.sql import string_array
 from termlink.functions.tokens import INGREDIENT_TOKEN, distinct_matches, maximal_phrases, without_brackets
 from termlink.operators.dictionary import Dictionary
@@ -131,7 +131,8 @@ class EntityMatcher:
         must state a strength; slots that it leaves empty are ignored.
         """
         per_level = "stack(2, 'APID', apid, 'VPID', vpid) AS (id_level, match_id)"
-        return self._tally_with_strengths(texts).selectExpr("match_text", per_level).where("match_id IS NOT NULL")
+        tally = self._tally_with_strengths(spread(texts, "match_text"))
+        return tally.selectExpr("match_text", per_level).where("match_id IS NOT NULL")
 
     def resolve_ingredients(self, texts: DataFrame) -> DataFrame:
         """Narrows the single ingredients that compete for a text to one ``ingredient``.
@@ -160,8 +161,9 @@ class EntityMatcher:
 
         A supplier product beats a generic one, and any match beats ambiguous ingredients.
         """
+        texts = spread(texts, "match_text")
         resolved = self._resolve(self._tally_with_strengths(texts))
-        return merge_left(spread(texts, "match_text"), resolved, "match_text").selectExpr(
+        return merge_left(texts, resolved, "match_text").selectExpr(
             "match_text",
             "coalesce(apid, vpid) AS match_id",
             "CASE WHEN apid IS NOT NULL THEN 'APID' WHEN vpid IS NOT NULL THEN 'VPID' END AS id_level",
@@ -172,7 +174,7 @@ class EntityMatcher:
         )
 
     def _tally_with_strengths(self, texts: DataFrame) -> DataFrame:
-        fits = self._fits(extract_strengths(spread(texts, "match_text"), self._dictionary.dose_forms))
+        fits = self._fits(extract_strengths(texts, self._dictionary.dose_forms))
         stated = f"coalesce({', '.join(TEXT_SLOTS)}) IS NOT NULL"
         agreeing = (f"({slot} IS NULL OR {slot} <=> strength.{slot})" for slot in TEXT_SLOTS)
         return _tally(fits, _all_occur("setting", "setting_tokens"), " AND ".join([stated, *agreeing]))
@@ -204,7 +206,8 @@ class EntityMatcher:
             }
         )
         pairs = self._products.probe(_by_token(marked), ["anchor", "qualifiers"])
-        return pairs.where(f"wordings & excluded = 0 AND {_all_occur('moieties', 'moiety_tokens')}")
+        clash = wordings_clash(F.col("wordings"), F.col("excluded"), self._rules)
+        return pairs.where(~clash & F.expr(_all_occur("moieties", "moiety_tokens")))
 
 
 def named_phrases(texts: DataFrame, dictionary: Dictionary) -> DataFrame:

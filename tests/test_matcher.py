@@ -45,6 +45,16 @@ def test_rules_and_gates_can_be_replaced(spark, sample):
     }
 
 
+def test_the_veto_lists_may_be_of_any_length(spark, sample):
+    rules = Rules(
+        confusable=(*((f"left{n}", f"right{n}") for n in range(99)), ("urgently", "tablets")),
+        qualifiers=(*(f"qualifier{n}" for n in range(99)), "nightly"),
+    )
+    texts = [f"panavix 500mg tablets {note}" for note in ("today", "urgently", "nightly")]
+    found = outcomes_of(Matcher(Dictionary(sample.tables, rules)), spark, *texts)
+    assert [found[text] == "entity" for text in texts] == [True, False, False]
+
+
 def test_normalising_terms_lifts_the_veto_between_two_spellings_of_a_qualifier(spark, sample):
     text = spark.createDataFrame([("tacrolivine hydrochloride gastro resistant",)], "match_text string")
     lenient = Matcher(Dictionary(sample.tables, Rules(normalise_terms=True)))
