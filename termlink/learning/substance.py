@@ -24,8 +24,11 @@ _FEATURES = """array_distinct(concat(
     flatten(transform(regexp_extract_all(description, '[a-z]{3,}', 0),
                       word -> transform(sequence(1, length(word) - 2), n -> substring(' ' || word || ' ', n, 5))))))"""
 
-# A feature that more centroids than this have, such as "tablets", says nothing about any of them.
-_STOP_FEATURE_CENTROIDS = 50
+# Wrong codes grow with the labels, so both limits are shares. Unless a dictionary name vouches for it, a
+# centroid must use a feature this often, relative to its heaviest user, for that to be believed.
+_BELIEVABLE_SHARE = 0.03
+# A feature with less of the greatest possible rarity, such as "tablets", says nothing about any centroid.
+_TELLING_SHARE = 0.15
 
 _CENTROID = ("model", "vtmid", "branded")
 
@@ -85,9 +88,13 @@ def _train(examples: DataFrame, substances: Lookup, folds: int) -> DataFrame:
         .selectExpr("vtmid", "fold", f"{branded} AS branded", f"{_FEATURES} AS features")
         .selectExpr("*", "explode_outer(features) AS feature")
         .groupBy("feature", "vtmid", "branded")
-        .agg(F.expr(f"array({', '.join(f'count_if(fold != {n})' for n in range(folds + 1))}) AS per_model"))
+        .agg(
+            F.expr(f"array({', '.join(f'count_if(fold != {n})' for n in range(folds + 1))}) AS per_model"),
+            F.expr("bool_or(fold < 0) AS in_a_name"),
+        )
         .selectExpr("* EXCEPT (per_model)", "posexplode(per_model) AS (model, uses)")
-        .where("uses > 0")
+        .selectExpr("*", "max(uses) OVER (PARTITION BY model, feature) AS most_uses")
+        .where(f"uses > 0 AND (feature = '' OR in_a_name OR uses >= {_BELIEVABLE_SHARE} * most_uses)")
         .selectExpr("*", "count(1) OVER (PARTITION BY model, feature) AS centroids")
         .selectExpr("*", f"pow(ln({most_centroids} / centroids), 2) AS rarity")
     )
@@ -97,7 +104,8 @@ def _train(examples: DataFrame, substances: Lookup, folds: int) -> DataFrame:
             F.expr("sqrt(1 + sum(if(feature = '', 0, uses * ceil(rarity))) / max(uses)) AS norm"),
         )
     )
-    informative = centroids.join(counts.where(f"feature != '' AND centroids <= {_STOP_FEATURE_CENTROIDS}"), _CENTROID)
+    telling = f"feature != '' AND rarity >= {_TELLING_SHARE} * pow(ln({most_centroids}), 2)"
+    informative = centroids.join(counts.where(telling), _CENTROID)
     weight = f"ceil({_WEIGHT_SCALE} * sqrt(uses / examples) * rarity / norm) + 1 AS weight"
     commonest = centroids.rows.groupBy("model").agg(F.expr("min_by(vtmid, struct(-examples, vtmid))"))
     return informative.selectExpr(*_CENTROID, "feature", weight).union(commonest.selectExpr("*", "false", "''", "1L"))

@@ -1,9 +1,11 @@
 """Sketches stay within their error bounds, and the models are accurate on what they have not seen."""
 
+import random
 from collections import Counter
 
 import pytest
 
+from termlink.execution.joins import Lookup
 from termlink.learning.match_risk import RiskModel, learn_match_risk
 from termlink.learning.substance import SubstanceModel, learn_substance
 from termlink.queries.inputs import Inputs
@@ -101,6 +103,28 @@ def test_substances_are_right_for_most_held_out_texts(spark, larger, data_root,
     assert SubstanceModel.load(spark, str(tmp_path / "model")).label(new_text).first().vtmid == vtmid
 
 
+@pytest.mark.parametrize("substances", [10, 100])
+def test_many_labels_with_some_wrong_codes_do_not_spoil_the_model(spark, substances):
+    # Made-up substances. Ten have 10,000 coded texts each, and one code in a hundred is wrong.
+    chance = random.Random(0)
+    names = {str(n): "".join(chance.choices("abcdefgilmnoprstuvxz", k=9)) for n in range(substances)}
+    texts = {
+        f"{name} {dose}mg {chance.choice(['tablets', 'capsules', 'oral solution'])}": own
+        for own, name in names.items()
+        for dose in range(10_000 if int(own) < 10 else 10)
+    }
+    coded = [(text, chance.choice(list(names)) if chance.random() < 0.01 else own) for text, own in texts.items()]
+    asked = [(text,) for text in texts if len(text.split()[1]) == len("1mg")]
+    catalog = spark.createDataFrame(names.items(), ["vtmid", "concept_name"]).selectExpr("*", "vtmid AS concept_id")
+    fit = learn_substance(
+        spark.createDataFrame(asked, ["description"]),
+        spark.createDataFrame(coded, ["description", "ws_id"]),
+        Lookup(catalog),
+    )
+    right = Counter(vtmid for text, vtmid, _ in rows_of(fit.predictions) if vtmid == texts[text])
+    assert right == dict.fromkeys(names, 10)
+
+
 def test_a_text_never_learns_from_its_own_code(spark, sample):
     truth = spark.createDataFrame([("QQQQZZZZ", "1501")], "description string, ws_id string")
     texts = truth.selectExpr("lower(description) AS description")
