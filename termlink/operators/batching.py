@@ -2,17 +2,15 @@
 
 Where a batch ends depends on every request before it. To do this in parallel, the ordered queue is
 cut into slices and each slice is summarised by what it does to whichever batch is still open when
-it begins. Chaining those summaries gives every slice its start, and the slices then number
-themselves independently.
+it begins. The summaries stay in a table, from which one row per slice is looked up to give the next
+slice its start. The slices then number themselves independently.
 """
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import DataFrame, GroupedData
 
-from termlink.execution.lineage import checkpoint_and_measure
+from termlink.execution.lineage import checkpoint_and_measure, scratch_path
 from termlink.execution.ordering import ordered_slices
 from termlink.operators.queue import DEFAULT_BATCH_SIZE, QUEUE_ORDER, SIZED
 
@@ -29,8 +27,9 @@ def plan_batches(requests: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, slic
     most_room = batch_size - found["deficit"]
     # A request of unknown size behaves like one just too large to share any batch.
     queue = queue.selectExpr("*", f"least(distinct_records, {most_room + 1}L) AS load")
-    slices = ordered_slices(queue, QUEUE_ORDER, found["row_count"] // slice_rows + 2).groupBy("slice_no")
-    starts = _chain(_summarise(slices, batch_size, most_room), batch_size)
+    slice_count = found["row_count"] // slice_rows + 2
+    slices = ordered_slices(queue, QUEUE_ORDER, slice_count).groupBy("slice_no")
+    starts = _chain(_summarise(slices, batch_size, most_room), slice_count, batch_size)
     columns = requests.columns
 
     def number(rows: pa.Table) -> pa.Table:
@@ -47,11 +46,11 @@ def plan_batches(requests: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, slic
     return slices.applyInArrow(number, f"{requests.schema.toDDL()}, batch_no bigint")
 
 
-def _summarise(slices: GroupedData, batch_size: int, most_room: int) -> list[Row]:
+def _summarise(slices: GroupedData, batch_size: int, most_room: int) -> DataFrame:
     """For each slice, a row per request that could be the first to overflow the open batch, then one for none.
 
     ``peak`` is the slice's load up to that request. ``opened`` is the number of batches opened from
-    there on and ``fill`` the load of the last. A slice gives no more rows than one batch has requests.
+    there on and ``fill`` the load of the last.
     """
 
     def summarise(rows: pa.Table) -> pa.Table:
@@ -67,17 +66,20 @@ def _summarise(slices: GroupedData, batch_size: int, most_room: int) -> list[Row
         cases = {"peak": [*peaks, None], "opened": [*opened.tolist(), 0], "fill": [*fills.tolist(), total]}
         return pa.table({"slice_no": pa.repeat(rows["slice_no"][0], len(peaks) + 1), **cases})
 
-    return slices.applyInArrow(summarise, "slice_no int, peak bigint, opened bigint, fill bigint").collect()
+    return slices.applyInArrow(summarise, "slice_no int, peak bigint, opened bigint, fill bigint")
 
 
-def _chain(summaries: list[Row], batch_size: int) -> dict[int, tuple[int, int]]:
+def _chain(summaries: DataFrame, slice_count: int, batch_size: int) -> list[tuple[int, int]]:
     """The number and the load of the batch that is open when each slice begins."""
-    by_slice = defaultdict(list)
-    for case in sorted(summaries, key=lambda row: (row.slice_no, row.peak is None, row.peak)):
-        by_slice[case.slice_no].append(case)
-    starts, batch_no, fill = {}, 0, batch_size + 1
-    for slice_no, cases in by_slice.items():
-        starts[slice_no] = batch_no, fill
-        case = next(case for case in cases if case.peak is None or fill + case.peak > batch_size)
-        batch_no, fill = batch_no + case.opened, case.fill if case.opened else fill + case.fill
+    spark = summaries.sparkSession
+    path = scratch_path(spark, "slice-summaries")
+    summaries.write.partitionBy("slice_no").parquet(path)
+    stored = spark.read.schema(summaries.schema).parquet(path)
+    starts = [(0, batch_size + 1)]
+    for slice_no in range(slice_count - 1):
+        batch_no, fill = starts[-1]
+        possible = stored.where(f"slice_no = {slice_no} AND (peak IS NULL OR peak > {batch_size - fill})")
+        if case := possible.orderBy(possible["peak"].asc_nulls_last()).first():
+            batch_no, fill = batch_no + case.opened, case.fill if case.opened else fill + case.fill
+        starts.append((batch_no, fill))
     return starts

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint, checkpoint_and_measure
@@ -42,9 +42,10 @@ def compare_tables(
     Where a key repeats, each row is paired with each; a row without a partner is paired with nulls.
     With ``distinct``, a row that is repeated within a table counts once.
 
-    A first pass shuffles only row hashes and settles every key whose rows are all alike. The other
-    keys' pairs are counted by multiplying group sizes and never built, so a hot key costs no more
-    than its rows.
+    Values themselves are compared, never their hashes; the order of a map's entries does not matter.
+    One scan of each table settles every key whose rows are all alike, and a second is made only if other
+    keys remain. Their pairs are counted by multiplying group sizes and never built, so a hot key costs no
+    more than its rows.
     """
     if not schemas_match(left.schema, right.schema, check_nullability):
         return Comparison(equal=False, differences=None)
@@ -53,15 +54,16 @@ def compare_tables(
     columns = [f"c{n}" for n in range(len(names))]
     keys = [columns[names.index(name)] for name in key]
     both = left.selectExpr("*", "1L", "0L").union(right.selectExpr("*", "0L", "1L")).toDF(*columns, *_SIDES)
+    both = both.select(*(_comparable(F.col(field.name), field.dataType).alias(field.name) for field in both.schema))
     copies = [F.expr(f"{'max' if distinct else 'sum'}({side}) AS {side}") for side in _SIDES]
 
-    settled, contested_keys = _settle_alike_keys(both, columns, keys, copies)
-    versions = contested_keys.join(both, keys, "left_semi", null_safe=True).groupBy(*columns).agg(*copies)
-    nothing = left.sparkSession.range(len(names), numPartitions=1).toDF("column_no")
+    counts, contested_keys = _settle_alike_keys(both.groupBy(*columns).agg(*copies), columns, keys)
+    if contested_keys.measured["row_count"]:
+        versions = contested_keys.join(both, keys, "left_semi", null_safe=True).groupBy(*columns).agg(*copies)
+        counts = counts.unionByName(_count_pairs(versions, columns, keys), allowMissingColumns=True)
+    nothing = left.sparkSession.range(len(names), numPartitions=1).selectExpr("id AS column_no", "0L AS partnered")
     differences, found = checkpoint_and_measure(
-        _count_pairs(versions, columns, keys)
-        .unionByName(settled, allowMissingColumns=True)
-        .unionByName(nothing, allowMissingColumns=True)
+        counts.unionByName(nothing, allowMissingColumns=True)
         .groupBy("column_no")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("partnered", "unpartnered", *_SIDES)))
         .selectExpr(
@@ -75,19 +77,27 @@ def compare_tables(
     return Comparison(found["equal"], differences)
 
 
-def _settle_alike_keys(
-    both: DataFrame, columns: list[str], keys: list[str], copies: list[Column]
-) -> tuple[DataFrame, Lookup]:
-    """The counts per column from keys whose rows are all alike, and the remaining keys."""
-    # The hash skips nulls, so it is also told which columns are null.
-    content = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})"
+def _comparable(value: Column, data_type: DataType) -> Column:
+    """The value with every map in it, which Spark cannot order, turned into its sorted entries."""
+    if "map<" not in data_type.simpleString():
+        return value
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return F.sort_array(_comparable(F.map_entries(value), ArrayType(entry)))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _comparable(element, data_type.elementType))
+    fields = (_comparable(value[field.name], field.dataType).alias(field.name) for field in data_type)
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _settle_alike_keys(versions: DataFrame, columns: list[str], keys: list[str]) -> tuple[DataFrame, Lookup]:
+    """The counts per column from keys that have only one version of their row, and the remaining keys."""
     lone_rows = "if(least(left_rows, right_rows) = 0, left_rows + right_rows, 0)"
     summary = checkpoint(
-        both.selectExpr("*", f"{content} AS content")
-        .groupBy(*keys)
+        versions.groupBy(*keys)
         .agg(
-            *copies,
-            F.expr("min(content) != max(content) AS contested"),
+            *_sums(_SIDES),
+            F.expr("count(1) > 1 AS contested"),
             *(F.expr(f"bool_or({column} IS NOT NULL) AS has_{column}") for column in columns),
         )
         .groupBy("contested", *(F.expr(f"if(contested, {key}, NULL) AS {key}") for key in keys))

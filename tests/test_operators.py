@@ -40,6 +40,16 @@ def test_planning_in_slices_equals_repeated_packing(spark, choices):
     assert_same_rows(plan_batches(requests, 100, slice_rows=25), expected)
 
 
+@pytest.mark.parametrize("first_size", [1, -(10**9)])
+def test_planning_fetches_one_row_per_slice(spark, monkeypatch, first_size):
+    _, requests = requests_of(spark, [first_size] + [1] * 2999)
+    fetched, collect = [], type(requests).collect
+    monkeypatch.setattr(type(requests), "collect", lambda df: fetched.extend(rows := collect(df)) or rows)
+    planned = plan_batches(requests, 2000, slice_rows=1000)
+    assert len(fetched) <= 5
+    assert planned.where("batch_no = 1").count() == (2000 if first_size == 1 else 3000)
+
+
 def test_an_exactly_full_last_batch_is_final(spark):
     keys = [("a", None), ("a", ""), ("a", " "), ("b", None)]
     batches = queue.cut_into_batches(spark.createDataFrame(keys[::-1], "description string, form_in_text string"), 2)
@@ -101,6 +111,32 @@ def test_tables_are_equal_only_if_schemas_counts_and_values_are(spark):
     assert not compare_tables(table, table.union(table), ["id"]).equal
 
 
+def test_nested_values_are_compared_exactly(spark):
+    values = {
+        "array('a', NULL)": ("array(NULL, 'a')", 1),
+        "array(array(1), array(2))": ("array(array(1, 2))", 1),
+        "map(1, 'a', 2, 'b')": ("map(2, 'b', 1, 'a')", 0),
+        "map(1, 'a', 2, NULL)": ("map(1, NULL, 2, 'a')", 1),
+        "array(struct(map(1, map(2, 3, 4, 5))))": ("array(struct(map(1, map(4, 5, 2, 3))))", 0),
+    }
+    for left, (right, differing) in values.items():
+        comparison = compare_tables(*(spark.sql(f"SELECT 1 AS k, {value} AS v") for value in (left, right)), ["k"])
+        assert comparison.equal == (not differing)
+        assert comparison.differences.where("column_name = 'v'").first().differing_pairs == differing
+
+
+def test_equal_tables_are_scanned_once_each(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    table = spark.range(50).mapInArrow(counted, "id long")
+    assert compare_tables(table, table, ["id"]).equal and seen.value == 100
+
+
 def test_flattening_leaves_arrays_and_odd_names_alone(spark):
     flat = flatten_structs(spark.sql("SELECT array(1) AS `a.b`, named_struct('c d', named_struct('e', 2)) AS s"))
     assert flat.first().asDict() == {"a.b": [1], "s_c d_e": 2}
