@@ -63,11 +63,16 @@ class Lookup:
         """The rows, marked for broadcast if they are within the limit."""
         return self.rows.hint("broadcast" if self.small else "merge")
 
-    def join(self, df: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False) -> DataFrame:
-        """Joins ``df``, on the left, to a lookup with few rows per key."""
+    def join(
+        self, df: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False, costly: bool = False
+    ) -> DataFrame:
+        """Joins ``df``, on the left, to a lookup with few rows per key.
+
+        Finding hot keys takes a pass of its own, so a ``df`` that is ``costly`` to compute is checkpointed for it.
+        """
         right, keys = self.hinted, list(keys)
         if not self.small:
-            df, right = split_hot_keys(df, self.rows, keys, _hot_key_rows(df))
+            df, right = split_hot_keys(checkpoint(df) if costly else df, self.rows, keys, _hot_key_rows(df))
             right, keys = right.hint("merge"), [*keys, "cell"]
         joined = null_safe_join(df, right, keys, how) if null_safe else df.join(right, keys, how)
         return joined if self.small else joined.drop("cell")

@@ -1,5 +1,6 @@
 """Keeping every core busy when the rows are few but the work per row is large."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -9,20 +10,27 @@ from functools import cached_property
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from termlink.execution.lineage import checkpoint_and_count
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks for a CPU-bound step: ``spark.default.parallelism``, by default all cores."""
-    return spark.sparkContext.defaultParallelism
+TASK_ROWS_SETTING = "spark.termlink.taskRows"
+DEFAULT_TASK_ROWS = 20_000
+
+
+def task_count(spark: SparkSession, rows: int = 0) -> int:
+    """The tasks for a CPU-bound step: one per core, or more if each would get over ``spark.termlink.taskRows``."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partitions ``df`` over all cores.
+    """Computes and counts ``df``, and hash-partitions it into ``task_count`` parts.
 
     Adaptive execution sizes partitions by bytes and would give short, expensive texts to a few
     tasks. Aggregations and windows on the same keys reuse this partitioning.
     """
     spark = df.sparkSession
-    count = task_count(spark)
+    df, rows = checkpoint_and_count(df)
+    count = task_count(spark, rows)
     # Spark drops a repartition that repeats the shuffle before it, and then coalesces that shuffle.
     if count > 2 and str(count) == spark.conf.get("spark.sql.shuffle.partitions"):
         count -= 1
