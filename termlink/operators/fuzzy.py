@@ -24,7 +24,10 @@ from termlink.similarity.measures import LITE
 _BEST_OF_LEVEL = {"VTMID": "best_substance", "VPID": "best_generic", "APID": "best_supplied"}
 
 DICTIONARY_STEP = "fuzzy_non_linked"
-FREE_FROM_CLAIM = "contains(match_text, ' free ')"
+DILUENT_REJECT, FREE_FROM_REJECT = "fuzzy_diluent_low_score", "fuzzy_x_free_low_score"
+TIED_REJECT = "fuzzy_linked_tied_confidence_score"
+FREE_FROM_KEYWORD = "free"
+FREE_FROM_CLAIM = f"contains(match_text, ' {FREE_FROM_KEYWORD} ')"
 
 
 def diluent_claim(rules: Rules, also_in: str = "match_text") -> str:
@@ -52,13 +55,16 @@ class NameMatcher:
 
     def closest_names(self, texts: DataFrame) -> DataFrame:
         """For each text with a close name: the best per level, the best with its diluent and the best free-from one."""
+        return self._closest_names(spread(texts.select("match_text"), "match_text"))
+
+    def _closest_names(self, texts: DataFrame) -> DataFrame:
         filters = {column: f"id_level = '{level}'" for level, column in _BEST_OF_LEVEL.items()}
         filters["best_diluent"] = diluent_claim(self._rules, also_in="match_name")
-        filters["best_free_from"] = "contains(match_name, 'free')"
+        filters["best_free_from"] = f"contains(match_name, '{FREE_FROM_KEYWORD}')"
         best = f"""min_by(struct(id_level, match_id, match_name, score, agree),
                           struct(-score, {LEVEL_PRIORITY}, match_name))"""
         return (
-            self._search(spread(texts.select("match_text"), "match_text"), "match_text")
+            self._search(texts, "match_text")
             .withColumn("agree", numbers_agree("match_text", "match_name"))
             .selectExpr("*", "inline(levels)")
             .groupBy("match_text")
@@ -81,7 +87,7 @@ class NameMatcher:
     def evidence(self, texts: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
         """Every text with its ``closest_names`` and, as ``chosen``, its row of ``choose_candidate``."""
         rows = spread(texts.select("match_text"), "match_text")
-        rows = merge_left(rows, self.closest_names(texts), "match_text")
+        rows = merge_left(rows, self._closest_names(rows), "match_text")
         if chosen is None:
             return rows
         packed = chosen.selectExpr("match_text", "struct(* EXCEPT (match_text)) AS chosen")
@@ -90,12 +96,12 @@ class NameMatcher:
 
 def diluent_step(rules: Rules) -> str:
     """A text that mentions a diluent matches only a near-identical name with that diluent."""
-    return _claiming_step(diluent_claim(rules), "best_diluent", rules.gates.diluent, "fuzzy_diluent")
+    return _claiming_step(diluent_claim(rules), "best_diluent", rules.gates.diluent, "fuzzy_diluent", DILUENT_REJECT)
 
 
 def free_from_step(rules: Rules) -> str:
     """A text that says "free" in mid-sentence matches only a name that says so too."""
-    return _claiming_step(FREE_FROM_CLAIM, "best_free_from", rules.gates.free_from, "fuzzy_x_free")
+    return _claiming_step(FREE_FROM_CLAIM, "best_free_from", rules.gates.free_from, "fuzzy_x_free", FREE_FROM_REJECT)
 
 
 def linked_step(rules: Rules) -> str:
@@ -104,7 +110,7 @@ def linked_step(rules: Rules) -> str:
         WHEN chosen IS NOT NULL AND best_substance.score >= {rules.gates.linked_substance} AND best_substance.agree
             THEN {_matched_to("best_substance", "fuzzy_linked_vtm")}
         WHEN chosen.decision = 'tied'
-            THEN {rejected("fuzzy_linked_tied_confidence_score")}
+            THEN {rejected(TIED_REJECT)}
         WHEN chosen.score >= {rules.gates.linked} AND (chosen.agree OR chosen.id_level = 'VTMID')
             THEN {_matched_to("chosen", "fuzzy_linked")} END"""
 
@@ -122,9 +128,9 @@ def dictionary_step(rules: Rules) -> str:
     return f"if({winner} IS NULL, NULL, {_matched_to(winner, DICTIONARY_STEP)})"
 
 
-def _claiming_step(claim: str, best: str, gate: int, step: str) -> str:
+def _claiming_step(claim: str, best: str, gate: int, step: str, reason: str) -> str:
     """A step that decides every text it claims, because a looser match would be unsafe."""
-    return f"if({claim}, if({best}.score >= {gate}, {_matched_to(best, step)}, {rejected(step + '_low_score')}), NULL)"
+    return f"if({claim}, if({best}.score >= {gate}, {_matched_to(best, step)}, {rejected(reason)}), NULL)"
 
 
 def _matched_to(concept: str, step: str) -> str:

@@ -81,11 +81,11 @@ class IngredientMatcher:
     def __init__(self, dictionary: Dictionary):
         self._dictionary = dictionary
         substances = unique_substance(dictionary_ingredients(dictionary)).drop("substance_count")
-        self._neighbours = Neighbours(substances, "ingredient", TOKEN_SORT)
+        self.neighbours = Neighbours(substances, "ingredient", TOKEN_SORT)
 
     def best_ingredients(self, stripped: DataFrame) -> DataFrame:
         """The closest ingredient, however weak the likeness, and its ``vtmid``, for rows of ``ingredient_text``."""
-        return self._neighbours.best(ingredient_queries(stripped), "stripped_text")
+        return self.neighbours.best(ingredient_queries(stripped), "stripped_text")
 
     def decide(self, texts: DataFrame) -> DataFrame:
         """A verdict for every text."""
@@ -96,4 +96,4 @@ class IngredientMatcher:
             WHEN vtmid IS NULL THEN {rejected("fuzzy_moiety_no_unique_vtm")}
             WHEN score < {self._dictionary.rules.gates.ingredient} THEN {rejected("fuzzy_moiety_low_score")}
             ELSE {matched("vtmid", "'VTMID'", "fuzzy_moiety_vtm")} END"""
-        return first_verdict(best.join(stripped, ["stripped_text"], "left"), step)
+        return first_verdict(best.join(stripped, ["stripped_text"], "left", costly=True), step)

@@ -46,8 +46,8 @@ def similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of text and name with a token-sort score of 90 or more. The index is cheap enough to miss none."""
-    return _join_to_names(Inputs(spark, data_dir), measures.TOKEN_SORT, 90)
+    """Nearly all pairs of text and name with a token-sort score of 90 or more, and all that score 100."""
+    return _join_to_names(Inputs(spark, data_dir), measures.TOKEN_SORT, 90, approximate=True)
 
 
 def top_k_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ def _score_reviewed(inputs: Inputs, **columns: measures.Measure) -> DataFrame:
     return pairs.withColumns({name: score("description", "match_term", measure) for name, measure in columns.items()})
 
 
-def _join_to_names(inputs: Inputs, measure: measures.Measure, cutoff: int) -> DataFrame:
+def _join_to_names(inputs: Inputs, measure: measures.Measure, cutoff: int, approximate: bool = False) -> DataFrame:
     concepts = inputs.dictionary.current_concepts()
-    return join.similarity_join(inputs.texts(), "description", concepts, "concept_name", measure, cutoff)
+    return join.similarity_join(inputs.texts(), "description", concepts, "concept_name", measure, cutoff, approximate)
 
 
 def _level_names(inputs: Inputs, id_level: str, measure: measures.Measure) -> Neighbours:

@@ -1,50 +1,75 @@
-"""An exact similarity join for high cutoffs: an equi-join on rare word pieces, then verification.
+"""An exact similarity join for high cutoffs: an equi-join on groups of character counts, then verification.
 
-1. Keys. A pair that reaches the cutoff differs by at most *d* characters, and each difference spoils
-   at most one of a choice's non-overlapping word pieces. So a choice is indexed under its *d* + 1
-   rarest pieces and any partner contains one of them.
+1. Keys. A pair that reaches the cutoff leaves at most *d* characters unmatched, so their character counts,
+   as bits, differ in at most *d* places. Of *d* + 1 groups of those bits one is therefore equal, and each
+   group is a key (Norouzi, Punjani and Fleet, 2012). As *d* follows from a choice's length, the key also
+   holds a length band. Strings that contain each other's words are found by one whole word instead.
 2. Bound. Inside the join, a ``Sketch`` of each string rules out most of those pairs.
 3. Score. What is left goes to the scoring kernel, once per pair.
 
 None of the steps loses a pair. Working columns start with ``a_`` for queries and ``b_`` for choices.
 """
 
+import json
+import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup
-from termlink.similarity.measures import Measure
+from termlink.similarity.measures import SORTED, TEXT, WORD_SET, Measure
 from termlink.similarity.pairs import clean, score_cleaned
-from termlink.similarity.sketch import Sketch, difference_rate
+from termlink.similarity.sketch import Sketch, bit_groups, difference_rate, letter_counts
 
 LOWEST_CUTOFF = 84
 
-# Every query carries this key. It indexes the choices that have too few pieces to rule anything out.
-_CATCH_ALL = "0"
+# The number of groups in each length band. Strings that need more form a last band with a single key.
+_BAND_GROUPS = (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 14, 17, 20, 24, 36)
+# The chance with which an approximate index may miss a pair that lies right at the cutoff.
+_MISS_AT_CUTOFF = 0.04
+
+# A string with the characters and the length of each view.
+_VIEWS = {
+    TEXT: "{side}_clean",
+    SORTED: "array_join(array_remove(split({side}_clean, ' '), ''), ' ')",
+    WORD_SET: "array_join({side}_words, ' ')",
+}
 
 
 def can_index(measure: Measure, cutoff: int) -> bool:
-    """Whether pairs at this cutoff are bound to share word pieces."""
+    """Whether pairs at this cutoff are bound to have nearly the same characters or words."""
     return cutoff >= LOWEST_CUTOFF and not any(part.partial for part in measure.parts_reaching(cutoff))
 
 
 class SimilarityIndex:
-    """The distinct rows of ``choices``, indexed on ``column``. Building reads ``choices`` twice.
+    """The distinct rows of ``choices``, indexed on ``column``. Keys depend on their own row alone.
 
-    Only rows that agree on the non-null ``within`` columns are ever compared.
+    Only rows that agree on the non-null ``within`` columns are ever compared. An ``approximate`` index has
+    fewer, more selective keys; it misses a few pairs near the cutoff, but none that scores 100.
     """
 
-    def __init__(self, choices: DataFrame, column: str, measure: Measure, cutoff: int, within: Sequence[str] = ()):
+    def __init__(
+        self,
+        choices: DataFrame,
+        column: str,
+        measure: Measure,
+        cutoff: int,
+        within: Sequence[str] = (),
+        approximate: bool = False,
+    ):
         if not can_index(measure, cutoff):
             raise ValueError(f"A cutoff of {cutoff} is too low to index for this measure; use Neighbours")
-        self._measure, self._cutoff, self._keys = measure, cutoff, [*within, "_piece"]
+        approximate = approximate and cutoff < 100
+        self._measure, self._cutoff, self._keys = measure, cutoff, [*within, "_group"]
         self._sketch = Sketch(measure, cutoff)
         self._columns = [name for name in choices.columns if name not in within]
-        # Pieces are as long as they can be while leaving about a third of them, the commonest, unused.
-        self._piece_length = min(max(round(0.6 / difference_rate(cutoff)), 2), 6)
-        self._postings = Lookup(self._build_postings(choices.distinct(), column), explode="_piece")
+        self._widest_ratio = 1 + difference_rate(min(cutoff, 100))
+        # An approximate index allows for as many differences as strings of equal length can have.
+        self._rate = (self._widest_ratio - 1) * ((cutoff - 0.5) / 100 if approximate else 1)
+        self._bands = _bands_by_distance(_MISS_AT_CUTOFF if approximate else 0)
+        keyed = self._sketched(choices.distinct(), column, "b")
+        self._postings = Lookup(keyed.selectExpr("* EXCEPT (b_words)", f"{self._keys_of('b')} AS _group"), "_group")
 
     def search(self, queries: DataFrame, column: str, where: str = "true") -> DataFrame:
         """Every distinct pair of query and choice that reaches the cutoff, with ``score``.
@@ -52,11 +77,9 @@ class SimilarityIndex:
         ``where`` is a condition on the columns of both sides that is checked before scoring. If the
         queries are spread by their text, no candidate pair is shuffled.
         """
-        probes = self._words(queries, column, "a").selectExpr("*", *self._sketch.columns("a"))
-        probes = probes.selectExpr("*", f"explode({self._query_keys()}) AS _piece")
         # Without the coalesce, Spark infers null checks on the sketch and recomputes it for each in the scan.
         return (
-            self._postings.probe(probes, self._keys)
+            self.postings_met(queries, column)
             .where(f"coalesce(({self._sketch.condition()}) AND ({where}), false)")
             .select(*queries.columns, *self._columns, "a_clean", "b_clean")
             .distinct()
@@ -65,46 +88,57 @@ class SimilarityIndex:
             .drop("a_clean", "b_clean")
         )
 
-    def _words(self, df: DataFrame, column: str, side: str) -> DataFrame:
-        """Adds the cleaned text and its distinct words."""
-        cleaned = df.withColumn(f"{side}_clean", clean(column, self._measure))
-        return cleaned.selectExpr("*", f"array_distinct(array_remove(split({side}_clean, ' '), '')) AS {side}_words")
-
-    def _pieces(self, text: str, overlapping: bool) -> str:
-        """Hashes of pieces. A piece lies within a word and its trailing space, so reordering words keeps it."""
-        piece = f"([^ ]{{1,{self._piece_length - 1}}}+(?s:.))"
-        pattern = f"(?={piece})" if overlapping else piece
-        return f"transform(regexp_extract_all({text} || ' ', '{pattern}', 1), piece -> hash(piece))"
-
-    def _build_postings(self, choices: DataFrame, column: str) -> DataFrame:
-        # The word-set view has a repeated word only once, so its pieces may count only once.
-        text = "array_join(b_words, ' ')" if self._sketch.compares_word_sets else "b_clean"
-        each_piece = f"explode_outer({self._pieces(text, overlapping=False)}) AS _piece"
-        pieces = self._words(choices, column, "b").selectExpr(*choices.columns, each_piece)
-        frequencies = pieces.groupBy(*self._keys).agg(F.expr("count(1) AS _uses"))
-        rarest_first = F.expr("sort_array(collect_list(struct(_uses, _piece)) FILTER (WHERE _piece IS NOT NULL))")
-        ranked = pieces.join(frequencies, self._keys, "left").groupBy(*choices.columns)
+    def postings_met(self, queries: DataFrame, column: str) -> DataFrame:
+        """A row for each key that a query and a choice share. Their number is the join's cost."""
+        probes = self._sketched(queries, column, "a").selectExpr("*", f"explode({self._keys_of('a')}) AS _group")
+        return self._postings.probe(probes, self._keys)
+
+    def _sketched(self, df: DataFrame, column: str, side: str) -> DataFrame:
+        """Adds the cleaned text, its distinct words and its sketch."""
         return (
-            self._words(ranked.agg(rarest_first.alias("_ranked")), column, "b")
-            .selectExpr("*", *self._sketch.columns("b"))
-            .selectExpr("* EXCEPT (_ranked, b_words)", f"{self._choice_keys()} AS _piece")
+            df.withColumn(f"{side}_clean", clean(column, self._measure))
+            .selectExpr("*", f"array_distinct(array_remove(split({side}_clean, ' '), '')) AS {side}_words")
+            .selectExpr("*", *self._sketch.columns(side))
         )
 
-    def _choice_keys(self) -> str:
-        needed = f"CAST({difference_rate(self._cutoff)}D * b_length AS int) + 1"
-        rarest = f"if(size(_ranked) >= {needed}, slice(_ranked._piece, 1, {needed}), array({_CATCH_ALL}))"
-        return f"array_union({rarest}, {_word_keys('b_words') if self._sketch.compares_word_sets else 'array()'})"
-
-    def _query_keys(self) -> str:
-        keys = f"array_union({self._pieces('a_clean', overlapping=True)}, array({_CATCH_ALL}))"
-        if not self._sketch.compares_word_sets:
-            return keys
-        # A query contained in a longer choice may lack all its rare pieces; a whole word finds it.
-        essential = f"slice({self._sketch.essential_words('a_words')}, 1, 1)"
-        words = f"if(size({essential}) > 0, {essential}, a_words)"
-        return f"concat({keys}, {_word_keys(words)})"
-
-
-def _word_keys(words: str) -> str:
-    """Hashes of whole words, salted apart from those of pieces."""
-    return f"transform({words}, word -> hash(word, 0))"
+    def _keys_of(self, side: str) -> str:
+        compared = sorted({part.view for part in self._measure.parts_reaching(self._cutoff)} or {TEXT})
+        views = ", ".join(_VIEWS[view].format(side=side) for view in compared)
+        keys = [f"flatten(transform(array_distinct(array({views})), shown -> {self._group_keys(side)}))"]
+        if self._sketch.compares_word_sets:
+            essential = f"slice({self._sketch.essential_words(f'{side}_words')}, 1, 1)"
+            needed = f"if(size({essential}) > 0, {essential}, {side}_words)"
+            keys.append(f"transform({needed}, word -> hash(word, '{side}'))")
+            keys.append(f"transform({side}_words, word -> hash(word, '{'b' if side == 'a' else 'a'}'))")
+        return f"array_distinct(concat({', '.join(keys)}))"
+
+    def _group_keys(self, side: str) -> str:
+        """The keys of the string ``shown``: a choice's in its own band, a query's in every band within reach."""
+        masks = [mask for count in _BAND_GROUPS for mask in bit_groups(count)]
+        words = range(len(masks[0]))
+        masks = [[*mask, number] for number, mask in enumerate([*masks, [0] * len(words)])]
+        firsts = list(accumulate((*_BAND_GROUPS, 1), initial=1))
+
+        def mask_at(length: str, bands_on: int) -> str:
+            places = ", ".join(str(firsts[band + bands_on]) for band in self._bands)
+            return f"array({places})[CAST(least({self._rate}D * {length}, {len(self._bands) - 1}) AS int)]"
+
+        reach = self._widest_ratio if side == "a" else 1
+        start, end = mask_at(f"ceil(length(shown) / {reach}D)", 0), mask_at(f"floor(length(shown) * {reach}D)", 1)
+        chosen = f"slice(from_json('{json.dumps(masks)}', 'array<array<bigint>>'), {start}, {end} - {start})"
+        key = f"hash(mask[{len(words)}], {', '.join(f'counts[{n}] & mask[{n}]' for n in words)})"
+        counts = f"array({', '.join(letter_counts('shown'))})"
+        return f"transform(array({counts}), counts -> transform({chosen}, mask -> {key}))[0]"
+
+
+def _bands_by_distance(miss: float) -> list[int]:
+    """For 0, 1, 2 and more differing bits, the first band whose groups are not all hit but by a chance of ``miss``."""
+
+    def enough(groups: int, bits: int) -> bool:
+        ways_to_hit_all = sum((-1) ** n * math.comb(groups, n) * (groups - n) ** bits for n in range(groups + 1))
+        return ways_to_hit_all <= miss * groups**bits
+
+    bands, last = [], len(_BAND_GROUPS)
+    while last not in bands:
+        bands.append(next((band for band, groups in enumerate(_BAND_GROUPS) if enough(groups, len(bands))), last))
+    return bands

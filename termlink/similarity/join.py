@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from termlink.execution.parallel import spread
+from termlink.execution.parallel import concurrently, spread
 from termlink.similarity.index import SimilarityIndex, can_index
 from termlink.similarity.measures import Measure
 from termlink.similarity.nearest import Neighbours
@@ -14,16 +14,26 @@ from termlink.similarity.nearest import Neighbours
 Search = Callable[[DataFrame, str], DataFrame]
 
 
-def prepare_search(choices: DataFrame, column: str, measure: Measure, cutoff: int) -> Search:
-    """Prepares distinct ``choices`` for repeated searches, in the cheapest way that loses no pair."""
+def prepare_search(choices: DataFrame, column: str, measure: Measure, cutoff: int, approximate: bool = False) -> Search:
+    """Prepares distinct ``choices`` for repeated searches, which lose no pair unless they may be ``approximate``."""
     if can_index(measure, cutoff):
-        return SimilarityIndex(choices, column, measure, cutoff).search
+        return SimilarityIndex(choices, column, measure, cutoff, approximate=approximate).search
     return partial(Neighbours(choices, column, measure).search, cutoff=cutoff)
 
 
 def similarity_join(
-    queries: DataFrame, query: str, choices: DataFrame, choice: str, measure: Measure, cutoff: int
+    queries: DataFrame,
+    query: str,
+    choices: DataFrame,
+    choice: str,
+    measure: Measure,
+    cutoff: int,
+    approximate: bool = False,
 ) -> DataFrame:
     """Every pair of distinct values of ``query`` and ``choice`` with a ``score`` of ``cutoff`` or more."""
-    search = prepare_search(spread(choices.select(choice).distinct(), choice), choice, measure, cutoff)
-    return search(spread(queries.select(query).distinct(), query), query)
+    asked, search = concurrently(
+        queries.sparkSession,
+        lambda: spread(queries.select(query).distinct(), query),
+        lambda: prepare_search(spread(choices.select(choice).distinct(), choice), choice, measure, cutoff, approximate),
+    )
+    return search(asked, query)

@@ -1,30 +1,38 @@
-"""Exact nearest neighbours where the cutoff is too low for any join key to rule a pair out.
+"""Exact nearest neighbours, however weak the likeness.
 
-Spark cuts both sides into cells of bounded size. In a cell, each query visits the choices in order
-of their upper bound and stops as soon as no other can win, so only a handful are scored. A cell
+Queries that a measure cannot tell apart are searched for once. A query with a close choice gets its best one
+from the similarity index, by an equi-join. Only the rest are scanned, since below the index's cutoff no key
+rules a pair out, except a length band where the measure has a length limit.
+
+For that scan Spark cuts both sides into cells of bounded size. In a cell, each query visits the choices in
+order of their upper bound and stops as soon as no other can win, so only a handful are scored. A cell
 emits its winners alone; losing pairs never become rows.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup, assign_cells, null_safe_join, split_hot_keys
 from termlink.execution.lineage import checkpoint, checkpoint_and_count
-from termlink.execution.parallel import task_count
+from termlink.execution.parallel import built_once, spread, task_count
 from termlink.similarity.bounds import Ceilings
-from termlink.similarity.measures import Measure
-from termlink.similarity.pairs import clean
+from termlink.similarity.index import SimilarityIndex, can_index
+from termlink.similarity.measures import RAW, Measure
+from termlink.similarity.pairs import plainest_form
 
 CELL_ROWS_SETTING = "spark.termlink.cellRows"
 DEFAULT_CELL_ROWS = 4096
 _FEWEST_QUERIES_PER_CELL = 32
+_INDEX_CUTOFFS = range(86, 101)
+_BAND_RATIO = 1.2
 
 # Takes a cell's queries and choices as (text, cleaned text) and yields (query number, choice number, score).
 _Texts = list[tuple[str, str]]
@@ -54,17 +62,37 @@ class Neighbours:
     def __init__(self, choices: DataFrame, column: str, measure: Measure, within: Sequence[str] = ()):
         self._column, self._measure, self._within = column, measure, list(within)
         self._cell_rows = int(choices.sparkSession.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
-        self._choices = self._prepare(choices, column)
+        self._choices = self._prepare(choices, column, plainest_form(column, measure))
+
+    @built_once
+    def index(self) -> SimilarityIndex | None:
+        """The choices' cleaned texts, indexed at the lowest cutoff that is worthwhile, if the measure has one."""
+        as_given = replace(self._measure, cleaning=RAW)
+        if cutoff := next(filter(partial(can_index, as_given), _INDEX_CUTOFFS), None):
+            return SimilarityIndex(self._choices.rows.drop("text"), "cleaned", as_given, cutoff, self._within)
+        return None
 
     def search(self, queries: DataFrame, column: str, cutoff: int) -> DataFrame:
         """Every pair with a ``score`` of ``cutoff`` or more."""
-        return self._best_of_cells(queries, column, None, cutoff)
+        return self._scan(self._prepare(queries, column, plainest_form(column, self._measure)), None, cutoff)
 
     def top(self, queries: DataFrame, column: str, k: int, cutoff: int = 0) -> DataFrame:
         """Each query's ``k`` best choices at the cutoff, with ``score`` and ``place``. The smallest wins a tie."""
-        order = f"PARTITION BY {', '.join([*self._within, column])} ORDER BY score DESC, {self._column}"
-        found = self._best_of_cells(queries, column, k, cutoff)
-        return found.selectExpr("*", f"row_number() OVER ({order}) AS place").where(f"place <= {k}")
+        keys = [*self._within, "_form"]
+        asked = checkpoint(queries.withColumn("_form", plainest_form(column, self._measure)))
+        forms, settled = asked.where("_form IS NOT NULL").select(*keys), []
+        # Few queries have several close choices, so the index would settle hardly any longer list.
+        if k == 1 and self.index:
+            forms = spread(forms, "_form")
+            close = self.index.search(forms.distinct(), "_form").select(*keys, "row.*", "score")
+            settled = [checkpoint(close)]
+            forms = null_safe_join(forms, settled[0].select(*keys).hint("merge"), keys, "left_anti")
+        scanned = self._scan(self._prepare(forms.distinct(), "_form", F.col("_form")), k, cutoff)
+
+        order = f"PARTITION BY {', '.join(keys)} ORDER BY score DESC, {self._column}"
+        ranked = reduce(DataFrame.union, settled, scanned).selectExpr("*", f"row_number() OVER ({order}) AS place")
+        winners = ranked.where(f"place <= {k} AND score >= {cutoff}")
+        return null_safe_join(asked, winners.hint("merge"), keys).drop("_form")
 
     def best(self, queries: DataFrame, column: str) -> DataFrame:
         """Every query with its best choice and ``score``, which are null if it has no choices."""
@@ -76,15 +104,26 @@ class Neighbours:
     def fullest(self, cutoff: int) -> DataFrame:
         """For each value, as ``canonical``, the longest value it scores ``cutoff`` against, or itself.
 
-        The values are offered in tiers from the longest down. A value leaves the search once it has
-        a partner or its own tier has passed, so most values meet only a small part of their list.
+        Values of one form have the same partners, so only the longest of them takes part. They are offered
+        in tiers from the longest down. A value leaves the search once it has a partner or its own tier has
+        passed, so most values meet only a small part of their list.
         """
+        form = [*self._within, "cleaned", "apart"]
+        alike = "cleaned != ''" if self._measure.score("a", "a") >= cutoff else "false"
+        values = self._choices.rows.selectExpr("*", f"if({alike}, NULL, text) AS apart")
+        longest = values.groupBy(*form).agg(F.expr("min_by(row, struct(-length(text), text)) AS row"))
+        leaders = _Side.of(longest.selectExpr("*", f"row.{self._column} AS text"))
+        partners = self._longest_partners(_Side(leaders.rows.drop("apart"), leaders.size), cutoff)
+        by_form = null_safe_join(leaders.rows, partners, [*self._within, "text"]).select(*form, "canonical")
+        return null_safe_join(values, by_form, form).selectExpr(*self._within, f"text AS {self._column}", "canonical")
+
+    def _longest_partners(self, values: _Side, cutoff: int) -> DataFrame:
         keys, winners = [*self._within, "text"], partial(_longest_winners, self._measure, cutoff)
-        tiered, last_tier = self._length_tiers()
-        searching, found = _Side(tiered, self._choices.size), [tiered.selectExpr(*keys, "text AS partner")]
+        tiered, last_tier = self._length_tiers(values)
+        searching, found = _Side(tiered, values.size), [tiered.selectExpr(*keys, "text AS partner")]
         for tier in range(last_tier + 1):
             offered = _Side.of(tiered.where(f"tier = {tier}")) if last_tier else searching
-            pairs = self._in_cells(searching, offered, winners)
+            pairs = self._in_cells(searching, offered, self._within, winners)
             pairs = pairs.selectExpr(*self._within, f"query.{self._column} AS text", f"choice.{self._column}")
             if tier < last_tier:
                 pairs = checkpoint(pairs)
@@ -92,14 +131,14 @@ class Neighbours:
             found.append(pairs)
         return (
             reduce(DataFrame.union, found)
-            .groupBy(*self._within, F.expr(f"text AS {self._column}"))
+            .groupBy(*keys)
             .agg(F.expr("min_by(partner, struct(-length(partner), partner)) AS canonical"))
         )
 
-    def _length_tiers(self) -> tuple[DataFrame, int]:
-        """The choices with a ``tier``, and the last tier. Tiers start at about one cell's worth and double."""
-        rows = self._choices.rows
-        if self._choices.size <= self._cell_rows:
+    def _length_tiers(self, values: _Side) -> tuple[DataFrame, int]:
+        """The values with a ``tier``, and the last tier. Tiers start at about one cell's worth and double."""
+        rows = values.rows
+        if values.size <= self._cell_rows:
             return rows.selectExpr("*", "0 AS tier"), 0
         rows, keys = rows.selectExpr("*", "length(text) AS text_length"), [*self._within, "text_length"]
         longest_first = f"PARTITION BY {', '.join(['0', *self._within])} ORDER BY text_length DESC"
@@ -108,18 +147,26 @@ class Neighbours:
         tiers = Lookup(rows.groupBy(*keys).count().selectExpr(*keys, tier), last="max(tier)")
         return tiers.join(rows, keys, null_safe=True).drop("text_length"), tiers.measured["last"]
 
-    def _prepare(self, df: DataFrame, column: str) -> _Side:
-        row = F.struct(*(name for name in df.columns if name not in self._within))
-        cleaned = clean(column, self._measure).alias("cleaned")
-        return _Side.of(df.select(*self._within, F.expr(f"{column} AS text"), cleaned, row.alias("row")))
-
-    def _best_of_cells(self, queries: DataFrame, column: str, k: int | None, cutoff: int) -> DataFrame:
-        winners = partial(_best_winners, self._measure, max(cutoff, 0), k)
-        found = self._in_cells(self._prepare(queries, column), self._choices, winners)
+    def _prepare(self, df: DataFrame, column: str, cleaned: Column) -> _Side:
+        row = F.struct(*(name for name in df.columns if name not in self._within)).alias("row")
+        return _Side.of(df.select(*self._within, F.expr(f"{column} AS text"), cleaned.alias("cleaned"), row))
+
+    def _scan(self, queries: _Side, k: int | None, cutoff: int) -> DataFrame:
+        choices, keys = self._choices, self._within
+        widest = max((part.lengths[1] for part in self._measure.parts_reaching(cutoff)), default=1)
+        if cutoff > 0 and not math.isinf(widest):
+            band = f"floor(log({_BAND_RATIO}D, greatest({{}}, 1)))".format
+            reach = f"{band(f'floor(length(cleaned) / {widest}D)')}, {band(f'ceil(length(cleaned) * {widest}D)')}"
+            queries = _Side(queries.rows.selectExpr("*", f"{band('length(cleaned)')} AS band"), queries.size)
+            choices = _Side(choices.rows.selectExpr("*", f"explode(sequence({reach})) AS band"), choices.size)
+            keys = [*keys, "band"]
+        found = self._in_cells(queries, choices, keys, partial(_best_winners, self._measure, max(cutoff, 0), k))
         return found.select(*self._within, "query.*", "choice.*", "score")
 
-    def _in_cells(self, queries: _Side, choices: _Side, winners: Callable[[_Texts, _Texts], _Winners]) -> DataFrame:
-        within, tasks = self._within, task_count(queries.rows.sparkSession)
+    def _in_cells(
+        self, queries: _Side, choices: _Side, within: list[str], winners: Callable[[_Texts, _Texts], _Winners]
+    ) -> DataFrame:
+        tasks = task_count(queries.rows.sparkSession, queries.size * math.ceil(choices.size / self._cell_rows))
         query_rows = min(max(math.ceil(queries.size / tasks), _FEWEST_QUERIES_PER_CELL), self._cell_rows)
         sides = queries.rows.withColumnRenamed("row", "query"), choices.rows.withColumnRenamed("row", "choice")
         if within:

@@ -1,5 +1,6 @@
 """Scores for pairs that are already side by side in a table."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from termlink.functions.patterns import WORD_CHARACTERS
-from termlink.similarity.measures import RAW, WORDS_WITHOUT_LATIN1, Measure
+from termlink.similarity.measures import RAW, SORTED, TEXT, WORDS_WITHOUT_LATIN1, Measure
 
 
 def clean(text: Column | str, measure: Measure) -> Column:
@@ -21,6 +22,15 @@ def clean(text: Column | str, measure: Measure) -> Column:
     return F.trim(F.lower(F.regexp_replace(text, f"[^{WORD_CHARACTERS}]", " ")))
 
 
+def plainest_form(text: Column | str, measure: Measure) -> Column:
+    """The cleaned text without the word order and repeats that the measure ignores. It scores as the text does."""
+    cleaned, views = clean(text, measure), {part.view for part in measure.parts}
+    if measure.cleaning == RAW or TEXT in views or any(part.lengths != (1, math.inf) for part in measure.parts):
+        return cleaned
+    words = F.sort_array(F.array_remove(F.split(cleaned, " "), ""))
+    return F.array_join(words if SORTED in views else F.array_distinct(words), " ")
+
+
 def score(query: Column | str, choice: Column | str, measure: Measure) -> Column:
     """The similarity of two text columns, from 0 to 100. A null scores 0."""
     return score_cleaned(clean(query, measure), clean(choice, measure), measure)

@@ -5,6 +5,7 @@ and ``<side>_words`` (its distinct words), and the sketch's columns take the sam
 """
 
 import math
+from functools import cache
 
 from termlink.functions.sql import string_array
 from termlink.similarity.measures import WORD_SET, Measure
@@ -14,6 +15,8 @@ _EPSILON = 1e-9
 
 # Characters whose counts are compared: eight to a 64-bit word, each counted in unary up to eight.
 _COUNTED = ("abcdefgh", "ijklmnop", "qrstuvwx", "yz012345", "6789")
+# The same characters, roughly from the commonest in names of medicines to the rarest.
+_BY_FREQUENCY = "etaoinsrlm0cdupg5b1fh2vyxz3k46w78j9q"
 
 
 def difference_rate(cutoff: int) -> float:
@@ -21,6 +24,25 @@ def difference_rate(cutoff: int) -> float:
     return 2 * (100.5 - cutoff) / (cutoff - 0.5) + _EPSILON
 
 
+def letter_counts(text: str) -> list[str]:
+    """The SQL for a string's character counts as 64-bit words. An unmatched character changes at most one bit."""
+    count = f"least(octet_length({text}) - octet_length(replace({text}, letter)), 8)"
+    step = f"(bits, letter) -> (bits << 8) | ((1L << {count}) - 1)"
+    return [f"aggregate({string_array(letters)}, 0L, {step})" for letters in _COUNTED]
+
+
+@cache
+def bit_groups(count: int) -> list[list[int]]:
+    """``count`` disjoint masks over ``letter_counts``. Bits are dealt to and fro, so all are about as telling."""
+    masks = [[0] * len(_COUNTED) for _ in range(count)]
+    for word, letters in enumerate(_COUNTED):
+        for byte, letter in enumerate(reversed(letters)):
+            turn, seat = divmod(_BY_FREQUENCY.index(letter), count)
+            for bit in range(8):
+                masks[(bit + (~seat if turn % 2 else seat)) % count][word] |= 1 << 8 * byte + bit
+    return [[bits - (bits >> 63 << 64) for bits in mask] for mask in masks]
+
+
 class Sketch:
     """A pair can reach the cutoff in two ways, and the sketch bounds both.
 
@@ -43,7 +65,7 @@ class Sketch:
         text, words = f"{side}_clean", f"{side}_words"
         # The slack is this string's share of the letters that a pair may leave unmatched.
         sketch = {"length": f"length({text})", "slack": f"length({text}) * {self._unmatched_share}D"}
-        sketch |= {f"counts_{n}": _letter_counts(text, letters) for n, letters in enumerate(_COUNTED)}
+        sketch |= {f"counts_{n}": counts for n, counts in enumerate(letter_counts(text))}
         if self.compares_word_sets:
             letters_in_repeats = f"length(replace({text}, ' ')) - length(array_join({words}, ''))"
             sketch["slack"] += f" + {letters_in_repeats}"
@@ -67,10 +89,5 @@ class Sketch:
         return f"transform(array({spare}), spare -> filter({words}, word -> length(word) + 1 > spare))[0]"
 
 
-def _letter_counts(text: str, letters: str) -> str:
-    count = f"least(octet_length({text}) - octet_length(replace({text}, letter)), 8)"
-    return f"aggregate({string_array(letters)}, 0L, (bits, letter) -> (bits << 8) | ((1L << {count}) - 1))"
-
-
 def _word_bits(words: str) -> str:
     return f"aggregate({words}, 0L, (bits, word) -> bits | (1L << (hash(word) & 63)))"

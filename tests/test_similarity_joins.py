@@ -6,7 +6,10 @@ from functools import cache
 import pytest
 
 from termlink.execution.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from termlink.execution.lineage import checkpoint
+from termlink.operators.ingredients import ingredient_queries, ingredient_text
 from termlink.operators.variants import description_clusters, fuzzy_dedupe
+from termlink.queries.inputs import Inputs
 from termlink.similarity import measures
 from termlink.similarity.index import SimilarityIndex
 from termlink.similarity.join import similarity_join
@@ -91,7 +94,8 @@ def test_a_cutoff_that_partial_scores_can_reach_cannot_be_indexed(spark):
 
 
 @pytest.mark.parametrize(
-    ("name", "k", "cutoff"), [("weighted", 1, 0), ("weighted", 3, 40), ("lite", 5, 71), ("token_sort", 1, 0)]
+    ("name", "k", "cutoff"),
+    [("weighted", 1, 0), ("weighted", 3, 40), ("lite", 5, 71), ("token_sort", 1, 0), ("token_set", 1, 95)],
 )
 def test_top_choices_are_merged_over_many_cells(spark, settings, name, k, cutoff):
     with settings({CELL_ROWS_SETTING: 16}):
@@ -102,6 +106,35 @@ def test_top_choices_are_merged_over_many_cells(spark, settings, name, k, cutoff
     assert_same_rows(found, [(*pair, place) for top in tops for place, pair in enumerate(top, 1)])
 
 
+@pytest.fixture(scope="module")
+def larger(spark, data_root):
+    return Inputs(spark, str(data_root / "sf0.01"))
+
+
+def test_the_index_meets_few_pairs_and_the_approximate_one_fewer_with_high_recall(larger):
+    texts = checkpoint(larger.texts())
+    names = checkpoint(larger.dictionary.current_concepts().select("concept_name").distinct())
+    weighted = SimilarityIndex(names, "concept_name", measures.WEIGHTED, 91)
+    exact, approximate = (
+        SimilarityIndex(names, "concept_name", measures.TOKEN_SORT, 90, approximate=flag) for flag in (False, True)
+    )
+    met, roughly_met = (index.postings_met(texts, "description").count() for index in (weighted, approximate))
+    assert roughly_met < 0.7 * met and met < 0.15 * texts.count() * names.count()
+
+    true_pairs, found = (set(rows_of(index.search(texts, "description"))) for index in (exact, approximate))
+    assert {pair for pair in true_pairs if pair[2] == 100} <= found <= true_pairs
+    assert len(found) >= 0.98 * len(true_pairs)
+
+
+def test_most_texts_never_reach_the_scan(larger, monkeypatch):
+    ingredients, scanned = larger.matcher.ingredients, []
+    scan = ingredients.neighbours._scan
+    monkeypatch.setattr(ingredients.neighbours, "_scan", lambda side, *rest: scanned.append(side) or scan(side, *rest))
+    stripped = ingredient_text(larger.match_texts(), larger.dictionary.stop_words)
+    ingredients.best_ingredients(stripped)
+    assert scanned[0].size < 0.5 * ingredient_queries(stripped).count()
+
+
 def test_without_choices_the_best_is_null(spark):
     neighbours = Neighbours(column(spark, "c", []), "c", measures.WEIGHTED)
     assert rows_of(neighbours.best(column(spark, "q", ["paravex"]), "q")) == [("paravex", None, None)]
