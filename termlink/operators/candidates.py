@@ -26,6 +26,11 @@ def resolve_ties(top: DataFrame, hierarchy: Lookup) -> DataFrame:
     Supplier products are tried first, then generic ones. If neither level settles the tie, every
     column but ``score`` is null. ``hierarchy`` is the dictionary's.
     """
+    return settle_ties(top, hierarchy).select("match_text", "score", "match_id", "id_level", "vtmid", "term")
+
+
+def settle_ties(top: DataFrame, hierarchy: Lookup) -> DataFrame:
+    """``resolve_ties`` with its evidence: the top candidates per level, and the ``tied_level`` that settled it."""
 
     def only(column: str) -> Column:
         number = f"CAST({column} AS bigint)"
@@ -37,13 +42,18 @@ def resolve_ties(top: DataFrame, hierarchy: Lookup) -> DataFrame:
         WHEN vtmid IS NOT NULL THEN struct(vtmid AS match_id, 'VTMID' AS id_level, vtmid, term) END"""
     return (
         hierarchy.view("id_level", "concept_id", "vpid", "vtmid")
-        .join(top, ["id_level", "concept_id"], "left")
+        .join(top, ["id_level", "concept_id"], "left", costly=True)
         .groupBy("match_text", "score", "id_level")
-        .agg(only("concept_id"), only("vpid"), only("vtmid"), F.expr("min(term) AS term"))
+        .agg(only("concept_id"), only("vpid"), only("vtmid"), F.expr("min(term) AS term"), F.expr("count(1) AS tied"))
         .withColumn("settled", F.expr(settled))
         .groupBy("match_text", "score")
-        .agg(F.expr("max_by(settled, id_level = 'APID') FILTER (WHERE settled IS NOT NULL) AS winner"))
-        .select("match_text", "score", "winner.*")
+        .agg(
+            F.expr("max_by(settled, id_level = 'APID') FILTER (WHERE settled IS NOT NULL) AS winner"),
+            F.expr("max_by(id_level, id_level = 'APID') FILTER (WHERE settled IS NOT NULL) AS tied_level"),
+            F.expr("sum(if(id_level = 'APID', tied, 0)) AS top_apids"),
+            F.expr("sum(if(id_level = 'VPID', tied, 0)) AS top_vpids"),
+        )
+        .selectExpr("* EXCEPT (winner)", "winner.*")
     )
 
 

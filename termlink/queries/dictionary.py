@@ -67,6 +67,11 @@ def dictionary_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.where("id_level = 'VPID'").drop("id_level")
 
 
+def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid products with a broken parent link, or with a missing, unusable, repeated or outdated parse."""
+    return dictionary_quality.dictionary_gaps(Inputs(spark, data_dir).dictionary)
+
+
 def signature_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different names that exact matching cannot tell apart."""
     return dictionary_quality.signature_collisions(Inputs(spark, data_dir).dictionary)

@@ -9,6 +9,7 @@ from termlink.execution.parallel import concurrently
 from termlink.operators import candidates, entities, fuzzy
 from termlink.operators.verdicts import DECIDED, first_verdict
 from termlink.queries.inputs import Inputs
+from termlink.reports import explanations
 
 
 def exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,19 @@ def choose_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.choose_candidate(resolve_ties(spark, data_dir))
 
 
+def explain_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each text's best candidates led to a supplier's product, a generic one, a substance or a tie."""
+    inputs = Inputs(spark, data_dir)
+    found, hierarchy = concurrently(spark, lambda: _candidates(inputs), lambda: inputs.dictionary.hierarchy)
+    return explanations.explain_choices(candidates.top_scoring(found), hierarchy)
+
+
+def explain_keyword_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest name, however distant, for each description that the diluent or free-from step rejects."""
+    inputs = Inputs(spark, data_dir)
+    return explanations.explain_keyword_rejects(inputs.matcher.match(inputs.descriptions()), inputs.dictionary)
+
+
 def best_concept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most similar concept of each level."""
     inputs = Inputs(spark, data_dir)

@@ -5,6 +5,7 @@ import warnings
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlink.execution.joins import Lookup
 from termlink.functions.tokens import distinct_matches
 from termlink.operators.dictionary import Dictionary
 from termlink.operators.exact import name_signatures
@@ -44,6 +45,35 @@ def check_dictionary(duplicates: DataFrame, stop: bool = False) -> bool:
     return not groups
 
 
+def dictionary_gaps(dictionary: Dictionary) -> DataFrame:
+    """One row for each valid product and each ``fault`` of its parent link or its parse, which weaken matching."""
+    key = ["id_level", "concept_id"]
+    parents = dictionary.entries.where("id_level != 'APID'").selectExpr(
+        "if(id_level = 'VTMID', 'VPID', 'APID') AS id_level", "concept_id AS parent_id", "valid AS parent_valid"
+    )
+    parsed = dictionary.tables["parsed_products"].select(*key).distinct().withColumn("parsed", F.lit(True))
+    usable = dictionary.parsed_concepts().groupBy(*key).agg(
+        F.expr("count(1) AS usable"), F.expr("min(lower(term)) AS first_term"), F.expr("max(lower(term)) AS last_term")
+    )
+    faults = {
+        "parent_missing": "parent_id IS NOT NULL AND parent_valid IS NULL",
+        "parent_invalid": "NOT parent_valid",
+        "unparsed": "parsed IS NULL",
+        "parse_unusable": "parsed AND usable IS NULL",
+        "parse_repeated": "usable > 1",
+        "parse_stale": "first_term != concept_name OR last_term != concept_name",
+    }
+    found = ", ".join(f"if({condition}, '{fault}', NULL)" for fault, condition in faults.items())
+    products = dictionary.entries.where("valid AND id_level != 'VTMID'")
+    return (
+        Lookup(parents)
+        .join(products, ["id_level", "parent_id"], "left")
+        .join(parsed, key, "left")
+        .join(usable, key, "left")
+        .selectExpr(*key, f"explode(array_compact(array({found}))) AS fault", "concept_name")
+    )
+
+
 def signature_collisions(dictionary: Dictionary) -> DataFrame:
     """Signatures shared by different names, which exact matching cannot tell apart."""
     return (
