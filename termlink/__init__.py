@@ -8,13 +8,14 @@ from termlink.operators.dictionary import Dictionary
 from termlink.plans.matcher import Matcher
 from termlink.rules import Gates, Rules
 from termlink.sources.feeds import adapt_feed, read_feeds
-from termlink.sources.store import Store
+from termlink.sources.store import CatalogStore, Store
 from termlink.sources.tables import CatalogDatabase, ParquetFolder
 from termlink.version import VERSION
 
 __all__ = [
     "VERSION",
     "CatalogDatabase",
+    "CatalogStore",
     "Dictionary",
     "Gates",
     "Matcher",

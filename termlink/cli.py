@@ -3,29 +3,33 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termlink.execution.session import build_session
 from termlink.operators.dictionary import Dictionary
-from termlink.operators.queue import DEFAULT_BATCH_SIZE, runnable_submissions
-from termlink.plans import evaluation, maintenance, runs, stages
+from termlink.operators.queue import DEFAULT_BATCH_SIZE
+from termlink.plans import evaluation, maintenance, migration, repair, runs, stages
 from termlink.plans.matcher import Matcher
 from termlink.queries.registry import available_queries
 from termlink.reports.usage import code_prescriptions
-from termlink.sources.feeds import FEEDS, adapt_feed, read_feeds, read_submission_tables
-from termlink.sources.schemas import SUBMISSION_KEY
-from termlink.sources.store import Store
+from termlink.sources.feeds import FEEDS, adapt_feed, open_deliveries, read_feeds
+from termlink.sources.store import CatalogStore, Store
 from termlink.sources.tables import CatalogDatabase, ParquetFolder, Tables
 from termlink.streaming.matching import start_matching
 from termlink.streaming.plumbing import arriving
 from termlink.version import VERSION
 
 _OPTIONS = {
-    "--store": {"required": True, "help": "where the result tables and the work log are kept"},
+    "--data": {"help": "a folder with one <table>.parquet per input table"},
+    "--database": {"help": "a catalog database with the input tables"},
+    "--store": {"help": "the folder that keeps the result tables and the work log"},
+    "--store-database": {"help": "a catalog database that keeps them as named tables"},
     "--feeds": {"nargs": "+", "default": FEEDS, "help": "the tables with submitted rows"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "the most descriptions that one run decides"},
+    "--at-most": {"type": int, "help": "decide no more descriptions than this; by default all are decided"},
+    "--report-only": {"action": "store_true", "help": "list the faults and change nothing"},
     "--version-id": {"default": VERSION, "help": "the version stamped on stored matches"},
     "--table-per-submission": {"action": "store_true", "help": "read tables named <dataset_id>_<submission_id>"},
     "--overwrite": {"action": "store_true", "help": "empty the tables that exist"},
@@ -33,18 +37,20 @@ _OPTIONS = {
     "--unfinished-runs": {"type": int, "default": 2, "help": "how many runs must have failed on a request"},
     "--interval": {"help": "keep running and look for files this often, e.g. '10 minutes'"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
-    "--output-table": {"metavar": "DATABASE.TABLE", "help": "write the result to this new catalog table instead"},
+    "--output-table": {"metavar": "DATABASE.TABLE", "help": "write the result to this catalog table instead"},
+    "--if-exists": {"choices": ("fail", "append", "overwrite"), "default": "fail", "help": "for --output-table"},
     "table": {"help": "the name of an input table"},
     "log": {"choices": ("requests", "responses", "reviewed_matches")},
     "folder": {"help": "where the feed's Parquet files arrive"},
     "name": {"choices": sorted(available_queries()), "metavar": "name", "help": "see the list command"},
 }
-_INPUTS = "--data or --database"
-_OUTPUT = ("--output", "--output-table")
-_RUN = (_INPUTS, "--store", "--version-id")
+# Of the options in a list, exactly one must be given.
+_INPUTS, _STORE = ["--data", "--database"], ["--store", "--store-database"]
+_OUTPUT = ("--output", "--output-table", "--if-exists")
+_RUN = (_INPUTS, _STORE, "--version-id", "--stop-on-duplicates")
 
 
-def _takes(*options: str) -> Callable:
+def _takes(*options: str | list[str]) -> Callable:
     def declare(command: Callable) -> Callable:
         command.options = options
         return command
@@ -70,45 +76,41 @@ class Commands:
 
     @cached_property
     def store(self) -> Store:
+        if self.args.store_database:
+            return CatalogStore(self.spark, self.args.store_database)
         return Store(self.spark, self.args.store)
 
     @cached_property
     def matcher(self) -> Matcher:
-        return Matcher(Dictionary(self.tables))
+        return Matcher(Dictionary(self.tables), stop_if_unfit=self.args.stop_on_duplicates)
 
     @cached_property
     def rows(self) -> DataFrame:
         return read_feeds(self.tables, self.args.feeds)
 
     @cached_property
-    def queued(self) -> DataFrame:
-        """The rows of every feed with a waiting request. A request without rows would count as finished."""
-        waiting = runnable_submissions(self.store.requests.read(), self.store.responses.read())
-        if waiting.isEmpty():
-            return adapt_feed(self.spark.sql("SELECT '' AS description LIMIT 0"), "nothing waiting")
-        if self.args.table_per_submission:
-            return read_submission_tables(self.tables, waiting.select(*SUBMISSION_KEY).toLocalIterator())
-        return read_feeds(self.tables, [row.dataset_id for row in waiting.select("dataset_id").distinct().collect()])
-
-    @_takes("--store", "--overwrite")
+    def queued(self) -> runs.Deliveries:
+        return partial(open_deliveries, self.tables, table_per_submission=self.args.table_per_submission)
+
+    @_takes(_STORE, "--overwrite")
     def set_up(self):
         """Create the store's tables, upgrade earlier layouts and apply a replacement that is ready."""
         if self.args.overwrite:
             self.store.set_up(overwrite=True)
         else:
-            maintenance.migrate_store(self.store)
+            migration.migrate_store(self.store)
             maintenance.Replacement(self.store).apply()
         return maintenance.describe_store(self.store)
 
-    @_takes("log", _INPUTS, "--store")
+    @_takes("log", _INPUTS, _STORE)
     def load(self):
         """Append new requests, responses or reviews to the store."""
         self.store.load(**{self.args.log: self.tables[self.args.log]})
 
-    @_takes(*_RUN, "--feeds", "--stop-on-duplicates")
+    @_takes(*_RUN, "--feeds")
     def match(self):
         """Decide every description of the feeds that the store lacks."""
-        return runs.match_all(self.rows, self.store, self.matcher, self.args.version_id, self.args.stop_on_duplicates)
+        return runs.match_all(self.rows, self.store, self.matcher, self.args.version_id)
 
     @_takes(*_RUN, "--table-per-submission", "--batch-size")
     def next_batch(self):
@@ -125,13 +127,12 @@ class Commands:
         """Finish the requests that an earlier run started but did not complete."""
         stages.resume_stalled(self.queued, self.store, self.matcher, self.args.version_id)
 
-    @_takes("table", *_RUN, "--batch-size")
+    @_takes("table", *_RUN, "--at-most")
     def adhoc(self):
         """Match one table outside the queue, into result tables of its own."""
         name = self.args.table
-        return runs.run_adhoc(
-            self.tables[name], name, self.store, self.matcher, self.args.batch_size, self.args.version_id
-        )
+        table = self.tables[name]
+        return runs.run_adhoc(table, name, self.store, self.matcher, self.args.at_most, self.args.version_id)
 
     @_takes("table", "folder", *_RUN, "--interval")
     def stream(self):
@@ -139,7 +140,7 @@ class Commands:
         rows = adapt_feed(arriving(self.spark, self.args.folder, self.args.table), self.args.table)
         start_matching(rows, self.store, self.matcher, self.args.version_id, self.args.interval).awaitTermination()
 
-    @_takes("--store", *_OUTPUT)
+    @_takes(_STORE, *_OUTPUT)
     def apply_reviews(self):
         """Move the matches that experts have forbidden to the reject table."""
         return maintenance.apply_reviews(self.store)
@@ -149,39 +150,51 @@ class Commands:
         """Match everything again after a dictionary release and list what changed."""
         return maintenance.rebuild_store(self.store, self.matcher, self.args.version_id)
 
-    @_takes("--store", "--unfinished-runs")
+    @_takes(*_RUN, "--feeds", "--report-only", *_OUTPUT)
+    def repair(self):
+        """Decide again the descriptions that the store has lost, holds twice or maps to a withdrawn concept."""
+        if self.args.report_only:
+            return repair.find_faults(self.rows, self.store, self.matcher.dictionary)
+        return repair.repair_store(self.rows, self.store, self.matcher, self.args.version_id)
+
+    @_takes(_STORE, "--unfinished-runs")
     def skip_stuck(self):
         """Set aside the requests on which runs keep failing."""
         return maintenance.set_aside(self.store, maintenance.stuck_submissions(self.store, self.args.unfinished_runs))
 
-    @_takes("--store")
+    @_takes(_STORE)
     def put_back(self):
         """Return all requests that were set aside to the queue."""
         maintenance.put_back(self.store)
 
-    @_takes("--store")
+    @_takes(_STORE)
     def compact(self):
         """Merge each table's many small batches."""
         for table in self.store.tables.values():
             table.compact()
 
-    @_takes("--store", *_OUTPUT)
+    @_takes(["--store"])
+    def superseded(self):
+        """List the folders that hold no current row, which may be removed while no job runs."""
+        return "\n".join(folder for table in self.store.tables.values() for folder in table.superseded())
+
+    @_takes(_STORE, *_OUTPUT)
     def outcomes(self):
         """List every stored description with its concept or its reason."""
         return self.store.outcomes()
 
-    @_takes(_INPUTS, "--store", "--feeds", *_OUTPUT)
+    @_takes(_INPUTS, _STORE, "--feeds", *_OUTPUT)
     def code(self):
         """Attach the stored outcomes to every prescription row."""
         return code_prescriptions(self.rows, self.store.outcomes())
 
-    @_takes(_INPUTS, "--store", *_OUTPUT)
+    @_takes(_INPUTS, _STORE, *_OUTPUT)
     def accuracy(self):
         """Compare the stored matches with the ground_truth table and record the counts under the latest run."""
         latest_run = str(int(self.store.next_run_id()) - 1)
         return evaluation.record_accuracy(self.store, self.tables["ground_truth"], self.matcher.dictionary, latest_run)
 
-    @_takes("name", "--data", *_OUTPUT)
+    @_takes("name", ["--data"], *_OUTPUT)
     def query(self):
         """Run one of the ready-made jobs."""
         return available_queries()[self.args.name](self.spark, self.args.data)
@@ -197,19 +210,16 @@ def build_parser() -> argparse.ArgumentParser:
         "termlink", description="Link free-text medicine descriptions to dictionary concepts."
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    folder_help = "a folder with one <table>.parquet per input table"
     for name, method in vars(Commands).items():
         if not hasattr(method, "options"):
             continue
         command = commands.add_parser(name.replace("_", "-"), help=method.__doc__, description=method.__doc__)
-        command.set_defaults(run=method, output=None, output_table=None)
+        command.set_defaults(run=method, output=None, output_table=None, store_database=None, stop_on_duplicates=False)
         for option in method.options:
-            if option == _INPUTS:
-                source = command.add_mutually_exclusive_group(required=True)
-                source.add_argument("--data", help=folder_help)
-                source.add_argument("--database", help="a catalog database with the input tables")
-            elif option == "--data":
-                command.add_argument(option, required=True, help=folder_help)
+            if isinstance(option, list):
+                alternatives = command.add_mutually_exclusive_group(required=True)
+                for alternative in option:
+                    alternatives.add_argument(alternative, **_OPTIONS[alternative])
             else:
                 command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -226,6 +236,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.output)
     elif args.output_table:
         database, _, name = args.output_table.rpartition(".")
-        CatalogDatabase(result.sparkSession, database or "default").save(name, result)
+        tables = CatalogDatabase(result.sparkSession, database or "default")
+        if args.if_exists == "append":
+            tables.append(name, result)
+        else:
+            tables.save(name, result, overwrite=args.if_exists == "overwrite")
     else:
         result.show(50, truncate=60)

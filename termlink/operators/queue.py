@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup
-from termlink.execution.lineage import checkpoint_and_measure
+from termlink.execution.lineage import checkpoint, checkpoint_and_measure
 from termlink.execution.ordering import running_sums
 from termlink.functions.sql import string_array
 from termlink.operators.descriptions import with_description
@@ -83,16 +83,22 @@ def submission_rows(rows: DataFrame, submissions: DataFrame) -> DataFrame:
     return wanted.join(in_range, SUBMISSION_KEY, "left_semi")
 
 
+def description_progress(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every description, and whether a ``finished`` submission has brought it.
+
+    If the finished submissions are too many to broadcast, only each submission's distinct spellings are
+    shuffled to meet them. Only distinct spellings are lower-cased.
+    """
+    finished = Lookup(finished_submissions(responses).selectExpr("*", "true AS finished"))
+    delivered = rows.where("raw_text IS NOT NULL").select(*SUBMISSION_KEY, "raw_text", "raw_form")
+    flagged = finished.join(delivered if finished.small else checkpoint(delivered.distinct()), SUBMISSION_KEY, "left")
+    spellings = flagged.groupBy("raw_text", "raw_form").agg(F.expr("count(finished) > 0 AS finished"))
+    return with_description(spellings).groupBy(*DESCRIPTION_KEY).agg(F.expr("bool_or(finished) AS finished"))
+
+
 def unseen_descriptions(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """The descriptions that no finished submission has brought, found in one scan of the feeds."""
-    finished = Lookup(finished_submissions(responses).selectExpr("*", "true AS finished"))
-    return (
-        finished.join(with_description(rows.where("raw_text IS NOT NULL")), SUBMISSION_KEY, "left")
-        .groupBy(*DESCRIPTION_KEY)
-        .agg(F.expr("count(finished) AS finished_rows"))
-        .where("finished_rows = 0")
-        .drop("finished_rows")
-    )
+    return description_progress(rows, responses).where("NOT finished").drop("finished")
 
 
 def cut_into_batches(descriptions: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:

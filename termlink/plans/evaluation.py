@@ -8,7 +8,8 @@ from termlink.operators.dictionary import Dictionary
 from termlink.operators.catalog import concept_catalog
 from termlink.plans.runs import stamped
 from termlink.reports.accuracy import accuracy_summary, baseline_accuracy, join_ground_truth
-from termlink.sources.store import Store, StoredTable
+from termlink.sources.result_tables import StoredTable
+from termlink.sources.store import Store
 
 
 def record_accuracy(store: Store, truth: DataFrame, dictionary: Dictionary, run_id: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Jobs that change what a store already holds. Each can be repeated after a failure."""
 
-from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -10,23 +9,27 @@ from termlink.execution.joins import null_safe_join
 from termlink.execution.lineage import checkpoint, checkpoint_and_count
 from termlink.execution.parallel import concurrently
 from termlink.operators import queue
+from termlink.operators.descriptions import distinct_descriptions
 from termlink.operators.reviews import MAPPING_KEY, VETO_REASON, forbidden_mappings
 from termlink.plans.matcher import Matcher
 from termlink.plans.runs import log_status, split_outcomes, stamped
 from termlink.sources.schemas import DESCRIPTION_KEY, SUBMISSION_KEY
-from termlink.sources.store import Store, StoredTable
+from termlink.sources.store import Store
 from termlink.version import VERSION
 
 # The life of a replacement for the match and reject tables.
 BUILDING, READY, APPLIED = "building", "ready", "applied"
 
+_DECISION = (*DESCRIPTION_KEY, "match_id", "reason")
 
-def apply_reviews(store: Store) -> DataFrame:
+
+def apply_reviews(store: Store, run_id: str | None = None) -> DataFrame:
     """Moves the matches that the store's reviews forbid to the reject table, and returns them.
 
     Rejects are written first, so an interruption leaves a description in both tables rather than
-    in neither, and the next call removes the match.
+    in neither, and the next call removes the match. They get ``run_id``, by default the next one.
     """
+    store.finish_replacing()
     matches = store.matches.read()
     vetoed = null_safe_join(matches, forbidden_mappings(store.reviews.read()), MAPPING_KEY, "left_semi")
     moved, count = checkpoint_and_count(
@@ -34,38 +37,46 @@ def apply_reviews(store: Store) -> DataFrame:
     )
     if count:
         not_yet_rejected = null_safe_join(moved, store.rejects.read(), DESCRIPTION_KEY, "left_anti")
-        store.rejects.append(stamped(not_yet_rejected, store.rejects, store.next_run_id()))
+        store.rejects.append(stamped(not_yet_rejected, store.rejects, run_id or store.next_run_id()))
         store.matches.replace(null_safe_join(matches, moved, DESCRIPTION_KEY, "left_anti"))
     return moved
 
 
 class Replacement:
-    """New match and reject tables, built beside the live ones and swapped in only when complete."""
+    """New match and reject tables, built beside the live ones and swapped in together when complete."""
 
     def __init__(self, live: Store):
         self._live = live
-        self.staged = Store(live.spark, f"{live.location}/replacement")
+        self.staged = Store(live.spark, f"{live.location}/replacement{live.suffix}")
         self._status = self.staged.table("status", "status string")
+        self._before = self.staged.table("before", ", ".join(f"{name} string" for name in _DECISION))
 
     @property
     def status(self) -> str | None:
         row = self._status.read().first()
         return row and row.status
 
-    def build(self, matcher: Matcher, version: str = VERSION) -> None:
-        """Decides every stored description again with ``matcher``'s dictionary."""
+    def build(self, matcher: Matcher, version: str = VERSION, rows: DataFrame | None = None) -> None:
+        """Decides every stored description, and any of adapted ``rows``, with ``matcher``'s dictionary."""
+        matcher.check_dictionary()
         self._mark(BUILDING)
-        descriptions = self._live.outcomes().select(*DESCRIPTION_KEY).distinct()
-        outcomes = matcher.match(descriptions, self._live.reviews.read())
+        live = self._live.outcomes().select(*_DECISION)
+        descriptions = live.select(*DESCRIPTION_KEY)
+        if rows is not None:
+            descriptions = descriptions.union(distinct_descriptions(rows).select(*DESCRIPTION_KEY))
+        outcomes = matcher.match(descriptions.distinct(), self._live.reviews.read())
         parts = split_outcomes(outcomes, self.staged, self._live.next_run_id(), version)
-        concurrently(self._live.spark, *(partial(table.replace, rows) for table, rows in parts.items()))
+        # What an interrupted rebuild had noted still counts as the old decision, whatever it swapped in.
+        noted = self._before.read()
+        parts[self._before] = noted.union(null_safe_join(live, noted, DESCRIPTION_KEY, "left_anti"))
+        concurrently(self._live.spark, *(partial(table.replace, part) for table, part in parts.items()))
         self._mark(READY)
 
     def changes(self) -> DataFrame:
         """The descriptions whose concept or reason the replacement changes, and how."""
         old, new = (
-            store.outcomes().selectExpr(*DESCRIPTION_KEY, f"match_id AS {side}_match_id", f"reason AS {side}_reason")
-            for side, store in (("old", self._live), ("new", self.staged))
+            decisions.selectExpr(*DESCRIPTION_KEY, f"match_id AS {side}_match_id", f"reason AS {side}_reason")
+            for side, decisions in (("old", self._before.read()), ("new", self.staged.outcomes()))
         )
         return (
             null_safe_join(old, new, DESCRIPTION_KEY)
@@ -89,55 +100,27 @@ class Replacement:
             return False
         if not self.staged.unseen(self._live.outcomes()).isEmpty():
             raise RuntimeError("Descriptions were stored after the replacement was built; build it again")
-        concurrently(
-            self._live.spark,
-            lambda: self._live.matches.replace(self.staged.matches.read()),
-            lambda: self._live.rejects.replace(self.staged.rejects.read()),
-        )
+        self._live.replace_outcomes(self.staged.matches.read(), self.staged.rejects.read())
         self._mark(APPLIED)
+        self._before.drop()
         return True
 
     def _mark(self, status: str) -> None:
         self._status.replace(self._live.spark.sql(f"SELECT '{status}' AS status"))
 
 
-def rebuild_store(store: Store, matcher: Matcher, version: str = VERSION) -> DataFrame:
-    """Matches everything again after a dictionary release, and returns the decisions that changed."""
+def rebuild_store(store: Store, matcher: Matcher, version: str = VERSION, rows: DataFrame | None = None) -> DataFrame:
+    """Matches everything again after a dictionary release, and returns the decisions that changed.
+
+    After a failure at any point, running it again gives the same store and the same full list.
+    """
     replacement = Replacement(store)
-    replacement.build(matcher, version)
+    replacement.build(matcher, version, rows)
     changes = replacement.changes()
     replacement.apply()
     return changes
 
 
-def migrate_store(store: Store, renamed: Mapping[str, str] | None = None) -> list[str]:
-    """Rewrites tables of an earlier layout in the current one, creates missing ones and names those rewritten.
-
-    ``renamed`` maps earlier column names to current ones. New columns are null. Nothing may be
-    lost: a column without a place, or a value that its new type cannot hold, stops the migration.
-    """
-    existing = {name: table for name, table in store.tables.items() if table.exists()}
-    changed = concurrently(store.spark, *(partial(_migrate_table, table, renamed or {}) for table in existing.values()))
-    store.set_up()
-    return [name for name, was_changed in zip(existing, changed) if was_changed]
-
-
-def _migrate_table(table: StoredTable, renamed: Mapping[str, str]) -> bool:
-    rows = table.read_as_stored()
-    if rows.schema.simpleString() == table.schema.simpleString():
-        return False
-    rows = rows.withColumnsRenamed({old: new for old, new in renamed.items() if old not in table.schema.names})
-    if unplaced := set(rows.columns) - set(table.schema.names):
-        raise ValueError(f"{table.path} has columns that the current layout lacks: {sorted(unplaced)}")
-    sources = {name: name if name in rows.columns else "NULL" for name in table.schema.names}
-    converted = {f.name: f"try_cast({sources[f.name]} AS {f.dataType.simpleString()})" for f in table.schema}
-    lossy = " OR ".join(f"{name} IS NOT NULL AND {converted[name]} IS NULL" for name in rows.columns)
-    if not rows.where(lossy).isEmpty():
-        raise ValueError(f"{table.path} has values that the current column types cannot hold")
-    table.replace(rows.selectExpr(*(f"{value} AS {name}" for name, value in converted.items())))
-    return True
-
-
 def describe_store(store: Store) -> DataFrame:
     """One row per stored column, as found in the files, with its table's ``row_count``."""
 

@@ -17,6 +17,7 @@ from termlink.operators.exact import ExactMatcher
 from termlink.operators.ingredients import IngredientMatcher
 from termlink.operators.reviews import veto_matches
 from termlink.operators.verdicts import DECIDED, UNDECIDED, first_verdict
+from termlink.reports import dictionary_quality
 from termlink.sources.schemas import DESCRIPTION_KEY, OUTCOME, VERDICT
 
 
@@ -48,10 +49,23 @@ class Matcher:
     """Decides descriptions against one dictionary.
 
     Each index is built on first use and kept, so reuse one matcher for all batches of a release.
+    With ``stop_if_unfit``, no run stores a decision if valid concepts of the release repeat a name.
     """
 
-    def __init__(self, dictionary: Dictionary):
-        self.dictionary, self.rules = dictionary, dictionary.rules
+    def __init__(self, dictionary: Dictionary, stop_if_unfit: bool = False):
+        self.dictionary, self.rules, self.stop_if_unfit = dictionary, dictionary.rules, stop_if_unfit
+
+    def check_dictionary(self) -> bool:
+        """Whether the release is fit. If not, this raises every time with ``stop_if_unfit``, or else warns once."""
+        return self._fit
+
+    @built_once
+    def _fit(self) -> bool:
+        return dictionary_quality.check_dictionary(self.duplicate_names, self.stop_if_unfit)
+
+    @built_once
+    def duplicate_names(self) -> DataFrame:
+        return checkpoint(dictionary_quality.duplicate_names(self.dictionary))
 
     @built_once
     def exact(self) -> ExactMatcher:
@@ -76,7 +90,7 @@ class Matcher:
             lambda: self.exact,
             lambda: self.entities,
             lambda: self.names,
-            lambda: self.ingredients,
+            lambda: self.ingredients.neighbours.index,
             lambda: (self.dictionary.name_changes, self.dictionary.dose_forms, self.dictionary.stop_words),
         )
 
@@ -117,7 +131,7 @@ class Matcher:
             "id_level", "concept_id AS match_id", "reported_id", "reported_level", "match_term"
         )
         outcomes = (
-            reported.join(decided, ["id_level", "match_id"], "left")
+            reported.join(decided, ["id_level", "match_id"], "left", costly=True)
             .withColumns(
                 {
                     "match_id": F.expr("coalesce(reported_id, match_id)"),

@@ -4,6 +4,7 @@ A stored description is never decided again, and "success" is logged only after
 written. So after a failure at any point, running the same job again completes it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -14,14 +15,17 @@ from termlink.execution.lineage import checkpoint_and_count
 from termlink.execution.parallel import concurrently
 from termlink.functions.sql import quote
 from termlink.operators import queue
-from termlink.operators.descriptions import checked_descriptions, with_description
+from termlink.operators.descriptions import checked_descriptions
 from termlink.plans.matcher import Matcher
-from termlink.reports.dictionary_quality import check_dictionary, duplicate_names
 from termlink.sources.feeds import adapt_feed
+from termlink.sources.result_tables import StoredTable, refuse_known_keys
 from termlink.sources.schemas import DESCRIPTION_KEY, SUBMISSION_KEY
-from termlink.sources.store import Store, StoredTable, refuse_known_keys
+from termlink.sources.store import Store
 from termlink.version import VERSION
 
+# Adapted feed rows, or a function that opens only the tables which hold some given submissions.
+Deliveries = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -55,6 +59,7 @@ def split_outcomes(
 
 def publish(outcomes: DataFrame, store: Store, run_id: str, version: str = VERSION) -> None:
     """Appends matches and rejects, or nothing if a description is repeated or is in either table already."""
+    store.finish_replacing()
     refuse_known_keys(outcomes, store.outcomes(), DESCRIPTION_KEY)
     parts = split_outcomes(outcomes, store, run_id, version)
     concurrently(store.spark, *(partial(table.append, rows) for table, rows in parts.items()))
@@ -67,19 +72,23 @@ def log_status(store: Store, submissions: DataFrame, status: str) -> None:
     )
 
 
-def match_all(
-    rows: DataFrame, store: Store, matcher: Matcher, version: str = VERSION, stop_on_duplicates: bool = False
-) -> RunReport:
-    """Reports duplicate dictionary names, then decides all descriptions of adapted ``rows`` that the store lacks.
+def delivered_rows(deliveries: Deliveries, submissions: DataFrame) -> DataFrame:
+    """The adapted rows of ``submissions``."""
+    rows = deliveries if isinstance(deliveries, DataFrame) else deliveries(submissions)
+    return queue.submission_rows(rows, submissions)
+
 
-    The report replaces the store's ``dictionary_duplicates`` table.
+def match_all(rows: DataFrame, store: Store, matcher: Matcher, version: str = VERSION) -> RunReport:
+    """Decides all descriptions of adapted ``rows`` that the store lacks.
+
+    It also replaces the store's ``dictionary_duplicates`` report, even if those stop the run.
     """
-    with matcher.warming_up(store.spark):
-        duplicates = duplicate_names(matcher.dictionary)
-        report = store.table("dictionary_duplicates", duplicates.schema)
-        report.replace(duplicates)
-        check_dictionary(report.read(), stop=stop_on_duplicates)
-        return run_batch(rows, store, matcher, version=version)
+
+    def report() -> None:
+        duplicates = matcher.duplicate_names
+        store.table("dictionary_duplicates", duplicates.schema).replace(duplicates)
+
+    return concurrently(store.spark, report, lambda: run_batch(rows, store, matcher, version=version))[1]
 
 
 def run_batch(
@@ -89,65 +98,58 @@ def run_batch(
     batch_size: int | None = None,
     version: str = VERSION,
     submissions: DataFrame | None = None,
+    run_id: str | None = None,
 ) -> RunReport:
     """Decides and stores the first ``batch_size`` unseen descriptions of ``rows``, or all of them.
 
-    The store's reviews veto matches. The start and the end are logged for each of ``submissions``.
+    The dictionary is checked before anything is written, and the store's reviews veto matches. The start
+    and the end are logged for each of ``submissions``. Without a ``run_id`` the run takes the next one.
     """
 
     def log(status: str) -> None:
         if submissions is not None:
             log_status(store, submissions, status)
 
+    if matcher.stop_if_unfit:
+        matcher.check_dictionary()
     with matcher.warming_up(store.spark):
-        (batch, unseen_count), run_id = concurrently(
-            store.spark, lambda: checkpoint_and_count(store.unseen(checked_descriptions(rows))), store.next_run_id
+        (batch, unseen_count), stamp, _ = concurrently(
+            store.spark,
+            lambda: checkpoint_and_count(store.unseen(checked_descriptions(rows))),
+            lambda: run_id or store.next_run_id(),
+            matcher.check_dictionary,
         )
         final = batch_size is None or unseen_count <= batch_size
         if not final:
             batch = queue.cut_into_batches(batch, batch_size).where("batch_no = 1")
         log(queue.RUNNING_FINAL if final else queue.RUNNING)
         if unseen_count:
-            publish(matcher.match(batch.select(*DESCRIPTION_KEY), store.reviews.read()), store, run_id, version)
+            publish(matcher.match(batch.select(*DESCRIPTION_KEY), store.reviews.read()), store, stamp, version)
     log(queue.SUCCESS if final else queue.PROCESSING)
-    return RunReport(run_id, unseen_count if final else batch_size, final)
+    return RunReport(stamp, unseen_count if final else batch_size, final)
 
 
 def run_next_batch(
-    rows: DataFrame, store: Store, matcher: Matcher, batch_size: int = queue.DEFAULT_BATCH_SIZE, version: str = VERSION
+    rows: Deliveries, store: Store, matcher: Matcher, batch_size: int = queue.DEFAULT_BATCH_SIZE, version: str = VERSION
 ) -> RunReport | None:
     """One run over the oldest pending requests that fit a batch, or None if none is waiting."""
     if batch_size < 1:
         raise ValueError("The batch size must be at least 1")
+    matcher.check_dictionary()
     waiting = queue.runnable_submissions(store.requests.read(), store.responses.read())
     submissions, count = checkpoint_and_count(queue.pack_submissions(waiting, batch_size))
     if not count:
         return None
-    return run_batch(queue.submission_rows(rows, submissions), store, matcher, batch_size, version, submissions)
+    return run_batch(delivered_rows(rows, submissions), store, matcher, batch_size, version, submissions)
 
 
 def drain_queue(
-    rows: DataFrame, store: Store, matcher: Matcher, batch_size: int = queue.DEFAULT_BATCH_SIZE, version: str = VERSION
+    rows: Deliveries, store: Store, matcher: Matcher, batch_size: int = queue.DEFAULT_BATCH_SIZE, version: str = VERSION
 ) -> list[RunReport]:
-    """Repeats ``run_next_batch`` until every request has succeeded or is set aside."""
-    measure_unsized_requests(rows, store)
+    """Repeats ``run_next_batch`` until every request has succeeded or is set aside. Requests are only read."""
     return list(iter(lambda: run_next_batch(rows, store, matcher, batch_size, version), None))
 
 
-def measure_unsized_requests(rows: DataFrame, store: Store) -> None:
-    """Requests again, with their counted size, those pending without one. Each would need a run to itself."""
-    pending = queue.pending_submissions(store.requests.read(), store.responses.read())
-    unsized, count = checkpoint_and_count(pending.where("distinct_records IS NULL").select(*SUBMISSION_KEY))
-    if count:
-        described = with_description(queue.submission_rows(rows.where("raw_text IS NOT NULL"), unsized))
-        sizes = described.select(*SUBMISSION_KEY, *DESCRIPTION_KEY).distinct().groupBy(*SUBMISSION_KEY).count()
-        store.requests.append(
-            unsized.join(sizes, list(SUBMISSION_KEY), "left").selectExpr(
-                *SUBMISSION_KEY, "coalesce(`count`, 0) AS distinct_records", "CAST(NULL AS date) AS submission_date"
-            )
-        )
-
-
 def backfill(rows: DataFrame, store: Store, matcher: Matcher, version: str = VERSION) -> RunReport:
     """Decides the submissions that the work log already calls finished, for a store that adopts an older log."""
     finished = queue.finished_submissions(store.responses.read())
@@ -156,7 +158,7 @@ def backfill(rows: DataFrame, store: Store, matcher: Matcher, version: str = VER
 
 def adhoc_store(store: Store, table_name: str) -> Store:
     """The same store with the match and reject tables that belong to one named input table."""
-    return Store(store.spark, store.location, suffix=f"_{table_name}")
+    return store.with_suffix(f"_{table_name}")
 
 
 def run_adhoc(

@@ -7,14 +7,14 @@ finds them; matches are published only at the end. A new run replaces the stage
 
 from pyspark.sql import DataFrame
 
-from termlink.execution.joins import null_safe_join
+from termlink.execution.joins import Lookup, null_safe_join
 from termlink.execution.lineage import checkpoint, checkpoint_and_count
 from termlink.execution.parallel import concurrently, spread
 from termlink.operators import queue
 from termlink.operators.descriptions import checked_descriptions, preprocess
 from termlink.operators.verdicts import UNDECIDED
 from termlink.plans.matcher import Matcher, reconciled
-from termlink.plans.runs import log_status, publish, stamped
+from termlink.plans.runs import Deliveries, delivered_rows, log_status, publish, stamped
 from termlink.sources.schemas import DESCRIPTION_KEY, VERDICT
 from termlink.sources.store import Store
 from termlink.version import VERSION
@@ -30,16 +30,19 @@ class StagedRun:
 
     def __init__(self, store: Store, matcher: Matcher, run_id: str, version: str = VERSION):
         self._store, self._matcher, self._run_id, self._version = store, matcher, run_id, version
-        self.prepared = store.table("stage_prepared", f"{_KEY}, base_text string, match_text string")
-        self.unmatched = store.table("stage_unmatched", f"{_KEY}, match_text string")
-        self.candidates = store.table(
+        self.prepared = store.working_table("stage_prepared", f"{_KEY}, base_text string, match_text string")
+        self.unmatched = store.working_table("stage_unmatched", f"{_KEY}, match_text string")
+        self.candidates = store.working_table(
             "stage_candidates", f"{_KEY}, match_text string, id_level string, concept_id string, term string"
         )
-        self.matches = store.table("stage_matches", f"{_KEY}, match_id string, id_level string, match_level string")
+        self.matches = store.working_table(
+            "stage_matches", f"{_KEY}, match_id string, id_level string, match_level string"
+        )
 
     @classmethod
     def start(cls, store: Store, matcher: Matcher, submissions: DataFrame, version: str = VERSION) -> "StagedRun":
         """Takes the next run id and logs that ``submissions`` are under way."""
+        matcher.check_dictionary()
         log_status(store, submissions, queue.RUNNING_FINAL)
         return cls(store, matcher, store.next_run_id(), version)
 
@@ -64,13 +67,10 @@ class StagedRun:
     def entity(self) -> DataFrame:
         """Also stores the candidates of each description that stays open, or one null candidate."""
         entities, descriptions = self._matcher.entities, self.unmatched.read()
-        by_text = checkpoint(entities.decide(descriptions.select("match_text").distinct()))
-        decided = descriptions.join(by_text, "match_text")
-        candidates = (
-            decided.where(UNDECIDED)
-            .select(self.unmatched.schema.names)
-            .join(entities.candidates(by_text.where(UNDECIDED)), "match_text", "left")
-        )
+        by_text = Lookup(entities.decide(descriptions.select("match_text").distinct()))
+        decided = by_text.join(descriptions, ["match_text"])
+        still_open = decided.where(UNDECIDED).select(self.unmatched.schema.names)
+        candidates = Lookup(entities.candidates(by_text.rows.where(UNDECIDED))).join(still_open, ["match_text"], "left")
         self._together(
             lambda: self.candidates.replace(candidates.select(self.candidates.schema.names)),
             lambda: self._store_matches(decided),
@@ -86,12 +86,14 @@ class StagedRun:
         descriptions, count = checkpoint_and_count(stored.select(self.unmatched.schema.names).distinct())
         candidates = spread(stored.where("concept_id IS NOT NULL").drop(*DESCRIPTION_KEY).distinct(), "match_text")
         verdicts = self._matcher.decide_by_similarity(descriptions.select("match_text").distinct(), candidates)
-        decided = reconciled(descriptions.join(verdicts, "match_text").select(*DESCRIPTION_KEY, *VERDICT), count)
+        decided = Lookup(verdicts).join(descriptions, ["match_text"])
+        decided = reconciled(decided.select(*DESCRIPTION_KEY, *VERDICT), count)
         self._together(lambda: self._store_matches(decided), lambda: self._store_rejects(decided))
         return decided
 
     def publish(self, submissions: DataFrame) -> None:
         """Lifts, vetoes and stores the run's matches, and only then logs success for ``submissions``."""
+        self._matcher.check_dictionary()
         matches = self.matches.read().selectExpr("*", "CAST(NULL AS string) AS reason")
         outcomes = checkpoint(self._matcher.finalise(matches, self._store.reviews.read()))
         publish(outcomes, self._store, self._run_id, self._version)
@@ -102,6 +104,8 @@ class StagedRun:
         self.matches.guarded_append(matches, DESCRIPTION_KEY)
 
     def _store_rejects(self, decided: DataFrame) -> None:
+        self._matcher.check_dictionary()
+        self._store.finish_replacing()
         rejects = self._store.rejects
         rejects.guarded_append(stamped(decided.where("reason IS NOT NULL"), rejects, self._run_id), DESCRIPTION_KEY)
 
@@ -109,12 +113,14 @@ class StagedRun:
         concurrently(self._store.spark, *writes)
 
 
-def resume_stalled(rows: DataFrame, store: Store, matcher: Matcher, version: str = VERSION) -> None:
+def resume_stalled(rows: Deliveries, store: Store, matcher: Matcher, version: str = VERSION) -> None:
     """Finishes every request that an earlier run started but did not complete, from the stored tables alone."""
+    stalled, count = checkpoint_and_count(queue.stalled_submissions(store.requests.read(), store.responses.read()))
+    if not count:
+        return
     with matcher.warming_up(store.spark):
-        stalled = checkpoint(queue.stalled_submissions(store.requests.read(), store.responses.read()))
         run = StagedRun.start(store, matcher, stalled, version)
-        run.preprocess(queue.submission_rows(rows, stalled))
+        run.preprocess(delivered_rows(rows, stalled))
         run.exact()
         run.entity()
         run.fuzzy()

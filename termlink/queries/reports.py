@@ -104,12 +104,11 @@ def accuracy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a stored run treats the descriptions whose earlier mappings experts have confirmed."""
+    """A stored run scored against ``curated_baseline``: descriptions per step or reason and kind of agreement."""
     inputs = Inputs(spark, data_dir)
     store = inputs.new_store("reviewed_matches")
     run = runs.run_batch(inputs.rows, store, inputs.matcher)
-    baseline = accuracy.curated_baseline(store.reviews.read())
-    return evaluation.record_baseline_accuracy(store, baseline, inputs.dictionary, run.run_id)
+    return evaluation.record_baseline_accuracy(store, inputs["curated_baseline"], inputs.dictionary, run.run_id)
 
 
 def learned_match_risk(spark: SparkSession, data_dir: str) -> DataFrame:

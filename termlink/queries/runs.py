@@ -1,13 +1,20 @@
 """Whole runs and single stages, each in a new store."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termlink.execution.parallel import meanwhile
+from termlink.execution.lineage import scratch_path
+from termlink.execution.parallel import concurrently, meanwhile
+from termlink.functions.sql import quote
 from termlink.operators import queue
-from termlink.plans import maintenance, runs
+from termlink.plans import maintenance, migration, repair, runs
 from termlink.plans.stages import StagedRun
 from termlink.queries.inputs import Inputs
-from termlink.sources.store import Store
+from termlink.sources.feeds import FEEDS, read_feeds
+from termlink.sources.store import CatalogStore, Store
 
 WORK_LOG_AND_REVIEWS = ("requests", "responses", "reviewed_matches")
 
@@ -94,6 +101,46 @@ def init_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.describe_store(store)
 
 
+def catalog_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's run and then the reviews, kept as tables of a new database and read back by name in plain SQL."""
+    inputs, database = Inputs(spark, data_dir), f"termlink_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {quote(scratch_path(spark, 'database'))}")
+    store = CatalogStore(spark, database)
+    store.set_up()
+    for run_no, feed in enumerate(FEEDS, 1):
+        runs.run_batch(read_feeds(inputs, [feed]), store, inputs.matcher, run_id=str(run_no))
+    store.load(reviewed_matches=inputs["reviewed_matches"])
+    maintenance.apply_reviews(store, run_id=str(len(FEEDS) + 1))
+    return spark.sql(
+        f"""SELECT stored.*, sent.row_count
+            FROM (SELECT description, form_in_text, match_id, match_term, id_level, match_level, NULL AS reason, run_id
+                  FROM {database}.match_lookup_final
+                  UNION ALL
+                  SELECT description, form_in_text, NULL, NULL, NULL, NULL, reason, run_id
+                  FROM {database}.unmappable) AS stored
+            JOIN {{sent}} AS sent
+              ON stored.description = sent.description AND stored.form_in_text <=> sent.form_in_text""",
+        sent=inputs.descriptions(),
+    )
+
+
+def migrate_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout and row counts of an earlier release's store after its upgrade, and which tables were rewritten."""
+    inputs = Inputs(spark, data_dir)
+    store = _earlier_store(inputs, "results", "requests", "responses")
+    migrated = migration.migrate_store(store)
+    return maintenance.describe_store(store).withColumn("migrated", F.col("table_name").isin(migrated))
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The descriptions that an earlier release's store had lost, doubled or mapped to a withdrawn concept, mended."""
+    inputs = Inputs(spark, data_dir)
+    store = _earlier_store(inputs, "results", "responses")
+    with inputs.matcher.warming_up(spark):
+        migration.migrate_store(store)
+        return repair.repair_store(inputs.rows, store, inputs.matcher)
+
+
 def skip_stuck_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets aside the requests whose last run never ended, and lists the whole pending queue with its new state."""
     store = Inputs(spark, data_dir).new_store("requests", "responses")
@@ -101,6 +148,18 @@ def skip_stuck_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.queue_state(store)
 
 
+def _earlier_store(inputs: Inputs, *names: str) -> Store:
+    """A new store with the reviews and, under each of ``names``, the input table ``earlier_<name>`` as it is."""
+    store = inputs.new_store("reviewed_matches")
+
+    def restore(name: str) -> None:
+        rows = inputs[f"earlier_{name}"]
+        store.table(name, rows.schema).save(rows)
+
+    concurrently(inputs.spark, *(partial(restore, name) for name in names))
+    return store
+
+
 def _first_run(inputs: Inputs) -> StagedRun:
     return StagedRun(inputs.new_store(), inputs.matcher, run_id="1")
 

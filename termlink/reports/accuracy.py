@@ -50,25 +50,30 @@ def accuracy_summary(compared: DataFrame) -> DataFrame:
     return groups.agg(F.expr("count(1) AS total_match_count"))
 
 
-def curated_baseline(reviews: DataFrame) -> DataFrame:
-    """The mappings that experts have confirmed and never questioned."""
-    return review.mapping_verdicts(reviews).where(f"verdict = {review.CORRECT}").drop("verdict")
-
-
 def baseline_accuracy(outcomes: DataFrame, baseline: DataFrame, catalog: Lookup) -> DataFrame:
     """Counts a baseline's descriptions by what became of them in ``outcomes``, per step or reason.
 
-    Retired ids in the baseline count as their successors. A description with several baseline
-    mappings is judged by the one that agrees best.
+    The baseline's text and form may be in any case; entries without text are left out. A null ``match_id``
+    says that the description is unmappable, and retired ids count as their successors. A description with
+    several entries is judged by the one that agrees best.
     """
-    agreements = ("same_concept", "same_substance", "different", "unknown_concept", "now_rejected", "not_in_run")
-    expected = baseline.selectExpr(*DESCRIPTION_KEY, "match_id AS baseline_id")
+    agreements = {
+        "same_concept": "match_id = coalesce(expected_id, baseline_id)",
+        "both_unmappable": "outcome IS NOT NULL AND match_id IS NULL AND baseline_id IS NULL",
+        "same_substance": "match_vtmid = expected_vtmid",
+        "different": "match_id IS NOT NULL AND expected_id IS NOT NULL",
+        "unknown_concept": "match_id IS NOT NULL AND baseline_id IS NOT NULL",
+        "now_matched": "match_id IS NOT NULL",
+        "now_rejected": "outcome IS NOT NULL",
+        "not_in_run": "true",
+    }
+    lowered = (f"lower({name}) AS {name}" for name in DESCRIPTION_KEY)
+    expected = baseline.where("description IS NOT NULL").selectExpr(*lowered, "match_id AS baseline_id")
     expected = _with_concept(expected, "baseline_id", catalog, expected_id="current_id", expected_vtmid="vtmid")
     found = outcomes.selectExpr(*DESCRIPTION_KEY, "match_id", "coalesce(match_level, reason) AS outcome")
     found = _with_concept(found, "match_id", catalog, match_vtmid="vtmid")
-    rank = """min(CASE WHEN outcome IS NULL THEN 6 WHEN match_id IS NULL THEN 5
-                       WHEN match_id = coalesce(expected_id, baseline_id) THEN 1 WHEN expected_id IS NULL THEN 4
-                       WHEN match_vtmid = expected_vtmid THEN 2 ELSE 3 END)"""
+    cases = (f"WHEN {condition} THEN {rank}" for rank, condition in enumerate(agreements.values(), 1))
+    rank = f"min(CASE {' '.join(cases)} END)"
     return (
         null_safe_join(expected, found, DESCRIPTION_KEY, "left")
         .groupBy(*DESCRIPTION_KEY, "outcome")

@@ -57,12 +57,16 @@ def substance_usage(rows: DataFrame, outcomes: DataFrame, catalog: Lookup) -> Da
     usage = (
         substances.annotate(with_description(dated), DESCRIPTION_KEY)
         .where("vtmid IS NOT NULL")
-        .groupBy(F.expr("vtmid AS concept_id"), "month_start")
+        .groupBy(F.expr("vtmid AS concept_id"), "month_start", "dataset_id", "record_id")
+        .agg(F.expr("collect_set(org_code) AS hospitals"))
+        # Two distinct counts would double every row. Instead a record counts with its first hospital only.
+        .selectExpr("concept_id", "month_start", "posexplode_outer(hospitals) AS (place, org_code)")
+        .groupBy("concept_id", "month_start")
         .agg(
-            F.expr("count(DISTINCT dataset_id, record_id) AS prescription_count"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS prescription_count"),
             F.expr("count(DISTINCT org_code) AS hospital_count"),
         )
     )
-    return catalog.join(usage, ["concept_id"]).selectExpr(
+    return catalog.join(usage, ["concept_id"], costly=True).selectExpr(
         "vtmid", "month_start", "concept_name AS substance_name", "prescription_count", "hospital_count"
     )

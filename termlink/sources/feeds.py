@@ -48,13 +48,20 @@ def read_feeds(tables: Tables, feeds: Sequence[str] = FEEDS) -> DataFrame:
 
 
 def read_submission_tables(tables: Tables, submissions: Iterable[tuple[str, str]]) -> DataFrame:
-    """The adapted rows of deliveries that each lie in a table named ``<dataset_id>_<submission_id>``.
-
-    The ids are constants, so Spark drops the tables outside a batch's id range from the plan.
-    """
+    """The adapted rows of deliveries that each lie in a table named ``<dataset_id>_<submission_id>``."""
 
     def read(dataset_id: str, submission_id: str) -> DataFrame:
         delivery = tables[f"{dataset_id}_{submission_id}"]
         return adapt_feed(delivery.withColumn("submission_id", F.lit(submission_id)), dataset_id)
 
     return reduce(DataFrame.union, (read(*submission) for submission in submissions))
+
+
+def open_deliveries(tables: Tables, batch: DataFrame, table_per_submission: bool = False) -> DataFrame:
+    """The adapted rows of just those tables that one batch of submissions names.
+
+    A table that is missing is an error, since a request without rows would count as finished.
+    """
+    if table_per_submission:
+        return read_submission_tables(tables, batch.select("dataset_id", "submission_id").collect())
+    return read_feeds(tables, [row.dataset_id for row in batch.select("dataset_id").distinct().collect()])

@@ -38,6 +38,8 @@ INPUT_SCHEMAS = {
     "responses": f"{_strings(*SUBMISSION_KEY)}, run_date timestamp, status string",
     "reviewed_matches": _strings(*DESCRIPTION_KEY, "match_id", "match_term", "score", "comments", "episode_name"),
     "ground_truth": _strings("description", "ws_id"),
+    "curated_baseline": _strings(*DESCRIPTION_KEY, "match_id"),
+    "earlier_results": f"{_strings('source_text', 'dose_form', *VERDICT)}, run_no bigint, match_datetime timestamp",
 }
 
 STORE_SCHEMAS = {

@@ -1,12 +1,6 @@
-"""The result tables and the work log, kept as Parquet under one location.
+"""The result tables and the work log, under one folder or in one catalog database. One writer at a time."""
 
-Each write goes to a numbered folder of its own and counts only once Spark has marked it complete.
-So a batch is stored wholly or not at all, a table can be rewritten from its own content, and
-nothing is ever deleted. A store has one writer at a time.
-"""
-
-import re
-from collections.abc import Sequence
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,151 +8,36 @@ from pyspark.sql.types import StructType
 
 from termlink.execution.joins import Lookup, null_safe_join
 from termlink.execution.parallel import concurrently
+from termlink.sources.result_tables import CatalogTable, FolderTable, StoredTable, database_folder, stored_among
 from termlink.sources.schemas import DESCRIPTION_KEY, OUTCOME, STORE_SCHEMAS
 
-_WRITE_FOLDER = re.compile(r"(\d+)-(full|added)")
-
-
-class AppendRefused(ValueError):
-    """Nothing was written. ``outcome`` is "schema_mismatch", "key_in_target" or "key_repeated"."""
-
-    def __init__(self, outcome: str, detail: str):
-        super().__init__(f"{outcome}: {detail}")
-        self.outcome = outcome
-
-
-def refuse_known_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> None:
-    """Raises if adding ``batch`` to ``stored`` would keep a key twice. Null equals null."""
-    offered = Lookup(batch.groupBy(*key).count(), repeated="count_if(`count` > 1)")
-    known, repeated = _stored_among(offered, stored, key).count(), offered.measured["repeated"]
-    if known:
-        raise AppendRefused("key_in_target", f"{known} keys are already stored")
-    if repeated:
-        raise AppendRefused("key_repeated", f"{repeated} keys occur more than once in the batch")
-
-
-def _stored_among(batch: Lookup, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored keys that are in the batch. For a small batch the store is scanned but not shuffled."""
-    return null_safe_join(stored.select(*key), batch.view(*key).hinted, key, "left_semi")
-
-
-class StoredTable:
-    """A table of fixed schema: its latest full write plus the batches added since."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.path = spark, path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._layout_checked = False
-
-    def exists(self) -> bool:
-        return bool(self._live_folders())
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the result. A missing table is empty."""
-        self._check_stored_layout()
-        folders = self._live_folders()
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._no_rows()
-
-    def read_as_stored(self) -> DataFrame:
-        """The rows in the layout they were written in, which may be an earlier release's."""
-        return self.spark.read.parquet(*self._live_folders())
-
-    def create(self, overwrite: bool = False) -> None:
-        """Creates the table empty. One that exists is kept, unless overwriting, and must have this schema."""
-        if overwrite or not self.exists():
-            self.replace(self._no_rows())
-        else:
-            self._layout_checked = False
-            self._check_stored_layout()
-
-    def save(self, rows: DataFrame, overwrite: bool = False) -> None:
-        """Makes ``rows`` the content of a table that does not exist yet, unless overwriting."""
-        if self.exists() and not overwrite:
-            raise FileExistsError(f"{self.path} already holds a table")
-        self.replace(rows)
-
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "full")
-        self._layout_checked = True
-
-    def append(self, rows: DataFrame) -> None:
-        self._check_stored_layout()
-        self._write(rows, "added")
-
-    def guarded_append(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Appends ``rows``, or raises ``AppendRefused`` if the schema differs or a key would be kept twice."""
-        self._require_schema(rows)
-        refuse_known_keys(rows, self.read(), key)
-        self.append(rows)
-
-    def compact(self) -> None:
-        """Rewrites many small batches as one write of well-sized files."""
-        self.replace(self.read().hint("rebalance"))
-
-    def _no_rows(self) -> DataFrame:
-        columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-        return self.spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
-
-    def _check_stored_layout(self) -> None:
-        """Files of another layout would otherwise be read with nulls for the columns they lack."""
-        if not self._layout_checked and self.exists():
-            self._require_schema(self.read_as_stored())
-        self._layout_checked = True
-
-    def _require_schema(self, rows: DataFrame) -> None:
-        """Compares column names, order and types. Parquet keeps no nullability."""
-        found, expected = rows.schema.simpleString(), self.schema.simpleString()
-        if found != expected:
-            raise AppendRefused("schema_mismatch", f"{self.path} takes {expected}, not {found}")
-
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        self._require_schema(rows)
-        number = max((number for number, _, _ in self._writes()), default=0) + 1
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("errorifexists").parquet(f"{self.path}/{number:08d}-{kind}")
-
-    def _writes(self) -> list[tuple[int, str, str]]:
-        """(number, kind, folder) of every write, finished or not, newest first."""
-        files, root = self._locate(self.path)
-        names = [entry.getPath().getName() for entry in files.listStatus(root)] if files.exists(root) else []
-        found = filter(None, map(_WRITE_FOLDER.fullmatch, names))
-        return sorted(((int(name[1]), name[2], f"{self.path}/{name[0]}") for name in found), reverse=True)
-
-    def _live_folders(self) -> list[str]:
-        live = []
-        for _, kind, folder in self._writes():
-            files, marker = self._locate(f"{folder}/_SUCCESS")
-            if files.exists(marker):
-                live.append(folder)
-                if kind == "full":
-                    break
-        return live
-
-    def _locate(self, path: str):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+_MATCHES, _REJECTS = "match_lookup_final", "unmappable"
+_BOTH = f"{STORE_SCHEMAS[_MATCHES]}, is_match boolean, reason string"
 
 
 class Store:
-    """The tables under ``location``. A ``suffix`` selects match and reject tables of their own."""
+    """The tables under ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, suffix: str = ""):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, str(location).rstrip("/")
-        own = ("match_lookup_final", "unmappable")
-        self.tables = {
-            name: self.table(name + suffix if name in own else name, schema) for name, schema in STORE_SCHEMAS.items()
-        }
-        self.matches, self.rejects = (self.tables[name] for name in own)
-        self.accuracy = self.tables["accuracy"]
-        self.requests = self.tables["requests"]
-        self.responses = self.tables["responses"]
-        self.reviews = self.tables["reviewed_matches"]
+        self._open("")
 
     def table(self, name: str, schema: StructType | str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/{name}", schema)
+        return self.working_table(name, schema)
+
+    def working_table(self, name: str, schema: StructType | str) -> FolderTable:
+        """A table for a job's own bookkeeping, which is never put into a catalog."""
+        return FolderTable(self.spark, f"{self.location}/{name}", schema)
+
+    def with_suffix(self, suffix: str) -> "Store":
+        """The same store with match and reject tables of their own."""
+        other = copy(self)
+        other._open(self.suffix + suffix)
+        return other
 
     def set_up(self, overwrite: bool = False) -> None:
         """Creates the missing tables and checks the schemas of the others. Safe to run again."""
+        self.finish_replacing()
         concurrently(self.spark, *(partial(table.create, overwrite) for table in self.tables.values()))
 
     def load(self, **rows: DataFrame) -> None:
@@ -167,17 +46,67 @@ class Store:
 
     def outcomes(self) -> DataFrame:
         """Every decided description, matched or rejected, with the ``run_id`` that stored it."""
-        both = self.matches.read().unionByName(self.rejects.read(), allowMissingColumns=True)
-        return both.select(*OUTCOME, "run_id")
+        if self._incoming.exists():
+            return self._incoming.read().select(*OUTCOME, "run_id")
+        return _combined(self.matches.read(), self.rejects.read()).select(*OUTCOME, "run_id")
+
+    def replace_outcomes(self, matches: DataFrame, rejects: DataFrame) -> None:
+        """Overwrites both result tables in one step.
+
+        The new rows are first written as a single table, and that write is the step: from then on ``outcomes``
+        reads them, and if copying them into the two tables fails, the next writer finishes it.
+        """
+        self._incoming.replace(_combined(matches, rejects))
+        self.finish_replacing()
+
+    def finish_replacing(self) -> None:
+        """Completes an interrupted ``replace_outcomes``. Every job that changes results calls this first."""
+        if self._incoming.exists():
+            both = self._incoming.read()
+            concurrently(
+                self.spark,
+                lambda: self.matches.replace(both.where("is_match").select(self.matches.schema.names)),
+                lambda: self.rejects.replace(both.where("NOT is_match").select(self.rejects.schema.names)),
+            )
+            self._incoming.drop()
 
     def unseen(self, descriptions: DataFrame) -> DataFrame:
         """Those of ``descriptions`` that no run has decided."""
-        if not (self.matches.exists() or self.rejects.exists()):
+        if not any(table.exists() for table in (self.matches, self.rejects, self._incoming)):
             return descriptions
         batch = Lookup(descriptions)
-        seen = _stored_among(batch, self.outcomes(), DESCRIPTION_KEY)
+        seen = stored_among(batch, self.outcomes(), DESCRIPTION_KEY)
         return null_safe_join(batch.rows, seen, DESCRIPTION_KEY, "left_anti")
 
     def next_run_id(self) -> str:
         """One more than the highest whole-number run id among matches and rejects."""
         return str(self.outcomes().selectExpr("coalesce(max(try_cast(run_id AS bigint)), 0) + 1").first()[0])
+
+    def _open(self, suffix: str) -> None:
+        self.suffix = suffix
+        self.tables = {
+            name: self.table(name + suffix if name in (_MATCHES, _REJECTS) else name, schema)
+            for name, schema in STORE_SCHEMAS.items()
+        }
+        self.matches, self.rejects = self.tables[_MATCHES], self.tables[_REJECTS]
+        self.accuracy = self.tables["accuracy"]
+        self.requests = self.tables["requests"]
+        self.responses = self.tables["responses"]
+        self.reviews = self.tables["reviewed_matches"]
+        self._incoming = self.working_table(f"incoming_outcomes{suffix}", _BOTH)
+
+
+class CatalogStore(Store):
+    """The tables as named tables of an existing ``database``, which SQL users can join to their own."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.database = database
+        super().__init__(spark, database_folder(spark, database))
+
+    def table(self, name: str, schema: StructType | str) -> StoredTable:
+        return CatalogTable(self.spark, f"{self.database}.`{name}`", schema)
+
+
+def _combined(matches: DataFrame, rejects: DataFrame) -> DataFrame:
+    flagged = matches.selectExpr("*", "true AS is_match")
+    return flagged.unionByName(rejects.selectExpr("*", "false AS is_match"), allowMissingColumns=True)

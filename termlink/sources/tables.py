@@ -7,6 +7,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termlink.sources.result_tables import CatalogTable
 from termlink.sources.schemas import INPUT_SCHEMAS
 
 
@@ -38,6 +39,13 @@ class CatalogDatabase:
         self._spark.catalog.refreshTable(table)
         return self._spark.table(table)
 
-    def save(self, name: str, rows: DataFrame, table_format: str = "parquet") -> None:
-        """Creates a table for SQL users. It fails if the table exists, and so never removes anything."""
-        rows.write.format(table_format).mode("errorifexists").saveAsTable(f"{self._database}.`{name}`")
+    def save(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
+        """Creates a table for SQL users. It fails if the table exists, unless overwriting."""
+        self._table(name, rows).save(rows, overwrite)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Adds rows to a table of the same schema, which is created if it is missing."""
+        self._table(name, rows).append(rows)
+
+    def _table(self, name: str, rows: DataFrame) -> CatalogTable:
+        return CatalogTable(self._spark, f"{self._database}.`{name}`", rows.schema)

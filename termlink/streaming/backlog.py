@@ -12,13 +12,15 @@ from termlink.streaming.plumbing import for_each_batch
 
 _NAME = "request_backlog"
 _SCHEMA = "dataset_id string, submission_id string, distinct_records bigint, last_run_date timestamp"
+# A reader has this many micro-batches to finish before the copy that it reads is reclaimed.
+_COPIES_KEPT = 8
 
 
 class RequestBacklog:
     """Both logs feed one aggregation with a row of state per submission, so arrival order cannot matter."""
 
     def __init__(self, store: Store):
-        self._store, self._table = store, store.table(_NAME, _SCHEMA)
+        self._store, self._table = store, store.working_table(_NAME, _SCHEMA)
 
     def start(self, requests: DataFrame, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         events = requests.selectExpr("*", "true AS is_request").unionByName(responses, allowMissingColumns=True)
@@ -37,3 +39,4 @@ class RequestBacklog:
         updated = checkpoint(updated)
         untouched = self.read().join(updated, list(SUBMISSION_KEY), "left_anti")
         self._table.replace(untouched.union(updated.where("unfinished").drop("unfinished")))
+        self._table.reclaim(keep=_COPIES_KEPT)

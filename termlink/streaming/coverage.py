@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from termlink.execution.joins import Lookup
 from termlink.functions.sql import utc_date
-from termlink.operators.descriptions import with_description
+from termlink.operators.descriptions import count_descriptions
 from termlink.sources.schemas import DESCRIPTION_KEY
 from termlink.sources.store import Store
 from termlink.streaming.plumbing import BatchLog, for_each_batch
@@ -20,6 +20,14 @@ _COUNTS = {
 }
 
 
+def daily_counts(days: DataFrame, matched: Lookup) -> DataFrame:
+    """The coverage of some rows. They are counted per description and day first, so no raw row is joined."""
+    counted = count_descriptions(days, "prescribed_on")
+    coded = matched.join(counted, DESCRIPTION_KEY, "left", null_safe=True, costly=True)
+    sums = (F.expr(f"sum(if({condition}, row_count, 0)) AS {name}") for name, condition in _COUNTS.items())
+    return coded.groupBy("prescribed_on").agg(*sums)
+
+
 class DailyCoverage:
     """Rows per UTC day prescribed. Each micro-batch adds its own counts, so late rows update earlier days."""
 
@@ -32,11 +40,9 @@ class DailyCoverage:
         lookup = Lookup(outcomes.selectExpr(*DESCRIPTION_KEY, "reason IS NULL AS matched"))
 
         def count(batch: DataFrame, batch_id: int) -> None:
-            coded = lookup.join(batch, DESCRIPTION_KEY, "left", null_safe=True)
-            counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTS.items())
-            self._log.add(coded.groupBy("prescribed_on").agg(*counts), batch_id)
+            self._log.add(daily_counts(batch, lookup), batch_id)
 
-        days = with_description(rows).selectExpr(*DESCRIPTION_KEY, f"{utc_date('prescribed_at')} AS prescribed_on")
+        days = rows.selectExpr("raw_text", "raw_form", f"{utc_date('prescribed_at')} AS prescribed_on")
         return for_each_batch(days, self._store, _NAME, count, interval)
 
     def read(self) -> DataFrame:

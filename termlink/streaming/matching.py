@@ -16,7 +16,9 @@ def start_matching(
     """Runs one batch run per micro-batch of adapted ``rows``.
 
     The store is the state: only unseen descriptions are decided, so a replay stores nothing twice.
+    An unfit dictionary stops the job before it takes any file, so a later start loses no input.
     """
+    matcher.check_dictionary()
 
     def decide(batch: DataFrame, _: int) -> None:
         run_batch(batch, store, matcher, version=version)

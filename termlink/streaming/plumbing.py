@@ -36,7 +36,7 @@ class BatchLog:
     """A table that takes each micro-batch's rows exactly once, tagged with its ``batch_id``."""
 
     def __init__(self, store: Store, name: str, schema: str):
-        self.table = store.table(name, f"{schema}, batch_id bigint")
+        self.table = store.working_table(name, f"{schema}, batch_id bigint")
         self._last_batch_id = None
 
     def add(self, rows: DataFrame, batch_id: int) -> None:

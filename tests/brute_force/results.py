@@ -8,7 +8,17 @@ from itertools import combinations, product
 
 from termlink import rules
 from tests.brute_force import scores, text
-from tests.brute_force.matching import VETO, Folder, Matching, Verdict, grouped, moieties, with_most_moieties
+from tests.brute_force.matching import (
+    LEVEL_ORDER,
+    VETO,
+    Folder,
+    Matching,
+    Verdict,
+    grouped,
+    moieties,
+    only,
+    with_most_moieties,
+)
 
 FeedRow = namedtuple("FeedRow", "submission key record raw_text raw_form")
 BATCH_SIZE = 10_000
@@ -330,6 +340,72 @@ class Results(Feeds):
     def choose_candidate(self):
         return [(t, top[0][3], *self.m.choice(t)) for t in self.match_texts if (top := self.m.top_candidates(t))]
 
+    def explain_choices(self):
+        for t, score, _, decision, match_id, id_level in self.choose_candidate():
+            top = Counter(row[0] for row in self.m.top_candidates(t))
+            _, settled_on, _, term = self.m.tie(t)
+            generics = {self.m.parent("APID", row[1]) for row in self.m.top_candidates(t) if row[0] == "APID"}
+            by_apids = top["APID"] == 1 or only(generics) or only(self.m.parent("VPID", vpid) for vpid in generics)
+            reason = {
+                None: "fuzzy_linked_tied_confidence_score",
+                "APID": "unique max confidence APID",
+                "VPID": f"{'tied max confidence APID, ' if by_apids else ''}unique max confidence VPID",
+                "VTMID": f"tied max confidence {'APID/' if by_apids else ''}VPID, unique max confidence VTMID",
+            }[settled_on]
+            explained = reason, term
+            if decision == "substance_only":
+                substance = self.m.concepts.get(("VTMID", match_id))
+                explained = "Strength mismatch so map to VTMID", substance and substance.match_name
+            yield t, score, match_id, id_level, top["APID"], top["VPID"], reason, *explained
+
+    def explain_keyword_rejects(self):
+        choices = self.m.level("VTMID") + self.m.level("VPID") + self.m.products
+        for key, count in self.descriptions.items():
+            t, reason = self.m.prepare(*key)[1], self.m.staged(*key)[1].reason
+            diluents = [word for word in rules.DILUENTS if word in t and not t.startswith(word)]
+            if keywords := {"fuzzy_diluent_low_score": diluents, "fuzzy_x_free_low_score": ["free"]}.get(reason):
+                ranked = sorted(
+                    (-scores.lite(t, c.match_name), LEVEL_ORDER[c.id_level], c.match_name, int(c.concept_id), c)
+                    for c in choices
+                    if any(word in c.match_name for word in keywords)
+                )
+                nearest = ((c.concept_id, c.id_level, c.match_name, -negated) for negated, *_, c in ranked)
+                yield *key, reason, count, *next(nearest, (None,) * 4)
+
+    def dictionary_gaps(self):
+        above = {"VPID": "vtm", "APID": "vmp"}
+        parents = {level: grouped(self.tables[name], lambda r: r[0]) for level, name in above.items()}
+        parses, usable = (grouped(rows, lambda r: r[:2]) for rows in (self.tables["parsed_products"], self.m.parsed))
+        for c in self.m.level("VPID") + self.m.level("APID"):
+            parent, own = parents[c.id_level][c.parent_id], (c.concept_id, c.id_level)
+            faults = {
+                "parent_missing": c.parent_id is not None and not parent,
+                "parent_invalid": any(row.invalid is not None for row in parent),
+                "unparsed": not parses[own],
+                "parse_unusable": parses[own] and not usable[own],
+                "parse_repeated": len(usable[own]) > 1,
+                "parse_stale": any(row.term.lower() != c.concept_name for row in usable[own]),
+            }
+            yield from ((c.id_level, c.concept_id, fault, c.concept_name) for fault, found in faults.items() if found)
+
+    def catalog_store(self):
+        in_first_feed = {row.key for row in self.rows if row.submission[0] == "source_a"}
+        for key, count in self.descriptions.items():
+            row = self.m.outcome_row(*key)
+            yield *row, "3" if row[-1] == VETO else "1" if key in in_first_feed else "2", count
+
+    def repair_store(self):
+        stored, valid = grouped(self.tables["earlier_results"], lambda r: r[:2]), {own for _, own in self.m.concepts}
+        due = self.descriptions_of({r[:2] for r in self.tables["earlier_responses"] if r.status == "success"})
+        for key in self.descriptions:
+            faults = {
+                "missing": key in due and not stored[key],
+                "doubled": len(stored[key]) > 1,
+                "withdrawn": [r.reason is None and r.match_id not in valid for r in stored[key]] == [True],
+            }
+            for fault in filter(faults.get, faults):
+                yield *key, fault, len(stored[key]), *self.m.outcome_row(*key)[2:]
+
     def best_concept(self):
         return [
             (t, c.id_level, c.concept_id, c.match_name, s) for t in self.match_texts for s, c in self.m.best_concepts(t)

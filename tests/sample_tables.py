@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from termlink.sources.schemas import MOIETIES, PARSED_FIELDS
+from termlink.sources.schemas import MOIETIES, PARSED_FIELDS, VERDICT
 
 VTM = [
     ("901", "Paravex", "91", None),
@@ -222,6 +222,32 @@ RESPONSES = [
     )
 ]
 
+CURATED_BASELINE = [
+    ("PARAVEX", " ", "91"),
+    ("paravex", " ", "1001"),
+    ("paravex", "", "902"),
+    ("paravex", None, "1001"),
+    ("paravex", "tablets", "not an id"),
+    ("paravex 500mg", "tablets", None),
+    ("parrot", " ", None),
+    ("only in the first feed", " ", "901"),
+    ("in no feed", " ", "901"),
+    (None, " ", "901"),
+]
+
+# Sound but outdated, doubled across both tables, repeated, withdrawn in three ways, and held by no feed.
+EARLIER_RESULTS = [
+    ("paravex", " ", "1001", "VTMID", "old step", None, 3, START),
+    ("parrot", " ", None, None, None, "old reason", None, None),
+    ("paravex", None, "901", "VTMID", "old step", None, 1, START),
+    ("paravex", None, "901", None, None, "old reason", 2, START),
+    *[("paravex", "", None, None, None, "old reason", 7, START)] * 3,
+    ("paravex", "tablets", "1602", "VPID", "old step", None, 1, START),
+    ("paravex", "cream", "91", "VTMID", "old step", None, 1, START),
+    ("paravex 500mg", "cream", None, None, None, None, 1, START),
+    *[("PARAVEX", " ", "1801", "VTMID", "old step", None, 1, START)] * 2,
+]
+
 
 def feed_rows(texts, forms):
     """Every text at least once, a third of all rows with one text, and resent, repeated and textless rows."""
@@ -270,6 +296,12 @@ SCHEMAS = {
         "description", "form_in_text", "match_id", "match_term", "score", "comments", "episode_name"
     ),
     "ground_truth": _schema("description", "ws_id"),
+    "curated_baseline": _schema("description", "form_in_text", "match_id"),
+    "earlier_results": _schema(
+        "source_text", "dose_form", *VERDICT, ("run_no", pa.int64()), ("match_datetime", _INSTANT)
+    ),
+    "earlier_requests": _schema("dataset_id", "submission_id", ("submission_date", pa.date32())),
+    "earlier_responses": _schema("dataset_id", "submission_id", "status"),
 }
 
 
@@ -294,6 +326,10 @@ def write_sample(folder, **replaced):
         "responses": RESPONSES,
         "reviewed_matches": REVIEWS,
         "ground_truth": GROUND_TRUTH,
+        "curated_baseline": CURATED_BASELINE,
+        "earlier_results": EARLIER_RESULTS,
+        "earlier_requests": [(*row[:2], row[3]) for row in REQUESTS],
+        "earlier_responses": [(*row[:2], row[3]) for row in RESPONSES],
     }
     for name, rows in (tables | replaced).items():
         schema = SCHEMAS[name]

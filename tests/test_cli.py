@@ -1,7 +1,8 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from termlink.cli import main
+from termlink.cli import Commands, main
+from termlink.operators.queue import DEFAULT_BATCH_SIZE
 from tests.helpers import assert_same_rows
 
 
@@ -15,12 +16,32 @@ def test_a_job_writes_its_result(spark, sample_dir, expected, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), expected.pending_submissions())
 
 
-def test_a_job_creates_a_catalog_table_but_never_replaces_one(spark, sample_dir, expected):
+def test_a_job_changes_a_catalog_table_only_as_asked(spark, sample_dir, expected):
     command = ["query", "former_names", "--data", sample_dir, "--output-table", "default.former_names"]
     main(command)
-    assert_same_rows(spark.table("former_names"), expected.former_names())
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         main(command)
+    main([*command, "--if-exists", "append"])
+    assert_same_rows(spark.table("former_names"), 2 * expected.former_names())
+    main([*command, "--if-exists", "overwrite"])
+    assert_same_rows(spark.table("former_names"), expected.former_names())
+
+
+def test_an_adhoc_run_decides_more_than_a_queue_batch(spark, sample, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(Commands, "matcher", sample.matcher)
+    table = spark.range(DEFAULT_BATCH_SIZE + 1).selectExpr("'paravex' AS drug", "string(id) AS form_in_text")
+    table.write.parquet(str(tmp_path / "ward.parquet"))
+    main(["adhoc", "ward", "--data", str(tmp_path), "--store", store.location])
+    assert store.with_suffix("_ward").outcomes().count() == DEFAULT_BATCH_SIZE + 1
+
+
+def test_a_batch_opens_only_its_own_tables(spark, sample, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(Commands, "matcher", sample.matcher)
+    spark.sql("SELECT '' AS drug LIMIT 0").write.parquet(str(tmp_path / "ward_1.parquet"))
+    requests = [("ward", "1", 1, None), ("ward", "2 has not arrived", DEFAULT_BATCH_SIZE, None)]
+    store.load(requests=spark.createDataFrame(requests, store.requests.schema))
+    main(["next-batch", "--table-per-submission", "--data", str(tmp_path), "--store", store.location])
+    assert_same_rows(store.responses.read().where("status = 'success'").select("submission_id"), [("1",)])
 
 
 def test_a_request_for_a_missing_feed_fails_instead_of_succeeding_without_rows(spark, sample_dir, store, capsys):
@@ -33,7 +54,6 @@ def test_a_request_for_a_missing_feed_fails_instead_of_succeeding_without_rows(s
     assert store.responses.read().isEmpty()
 
 
-@pytest.mark.filterwarnings("ignore::termlink.reports.dictionary_quality.DuplicateNameWarning")
 def test_from_an_empty_store_to_recorded_accuracy(sample_dir, expected, store):
     where = ["--store", store.location]
     main(["set-up", *where])

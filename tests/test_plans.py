@@ -2,10 +2,14 @@
 
 import pytest
 
+from termlink.execution.joins import BROADCAST_BYTES_SETTING, Lookup
+from termlink.execution.parallel import TASK_ROWS_SETTING, spread
 from termlink.operators.candidates import top_scoring
+from termlink.operators.queue import unseen_descriptions
 from termlink.queries.similarity import approx_similarity_join
 from termlink.reports.audit import review_worklist
-from termlink.reports.usage import code_prescriptions
+from termlink.reports.usage import code_prescriptions, substance_usage
+from termlink.streaming.coverage import daily_counts
 from tests.helpers import physical_plan
 
 
@@ -52,3 +56,36 @@ def test_coding_rows_does_not_shuffle_them(sample, outcomes):
 def test_the_worklist_is_cut_down_before_its_shuffle(sample, outcomes):
     plan = physical_plan(review_worklist(outcomes, sample["reviewed_matches"]))
     assert "100, Partial" in plan.partition("Exchange hashpartitioning(outcome")[2]
+
+
+def test_tasks_multiply_with_the_rows(spark, settings):
+    with settings({TASK_ROWS_SETTING: 100}):
+        assert [spread(spark.range(rows), "id").rdd.getNumPartitions() for rows in (10, 1050)] == [2, 11]
+
+
+def test_a_costly_side_is_computed_once_although_its_hot_keys_are_counted(spark, settings):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    with settings({BROADCAST_BYTES_SETTING: 0}):
+        joined = Lookup(spark.range(9)).join(spark.range(50).mapInArrow(counted, "id long"), ["id"], costly=True)
+        assert joined.count() == 9 and seen.value == 50
+
+
+def test_only_distinct_spellings_are_lower_cased_to_find_unseen_descriptions(sample):
+    plan = physical_plan(unseen_descriptions(sample.rows, sample["responses"]))
+    assert "lower(" not in plan[plan.index("Exchange hashpartitioning(raw_text") :]
+
+
+def test_usage_counts_do_not_double_the_rows(sample, outcomes):
+    assert "Expand" not in physical_plan(substance_usage(sample.rows, outcomes, sample.catalog()))
+
+
+def test_daily_coverage_counts_rows_before_it_joins_them(sample, outcomes):
+    days = sample.rows.selectExpr("raw_text", "raw_form", "date(prescribed_at) AS prescribed_on")
+    plan = physical_plan(daily_counts(days, Lookup(outcomes.selectExpr("description", "form_in_text", "true matched"))))
+    assert plan.index("Join") < plan.index("partial_count")

@@ -8,6 +8,7 @@ from termlink.queries import inputs
 from termlink.queries.registry import available_queries
 from tests.brute_force.results import Results
 from tests.helpers import assert_same_rows
+from tests.result_columns import RESULT_COLUMNS, checked
 
 MODELLED = [name for name in vars(Results) if not name.startswith("_")]
 
@@ -26,12 +27,17 @@ def shared_work(sample):
         yield
 
 
-@pytest.mark.filterwarnings("ignore::termlink.reports.dictionary_quality.DuplicateNameWarning")
 @pytest.mark.parametrize("name", MODELLED)
 def test_job_agrees_with_brute_force(spark, sample_dir, expected, name):
     rows = list(getattr(expected, name)())
     assert rows, "the sample should give this job something to return"
-    assert_same_rows(available_queries()[name](spark, sample_dir).drop(*FREE_COLUMNS.get(name, [])), rows)
+    assert_same_rows(checked(available_queries()[name], spark, sample_dir).drop(*FREE_COLUMNS.get(name, [])), rows)
+
+
+@pytest.mark.parametrize("name", sorted(available_queries().keys() - MODELLED))
+def test_job_without_a_fixed_result_has_its_columns(spark, sample_dir, name):
+    assert name in RESULT_COLUMNS
+    checked(available_queries()[name], spark, sample_dir)
 
 
 def test_sample_reaches_every_outcome(expected):

@@ -1,5 +1,6 @@
 """Queued runs, recovery from failures, and jobs that change a store."""
 
+import warnings
 from unittest.mock import Mock
 
 import pytest
@@ -7,15 +8,15 @@ import pytest
 from termlink import Dictionary, Matcher
 from termlink.execution.lineage import checkpoint
 from termlink.operators import queue
-from termlink.plans import evaluation, maintenance, runs, stages
+from termlink.plans import evaluation, maintenance, migration, repair, runs, stages
 from termlink.plans.matcher import UnbalancedRun, reconciled
-from termlink.queries.runs import init_store, skip_stuck_submissions
-from termlink.reports.accuracy import curated_baseline
-from termlink.reports.dictionary_quality import UnfitDictionary
-from termlink.sources.store import AppendRefused
+from termlink.queries.runs import init_store, migrate_store, skip_stuck_submissions
+from termlink.reports.dictionary_quality import DuplicateNameWarning, UnfitDictionary
+from termlink.sources.result_tables import AppendRefused
+from termlink.streaming.matching import start_matching
 from tests.brute_force.results import StoreResults
 from tests.helpers import assert_same_rows, rows_of
-from tests.sample_tables import REQUESTS, RESPONSES, REVIEWS
+from tests.sample_tables import EARLIER_RESULTS, REQUESTS, RESPONSES, REVIEWS
 
 
 @pytest.fixture(scope="module")
@@ -74,18 +75,48 @@ def test_an_adhoc_run_keeps_to_its_own_tables_and_logs_under_the_tables_name(spa
     assert_same_rows(logged, [("ward", "", "running_final_batch"), ("ward", "", "success")] * 2)
 
 
-def test_requests_of_unknown_size_are_measured(sample, expected, store):
-    unsized = [("source_b", "s3", None, None), ("source_b", "no rows", None, None)]
-    store.requests.append(store.spark.createDataFrame(unsized, store.requests.schema))
-    runs.measure_unsized_requests(sample.rows, store)
-    sizes = [("source_b", "s3", len(expected.descriptions_of({("source_b", "s3")}))), ("source_b", "no rows", 0)]
-    assert_same_rows(queue.distinct_requests(store.requests.read()), sizes)
+def test_draining_runs_a_request_of_unknown_size_alone_and_leaves_the_requests_as_they_are(sample, store):
+    requests = [("source_b", f"empty {n}", size, None) for n, size in enumerate([1, None, 1, None])]
+    store.requests.append(store.spark.createDataFrame(requests, store.requests.schema))
+    opened = []
+
+    def open_batch(batch):
+        opened.append(sorted(row.submission_id for row in batch.collect()))
+        return sample.rows
+
+    runs.drain_queue(open_batch, store, sample.matcher)
+    assert opened == [["empty 1"], ["empty 3"], ["empty 0", "empty 2"]]
+    assert_same_rows(store.requests.read(), requests)
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        runs.match_all,
+        runs.run_next_batch,
+        stages.resume_stalled,
+        start_matching,
+        repair.repair_store,
+        lambda rows, store, matcher: runs.run_adhoc(rows.selectExpr("raw_text AS drug"), "ward", store, matcher),
+        lambda rows, store, matcher: maintenance.rebuild_store(store, matcher, rows=rows),
+    ],
+)
+def test_a_blocking_duplicate_can_stop_every_kind_of_run_before_anything_is_stored(sample, store, run):
+    store.load(requests=sample["requests"], responses=sample["responses"])
+    with pytest.raises(UnfitDictionary, match="paravex 500mg modified-release capsules"):
+        run(sample.rows, store, Matcher(sample.dictionary, stop_if_unfit=True))
+    assert not any(s.matches.exists() or s.rejects.exists() for s in (store, runs.adhoc_store(store, "ward")))
+    assert store.responses.read().count() == len(RESPONSES) and maintenance.Replacement(store).status is None
 
 
-def test_a_blocking_duplicate_can_stop_the_run_before_anything_is_stored(sample, store):
-    with pytest.raises(UnfitDictionary, match="paravex 500mg modified-release capsules"):
-        runs.match_all(sample.rows, store, sample.matcher, stop_on_duplicates=True)
-    assert store.outcomes().isEmpty()
+def test_an_unfit_release_warns_once_or_stops_every_time(sample, store):
+    lenient, strict = Matcher(sample.dictionary), Matcher(sample.dictionary, stop_if_unfit=True)
+    with warnings.catch_warnings(record=True, action="always", category=DuplicateNameWarning) as raised:
+        for _ in range(2):
+            runs.run_next_batch(sample.rows, store, lenient)
+            with pytest.raises(UnfitDictionary):
+                runs.run_next_batch(sample.rows, store, strict)
+    assert [warning.category for warning in raised].count(DuplicateNameWarning) == 1
 
 
 def test_a_rejected_description_cannot_be_published_as_a_match(unreviewed, store):
@@ -115,7 +146,8 @@ def test_applying_reviews_survives_an_interruption_and_can_be_repeated(
     assert_same_rows(store.outcomes().drop("run_id"), expected.match_descriptions())
 
 
-def test_a_rebuild_lists_its_changes_and_replaces_the_results(spark, sample, store):
+@pytest.mark.parametrize("failing", [(), ("rejects", "matches")])
+def test_a_rebuild_lists_all_its_changes_even_after_failed_swaps(spark, sample, expected, store, monkeypatch, failing):
     old = [
         ("paravex", " ", None, None, None, None, "why"),
         ("parrot", " ", "901", "paravex", "VTMID", "entity", None),
@@ -124,23 +156,27 @@ def test_a_rebuild_lists_its_changes_and_replaces_the_results(spark, sample, sto
         ("calzium", None, "1201", "old name", "VTMID", "entity", None),
     ]
     runs.publish(spark.createDataFrame(old, store.outcomes().drop("run_id").schema), store, "1")
+    new = [expected.m.outcome_row(*row[:2]) for row in old]
+    for table in failing:
+        with monkeypatch.context() as broken, pytest.raises(OSError):
+            broken.setattr(getattr(store, table), "replace", Mock(side_effect=OSError("storage went away")))
+            maintenance.rebuild_store(store, sample.matcher)
+        assert_same_rows(store.outcomes().drop("run_id"), new)
 
     changes = maintenance.rebuild_store(store, sample.matcher)
 
     kinds = {"paravex": "gained", "parrot": "lost", "cosopt required": "other_reason", "codrine": "remapped"}
     assert_same_rows(changes.select("description", "change_kind"), kinds.items())
-    assert rows_of(
-        store.outcomes().where("description = 'calzium'").select("match_term", "run_id")
-    ) == [("calzium", "2")]
-    assert store.outcomes().count() == len(old)
+    assert_same_rows(store.outcomes(), [(*row, str(2 + len(failing))) for row in new])
+    assert store.matches.read().count() + store.rejects.read().count() == len(old)
     assert not maintenance.Replacement(store).apply()
 
 
-def test_an_unfinished_replacement_is_never_applied(unreviewed, store):
+def test_an_unfinished_replacement_is_never_applied(sample, unreviewed, store):
     runs.publish(unreviewed, store, "1")
     replacement = maintenance.Replacement(store)
     with pytest.raises(KeyError):
-        replacement.build(Matcher(Dictionary({})))
+        replacement.build(Matcher(Dictionary({name: sample[name] for name in ("vtm", "vmp", "amp")})))
     assert replacement.status == maintenance.BUILDING
     assert not replacement.apply()
     assert store.outcomes().count() == unreviewed.count()
@@ -150,18 +186,45 @@ def test_migration_renames_converts_and_adds_columns(spark, store):
     earlier = spark.createDataFrame([("12", "s1", "source_a")], "size string, submission_id string, dataset_id string")
     store.table("requests", earlier.schema).save(earlier)
     with pytest.raises(ValueError, match="size"):
-        maintenance.migrate_store(store)
+        migration.migrate_store(store)
 
-    assert maintenance.migrate_store(store, {"size": "distinct_records"}) == ["requests"]
+    assert migration.migrate_store(store, {"size": "distinct_records"}) == ["requests"]
     assert rows_of(store.requests.read()) == [("source_a", "s1", 12, None)]
-    assert maintenance.migrate_store(store) == []
+    assert migration.migrate_store(store) == []
+
+
+def test_an_earlier_store_keeps_all_its_rows(spark, sample_dir):
+    rejects = sum(row[5] is not None for row in EARLIER_RESULTS)
+    kept = {"match_lookup_final": len(EARLIER_RESULTS) - rejects, "unmappable": rejects}
+    kept |= {"requests": len(REQUESTS), "responses": len(RESPONSES)}
+    assert dict(rows_of(migrate_store(spark, sample_dir).where("migrated").select("table_name", "row_count"))) == kept
+
+
+def test_migration_and_repair_lose_nothing_when_they_stop_halfway(sample, expected, store, monkeypatch):
+    def interrupted_then_repeated(job):
+        with monkeypatch.context() as broken, pytest.raises(OSError):
+            broken.setattr(store.rejects, "replace", Mock(side_effect=OSError("storage went away")))
+            job()
+        job()
+
+    migration.combined_results(store).save(sample["earlier_results"])
+    store.load(responses=sample["responses"], reviewed_matches=sample["reviewed_matches"])
+    interrupted_then_repeated(lambda: migration.migrate_store(store))
+    faulty = {row[:2]: row for row in expected.repair_store()}
+    assert_same_rows(repair.find_faults(sample.rows, store, sample.dictionary), [row[:4] for row in faulty.values()])
+
+    interrupted_then_repeated(lambda: repair.repair_store(sample.rows, store, sample.matcher))
+
+    sound = [(*row[:3], None, *row[3:6], row[6] and str(row[6])) for row in EARLIER_RESULTS if row[:2] not in faulty]
+    assert_same_rows(store.outcomes(), sound + [(*key, *row[4:], "8") for key, row in faulty.items()])
+    assert store.matches.read().count() + store.rejects.read().count() == len(sound) + len(faulty)
 
 
 def test_migration_refuses_to_lose_a_value(spark, store):
     earlier = spark.createDataFrame([("about 12",)], "distinct_records string")
     store.table("requests", earlier.schema).save(earlier)
     with pytest.raises(ValueError, match="cannot hold"):
-        maintenance.migrate_store(store)
+        migration.migrate_store(store)
 
 
 def test_a_stuck_request_leaves_the_queue_until_it_is_put_back(sample, store):
@@ -190,11 +253,10 @@ def test_a_new_store_describes_itself(spark, sample_dir):
     assert {row[0]: row[4] for row in columns} == {"match_lookup_final": 0, "unmappable": 0, "accuracy": 0, **counts}
 
 
-def test_confirmed_mappings_serve_as_a_baseline(sample, unreviewed, store):
+def test_a_curated_baseline_shows_every_kind_of_agreement(sample, unreviewed, store):
     runs.publish(unreviewed, store, "1")
-    counts = evaluation.record_baseline_accuracy(
-        store, curated_baseline(sample["reviewed_matches"]), sample.dictionary, "1"
-    )
-    agreements = {"same_concept": 2, "same_substance": 1, "now_rejected": 2, "not_in_run": 1}
+    counts = evaluation.record_baseline_accuracy(store, sample["curated_baseline"], sample.dictionary, "1")
+    matched = ("same_concept", "same_substance", "different", "unknown_concept", "now_matched")
+    agreements = dict.fromkeys((*matched, "both_unmappable", "now_rejected", "not_in_run"), 1)
     assert_same_rows(counts.groupBy("agreement").sum("description_count"), agreements.items())
     assert_same_rows(evaluation.baseline_accuracy_table(store).read().select(counts.columns), counts)

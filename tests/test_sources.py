@@ -1,13 +1,15 @@
 """Feeds, catalog tables and the store."""
 
+from contextlib import nullcontext
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from termlink import CatalogDatabase, adapt_feed, read_feeds
+from termlink import CatalogDatabase, CatalogStore, adapt_feed, read_feeds
 from termlink.sources.feeds import read_submission_tables
-from termlink.sources.store import AppendRefused
+from termlink.sources.result_tables import AppendRefused
 from tests.helpers import assert_same_rows, rows_of
 
 SCHEMA = "name string, form string"
@@ -88,7 +90,7 @@ def test_a_write_that_fails_halfway_is_never_read(spark, table):
 
 def test_files_without_the_completion_marker_do_not_count(table):
     table.append(table.read())
-    Path(table.path, "00000002-added", "_SUCCESS").unlink()
+    Path(table.name, "00000002-added", "_SUCCESS").unlink()
     assert table.read().count() == 2
 
 
@@ -100,6 +102,66 @@ def test_compacting_keeps_the_rows_and_earlier_readers_working(table):
     assert_same_rows(table.read(), before)
 
 
+def test_appends_merge_as_they_go_even_past_an_unfinished_merge(spark, table):
+    for n in range(2, 18):
+        table.append(spark.sql(f"SELECT '{n}' AS name, '' AS form"))
+        if n == 8:
+            Path(table.name, "00000008-added-since-2", "_SUCCESS").unlink()
+    live = {"01-full", *(f"0{n}-added" for n in range(2, 8)), "16-added-since-9", "17-added"}
+    assert {Path(path).parent.name[6:] for path in table.read().inputFiles()} == live
+    assert table.read().distinct().count() == table.read().count() == 2 + 15
+
+
+def test_a_read_opens_few_folders_after_a_thousand_appends(table):
+    # Empty folders stand in for the appends, named as those would be.
+    for n in range(2, 1001):
+        span = max(size for size in (1, 8, 64, 512) if n % size == 0)
+        folder = Path(table.name, f"{n:08d}-added" + (f"-since-{max(n - span + 1, 2)}" if span > 1 else ""))
+        folder.mkdir()
+        (folder / "_SUCCESS").touch()
+    assert len(table.superseded()) == 1000 - 14 and table.read().count() == 2
+
+
+def test_only_the_writer_reclaims_what_it_has_superseded(store, table):
+    later_run = store.table("names", SCHEMA)
+    for _ in range(3):
+        later_run.replace(later_run.read())
+    later_run.reclaim(keep=1)
+    assert [Path(folder).name for folder in table.superseded()] == ["00000003-full", "00000001-full"]
+    assert table.read().count() == 2
+
+
+def test_a_catalog_store_shows_its_current_rows_to_plain_sql(spark, tmp_path):
+    def match(description):
+        return spark.createDataFrame([(description, *[None] * 8)], store.matches.schema)
+
+    def listed():
+        return sorted(row.description for row in spark.sql("SELECT * FROM results.match_lookup_final").collect())
+
+    spark.sql(f"CREATE DATABASE results LOCATION '{tmp_path}/a database'")
+    store = CatalogStore(spark, "results")
+    store.set_up()
+    assert listed() == []
+    for description in "ab":
+        store.matches.guarded_append(match(description), ["description", "form_in_text"])
+    for refused in (match("a"), match("c").drop("run_id")):
+        with pytest.raises(AppendRefused):
+            store.matches.guarded_append(refused, ["description", "form_in_text"])
+    with pytest.raises(FileExistsError):
+        store.matches.save(match("c"))
+    CatalogStore(spark, "results").set_up()
+    assert listed() == ["a", "b"]
+
+    before = store.matches.read()
+    store.replace_outcomes(before.where("description = 'b'"), store.rejects.read())
+    assert listed() == ["b"] and before.count() == 2
+    assert [path.name for path in tmp_path.iterdir()] == ["a database"]
+
+    spark.range(1).write.saveAsTable("results.unmappable_ward")
+    with pytest.raises(AppendRefused, match="schema_mismatch"):
+        store.with_suffix("_ward").set_up()
+
+
 def test_set_up_keeps_rows_unless_overwriting(sample, store):
     store.load(requests=sample["requests"])
     store.set_up()
