@@ -14,7 +14,7 @@ SYLLABLES = {
     "en": "th ing the wh ly ed ea sh ou ble".split(),
     "fr": "eau é ment que oi ç aux ier è elle".split(),
 }
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "12 34 --", "no break here", "😀 \x00 İSTANBUL Éa", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "12 34 --", "no\xa0break\u2003here", "😀 \x00 İZMIR Éa", "x" * 70_000]
 
 # Names that the operators use for columns of their own.
 CLASHING = (

@@ -53,11 +53,12 @@ def items(spark):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(2)
-    texts = [prose(n, n % 4) + QUESTION[draw.randint(0, 12) : draw.randint(15, 30)] + prose(n, n % 3) for n in range(20)]
+    excerpts = [QUESTION[draw.randint(0, 12) : draw.randint(15, 30)] for _ in range(20)]
+    texts = [prose(n, n % 4) + excerpt + prose(n, n % 3) for n, excerpt in enumerate(excerpts)]
     texts += [edited(QUESTION + ANSWER, n, 3) for n in range(10)]
     texts += [ANSWER + prose(1, 247), ANSWER + prose(1, 248), prose(2, 5000) + QUESTION, ["la"] * 12, ["la"] * 40]
-    texts += ["FOUR-words_no\nmore", "four words no", "just lonely two", "just two", "lonelyé", "An item without a name."]
-    return numbered([*texts, QUESTION[::-1], QUESTION[:12], QUESTION[12:]])
+    texts += ["FOUR-words_no\nmore", "four words no", "just lonely two", "just two", "lonelyé"]
+    return numbered([*texts, "An item without a name.", QUESTION[::-1], QUESTION[:12], QUESTION[12:]])
 
 
 def found(docs, items, containment):

@@ -7,26 +7,22 @@ from tests.llm.corpus import ODD_TEXTS, frame, prose, with_clashing_columns
 
 KNOWN = "license_id string, category string, text string"
 BODY = " ".join(prose(1, 20_000))
-NO_MATCH = ([], None, None)
-BSD = FULL_TEXTS["BSD-3-Clause"]
+NO_MATCH, WHOLE_MIT = ([], None, None), (["MIT"], "permissive", "text")
+BSD = FULL_TEXTS["BSD-3-Clause"].replace("1.", "*").replace("holder", "owner")
+HEADER = textwrap.indent(FULL_TEXTS["Apache-2.0"].replace("http:", "https:"), "# ", bool)
+GPL_NOTICE = "This work is licensed under the GNU General Public License, version 3."
+TWO_NOTICES = "Released under the MIT License.\nLicensed under CC BY-NC 4.0."
 
 # Documents and copyright holders made up for the test.
 CASES = {
-    f"The MIT Licence\n\nCopyright (c) 2031 A. Nobody\n\n{MIT}\n": (["MIT"], "permissive", "text"),
-    textwrap.fill(MIT.upper(), 12, break_long_words=False).replace('"', "“"): (["MIT"], "permissive", "text"),
-    MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace("\n", "\r\n"): (["MIT"], "permissive", "text"),
-    f"© Nobody Ltd\nAll rights reserved.\n\n{BSD.replace('1.', '*').replace('holder', 'owner')}": (
-        ["BSD-3-Clause"],
-        "permissive",
-        "text",
-    ),
-    f"{textwrap.indent(FULL_TEXTS['Apache-2.0'].replace('http:', 'https:'), '# ', bool)}\n\nimport nothing": (
-        ["Apache-2.0"],
-        "permissive",
-        "paragraph",
-    ),
-    f"{BODY}\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0", "MIT"], "restricted", "line"),
-    f"This work is licensed under the GNU General Public License, version 3.\n{BODY}": (["GPL-3.0"], "copyleft", "line"),
+    MIT: WHOLE_MIT,
+    f"The MIT Licence\n\nCopyright (c) 2031 A. Nobody\n\n{MIT}\n": WHOLE_MIT,
+    textwrap.fill(MIT.upper(), 12, break_long_words=False).replace('"', "“"): WHOLE_MIT,
+    MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace("\n", "\r\n"): WHOLE_MIT,
+    f"© Nobody Ltd\nAll rights reserved.\n\n{BSD}": (["BSD-3-Clause"], "permissive", "text"),
+    f"{HEADER}\n\nimport nothing": (["Apache-2.0"], "permissive", "paragraph"),
+    f"{BODY}\n{TWO_NOTICES}": (["CC-BY-NC-4.0", "MIT"], "restricted", "line"),
+    f"{GPL_NOTICE}\n{BODY}": (["GPL-3.0"], "copyleft", "line"),
     "Some words.\nCopyright 2031 Nobody\nAll rights reserved.": ([ALL_RIGHTS_RESERVED], "restricted", "line"),
     MIT.replace("free of charge", "for a fee"): NO_MATCH,
     f"{MIT} The Software shall not be used on Sundays.": NO_MATCH,
@@ -39,7 +35,7 @@ CASES = {
 def test_variants_match_and_changed_terms_do_not(spark):
     rows = [*enumerate(CASES), (None, MIT), (None, MIT)]
     scanned = scan_licenses(with_clashing_columns(frame(spark, rows)), standard_licenses(spark))
-    expected = [(doc_id, *CASES.get(text, (["MIT"], "permissive", "text"))) for doc_id, text in rows]
+    expected = [(doc_id, *CASES[text]) for doc_id, text in rows]
     assert_same_rows(scanned.drop("text_key"), expected)
 
 
@@ -50,8 +46,8 @@ def test_every_catalogued_text_is_found_as_its_own_licence_only(spark):
 
 
 def test_an_own_catalogue_with_odd_rows(spark, either_plan):
-    rows = [("A", "permissive", "Do as you like."), ("B", None, "do as you like"), ("C", None, "..."), ("D", None, None)]
-    known = spark.createDataFrame([*rows, rows[0], (None, "copyleft", "nameless")], KNOWN)
+    rows = [("A", "permissive", "Do as you like."), ("B", None, "do as you like"), ("C", None, "...")]
+    known = spark.createDataFrame([*rows, rows[0], ("D", None, None), (None, "copyleft", "nameless")], KNOWN)
     docs = frame(spark, [*((n, "DO AS YOU LIKE") for n in range(20)), (20, "!"), (21, "nameless"), (22, None)])
     expected = [(n, ["A", "B"], "permissive") if n < 20 else (n, [], None) for n in range(23)]
     assert_same_rows(scan_licenses(docs, known).select("doc_id", "license_ids", "category"), expected)

@@ -63,15 +63,19 @@ def test_rates_meet_the_targets_and_copies_come_near(plan):
     assert all(abs(row.copies - row.rate) < 1 and row.copies <= (3 if row.size else 0) for row in rows)
 
 
-def test_rates_are_one_exponential_tilt_that_keeps_the_length_profile(docs, weights, plan):
+def test_rates_are_one_exponential_tilt_that_keeps_the_length_profile(spark, docs):
     def drift(rows):
         traits, sizes, rates = np.array([(log(1 + row.size), row.size, row.rate) for row in rows]).T
         return abs(np.average(traits, weights=sizes * rates) - np.average(traits, weights=sizes))
 
-    rows, slopes = plan.collect(), []
-    assert drift(rows) < 0.8 * drift(plan_mix(docs, weights, traits=()).collect())
-    for source in ("books", "forum", "news"):
-        own = [(log(1 + row.size), log(row.rate / (3 - row.rate))) for row in rows if row.source == source and row.size > 30]
+    # These sources' lengths overlap, so the profile is within reach.
+    sources, slopes = ("books", "forum", "news"), []
+    docs = docs.where(docs["source"].isin(*sources))
+    weights = spark.createDataFrame([(source, 1) for source in sources], ["source", "weight"])
+    rows = plan_mix(docs, weights).collect()
+    assert drift(rows) < 0.6 * drift(plan_mix(docs, weights, traits=()).collect())
+    for source in sources:
+        own = [(log(1 + row.size), log(row.rate / (3 - row.rate))) for row in rows if row.source == source]
         assert np.corrcoef(*zip(*own))[0, 1] == pytest.approx(1)
         slopes.append(np.polyfit(*zip(*own), 1)[0])
     assert slopes == pytest.approx([slopes[0]] * 3, rel=1e-3)
@@ -86,12 +90,13 @@ def test_a_rerun_agrees_in_any_order_and_with_hot_sources_split(spark, weights,
 def test_the_mix_holds_each_row_as_often_as_planned(docs, plan):
     mixed = apply_mix(docs, plan)
     assert mixed.columns == docs.columns
-    assert_same_rows(mixed.select("doc_id", "source"), [(r.doc_id, r.source) for r in plan.collect() for _ in range(r.copies)])
+    planned = [(row.doc_id, row.source) for row in plan.collect() for _ in range(row.copies)]
+    assert_same_rows(mixed.select("doc_id", "source"), planned)
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    docs = frame(spark, [(1, "a", None, source) for source in ("b", None, "a10", "a2", "Z", "b", "😀", "￿")])
-    assert dict(rows_of(cyclic_weights(docs))) == {"Z": 1, "a10": 2, "a2": 3, "b": 1, "￿": 2, "😀": 3, None: 1}
+    docs = frame(spark, [(1, "a", None, source) for source in ("b", None, "a10", "a2", "Z", "b", "😀", "\uffff")])
+    assert dict(rows_of(cyclic_weights(docs))) == {"Z": 1, "a10": 2, "a2": 3, "b": 1, "\uffff": 2, "😀": 3, None: 1}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

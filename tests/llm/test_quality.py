@@ -42,8 +42,8 @@ def test_a_bad_host_takes_its_good_pages_with_it_but_a_small_one_is_spared(spark
 
 
 def test_hosts_count_failures_by_rule(spark):
-    texts = [prose(1, 30), prose(2, 3), prose(3, 6) * 5, [f"{word}##" for word in prose(4, 30)], ["y" * 900, *prose(5, 12)]]
-    texts.append("\n".join([" ".join(prose(6, 60)), *["menu"] * 4]))
+    texts = [prose(1, 30), prose(2, 3), prose(3, 6) * 5, [f"{word}##" for word in prose(4, 30)]]
+    texts += [["y" * 900, *prose(5, 12)], "\n".join([" ".join(prose(6, 60)), *["menu"] * 4])]
     judged = judge_quality(frame(spark, [(*row[:3], "host") for row in numbered(texts)[: len(texts)]]))
     (host,) = host_verdicts(judged).collect()
     assert (host.n_docs, host.n_failed, host.host_rejected) == (6, 5, True)

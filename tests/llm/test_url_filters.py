@@ -34,8 +34,10 @@ def test_verdicts_equal_a_replay_of_the_log(spark, either_plan):
     draw = random.Random(3)
     hosts = ["a.example", "www.a.example", "x.www.a.example", "ba.example", "c.example"]
     paths = ["", "/en", "/en/1", "/english", "/EN"]
-    log = [(draw.choice(hosts[:4]), draw.choice(paths), draw.choice(ACTIONS), day(draw.randrange(20))) for _ in range(70)]
-    visits = [(draw.choice(hosts), draw.choice(paths), START + timedelta(draw.randrange(22), -draw.randrange(2))) for _ in range(400)]
+    days = [day(n) for n in range(20)]
+    times = [START + timedelta(days=n, seconds=offset) for n in range(22) for offset in (-1, 0)]
+    log = [tuple(map(draw.choice, (hosts[:4], paths, ACTIONS, days))) for _ in range(70)]
+    visits = [tuple(map(draw.choice, (hosts, paths, times))) for _ in range(400)]
 
     def replay(host, path, when):
         state = {}
@@ -43,7 +45,8 @@ def test_verdicts_equal_a_replay_of_the_log(spark, either_plan):
             covers = f".{host}".endswith(f".{listed_host}") and f"{path}/".startswith(f"{listed_path}/")
             if covers and listed_on <= when.date():
                 state[len(listed_host), len(listed_path), listed_host + listed_path] = action
-        *_, pattern, action = max(((*key, value) for key, value in state.items() if value != "remove"), default=[None] * 2)
+        in_force = [(*key, action) for key, action in state.items() if action != "remove"]
+        *_, pattern, action = max(in_force, default=(None, None))
         return action == "block", action, pattern
 
     entries = spark.createDataFrame([(host + path, action, None, on) for host, path, action, on in log], ENTRIES)
@@ -59,8 +62,9 @@ def test_odd_captures_each_get_a_verdict(spark):
     blocked.append(f"http://{'a.' * 20_000}bad.example{'/b' * 20_000}")
     passed = [None, "", "http://", "http://bad.example@good.example/bad.example", "http://bad.example.org", "not a url"]
     rows = [(None, url, START) for url in blocked + passed] + [(1, "bad.example/x", None)] * 2
-    captures = spark.createDataFrame(rows, CAPTURES).selectExpr("*", "1 AS row_id", "2 AS day", "3 AS blocked", "4 `a.b`")
+    captures = spark.createDataFrame(rows, CAPTURES).selectExpr("*", "1 row_id", "2 day", "3 blocked", "4 `a.b`")
     judged = judge_captures(captures, entries)
-    assert_same_rows(judged.select("url", "blocked", "row_id", "day"), [(url, url in blocked, 1, 2) for _, url, _ in rows])
+    expected = [(url, url in blocked, 1, 2) for _, url, _ in rows]
+    assert_same_rows(judged.select("url", "blocked", "row_id", "day"), expected)
     assert judge_captures(captures, entries.limit(0)).where("NOT blocked").count() == len(rows)
     assert judge_captures(captures.limit(0), entries).isEmpty()
