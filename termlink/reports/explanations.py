@@ -1,4 +1,4 @@
-"""Telling a reviewer why a step decided as it did."""
+"""Telling an expert why a step decided as it did."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,8 +1,6 @@
 """Feeds, catalog tables and the store."""
 
-from contextlib import nullcontext
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
