@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlink.execution.joins import Lookup, split_hot_keys
-from termlink.execution.lineage import checkpoint
+from termlink.execution.joins import Lookup, assign_cells
+from termlink.execution.lineage import checkpoint, checkpoint_and_measure
 from termlink.llm.alignment import banded_edit_distances
 from termlink.llm.batches import lists, map_batches, offsets_of, pack, ranges, sum_vectors, unpack
 from termlink.llm.documents import DOC_ID, TEXT, TEXT_KEY, lookup, with_row_ids, without
@@ -30,6 +30,7 @@ from termlink.operators.components import connected_components
 _BAG_LONGS = 8
 _WORD_COUNTERS = 1 << 20
 _CELL_SIDE = 1000
+_REMEMBERED_KEYS = 32
 _ROUNDING_SLACK = 1e-9
 
 
@@ -118,8 +119,8 @@ def _merge_similar(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> tu
     plausible = _with_both(spokes, outlines).where(_may_align(likeness)).select("a", "b")
     families = lookup(connected_components(_aligned(plausible, contents, likeness)))
 
-    keys = _remaining_keys(_with_component(postings, families), contents, likeness)
-    pairs = _pairs_across(checkpoint(_with_component(keys, families)), outlines, likeness)
+    keys = _remaining_keys(_with_component(postings, families), contents, outlines, likeness)
+    pairs = _pairs_across(checkpoint(keys), likeness)
     links = checkpoint(_aligned(pairs.join(spokes, ["a", "b"], "left_anti"), contents, likeness))
     bridges = _with_both(links, families, "left").selectExpr("coalesce(component_a, a)", "coalesce(component_b, b)")
     return families, lookup(connected_components(bridges))
@@ -157,19 +158,21 @@ def _contents(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     return map_batches(wanted.select("node", "text"), encode, schema).dropDuplicates(["node"])
 
 
-def _remaining_keys(postings: DataFrame, contents: Lookup, likeness: Likeness) -> DataFrame:
-    """(node, key, n_rarer) such that similar nodes of a bucket with several components share a key."""
+def _remaining_keys(postings: DataFrame, contents: Lookup, outlines: Lookup, likeness: Likeness) -> DataFrame:
+    """Rows like those of ``_rarest_words``, in which similar nodes of a bucket with several components share a key."""
     mixed = postings.groupBy("key").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
-    unsettled = checkpoint(lookup(mixed.select("key")).join(postings.select("key", "node", "bucket_size"), ["key"]))
+    unsettled = checkpoint(lookup(mixed.select("key")).join(postings, ["key"]))
     is_crowded = F.col("bucket_size") > likeness.crowded_bucket
-    crowd = lookup(unsettled.where(is_crowded).select("node").distinct())
-    rare_words = _rarest_words(crowd.join(contents.rows.select("node", "codes"), ["node"]), likeness)
-    return unsettled.where(~is_crowded).selectExpr("node", "key", "0L AS n_rarer").union(rare_words)
+    crowd = lookup(unsettled.where(is_crowded).select("node", "component").distinct())
+    rare_words = _rarest_words(crowd.join(contents.rows.drop("sketches"), ["node"]), likeness)
+    uncrowded = outlines.join(unsettled.where(~is_crowded), ["node"]).selectExpr("*", "0L n_rarer", "array() rarer")
+    return rare_words.union(uncrowded.select(rare_words.columns))
 
 
 def _rarest_words(crowd: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each node's rarest labelled words, one more than it may lack in a similar text.
+    """Each node's rarest labelled words, one more than it may lack in a similar text, as ``key``.
 
+    A row also has the number of the node's words that are rarer still, and the last few of them.
     Under any one order of all words, similar texts share one of those (Chaudhuri, Ganti and Kaushik, 2006).
     So counts in a hashed table of fixed size are good enough.
     """
@@ -192,34 +195,56 @@ def _rarest_words(crowd: DataFrame, likeness: Likeness) -> DataFrame:
         labelled, counters, owners, counts = labelled_words(batch)
         by_rarity = np.lexsort((labelled, uses.value[counters], owners))
         needed = np.minimum((counts * likeness.edit_share).astype(np.int64) + 1, counts)
+        keys = labelled[by_rarity[ranges(offsets_of(counts)[:-1], needed)]]
+        n_rarer = ranges(np.zeros_like(needed), needed)
+        remembered = np.minimum(n_rarer, _REMEMBERED_KEYS)
+        rows = np.repeat(np.arange(batch.num_rows), needed)
         return {
-            "node": np.repeat(batch["node"].to_numpy(), needed),
-            "key": labelled[by_rarity[ranges(offsets_of(counts)[:-1], needed)]],
-            "n_rarer": ranges(np.zeros_like(needed), needed),
+            **{name: batch[name].take(rows) for name in ("node", "component", "n_words", "bag")},
+            "key": keys,
+            "n_rarer": n_rarer,
+            "rarer": lists(keys[ranges(np.arange(len(keys)) - remembered, remembered)], remembered),
         }
 
-    return map_batches(crowd, rarest, "node long, key long, n_rarer long")
+    schema = "key long, node long, component long, n_words long, bag array<long>, n_rarer long, rarer array<long>"
+    return map_batches(crowd, rarest, schema)
 
 
-def _pairs_across(keys: DataFrame, outlines: Lookup, likeness: Likeness) -> DataFrame:
+def _pairs_across(keys: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs ``a > b`` from different components that share a key and that no cheap bound rules out.
 
-    A key's largest component stays off one side of the join, so its members never meet each other.
+    A key's largest component stays off one side of the join, so its members never meet each other. A key with
+    many rows is cut into cells.
     """
-    sizes = keys.groupBy("key", "component").count().groupBy("key")
-    mixed = sizes.agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("components"))
-    entries = checkpoint(lookup(mixed.where("components > 1").drop("components")).join(keys, ["key"]))
-    entries = outlines.join(entries, ["node"]).withColumn("outsider", F.expr("component != largest"))
-    columns = ("node", "component", "outsider", "n_rarer", "n_words", "bag")
-    left, right = (entries.selectExpr("key", *(f"{name} AS {name}_{end}" for name in columns)) for end in "ab")
-    left, right = split_hot_keys(left.where("outsider_a"), right, ["key"], _CELL_SIDE, _CELL_SIDE)
-
-    # At the rarest word that two texts share, none of the rarer words of either can be aligned.
+    mixed = keys.groupBy("key", "component").count().groupBy("key").agg(
+        F.expr("max(struct(count, component)).component AS largest"),
+        F.expr(f"ceil((sum(count) - max(count)) / {_CELL_SIDE}) AS outsider_parts"),
+        F.expr(f"ceil(sum(count) / {_CELL_SIDE}) AS parts"),
+    )
+    entries = lookup(mixed.where("outsider_parts > 0")).join(keys, ["key"])
+    entries, found = checkpoint_and_measure(entries, hot="count_if(parts > 1)")
+    entries = entries.withColumns({"outsider": F.expr("component != largest"), "cell": F.lit(0)})
+    sides = [entries.where("parts = 1 AND outsider"), entries.where("parts = 1")]
+    if found["hot"]:
+        hot = entries.where("parts > 1")
+        sides = map(DataFrame.union, sides, assign_cells(hot.where("outsider"), hot, "outsider_parts", "parts"))
+    columns = [*keys.columns[1:], "outsider"]
+    left, right = (
+        side.selectExpr("key", "cell", *(f"{name} AS {name}_{end}" for name in columns))
+        for side, end in zip(sides, "ab")
+    )
+
+    # A pair is needed only at the rarest word that it shares, where no rarer word of either can be aligned.
     longer = "greatest(n_words_a, n_words_b)"
-    enough_left = f"{longer} - least(n_words_a - n_rarer_a, n_words_b - n_rarer_b) <= {likeness.edit_share}D * {longer}"
-    met = left.join(right.hint("merge"), ["key", "cell"]).where("NOT outsider_b OR component_a < component_b")
-    met = met.where(enough_left).where(_may_align(likeness))
-    return met.selectExpr("greatest(node_a, node_b) AS a", "least(node_a, node_b) AS b").distinct()
+    unaligned = f"{longer} - least(n_words_a - n_rarer_a, n_words_b - n_rarer_b)"
+    return (
+        left.join(right.hint("merge"), ["key", "cell"])
+        .where("NOT outsider_b OR component_a < component_b")
+        .where(f"{unaligned} <= {likeness.edit_share}D * {longer} AND {_may_align(likeness)}")
+        .where("NOT arrays_overlap(rarer_a, rarer_b)")
+        .selectExpr("greatest(node_a, node_b) AS a", "least(node_a, node_b) AS b")
+        .distinct()
+    )
 
 
 def _may_align(likeness: Likeness) -> str:

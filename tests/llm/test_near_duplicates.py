@@ -83,7 +83,8 @@ def test_sketches_find_nearly_all_pairs_with_a_tenth_of_their_words_edited():
     assert (sketches_of(originals) == sketches_of(copies)).any(axis=1).mean() > 0.98
 
 
-def test_classes_equal_a_brute_force(spark, corpus, either_plan):
+def test_classes_equal_a_brute_force(spark, corpus, either_plan, monkeypatch):
+    monkeypatch.setattr("termlink.llm.near_duplicates._CELL_SIDE", 3)
     rows, expected = corpus
     classes = near_duplicate_classes(with_clashing_columns(frame(spark, rows)), Likeness(crowded_bucket=4)).collect()
     assert_same_rows([row[:3] for row in classes], expected)
