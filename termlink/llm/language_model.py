@@ -23,7 +23,7 @@ from termlink.execution.joins import merge_left
 from termlink.execution.lineage import checkpoint
 from termlink.llm.batches import lists, map_batches, offsets_of, ranges, train_and_average
 from termlink.llm.documents import DOC_ID, TEXT, with_row_ids
-from termlink.llm.log_bilinear import NOISE_GROUP, LogBilinear, Shape
+from termlink.llm.log_bilinear import CONTEXT, NOISE_GROUP, LogBilinear, Shape
 from termlink.llm.words import Words, hash_strings
 
 _END = 0
@@ -36,7 +36,6 @@ class ModelSettings:
 
     shortlist: int = 256
     ending_classes: int = 512
-    context: int = 2
     dimensions: int = 16
     noise_draws: int = 16
     epochs: int = 1
@@ -89,13 +88,13 @@ class LanguageModel:
     def _score_in_tasks(self, texts: DataFrame) -> DataFrame:
         """The sums as they would be if no word outside the head were known, and those ``rare`` words."""
         shared = texts.sparkSession.sparkContext.broadcast(tuple(self.head))
-        settings, parameters, shares = self.settings, self.parameters, self.shares
+        settings, shares = self.settings, self.shares
+        network = LogBilinear(Shape(len(shares), settings.dimensions), self.parameters)
 
         def score(batch: pa.RecordBatch) -> dict:
             words = Words(batch["text"], lower=True)
             counts, symbols = _look_up(words, Head(*shared.value), settings)
-            network = LogBilinear(Shape(len(shares), settings.context, settings.dimensions), parameters)
-            symbol_logs = network.log_probabilities(*_examples(words, symbols, settings.context)) / np.log(10)
+            symbol_logs = network.log_probabilities(*_examples(words, symbols)) / np.log(10)
 
             def per_text(by_word: np.ndarray) -> np.ndarray:
                 return np.bincount(words.text_numbers, by_word[words.codes], batch.num_rows)
@@ -170,7 +169,7 @@ def _head_floor(vocabulary: DataFrame, head_words: int) -> int:
 
 def _train(texts: DataFrame, head: Head, unigram: np.ndarray, settings: ModelSettings) -> np.ndarray:
     """AdaGrad steps in every partition, with the unigram distribution as noise, averaged after each part."""
-    shape = Shape(len(unigram), settings.context, settings.dimensions)
+    shape = Shape(len(unigram), settings.dimensions)
     shared = texts.sparkSession.sparkContext.broadcast(tuple(head))
     log_expected_noise = np.log(settings.noise_draws * unigram).astype(np.float32)
     groups_per_step = ceil(settings.step_tokens / NOISE_GROUP)
@@ -178,15 +177,16 @@ def _train(texts: DataFrame, head: Head, unigram: np.ndarray, settings: ModelSet
     def train(state: np.ndarray, batch: pa.RecordBatch) -> int:
         parameters, squares = state
         words = Words(batch["text"], lower=True)
-        contexts, targets = _examples(words, _look_up(words, Head(*shared.value), settings)[1], settings.context)
+        contexts, targets = _examples(words, _look_up(words, Head(*shared.value), settings)[1])
         # Seeded by content, so that a retried task repeats its steps.
         random = np.random.default_rng([settings.seed, int(words.hashes.sum()), int(squares.sum())])
         order, network = random.permutation(len(targets)), LogBilinear(shape, parameters)
-        steps = np.split(order, range(settings.step_tokens, len(order), settings.step_tokens))
+        contexts, targets = contexts.take(order, axis=0), targets.take(order)
+        steps = [slice(start, start + settings.step_tokens) for start in range(0, len(order), settings.step_tokens)]
         draws = random.multinomial(len(steps) * groups_per_step * settings.noise_draws, unigram)
         all_noise = random.permutation(np.repeat(np.arange(len(unigram)), draws))
         for step, noise in zip(steps, all_noise.reshape(len(steps), groups_per_step, -1)):
-            noise = noise[: ceil(len(step) / NOISE_GROUP)]
+            noise = noise[: ceil(len(targets[step]) / NOISE_GROUP)]
             gradient = network.contrastive_gradient(contexts[step], targets[step], noise, log_expected_noise)
             squares += gradient * gradient
             parameters -= settings.learning_rate * gradient / np.sqrt(squares)
@@ -217,10 +217,10 @@ def _look_up(words: Words, head: Head, settings: ModelSettings) -> tuple[np.ndar
     return counts, symbols
 
 
-def _examples(words: Words, symbols: np.ndarray, context: int) -> tuple[np.ndarray, np.ndarray]:
+def _examples(words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every token's preceding symbols and its own. End symbols stand before a text's first word."""
-    text_starts = offsets_of(words.counts + context + 1)
+    text_starts = offsets_of(words.counts + CONTEXT + 1)
     stream = np.full(text_starts[-1], _END)
-    stream[ranges(text_starts[:-1] + context, words.counts)] = symbols[words.codes]
-    positions = ranges(text_starts[:-1] + context, words.counts + 1)
-    return np.column_stack([stream[positions - back] for back in range(context, 0, -1)]), stream[positions]
+    stream[ranges(text_starts[:-1] + CONTEXT, words.counts)] = symbols[words.codes]
+    positions = ranges(text_starts[:-1] + CONTEXT, words.counts + 1)
+    return np.column_stack([stream[positions - back] for back in range(CONTEXT, 0, -1)]), stream[positions]

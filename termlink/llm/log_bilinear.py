@@ -1,25 +1,27 @@
-"""A log-bilinear model of the next symbol, trained by noise-contrastive estimation (Mnih and Teh, 2012)."""
+"""A log-bilinear model of the symbol after two others, trained by noise-contrastive estimation (Mnih and Teh, 2012)."""
 
+from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
+CONTEXT = 2
 # Neighbouring examples share their noise draws, which turns the noise scores into matrix products.
 NOISE_GROUP = 32
 
-_CONTEXTS_AT_ONCE = 256
+_TOKENS_AT_ONCE = 4096
 
 
 class Shape(NamedTuple):
     symbols: int
-    context: int
     dimensions: int
 
     @property
     def parts(self) -> list[tuple[int, int]]:
         """The sizes of the context vectors, the position matrices, the target vectors and the biases."""
         table = (self.symbols, self.dimensions)
-        return [table, (self.context * self.dimensions, self.dimensions), table, (self.symbols, 1)]
+        return [table, (CONTEXT * self.dimensions, self.dimensions), table, (self.symbols, 1)]
 
 
 class LogBilinear:
@@ -30,8 +32,8 @@ class LogBilinear:
     """
 
     def __init__(self, shape: Shape, parameters: np.ndarray):
-        ends = np.cumsum([rows * columns for rows, columns in shape.parts])
-        views = [part.reshape(size) for part, size in zip(np.split(parameters, ends[:-1]), shape.parts)]
+        ends = accumulate(rows * columns for rows, columns in shape.parts)
+        views = [parameters[end - size[0] * size[1] : end].reshape(size) for end, size in zip(ends, shape.parts)]
         self.shape = shape
         self._contexts, self._positions, self._targets, self._biases = *views[:3], views[3].ravel()
 
@@ -40,7 +42,7 @@ class LogBilinear:
         """Small random vectors, and biases with which the model starts as the ``unigram`` distribution."""
         random = np.random.default_rng(seed)
         vectors = random.normal(0, 0.05, shape.parts[0])
-        positions = np.tile(np.eye(shape.dimensions), (shape.context, 1))
+        positions = np.tile(np.eye(shape.dimensions), (CONTEXT, 1))
         return np.concatenate([vectors, positions, vectors, np.log(unigram)], axis=None).astype(np.float32)
 
     def contrastive_gradient(
@@ -69,32 +71,34 @@ class LogBilinear:
         parts._positions += inputs.T @ to_predictions
         _add_rows(parts._targets, targets, real_errors[:, None] * predictions[:count])
         _add_rows(parts._targets, noise, fake_errors.transpose(0, 2, 1) @ grouped)
-        np.add.at(parts._biases, targets, real_errors)
-        np.add.at(parts._biases, noise.ravel(), fake_errors.sum(axis=1).ravel())
+        _add_rows(parts._biases, targets, real_errors)
+        _add_rows(parts._biases, noise, fake_errors.sum(axis=1))
         return gradient
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Natural logs, normalised over all symbols by one matrix product per block of distinct contexts."""
-        sides = [self.shape.symbols] * self.shape.context
-        distinct, which = np.unique(np.ravel_multi_index(contexts.T, sides), return_inverse=True)
-        predictions = self._inputs(np.column_stack(np.unravel_index(distinct, sides))) @ self._positions
-        normalisers = np.empty(len(distinct))
-        for start in range(0, len(distinct), _CONTEXTS_AT_ONCE):
-            scores = predictions[start : start + _CONTEXTS_AT_ONCE] @ self._targets.T
-            scores += self._biases
-            highest = scores.max(axis=1)
-            scores -= highest[:, None]
-            normalisers[start : start + _CONTEXTS_AT_ONCE] = highest + np.log(np.exp(scores, out=scores).sum(axis=1))
-        own = np.einsum("nd,nd->n", predictions.take(which, axis=0), self._targets.take(targets, axis=0))
-        return np.minimum(own + self._biases[targets] - normalisers[which], 0)
+        """Natural logs, normalised over all symbols."""
+        logs = self._biases[targets] - self._log_normalisers[contexts[:, 0], contexts[:, 1]]
+        for start in range(0, len(targets), _TOKENS_AT_ONCE):
+            block = slice(start, start + _TOKENS_AT_ONCE)
+            predictions = self._inputs(contexts[block]) @ self._positions
+            logs[block] += np.einsum("nd,nd->n", predictions, self._targets.take(targets[block], axis=0))
+        return np.minimum(logs, 0)
+
+    @cached_property
+    def _log_normalisers(self) -> np.ndarray:
+        """For every pair of preceding symbols. Scores add up over positions, so one matrix product gives all."""
+        matrices = np.split(self._positions.astype(np.float64), CONTEXT)
+        first, second = (np.exp(self._contexts @ matrix @ self._targets.T) for matrix in matrices)
+        return np.log((first * np.exp(self._biases)) @ second.T)
 
     def _inputs(self, contexts: np.ndarray) -> np.ndarray:
         return self._contexts.take(contexts, axis=0).reshape(len(contexts), -1)
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    width = table.shape[1]
-    np.add.at(table.ravel(), (rows.reshape(-1, 1) * width + np.arange(width)).ravel(), values.ravel())
+    """Like ``np.add.at``, which falls back to a far slower loop on arrays that came through a broadcast."""
+    cells = np.arange(table.size).reshape(table.shape)
+    table += np.bincount(cells.take(rows, axis=0).ravel(), values.ravel(), table.size).reshape(table.shape)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
