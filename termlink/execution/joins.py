@@ -128,9 +128,8 @@ def split_hot_keys(
         .agg(F.expr(f"ceil(count_if(is_left) / {left_rows}) AS _left"), F.expr(f"{right_parts} AS _right"))
         .where("_left * _right > 1")
     ).hinted
-    sides = assign_cells(
-        left.join(hot, "_key", "left"), right.join(hot, "_key", "left"), "coalesce(_left, 1)", "coalesce(_right, 1)"
-    )
+    parts = "coalesce(_left, 1)", "coalesce(_right, 1)" if right_rows else 1
+    sides = assign_cells(left.join(hot, "_key", "left"), right.join(hot, "_key", "left"), *parts)
     return tuple(side.drop("_key", "_left", "_right") for side in sides)
 
 
@@ -147,7 +146,7 @@ def assign_cells(
         return f"pmod(xxhash64(spark_partition_id(), *), {parts}) AS _part"
 
     width = right_parts
-    left_cells = f"explode(sequence(_part * {width}, (_part + 1) * {width} - 1))"
+    left_cells = "_part" if width == 1 else f"explode(sequence(_part * {width}, (_part + 1) * {width} - 1))"
     right_cells = f"explode(sequence(_part, {left_parts} * {width} - 1, CAST({width} AS bigint)))"
     return (
         left.selectExpr("*", own_part(left_parts)).withColumn("cell", F.expr(left_cells)).drop("_part"),
