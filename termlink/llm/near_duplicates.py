@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlink.execution.joins import Lookup, assign_cells
+from termlink.execution.joins import Lookup, assign_cells, split_hot_keys
 from termlink.execution.lineage import checkpoint, checkpoint_and_measure
 from termlink.llm.alignment import banded_edit_distances
 from termlink.llm.batches import lists, map_batches, offsets_of, pack, ranges, sum_vectors, unpack
@@ -31,6 +31,7 @@ _BAG_LONGS = 8
 _WORD_COUNTERS = 1 << 20
 _CELL_SIDE = 1000
 _REMEMBERED_KEYS = 32
+_ALIGNMENTS_PER_CELL = 20_000
 _ROUNDING_SLACK = 1e-9
 
 
@@ -112,8 +113,8 @@ def _merge_similar(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> tu
     buckets = postings.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("bucket_size"))
     postings = checkpoint(lookup(buckets.where("bucket_size > 1")).join(postings, ["key"]))
     involved = lookup(postings.select("node").distinct()).join(nodes, ["node"])
-    contents = lookup(_contents(involved, texts, likeness))
-    outlines = lookup(contents.rows.select("node", "n_words", "bag"))
+    contents = checkpoint(_contents(involved, texts, likeness))
+    outlines = lookup(contents.select("node", "n_words", "bag"))
 
     spokes = checkpoint(postings.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct())
     plausible = _with_both(spokes, outlines).where(_may_align(likeness)).select("a", "b")
@@ -158,13 +159,13 @@ def _contents(nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     return map_batches(wanted.select("node", "text"), encode, schema).dropDuplicates(["node"])
 
 
-def _remaining_keys(postings: DataFrame, contents: Lookup, outlines: Lookup, likeness: Likeness) -> DataFrame:
+def _remaining_keys(postings: DataFrame, contents: DataFrame, outlines: Lookup, likeness: Likeness) -> DataFrame:
     """Rows like those of ``_rarest_words``, in which similar nodes of a bucket with several components share a key."""
     mixed = postings.groupBy("key").agg(F.expr("min(component) < max(component) AS mixed")).where("mixed")
     unsettled = checkpoint(lookup(mixed.select("key")).join(postings, ["key"]))
     is_crowded = F.col("bucket_size") > likeness.crowded_bucket
     crowd = lookup(unsettled.where(is_crowded).select("node", "component").distinct())
-    rare_words = _rarest_words(crowd.join(contents.rows.drop("sketches"), ["node"]), likeness)
+    rare_words = _rarest_words(crowd.join(contents.drop("sketches"), ["node"]), likeness)
     uncrowded = outlines.join(unsettled.where(~is_crowded), ["node"]).selectExpr("*", "0L n_rarer", "array() rarer")
     return rare_words.union(uncrowded.select(rare_words.columns))
 
@@ -258,7 +259,7 @@ def _may_align(likeness: Likeness) -> str:
     return f"{longer} - least({most_shared('a', 'b')}, {most_shared('b', 'a')}) <= {likeness.edit_share}D * {longer}"
 
 
-def _aligned(pairs: DataFrame, contents: Lookup, likeness: Likeness) -> DataFrame:
+def _aligned(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs (a, b) that agree in a sketch and are within the edit limit."""
 
     def align(batch: pa.RecordBatch) -> dict:
@@ -267,7 +268,13 @@ def _aligned(pairs: DataFrame, contents: Lookup, likeness: Likeness) -> DataFram
         close = banded_edit_distances(left, left_counts, right, right_counts, limits) >= 0
         return {end: batch[end].filter(close) for end in "ab"}
 
-    filled = _with_both(checkpoint(pairs), contents.view("node", "sketches", "codes"))
+    # Word sequences grow with the corpus, so they are always shuffled, but only those that an end needs.
+    filled = pairs = checkpoint(pairs)
+    for end in "ab":
+        side = contents.selectExpr(f"node AS {end}", f"sketches AS sketches_{end}", f"codes AS codes_{end}")
+        needed = lookup(pairs.select(end).distinct()).join(side, [end], "left_semi")
+        left, right = split_hot_keys(filled, needed, [end], _ALIGNMENTS_PER_CELL)
+        filled = left.join(right.hint("merge"), [end, "cell"]).drop("cell")
     proposed = filled.where("arrays_overlap(sketches_a, sketches_b)").select("a", "b", "codes_a", "codes_b")
     return map_batches(proposed, align, "a long, b long")
 
