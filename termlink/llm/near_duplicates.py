@@ -270,11 +270,14 @@ def _aligned(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> DataF
 
     # Word sequences grow with the corpus, so they are always shuffled, but only those that an end needs.
     filled = pairs = checkpoint(pairs)
+    sides = {}
     for end in "ab":
         side = contents.selectExpr(f"node AS {end}", f"sketches AS sketches_{end}", f"codes AS codes_{end}")
         needed = lookup(pairs.select(end).distinct()).join(side, [end], "left_semi")
-        left, right = split_hot_keys(filled, needed, [end], _ALIGNMENTS_PER_CELL)
-        filled = left.join(right.hint("merge"), [end, "cell"]).drop("cell")
+        split = split_hot_keys(filled, needed, [end], _ALIGNMENTS_PER_CELL)
+        filled, sides[end] = (half.withColumnRenamed("cell", f"cell_{end}") for half in split)
+    for end, side in sides.items():
+        filled = filled.join(side.hint("merge"), [end, f"cell_{end}"])
     proposed = filled.where("arrays_overlap(sketches_a, sketches_b)").select("a", "b", "codes_a", "codes_b")
     return map_batches(proposed, align, "a long, b long")
 
