@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from termlink.execution.lineage import checkpoint_and_count
 from termlink.llm.batches import map_batches, offsets_of, sum_vectors, train_and_average
 from termlink.llm.documents import DOC_ID, TEXT
+from termlink.llm.housekeeping import releasing_intermediates
 from termlink.llm.words import changes, combine, utf8
 
 UNDETERMINED = "und"
@@ -81,16 +82,19 @@ class LanguageIdentifier:
         return map_batches(texts, classify, "doc_id long, lang_pred string, score double", _BATCH_BYTES)
 
 
-def fit_language_identifier(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
+@releasing_intermediates
+def fit_language_identifier(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
     """Learns from ``text`` and ``lang``. Rows without a language or a letter are ignored; repeats all count."""
-    examples = labelled.selectExpr(TEXT, "CAST(lang AS string) AS lang").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
+    examples = docs.selectExpr(TEXT, "CAST(lang AS string) AS lang").where(f"lang IS NOT NULL AND {_HAS_LETTER}")
     sizes = dict(sorted(examples.groupBy("lang").count().collect()))
     idf = _inverse_document_frequencies(examples, sum(sizes.values()), settings)
     if not sizes:
         return LanguageIdentifier(settings, (), idf, np.zeros((len(idf), 0), np.float32))
 
     sample, count = checkpoint_and_count(_balanced_sample(examples, sizes, settings))
-    shards = sample.where("NOT calibrates").repartition(count // _DOCUMENTS_PER_SHARD + 1, "draw")
+    # Each shard sends a whole model per epoch, so their number follows from the sample and not from the partitions.
+    shard_count = count // _DOCUMENTS_PER_SHARD + 1
+    shards = sample.where("NOT calibrates").repartition(shard_count, F.pmod(F.hash("draw"), F.lit(shard_count)))
     weights = _fit_weights(shards.sortWithinPartitions(F.xxhash64("draw")), idf, len(sizes), settings)
     temperature = _fit_temperature(sample.where("calibrates"), idf, weights, settings)
     return LanguageIdentifier(settings, tuple(sizes), idf, weights, temperature)
