@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from termlink.execution.joins import Lookup, assign_cells, null_safe_join, split_hot_keys
 from termlink.execution.lineage import checkpoint, checkpoint_and_count
-from termlink.execution.parallel import built_once, spread, task_count
+from termlink.execution.parallel import built_once, meanwhile, spread, task_count
 from termlink.similarity.bounds import Ceilings
 from termlink.similarity.index import SimilarityIndex, can_index
 from termlink.similarity.measures import RAW, Measure
@@ -31,6 +31,8 @@ from termlink.similarity.pairs import plainest_form
 CELL_ROWS_SETTING = "spark.termlink.cellRows"
 DEFAULT_CELL_ROWS = 4096
 _FEWEST_QUERIES_PER_CELL = 32
+# Keys differ in their cost per query, so each is cut finely enough to be dealt over several tasks.
+_KEYED_CELLS_PER_TASK = 4
 _INDEX_CUTOFFS = range(86, 101)
 _BAND_RATIO = 1.2
 
@@ -79,9 +81,10 @@ class Neighbours:
     def top(self, queries: DataFrame, column: str, k: int, cutoff: int = 0) -> DataFrame:
         """Each query's ``k`` best choices at the cutoff, with ``score`` and ``place``. The smallest wins a tie."""
         keys = [*self._within, "_form"]
-        asked = checkpoint(queries.withColumn("_form", plainest_form(column, self._measure)))
-        forms, settled = asked.where("_form IS NOT NULL").select(*keys), []
         # Few queries have several close choices, so the index would settle hardly any longer list.
+        with meanwhile(queries.sparkSession, lambda: k == 1 and self.index):
+            asked = checkpoint(queries.withColumn("_form", plainest_form(column, self._measure)))
+        forms, settled = asked.where("_form IS NOT NULL").select(*keys), []
         if k == 1 and self.index:
             forms = spread(forms, "_form")
             close = self.index.search(forms.distinct(), "_form").select(*keys, "row.*", "score")
@@ -166,8 +169,10 @@ class Neighbours:
     def _in_cells(
         self, queries: _Side, choices: _Side, within: list[str], winners: Callable[[_Texts, _Texts], _Winners]
     ) -> DataFrame:
-        tasks = task_count(queries.rows.sparkSession, queries.size * math.ceil(choices.size / self._cell_rows))
-        query_rows = min(max(math.ceil(queries.size / tasks), _FEWEST_QUERIES_PER_CELL), self._cell_rows)
+        searches = self._count_searches(queries, choices, within)
+        tasks = task_count(queries.rows.sparkSession, searches)
+        cell_count = tasks * (_KEYED_CELLS_PER_TASK if within else 1)
+        query_rows = min(max(math.ceil(searches / cell_count), _FEWEST_QUERIES_PER_CELL), self._cell_rows)
         sides = queries.rows.withColumnRenamed("row", "query"), choices.rows.withColumnRenamed("row", "choice")
         if within:
             left, right = split_hot_keys(*sides, within, query_rows, self._cell_rows)
@@ -186,6 +191,15 @@ class Neighbours:
             .applyInArrow(search_cell, cells.selectExpr(*within, "query", "choice", "0 AS score").schema)
         )
 
+    def _count_searches(self, queries: _Side, choices: _Side, within: list[str]) -> int:
+        """How often a query meets a cell of choices. An upper bound will do while it needs no extra task."""
+        spark, most = queries.rows.sparkSession, queries.size * math.ceil(choices.size / self._cell_rows)
+        if not within or task_count(spark, most) == task_count(spark):
+            return most
+        sides = queries.rows.selectExpr(*within, "true AS asks").union(choices.rows.selectExpr(*within, "false"))
+        per_key = F.expr(f"count_if(asks) * ceil(count_if(NOT asks) / {self._cell_rows}) AS searches")
+        return sides.groupBy(*within).agg(per_key).selectExpr("coalesce(sum(searches), 0)").first()[0]
+
 
 def _winning_pairs(cell: pa.Table, within: list[str], winners: Callable[[_Texts, _Texts], _Winners]) -> pa.Table:
     """The (``within`` columns, query, choice, score) of the pairs that ``winners`` picks from one cell."""

@@ -7,6 +7,7 @@ import pytest
 
 from termlink.execution.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from termlink.execution.lineage import checkpoint
+from termlink.execution.parallel import TASK_ROWS_SETTING
 from termlink.operators.ingredients import ingredient_queries, ingredient_text
 from termlink.operators.variants import description_clusters, fuzzy_dedupe
 from termlink.queries.inputs import Inputs
@@ -135,6 +136,17 @@ def test_most_texts_never_reach_the_scan(larger, monkeypatch):
     assert scanned[0].size < 0.5 * ingredient_queries(stripped).count()
 
 
+def test_tasks_follow_the_work_within_lists_and_share_a_dominant_list(spark, settings):
+    rows = [(0, f"text {n}") for n in range(400)] + [(owner, "text") for owner in range(1, 401)]
+    queries = spark.createDataFrame(rows, "owner int, q string")
+    choices = spark.createDataFrame([(owner, "text") for owner in range(401)], "owner int, c string")
+    with settings({CELL_ROWS_SETTING: 200, TASK_ROWS_SETTING: 200}):
+        pairs = Neighbours(choices, "c", measures.RATIO, within=["owner"]).search(queries, "q", 0)
+    placed = rows_of(pairs.selectExpr("owner", "spark_partition_id()"))
+    assert len(placed) == len(rows)
+    assert {task for _, task in placed} == {task for owner, task in placed if owner == 0} == {0, 1, 2, 3}
+
+
 def test_without_choices_the_best_is_null(spark):
     neighbours = Neighbours(column(spark, "c", []), "c", measures.WEIGHTED)
     assert rows_of(neighbours.best(column(spark, "q", ["paravex"]), "q")) == [("paravex", None, None)]
