@@ -57,10 +57,17 @@ def split_outcomes(
     }
 
 
-def publish(outcomes: DataFrame, store: Store, run_id: str, version: str = VERSION) -> None:
-    """Appends matches and rejects, or nothing if a description is repeated or is in either table already."""
+def publish(
+    outcomes: DataFrame, store: Store, run_id: str, version: str = VERSION, unseen_in: frozenset[str] = frozenset()
+) -> None:
+    """Appends matches and rejects, or nothing if a description is repeated or is in either table already.
+
+    ``unseen_in`` names files that are known to lack these descriptions. A store with no others is not scanned.
+    """
     store.finish_replacing()
-    refuse_known_keys(outcomes, store.outcomes(), DESCRIPTION_KEY)
+    stored = store.outcomes()
+    unchanged = unseen_in.issuperset(stored.inputFiles())
+    refuse_known_keys(outcomes, stored.limit(0) if unchanged else stored, DESCRIPTION_KEY)
     parts = split_outcomes(outcomes, store, run_id, version)
     concurrently(store.spark, *(partial(table.append, rows) for table, rows in parts.items()))
 
@@ -113,6 +120,7 @@ def run_batch(
     if matcher.stop_if_unfit:
         matcher.check_dictionary()
     with matcher.warming_up(store.spark):
+        searched_files = store.outcome_files()
         (batch, unseen_count), stamp, _ = concurrently(
             store.spark,
             lambda: checkpoint_and_count(store.unseen(checked_descriptions(rows))),
@@ -124,7 +132,8 @@ def run_batch(
             batch = queue.cut_into_batches(batch, batch_size).where("batch_no = 1")
         log(queue.RUNNING_FINAL if final else queue.RUNNING)
         if unseen_count:
-            publish(matcher.match(batch.select(*DESCRIPTION_KEY), store.reviews.read()), store, stamp, version)
+            outcomes = matcher.match(batch.select(*DESCRIPTION_KEY), store.reviews.read())
+            publish(outcomes, store, stamp, version, unseen_in=searched_files)
     log(queue.SUCCESS if final else queue.PROCESSING)
     return RunReport(stamp, unseen_count if final else batch_size, final)
 

@@ -50,6 +50,10 @@ class Store:
             return self._incoming.read().select(*OUTCOME, "run_id")
         return _combined(self.matches.read(), self.rejects.read()).select(*OUTCOME, "run_id")
 
+    def outcome_files(self) -> frozenset[str]:
+        """The files behind ``outcomes``. None is ever rewritten, so the same files mean the same rows."""
+        return frozenset(self.outcomes().inputFiles())
+
     def replace_outcomes(self, matches: DataFrame, rejects: DataFrame) -> None:
         """Overwrites both result tables in one step.
 

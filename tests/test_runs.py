@@ -119,6 +119,18 @@ def test_an_unfit_release_warns_once_or_stops_every_time(sample, store):
     assert [warning.category for warning in raised].count(DuplicateNameWarning) == 1
 
 
+def test_publishing_scans_the_store_again_only_if_it_has_changed(unreviewed, store, monkeypatch):
+    guard = Mock(wraps=runs.refuse_known_keys)
+    monkeypatch.setattr(runs, "refuse_known_keys", guard)
+    runs.publish(unreviewed.where("reason IS NULL"), store, "1")
+    searched, rejects = store.outcome_files(), unreviewed.where("reason IS NOT NULL")
+
+    runs.publish(rejects, store, "2", unseen_in=searched)
+    assert searched and guard.call_args.args[1].isEmpty()
+    with pytest.raises(AppendRefused, match="key_in_target"):
+        runs.publish(rejects, store, "3", unseen_in=searched)
+
+
 def test_a_rejected_description_cannot_be_published_as_a_match(unreviewed, store):
     match = checkpoint(unreviewed.where("reason IS NULL").limit(1))
     runs.publish(match.selectExpr("* EXCEPT (reason)", "'why' AS reason"), store, "1")
