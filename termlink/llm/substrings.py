@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlink.execution.lineage import checkpoint
 from termlink.execution.parallel import task_count
 from termlink.llm.batches import lists, pack, unpack
-from termlink.llm.documents import DOC_ID, TEXT
+from termlink.llm.documents import DOC_ID, TEXT, lookup
 from termlink.llm.recompression import window_symbols
 from termlink.llm.words import Words, changes
 
@@ -45,13 +46,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    texts = docs.selectExpr(DOC_ID, TEXT)
-    total_bytes = texts.agg(F.expr("coalesce(sum(coalesce(octet_length(text), 0) + 64L), 0)")).first()[0]
-    cores = task_count(docs.sparkSession)
-    block_count = max(ceil(total_bytes / block_bytes), cores)
-    buckets = max(block_count // _BLOCKS_PER_BUCKET, cores)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))
-    dealt = dealt.repartition(buckets, "block")
+    dealt, buckets = deal_into_blocks(docs, block_bytes)
 
     def with_answers(answers: DataFrame):
         return dealt.groupBy("block").cogroup(answers.repartition(buckets, "block").groupBy("block"))
@@ -68,6 +63,35 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, block_bytes: int
     return with_answers(seen_earlier).applyInArrow(lambda rows, answers: _Block(rows, window).cut(answers), _RESULT)
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Every ``doc_id`` and ``text``, partitioned by a ``block`` that they decide, and the number of partitions.
+
+    A row that is repeated until it overfills a block is counted per input partition, and each repeat is dealt
+    by its number. Unlike a random salt, that gives a retried task the same blocks.
+    """
+    texts = docs.selectExpr(DOC_ID, TEXT).withColumn("key", F.xxhash64("doc_id", "text"))
+    crowded = lookup(
+        texts.groupBy("key")
+        .agg(F.expr("count(1) AS repeats"), F.expr("sum(coalesce(octet_length(text), 0) + 64L) AS bytes"))
+        .groupBy(F.expr(f"if(repeats > 1 AND bytes > {block_bytes}, key, NULL) AS key"))
+        .agg(F.sum("bytes").alias("bytes")),
+        total_bytes="coalesce(sum(bytes), 0)",
+        key_count="count(key)",
+    )
+    cores = task_count(docs.sparkSession)
+    block_count = max(ceil(crowded.measured["total_bytes"] / block_bytes), cores)
+    partitions = max(block_count // _BLOCKS_PER_BUCKET, cores)
+
+    if crowded.measured["key_count"]:
+        repeats = crowded.join(texts, ["key"], "left_semi").withColumn("origin", F.spark_partition_id())
+        counted = checkpoint(repeats.groupBy(repeats.columns).count().repartition(partitions, "key", "origin"))
+        numbered = counted.selectExpr("*", "explode(sequence(1, `count`)) AS repeat_no")
+        singly = numbered.selectExpr("doc_id", "text", "xxhash64(key, origin, repeat_no) AS key")
+        texts = crowded.join(texts, ["key"], "left_anti").unionByName(singly)
+    dealt = texts.selectExpr("doc_id", "text", f"pmod(key, {block_count}) AS block")
+    return dealt.repartition(partitions, "block"), partitions
+
+
 class _Block:
     """The windows of one block of documents."""
 

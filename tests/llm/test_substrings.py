@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termlink.llm.recompression import window_symbols
-from termlink.llm.substrings import remove_repeated_passages
+from termlink.llm.substrings import deal_into_blocks, remove_repeated_passages
 from termlink.llm.words import Words
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpus import edited, frame, numbered, prose, windows, with_clashing_columns, words_of
@@ -55,6 +56,19 @@ def test_removals_equal_a_brute_force(spark, size):
     assert_same_rows(actual, brute_force(rows, size))
 
 
+def test_rows_that_repeat_very_often_are_spread_over_blocks(spark, either_plan):
+    passage = prose("passage", 20)
+    rows = [(n, " ".join(prose(n, 10) + passage[: n % 20])) for n in range(500)]
+    rows += [(250, " ".join(passage))] * 500 + [(None, None)] * 500
+    docs = frame(spark, rows)
+    block_rows = Counter(row.block for row in deal_into_blocks(docs, 10_000)[0].collect())
+    assert block_rows.total() == len(rows) and max(block_rows.values()) < 2 * len(rows) / len(block_rows)
+
+    cut = remove_repeated_passages(docs, block_bytes=10_000).collect()
+    actual = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cut]
+    assert_same_rows(actual, brute_force(rows, 13))
+
+
 def test_kept_words_keep_their_spacing_and_texts_are_shuffled_once(spark):
     cut = remove_repeated_passages(frame(spark, [(1, "a b c"), (2, " é\n\na\tb c  y z\na b c\n"), (3, "a b C")]), 3)
     assert sorted((row.doc_id, row.removed, row.text) for row in cut.collect()) == [
