@@ -22,14 +22,16 @@ def task_count(spark: SparkSession, rows: int = 0) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     """Computes and counts ``df``, and hash-partitions it into ``task_count`` parts.
 
     Adaptive execution sizes partitions by bytes and would give short, expensive texts to a few
-    tasks. Aggregations and windows on the same keys reuse this partitioning.
+    tasks. Aggregations and windows on the same keys reuse this partitioning. If ``df`` is
+    checkpointed and counted already, pass its number of ``rows``.
     """
     spark = df.sparkSession
-    df, rows = checkpoint_and_count(df)
+    if rows is None:
+        df, rows = checkpoint_and_count(df)
     count = task_count(spark, rows)
     # Spark drops a repartition that repeats the shuffle before it, and then coalesces that shuffle.
     if count > 2 and str(count) == spark.conf.get("spark.sql.shuffle.partitions"):

@@ -83,10 +83,10 @@ class Neighbours:
         keys = [*self._within, "_form"]
         # Few queries have several close choices, so the index would settle hardly any longer list.
         with meanwhile(queries.sparkSession, lambda: k == 1 and self.index):
-            asked = checkpoint(queries.withColumn("_form", plainest_form(column, self._measure)))
+            asked, count = checkpoint_and_count(queries.withColumn("_form", plainest_form(column, self._measure)))
         forms, settled = asked.where("_form IS NOT NULL").select(*keys), []
         if k == 1 and self.index:
-            forms = spread(forms, "_form")
+            forms = spread(forms, "_form", rows=count)
             close = self.index.search(forms.distinct(), "_form").select(*keys, "row.*", "score")
             settled = [checkpoint(close)]
             forms = null_safe_join(forms, settled[0].select(*keys).hint("merge"), keys, "left_anti")
