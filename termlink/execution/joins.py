@@ -14,6 +14,9 @@ HOT_KEY_ROWS_SETTING = "spark.termlink.hotKeyRows"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 DEFAULT_HOT_KEY_ROWS = 4_000_000
 
+# What a lookup measures for a row of two numbers.
+_BITMAP_ROW_BYTES = 48
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti hash join in which null equals null. Keeps one copy of the keys."""
@@ -90,6 +93,14 @@ class Lookup:
         rare = flagged.where("_common IS NULL").select(facts.columns)
         return flagged.where("_common").drop("_common").unionByName(self.join(rare, keys, "left", null_safe=True))
 
+    def restrict(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A null-safe semi join for ``facts`` of which few rows match and which are too many to shuffle.
+
+        If the lookup cannot be broadcast, a bitmap of its keys' hashes still is. Only the rows whose
+        bits are set there are shuffled for the exact join.
+        """
+        return self.join(facts if self.small else self._may_match(facts, keys), keys, "left_semi", null_safe=True)
+
     def probe(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Inner-joins ``df`` to an inverted index, where a key may be frequent on both sides."""
         if self.small:
@@ -98,6 +109,20 @@ class Lookup:
         left, right = split_hot_keys(df, self.rows, keys, side, side)
         return left.join(right.hint("merge"), [*keys, "cell"]).drop("cell")
 
+    def _may_match(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Every row that has one of the lookup's keys, and a few others. A key sets two bits of one word."""
+        # Equal values need not hash alike under a collation or across types.
+        types = set(facts.dtypes) & set(self.rows.dtypes)
+        hashable = sorted(name for name, data_type in types if name in keys and " collate " not in data_type)
+        hashed = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in hashable)])})"
+        word = f"pmod(shiftright({hashed}, 12), {max(self._limit // (2 * _BITMAP_ROW_BYTES), 1)})"
+        bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63)))"
+        bitmap = Lookup(self.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+        if not bitmap.small:
+            return facts
+        marked = bitmap.join(facts.withColumn("_word", F.expr(word)), ["_word"])
+        return marked.where(f"(_bits & {bits}) = {bits}").drop("_word", "_bits")
+
     def _most_used_keys(self, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The keys with the most rows, taken by whole powers of two until half the broadcast limit is used."""
         room = self._limit * self.measured["row_count"] // (2 * self.measured["byte_count"])

@@ -8,13 +8,16 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from termlink.execution.lineage import checkpoint_and_count
 
 TASK_ROWS_SETTING = "spark.termlink.taskRows"
 DEFAULT_TASK_ROWS = 20_000
 
+# Up to so many partitions, Spark by default writes a shuffle straight to disk without sorting it in memory.
+_UNSORTED_PARTITIONS = 200
+
 
 def task_count(spark: SparkSession, rows: int = 0) -> int:
     """The tasks for a CPU-bound step: one per core, or more if each would get over ``spark.termlink.taskRows``."""
@@ -39,6 +42,16 @@ def spread(df: DataFrame, *keys: str, rows: int | None = None) -> DataFrame:
     return df.repartition(count, *keys)
 
 
+def group_after_shuffle(df: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for keys that seldom repeat within a task.
+
+    Aggregating before the shuffle would remove nothing and spill nearly every row. Here the rows are dealt
+    as they come into many partitions, which adaptive execution merges by their measured size.
+    """
+    count = max(_UNSORTED_PARTITIONS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.hint("rebalance", count, *keys).groupBy(*keys)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submits independent Spark jobs side by side, in the caller's job group, and returns their results."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from termlink.execution.joins import Lookup
 from termlink.execution.lineage import checkpoint, checkpoint_and_measure
+from termlink.execution.parallel import group_after_shuffle
 from termlink.functions.sql import string_array
 
 _SIDES = ("left_rows", "right_rows")
+_MASK_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -57,9 +60,9 @@ def compare_tables(
     both = both.select(*(_comparable(F.col(field.name), field.dataType).alias(field.name) for field in both.schema))
     copies = [F.expr(f"{'max' if distinct else 'sum'}({side}) AS {side}") for side in _SIDES]
 
-    counts, contested_keys = _settle_alike_keys(both.groupBy(*columns).agg(*copies), columns, keys)
+    counts, contested_keys = _settle_alike_keys(_count_versions(both, columns, keys, copies), columns, keys)
     if contested_keys.measured["row_count"]:
-        versions = contested_keys.join(both, keys, "left_semi", null_safe=True).groupBy(*columns).agg(*copies)
+        versions = contested_keys.restrict(both, keys).groupBy(*columns).agg(*copies)
         counts = counts.unionByName(_count_pairs(versions, columns, keys), allowMissingColumns=True)
     nothing = left.sparkSession.range(len(names), numPartitions=1).selectExpr("id AS column_no", "0L AS partnered")
     differences, found = checkpoint_and_measure(
@@ -90,21 +93,42 @@ def _comparable(value: Column, data_type: DataType) -> Column:
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
+def _count_versions(both: DataFrame, columns: list[str], keys: list[str], copies: list[Column]) -> DataFrame:
+    """Per distinct row: its key, its ``copies`` on each side and, in ``filled_<n>``, a bit per value that is not null.
+
+    A row's texts travel as one, which takes less room. It says which of them are null and then gives each
+    behind its length, so rows that differ stay different.
+    """
+    texts = [column for column, data_type in both.dtypes if data_type == "string" and column not in keys]
+    others = [column for column in columns if column not in texts]
+    flags = (F.expr(f"if({text} IS NULL, '0', '1')") for text in texts)
+    values = (F.expr(f"concat(octet_length({text}), ':', {text})") for text in texts)
+    packed = both.select(*others, F.concat_ws("", *flags, *values).alias("texts"), *_SIDES)
+
+    filled = (
+        f"substr(texts, {texts.index(column) + 1}, 1) = '1'" if column in texts else f"{column} IS NOT NULL"
+        for column in columns
+    )
+    masks = (
+        " | ".join(f"if({test}, {1 << bit}L, 0L)" for bit, test in enumerate(tests)) + f" AS filled_{n}"
+        for n, tests in enumerate(batched(filled, _MASK_BITS))
+    )
+    return group_after_shuffle(packed, *others, "texts").agg(*copies).selectExpr(*keys, *_SIDES, *masks)
+
+
 def _settle_alike_keys(versions: DataFrame, columns: list[str], keys: list[str]) -> tuple[DataFrame, Lookup]:
     """The counts per column from keys that have only one version of their row, and the remaining keys."""
     lone_rows = "if(least(left_rows, right_rows) = 0, left_rows + right_rows, 0)"
+    lone = (f"sum(bit_get(filled_{n // _MASK_BITS}, {n % _MASK_BITS}) * {lone_rows})" for n in range(len(columns)))
     summary = checkpoint(
         versions.groupBy(*keys)
         .agg(
             *_sums(_SIDES),
             F.expr("count(1) > 1 AS contested"),
-            *(F.expr(f"bool_or({column} IS NOT NULL) AS has_{column}") for column in columns),
+            *(F.expr(f"bit_or({mask}) AS {mask}") for mask in versions.columns if mask.startswith("filled_")),
         )
         .groupBy("contested", *(F.expr(f"if(contested, {key}, NULL) AS {key}") for key in keys))
-        .agg(
-            *_sums(_SIDES),
-            F.expr(f"array({', '.join(f'sum(if(has_{column}, {lone_rows}, 0))' for column in columns)}) AS lone"),
-        )
+        .agg(*_sums(_SIDES), F.expr(f"array({', '.join(lone)}) AS lone"))
     )
     settled = summary.where("NOT contested").selectExpr(*_SIDES, "posexplode(lone) AS (column_no, unpartnered)")
     return settled, Lookup(summary.where("contested").select(*keys))

@@ -5,6 +5,8 @@ import random
 import pytest
 
 from termlink import Dictionary
+from termlink.execution.joins import BROADCAST_BYTES_SETTING, Lookup
+from termlink.execution.lineage import checkpoint
 from termlink.operators import queue
 from termlink.operators.batching import plan_batches
 from termlink.operators.catalog import successors
@@ -137,6 +139,61 @@ def test_equal_tables_are_scanned_once_each(spark):
     assert compare_tables(table, table, ["id"]).equal and seen.value == 100
 
 
+def test_compared_rows_are_shuffled_once_and_not_held_in_memory_before(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr("termlink.operators.compare.checkpoint", recorded)
+    table = spark.range(50).selectExpr("id", "string(id) AS text", "id / 3 AS share")
+    assert compare_tables(table, table, ["id"]).equal
+    assert "Aggregate" not in plans[0].rpartition("Exchange")[2]
+    assert sum("Exchange" in line and "c2#" in line for line in plans[0].splitlines()) == 1
+
+
+def test_texts_keep_their_boundaries_and_nulls_in_a_wide_table(spark, settings):
+    texts = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("1:a", ""), ("", "1:a"), ("é", "1")]
+    pairs = [(one, other) for one in texts for other in texts]
+    numbers = [n if n % 3 else None for n in range(63)]
+    left = [(k, *numbers, *one, 0.0) for k, (one, _) in enumerate(pairs)]
+    right = [(k, *numbers, *other, -0.0) for k, (_, other) in enumerate(pairs + pairs[:7])]
+    names = ["k", *(f"n{n}" for n in range(63)), "a", "b", "zero"]
+    schema = ", ".join([*(f"{name} int" for name in names[:-3]), "a string, b string, zero double"])
+    # Every partition counts as oversized, and still equal rows must meet.
+    with settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1}):
+        comparison = compare_tables(*(spark.createDataFrame(rows, schema) for rows in (left, right)), ["k"])
+    counts = results.differences(left, right, lambda row: row[0])
+    assert_same_rows(comparison.differences, [(name, *n, len(left), len(right)) for name, n in zip(names, counts)])
+
+
+def test_too_many_differing_keys_to_broadcast_do_not_shuffle_the_tables_again(spark, settings, monkeypatch):
+    shuffled, join = [], Lookup.join
+
+    def recorded(lookup, df, *args, **options):
+        if not lookup.small:
+            shuffled.append(df.count())
+        return join(lookup, df, *args, **options)
+
+    monkeypatch.setattr(Lookup, "join", recorded)
+    left, right = (spark.range(5000).selectExpr("nullif(id, 0) AS k", f"id < {n} AS v") for n in (0, 100))
+    with settings({BROADCAST_BYTES_SETTING: 3000}):
+        differences = compare_tables(left, right, ["k"]).differences
+    assert_same_rows(differences, [("k", 0, 0, 5000, 5000), ("v", 100, 100, 5000, 5000)])
+    assert 200 <= sum(shuffled) < 1000
+
+
+def test_keys_that_are_equal_only_by_collation_are_paired_without_a_broadcast(spark, settings):
+    left, right = (
+        spark.range(20).selectExpr(f"collate(concat('{letter}', id), 'UTF8_LCASE') AS k", f"'{letter}' AS v")
+        for letter in "aA"
+    )
+    with settings({BROADCAST_BYTES_SETTING: 500}):
+        differences = compare_tables(left, right, ["k"]).differences
+    assert_same_rows(differences, [("k", 0, 0, 20, 20), ("v", 20, 20, 20, 20)])
+
+
 def test_flattening_leaves_arrays_and_odd_names_alone(spark):
     flat = flatten_structs(spark.sql("SELECT array(1) AS `a.b`, named_struct('c d', named_struct('e', 2)) AS s"))
     assert flat.first().asDict() == {"a.b": [1], "s_c d_e": 2}
