@@ -57,15 +57,31 @@ class Matcher:
 
     def check_dictionary(self) -> bool:
         """Whether the release is fit. If not, this raises every time with ``stop_if_unfit``, or else warns once."""
-        return self._fit
+        fit, refusal = self._checked
+        if refusal:
+            raise dictionary_quality.UnfitDictionary(refusal)
+        return fit
 
     @built_once
-    def _fit(self) -> bool:
-        return dictionary_quality.check_dictionary(self.duplicate_names, self.stop_if_unfit)
+    def _checked(self) -> tuple[bool, str | None]:
+        """Whether the release is fit, and why runs must stop. An error that left here would not be kept."""
+        try:
+            return dictionary_quality.check_dictionary(self.duplicate_names, self.stop_if_unfit), None
+        except dictionary_quality.UnfitDictionary as refusal:
+            return False, str(refusal)
+
+    @property
+    def duplicate_names(self) -> DataFrame:
+        return self._duplicates.rows
+
+    @property
+    def blocking_groups(self) -> int:
+        """How many of ``duplicate_names`` make the release unfit."""
+        return self._duplicates.measured["blocking_groups"]
 
     @built_once
-    def duplicate_names(self) -> DataFrame:
-        return checkpoint(dictionary_quality.duplicate_names(self.dictionary))
+    def _duplicates(self) -> Lookup:
+        return Lookup(dictionary_quality.duplicate_names(self.dictionary), blocking_groups="count_if(blocking)")
 
     @built_once
     def exact(self) -> ExactMatcher:

@@ -11,6 +11,7 @@ from termlink.operators import queue
 from termlink.plans import evaluation, maintenance, migration, repair, runs, stages
 from termlink.plans.matcher import UnbalancedRun, reconciled
 from termlink.queries.runs import init_store, migrate_store, skip_stuck_submissions
+from termlink.reports import dictionary_quality
 from termlink.reports.dictionary_quality import DuplicateNameWarning, UnfitDictionary
 from termlink.sources.result_tables import AppendRefused
 from termlink.streaming.matching import start_matching
@@ -119,6 +120,24 @@ def test_an_unfit_release_warns_once_or_stops_every_time(sample, store):
     assert [warning.category for warning in raised].count(DuplicateNameWarning) == 1
 
 
+def test_an_unfit_release_is_examined_once_however_many_runs_it_stops(sample, store, monkeypatch):
+    examine = Mock(wraps=dictionary_quality.check_dictionary)
+    monkeypatch.setattr(dictionary_quality, "check_dictionary", examine)
+    strict = Matcher(sample.dictionary, stop_if_unfit=True)
+    for _ in range(3):
+        with pytest.raises(UnfitDictionary, match="1 names are repeated"):
+            runs.run_next_batch(sample.rows, store, strict)
+    assert examine.call_count == 1 and strict.blocking_groups == 1
+
+
+@pytest.mark.parametrize("invalid_flags, blocking", [([], 0), ([None], 0), ([None, 0], 0), ([None, None], 1)])
+def test_only_repeats_among_valid_rows_block_even_without_a_substance(spark, sample, invalid_flags, blocking):
+    generics = [("7", None, "Zedol gel", None, None, invalid) for invalid in invalid_flags]
+    tables = {name: sample[name].limit(0) for name in ("vtm", "amp")}
+    matcher = Matcher(Dictionary(tables | {"vmp": spark.createDataFrame(generics, sample["vmp"].schema)}))
+    assert matcher.blocking_groups == blocking and matcher.check_dictionary() == (not blocking)
+
+
 def test_publishing_scans_the_store_again_only_if_it_has_changed(unreviewed, store, monkeypatch):
     guard = Mock(wraps=runs.refuse_known_keys)
     monkeypatch.setattr(runs, "refuse_known_keys", guard)
