@@ -174,10 +174,13 @@ class EntityMatcher:
         )
 
     def _tally_with_strengths(self, texts: DataFrame) -> DataFrame:
-        fits = self._fits(extract_strengths(texts, self._dictionary.dose_forms))
         stated = f"coalesce({', '.join(TEXT_SLOTS)}) IS NOT NULL"
         agreeing = (f"({slot} IS NULL OR {slot} <=> strength.{slot})" for slot in TEXT_SLOTS)
-        return _tally(fits, _all_occur("setting", "setting_tokens"), " AND ".join([stated, *agreeing]))
+        same_strength = " AND ".join([stated, *agreeing])
+        # A product that repeats another's parse changes the tally only as a second one with the text's strength.
+        matters = f"representative IS NOT FALSE OR ({same_strength})"
+        fits = self._fits(extract_strengths(texts, self._dictionary.dose_forms), matters)
+        return _tally(fits, _all_occur("setting", "setting_tokens"), same_strength)
 
     def _resolve(self, tally: DataFrame) -> DataFrame:
         active = F.expr(f"array_except(named, {string_array(self._rules.diluents)})")
@@ -198,7 +201,7 @@ class EntityMatcher:
             )
         )
 
-    def _fits(self, texts: DataFrame) -> DataFrame:
+    def _fits(self, texts: DataFrame, where: str = "true") -> DataFrame:
         marked = texts.withColumns(
             {
                 "qualifiers": stated_qualifiers("match_text", self._rules),
@@ -207,7 +210,7 @@ class EntityMatcher:
         )
         pairs = self._products.probe(_by_token(marked), ["anchor", "qualifiers"])
         clash = wordings_clash(F.col("wordings"), F.col("excluded"), self._rules)
-        return pairs.where(~clash & F.expr(_all_occur("moieties", "moiety_tokens")))
+        return pairs.where(F.expr(where) & ~clash & F.expr(_all_occur("moieties", "moiety_tokens")))
 
 
 def named_phrases(texts: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -9,9 +9,9 @@ they would have caught.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlink.execution.joins import merge_left
-from termlink.execution.parallel import spread
-from termlink.functions.quantities import numbers_agree
+from termlink.execution.joins import Lookup, merge_left
+from termlink.execution.parallel import built_once, spread
+from termlink.functions.quantities import number_set, numbers_agree
 from termlink.functions.sql import lowest_id, quote
 from termlink.operators.dictionary import Dictionary
 from termlink.operators.exact import LEVEL_PRIORITY
@@ -39,11 +39,16 @@ def diluent_claim(rules: Rules, also_in: str = "match_text") -> str:
     return f"({' OR '.join(['false', *claims])})"
 
 
+def keyword_claim(rules: Rules) -> str:
+    """The SQL for "the diluent or the free-from step decides the text"."""
+    return f"({diluent_claim(rules)} OR {FREE_FROM_CLAIM})"
+
+
 class NameMatcher:
     """The dictionary's distinct names, indexed for the lite score. A name shared by levels is scored once."""
 
     def __init__(self, dictionary: Dictionary):
-        self._rules = dictionary.rules
+        self._dictionary, self._rules = dictionary, dictionary.rules
         names = (
             spread(dictionary.concepts, "match_name")
             .groupBy("match_name", "id_level")
@@ -84,14 +89,30 @@ class NameMatcher:
         closest = self.closest_names(texts.where(f"{diluent_claim(self._rules)} OR {FREE_FROM_CLAIM}"))
         return closest.selectExpr("match_text", found).where("best IS NOT NULL").select("match_text", "step", "best.*")
 
-    def evidence(self, texts: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
-        """Every text with its ``closest_names`` and, as ``chosen``, its row of ``choose_candidate``."""
-        rows = spread(texts.select("match_text"), "match_text")
-        rows = merge_left(rows, self._closest_names(rows), "match_text")
-        if chosen is None:
-            return rows
-        packed = chosen.selectExpr("match_text", "struct(* EXCEPT (match_text)) AS chosen")
-        return merge_left(rows, packed, "match_text")
+    def evidence(self, texts: DataFrame, chosen: DataFrame | None = None, in_order: bool = False) -> DataFrame:
+        """Every text with its ``closest_names`` and, as ``chosen``, its row of ``choose_candidate``.
+
+        If the steps will be taken ``in_order``, no names are sought for a text that its candidate alone decides.
+        """
+        rows, sought = texts.select("match_text"), "true"
+        if chosen is not None:
+            if in_order:
+                numbered = rows.withColumn("numbers", number_set("match_text"))
+                rows = self._substance_numbers.join(numbered, ["numbers"], "left", costly=True).drop("numbers")
+                # Only a keyword step, or a substance name with the text's numbers, comes before the candidate.
+                sought = f"{keyword_claim(self._rules)} OR of_substance OR {_candidate_verdict(self._rules)} IS NULL"
+            packed = chosen.selectExpr("match_text", "struct(* EXCEPT (match_text)) AS chosen")
+            rows = merge_left(rows, packed, "match_text")
+        rows = spread(rows, "match_text")
+        closest = self._closest_names(rows.where(sought).select("match_text"))
+        return merge_left(rows.drop("of_substance"), closest, "match_text")
+
+    @built_once
+    def _substance_numbers(self) -> Lookup:
+        """The sets of numbers in substance names. Most names have the empty one, whereas most texts have a strength."""
+        substances = self._dictionary.concepts.where("id_level = 'VTMID'")
+        sets = substances.select(number_set("match_name").alias("numbers")).distinct()
+        return Lookup(sets.selectExpr("numbers", "true AS of_substance"))
 
 
 def diluent_step(rules: Rules) -> str:
@@ -109,10 +130,7 @@ def linked_step(rules: Rules) -> str:
     return f"""CASE
         WHEN chosen IS NOT NULL AND best_substance.score >= {rules.gates.linked_substance} AND best_substance.agree
             THEN {_matched_to("best_substance", "fuzzy_linked_vtm")}
-        WHEN chosen.decision = 'tied'
-            THEN {rejected(TIED_REJECT)}
-        WHEN chosen.score >= {rules.gates.linked} AND (chosen.agree OR chosen.id_level = 'VTMID')
-            THEN {_matched_to("chosen", "fuzzy_linked")} END"""
+        ELSE {_candidate_verdict(rules)} END"""
 
 
 def dictionary_winner(rules: Rules) -> str:
@@ -128,6 +146,15 @@ def dictionary_step(rules: Rules) -> str:
     return f"if({winner} IS NULL, NULL, {_matched_to(winner, DICTIONARY_STEP)})"
 
 
+def _candidate_verdict(rules: Rules) -> str:
+    """What the chosen candidate decides, if anything."""
+    return f"""(CASE
+        WHEN chosen.decision = 'tied'
+            THEN {rejected(TIED_REJECT)}
+        WHEN chosen.score >= {rules.gates.linked} AND (chosen.agree OR chosen.id_level = 'VTMID')
+            THEN {_matched_to("chosen", "fuzzy_linked")} END)"""
+
+
 def _claiming_step(claim: str, best: str, gate: int, step: str, reason: str) -> str:
     """A step that decides every text it claims, because a looser match would be unsafe."""
     return f"if({claim}, if({best}.score >= {gate}, {_matched_to(best, step)}, {rejected(reason)}), NULL)"

@@ -137,7 +137,8 @@ class Matcher:
     def decide_by_similarity(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
         """A verdict for every distinct ``match_text``, from the first of the five similarity steps to give one."""
         steps = (fuzzy.diluent_step, fuzzy.free_from_step, fuzzy.linked_step, fuzzy.dictionary_step)
-        evidence = self.names.evidence(texts, self.choose(candidates))
+        unclaimed = candidates.where(f"NOT {fuzzy.keyword_claim(self.rules)}")
+        evidence = self.names.evidence(texts, self.choose(unclaimed), in_order=True)
         by_name = checkpoint(first_verdict(evidence, *(step(self.rules) for step in steps)))
         return by_name.where(DECIDED).union(self.ingredients.decide(by_name.where(UNDECIDED)))
 
